@@ -1,6 +1,6 @@
-"""Small helpers for arrays of cells."""
+"""Small helpers for arrays of texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, in order. Uses no lambda, which would stop code generation."""
+    none = F.array().cast("array<string>")
+    lists = (F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions.items())
+    return F.concat(none, *lists)
+
+
 def padded(cells: Column, width: Column) -> Column:
     """The cells, with nulls appended up to the width."""
     return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width - F.size(cells)))

@@ -43,8 +43,11 @@ def day_date() -> Column:
 
 def day_parts(day: Column | str = "date") -> list[Column]:
     """The `year`, `month` and `day` columns of a date."""
-    patterns = ("yyyy", "MM", "dd")
-    return [F.date_format(day, pattern).alias(part) for part, pattern in zip(DAY, patterns)]
+    numbers = {"year": (F.year(day), 4), "month": (F.month(day), 2), "day": (F.day(day), 2)}
+    return [
+        F.lpad(number.cast("string"), digits, "0").alias(part)
+        for part, (number, digits) in numbers.items()
+    ]
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -59,6 +62,12 @@ def partition_text() -> Column:
     return text.alias("partition")
 
 
+def partition_parts(partition: Column | str) -> list[Column]:
+    """The `year`, `month` and `day` columns of a `partition_text`."""
+    places = {"year": (6, 4), "month": (17, 2), "day": (24, 2)}
+    return [F.substring(partition, *place).alias(part) for part, place in places.items()]
+
+
 def partition_folder(day: date) -> str:
     """The folder of a day within a table."""
     return "/".join(f"{part}={text}" for part, text in zip(DAY, _texts(day)))

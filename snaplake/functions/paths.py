@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import DAY
+from snaplake.functions.days import partition_parts
 
 # The prefix of the paths in each zone.
 RAW = "raw/"
@@ -11,7 +11,7 @@ PROCESSED = "processed/"
 CURATED = "curated/"
 CONVERTED = "curated-parquet/"
 
-_DAY_FOLDERS = r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
+_DAY_FOLDERS = r"/(year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2})/"
 
 
 def _is_file(prefix: str, suffix: str) -> Column:
@@ -33,18 +33,32 @@ def within(zone: str, path: Column | str = "path") -> Column:
     return F.substr(path, F.lit(len(zone) + 1))
 
 
-def top_folder(path: Column | str = "path") -> Column:
-    """The first folder within the zone, which names a dataset or table; null if there is none."""
-    return F.nullif(F.regexp_extract(path, r"\A[^/]+/([^/]+)/", 1), F.lit(""))
+def top_folder() -> Column:
+    """The first folder of `path` within its zone, which names a dataset or table, or null."""
+    start = F.substring_index("path", "/", 2)
+    folder = F.substring_index(start, "/", -1)
+    return F.when((start != F.col("path")) & (folder != ""), folder)
 
 
-def path_day(directly_in_table: bool = False) -> list[Column]:
-    """The `year`, `month` and `day` of the day folders in `path`, or nulls if it has none."""
-    pattern = (r"\A[^/]+/[^/]+" if directly_in_table else "") + _DAY_FOLDERS
-    return [
-        F.nullif(F.regexp_extract("path", pattern, group), F.lit("")).alias(part)
-        for group, part in enumerate(DAY, start=1)
-    ]
+def path_partition(directly_in_table: bool = False) -> Column:
+    """The folders 'year=YYYY/month=MM/day=DD' in `path`, or null if it has none."""
+    pattern = (r"\A[^/]++/[^/]++" if directly_in_table else "") + _DAY_FOLDERS
+    return F.nullif(F.regexp_extract("path", pattern, 1), F.lit(""))
+
+
+def path_day() -> list[Column]:
+    """The `year`, `month` and `day` of `path_partition`."""
+    return partition_parts(path_partition())
+
+
+def file_name(text: Column | str) -> Column:
+    """A text as a single name within a path. Different texts give different names."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+
+
+def own_key() -> Column:
+    """A column `key` of the form '<source>/<sheet>.csv', which no two sheets share."""
+    return F.concat("source", F.lit("/"), file_name("sheet"), F.lit(".csv")).alias("key")
 
 
 def sheet_key(source: Column | str, sheet: Column | str) -> Column:

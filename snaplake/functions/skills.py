@@ -3,26 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_SKILL_LENGTH = 3
 
-
-def skill_tokens(skill_set: Column | str) -> Column:
-    """The skills named in a list, repeats included.
-
-    Commas and ' | ' separate skills, stray double quotes are ignored, and fragments of one or
-    two characters are left out. Case is kept.
-    """
+def skill_pieces(skill_set: Column | str) -> Column:
+    """A list cut at its commas and at ' | ', without stray double quotes but still untrimmed."""
     unquoted = F.replace(skill_set, F.lit('"'), F.lit(""))
-    pieces = F.split(F.replace(unquoted, F.lit(" | "), F.lit(",")), ",")
-    trimmed = F.transform(pieces, lambda piece: F.trim(piece))
-    return F.filter(trimmed, lambda skill: F.length(skill) >= MIN_SKILL_LENGTH)
+    return F.split(F.replace(unquoted, F.lit(" | "), F.lit(",")), ",")
 
 
 def skill_spellings(skill_set: Column | str) -> Column:
     """The skills in a list as people mean them, for matching and learning.
 
-    Unlike `skill_tokens`, this also splits on bare pipes and semicolons, tidies white space of
-    any kind, and keeps short names such as 'Go'.
+    Unlike `skill_pieces`, this also cuts at bare pipes and semicolons, and tidies white space of
+    any kind.
     """
     spaced = F.regexp_replace(F.replace(skill_set, F.lit('"'), F.lit("")), r"(?U)\s+", " ")
     return F.array_remove(F.split(F.trim(spaced), " ?[,|;] ?"), "")

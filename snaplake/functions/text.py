@@ -54,4 +54,5 @@ def label(text: Column | str, default: str = NOT_SPECIFIED) -> Column:
 
 def integer_key(text: Column | str) -> Column:
     """The integer that a key cell spells ('12', ' 0012', '12.0'), or null if it spells none."""
-    return F.regexp_extract(F.trim(text), r"\A([0-9]{1,18})(?:\.0)?\z", 1).try_cast("long")
+    is_key = F.rlike(text, F.lit(r"\A *+[0-9]{1,18}+(?:\.0)? *+\z"))
+    return F.when(is_key, F.substring_index(text, ".", 1).try_cast("long"))

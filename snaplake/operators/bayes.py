@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.skew import splittable_join
+from snaplake.operators.skew import replicated_join, splittable_join
 from snaplake.workspace import materialize
 
 SMOOTHING = 0.1
@@ -41,7 +41,7 @@ def classify(examples: DataFrame, cases: DataFrame, smoothing: float = SMOOTHING
 
     asked = cases.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     score = F.max(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("bonus")
-    scores = splittable_join(asked, weights, ["token"]).groupBy("id", "label")
+    scores = replicated_join(asked, materialize(weights, "weights"), ["token"]).groupBy("id", "label")
     best = scores.agg(score.alias("score")).groupBy("id")
     best = best.agg(F.max(F.struct("score", "label"))["label"].alias("label"))
     commonest = labels.agg(F.max(F.struct("examples", "label"))["label"]).scalar()

@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.skew import splittable_join
+from snaplake.workspace import materialize
 
 Adjacency = Literal["same_month", "calendar", "snapshot"]
 
+# The columns that place a row on a calendar.
+PLACE = ("date", "previous_date", "next_date")
+
 
 def _by_day(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("date")
@@ -55,7 +59,7 @@ def transitions(placed: DataFrame, keys: Sequence[str], state: Column) -> DataFr
     neighbouring days would.
     """
     window = _by_day(keys)
-    steps = placed.select(*keys, "date", "previous_date", "next_date", state.alias("state"))
+    steps = placed.select(*keys, *PLACE, state.alias("state"))
     steps = steps.withColumns(
         {
             "last_seen": F.lag("date").over(window),
@@ -137,40 +141,27 @@ def absences(states: DataFrame, keys: Sequence[str], calendar: DataFrame) -> Dat
     return runs.where(F.col("snapshots_missed") > 0)
 
 
-def item_changes(rows: DataFrame, keys: Sequence[str], content: str, items: Column) -> DataFrame:
-    """What each key gained, lost or altered since the last day it appeared.
+def without_repeated_days(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+    """The rows of the days on which a key's `content` may differ from its last appearance.
 
-    `items` unpacks the column `content` into structs of `item` and `value`. A key's items on a
-    day are pooled over its rows, and an item with several values takes the least. The result has
-    the keys, `item`, `date`, `before` and `after`.
+    They are placed on the key's own calendar of such days, so `transitions` finds the same changes
+    between them as between all its days. Keys that never change are left out. Nearly all days of a
+    full-copy table are repeats, and telling them by digest spares unpacking their content.
     """
-    placed = splittable_join(rows, _days_with_news(rows, keys, content), [*keys, "date"])
-    day = [*keys, "date", "previous_date", "next_date"]
-    states = placed.select(*day, F.inline(items)).groupBy(*day, "item")
-    states = states.agg(F.min("value").alias("value"))
-    return differing(transitions(states, [*keys, "item"], F.col("value")))
-
-
-def _days_with_news(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
-    """A calendar per key, without the days that only repeat the key's last content.
-
-    Nearly all days of a full-copy table are repeats. Telling them by digest keeps the content
-    itself out of the large shuffle.
-    """
-    digest = F.xxhash64(content)
-    days = rows.groupBy(*keys, "date").agg(
-        F.when(F.min(digest) == F.max(digest), F.min(digest)).alias("sole_digest")
-    )
+    # Hashing passes over nulls in nested values, but their text shows them.
+    digest = F.xxhash64(content, F.col(content).cast("string"))
+    days = rows.select(*keys, "date", digest.alias("digest")).groupBy(*keys, "date")
+    days = days.agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("sole"))
     window = _by_day(keys)
-    repeats = F.col("sole_digest") == F.lag("sole_digest").over(window)
+    repeats = F.col("sole") == F.lag("sole").over(window)
     news = days.withColumn("repeats", repeats).where(~F.col("repeats").eqNullSafe(True))
     calendar = news.select(
         *keys,
         "date",
         F.lag("date").over(window).alias("previous_date"),
         F.lead("date").over(window).alias("next_date"),
-    )
-    return calendar.where(F.coalesce("previous_date", "next_date").isNotNull())
+    ).where(F.coalesce("previous_date", "next_date").isNotNull())
+    return splittable_join(rows, materialize(calendar, "changed-days"), [*keys, "date"])
 
 
 def drifted_pairs(

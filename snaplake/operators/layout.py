@@ -30,11 +30,11 @@ def common_columns(headers: DataFrame, *by: str, limit: int = MAX_COLUMNS) -> Da
     return ranked.where(F.col("rank") <= limit).drop("count")
 
 
-def to_columns(rows: DataFrame, values: Column, columns: Sequence[str]) -> DataFrame:
-    """Lineage, day, `OTHER_COLUMNS` and the chosen columns, from a map of name to text."""
+def to_columns(rows: DataFrame, texts: str, columns: Sequence[str]) -> DataFrame:
+    """Lineage, day, `OTHER_COLUMNS` and the chosen columns, from `column_names` and their texts."""
     by_name = F.col("_values")
     others = F.map_filter(by_name, lambda name, _: ~name.isin(list(columns)))
-    return rows.withColumn("_values", values).select(
+    return rows.withColumn("_values", F.map_from_arrays("column_names", texts)).select(
         *LINEAGE,
         *DAY,
         others.alias(OTHER_COLUMNS),

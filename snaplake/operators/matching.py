@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.arrays import names_where
 from snaplake.operators.skew import BROADCAST_BYTES, replicated_join
 
-_ANCHOR_LENGTH = 3
+_ANCHOR_BYTES = 3
 
 
 def keywords_in(text: Column | str, keywords: Sequence[str]) -> Column:
     """A column `keywords` with those that the text contains, ignoring case, in the given order."""
-    wanted = dict.fromkeys(keyword.lower() for keyword in keywords)
-    found = (F.when(F.lower(text).contains(keyword), keyword) for keyword in wanted)
-    return F.array_compact(F.array(*found).cast("array<string>")).alias("keywords")
+    found = {keyword: F.lower(text).contains(keyword) for keyword in map(str.lower, keywords)}
+    return names_where(found).alias("keywords")
 
 
 def keyword_join(rows: DataFrame, lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -45,17 +45,16 @@ def containment_join(
     its own pieces. A text that contains a needle contains its anchor, so nothing is missed, and
     the work follows the length of the texts rather than the number of needles.
     """
-    haystack, wanted = F.col(text), F.col(needle)
+    literal, fits = F.col(needle), F.lit(True)
     if wildcards:
-        literal = _longest(F.split(wanted, "[%_]"))
-        escaped = F.replace(wanted, F.lit("\\"), F.lit("\\\\"))
-        fits = (literal == wanted) | F.like(haystack, F.concat(F.lit("%"), escaped, F.lit("%")))
-    else:
-        literal, fits = wanted, F.lit(True)
+        literal = _longest(F.split(needle, "[%_]"))
+        escaped = F.replace(needle, F.lit("\\"), F.lit("\\\\"))
+        pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
+        fits = (F.col("_literal") == F.col(needle)) | F.like(text, pattern)
     filed = needles.withColumn("_literal", literal).withColumn("_anchor", _anchor("_literal"))
-    probes = texts.withColumn("_anchor", F.explode(_pieces(haystack)))
-    candidates = replicated_join(probes, filed, ["_anchor"], max_bytes)
-    return candidates.where(haystack.contains(F.col("_literal")) & fits).drop("_anchor", "_literal")
+    candidates = replicated_join(_with_pieces(texts, text), filed, ["_anchor"], max_bytes)
+    pairs = candidates.where(_first_occurs_at(text, "_literal", F.col("_at")) & fits)
+    return pairs.drop("_anchor", "_at", "_literal")
 
 
 def _longest(texts: Column) -> Column:
@@ -63,12 +62,30 @@ def _longest(texts: Column) -> Column:
     return F.array_max(sized)["text"]
 
 
-def _anchor(literal: str) -> Column:
-    length = F.when(F.length(literal) >= _ANCHOR_LENGTH, _ANCHOR_LENGTH).otherwise(1)
-    return F.left(literal, length)
+def _bytes(text: str, at: Column, length: Column) -> Column:
+    """Part of a text's UTF-8 bytes. Unlike characters, bytes are reached in constant time."""
+    return F.substr(F.col(text).cast("binary"), at, length)
 
 
-def _pieces(text: Column) -> Column:
-    """Everything in a text that can be an anchor: three characters, one, or none."""
-    triples = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_ANCHOR_LENGTH}}}))."), 1)
-    return F.array_distinct(F.concat(triples, F.split(text, ""), F.array(F.lit(""))))
+def _anchor(literal: str) -> Column:
+    length = F.when(F.octet_length(literal) >= _ANCHOR_BYTES, _ANCHOR_BYTES).otherwise(1)
+    return _bytes(literal, F.lit(1), length)
+
+
+def _with_pieces(texts: DataFrame, text: str) -> DataFrame:
+    """A row for every piece that could be an anchor, the empty one too, with its place `_at`."""
+    length = F.col("_length")
+    last = F.when(length > 0, F.octet_length(text) - length + 1)
+    return (
+        texts.withColumn("_length", F.explode(F.lit([0, 1, _ANCHOR_BYTES])))
+        .where(F.octet_length(text) >= length)
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), last.otherwise(1))))
+        .withColumn("_anchor", _bytes(text, F.col("_at"), length))
+        .drop("_length")
+    )
+
+
+def _first_occurs_at(text: str, literal: str, at: Column) -> Column:
+    is_there = _bytes(text, at, F.octet_length(literal)) == F.col(literal).cast("binary")
+    lead_in = F.call_function("substring_index", F.col(text), F.col(literal), F.lit(1))
+    return is_there & (F.octet_length(lead_in) == at - 1)

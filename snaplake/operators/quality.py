@@ -1,10 +1,13 @@
 """Validation, duplicate removal, masking, and the counters that account for every row."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.arrays import names_where
 from snaplake.functions.masking import mask, require_salt
 from snaplake.functions.ratios import percent
 from snaplake.functions.text import blank_to_null
@@ -19,13 +22,9 @@ def clean_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def validate(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add `failed_rules`, in the order given, and `is_valid`. A rule that gives null fails."""
-    failures, is_valid = [], F.lit(True)
-    for name, rule in rules.items():
-        passed = F.coalesce(rule, F.lit(False))
-        failures.append(F.when(~passed, name))
-        is_valid &= passed
-    failed_rules = F.array_compact(F.array(*failures).cast("array<string>"))
-    return rows.withColumns({"failed_rules": failed_rules, "is_valid": is_valid})
+    failures = {name: ~rule.eqNullSafe(True) for name, rule in rules.items()}
+    is_valid = ~reduce(or_, failures.values(), F.lit(False))
+    return rows.withColumns({"failed_rules": names_where(failures), "is_valid": is_valid})
 
 
 def deduplicate(validated: DataFrame, position: str) -> DataFrame:

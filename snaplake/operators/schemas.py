@@ -11,10 +11,10 @@ PARTITION = ["table_name", *DAY]
 
 def _layouts(files: DataFrame) -> DataFrame:
     """Each table's distinct sets of column `entries`, and how many `files` have each."""
-    described = files.where(F.col("file_columns").isNotNull())
+    described = files.dropna(subset="file_columns").groupBy("table_name", "file_columns").count()
     complete = F.filter("file_columns", lambda c: c["name"].isNotNull() & c["type"].isNotNull())
     entries = F.sort_array(F.array_distinct(complete)).alias("entries")
-    return described.groupBy("table_name", entries).agg(F.count("*").alias("files"))
+    return described.groupBy("table_name", entries).agg(F.sum("count").alias("files"))
 
 
 def observed_columns(files: DataFrame) -> DataFrame:
@@ -75,18 +75,18 @@ def merge_columns(registered: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def merge_partitions(registered: DataFrame, files: DataFrame) -> DataFrame:
-    """All days that are registered or have files: 'kept' or 'added', with their files' totals."""
-    found = files.dropna(subset=PARTITION).groupBy(*PARTITION)
-    found = found.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+def merge_partitions(registered: DataFrame, found: DataFrame) -> DataFrame:
+    """All days that are registered or found, with both sides' columns and an `action`.
+
+    `found` has one row per table and day with data. A null day stands for data outside any day.
+    """
     action = F.when(F.col("registered_at").isNull(), "added").otherwise("kept")
-    both = registered.join(found, PARTITION, "full").fillna(0, ["files", "total_bytes"])
-    return both.select(*PARTITION, action.alias("action"), "files", "total_bytes", "registered_at")
+    dated = found.where(F.col("day").isNotNull())
+    return registered.join(dated, PARTITION, "full").withColumn("action", action)
 
 
-def missing_entries(columns: DataFrame, partitions: DataFrame, files: DataFrame) -> DataFrame:
-    """The registered tables and partitions, by `kind`, that have no file any more."""
-    found = files.select(*PARTITION).distinct()
+def missing_entries(columns: DataFrame, partitions: DataFrame, found: DataFrame) -> DataFrame:
+    """The registered tables and partitions, by `kind`, for which no data was found."""
     tables = columns.select("table_name").union(partitions.select("table_name")).distinct()
     lost_tables = tables.join(found.select("table_name").distinct(), "table_name", "left_anti")
     lost_days = partitions.join(found, PARTITION, "left_anti")

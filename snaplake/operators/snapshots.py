@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY, day_date, on_day, on_days
 from snaplake.operators.skew import splittable_join
-from snaplake.workspace import collect_bounded
+from snaplake.workspace import collect_bounded, materialize
 
 MAX_DAYS = 100_000
 
@@ -76,7 +76,7 @@ def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key at least one other row has too."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return splittable_join(rows, repeated, keys, "left_semi")
+    return splittable_join(rows, materialize(repeated, "repeated-keys"), keys, "left_semi")
 
 
 def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

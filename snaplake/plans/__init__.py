@@ -7,14 +7,3 @@ new folder in the shared scratch space.
 Where plain SQL can state what a query returns, a `.sql` file of the same name lies beside it.
 These files are in DuckDB's dialect, and the tests compare each query with its file.
 """
-
-import sys
-from collections.abc import Callable
-from importlib import resources
-
-
-def equivalent_sql(query: Callable) -> str | None:
-    """The SQL that states what a query returns with its default parameters, if there is any."""
-    folder = resources.files(sys.modules[query.__module__].__package__)
-    statement = folder / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None

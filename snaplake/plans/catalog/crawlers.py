@@ -6,33 +6,51 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import DAY, partition_text
-from snaplake.functions.paths import CURATED, is_csv, path_day, top_folder
-from snaplake.operators.schemas import observed_columns
+from snaplake.functions.days import DAY, partition_parts
+from snaplake.functions.paths import CURATED, is_csv, path_partition, top_folder
+from snaplake.operators.schemas import COLUMN, PARTITION, observed_columns
 from snaplake.plans.catalog.store import Catalog
-from snaplake.sinks.daily import DailyTable
+from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.registry import DATABASE, create_database, register_table
 from snaplake.sources.csv_files import csv_headers
 from snaplake.workspace import materialize, run_concurrently
 
 
 def data_files(curated_zone: DataFrame) -> DataFrame:
-    """The files of curated tables, with `table_name` and day. JSON sidecars are not data."""
+    """The files of curated tables, with their `table_name`. JSON sidecars are not data."""
     path = F.col("path")
     files = curated_zone.where(path.startswith(CURATED) & ~path.endswith(".json"))
-    placed = files.select("*", top_folder().alias("table_name"), *path_day(directly_in_table=True))
-    return placed.dropna(subset="table_name")
+    return files.withColumn("table_name", top_folder()).dropna(subset="table_name")
+
+
+def day_folders(files: DataFrame) -> DataFrame:
+    """The `files` and `total_bytes` of each table and day among `data_files`."""
+    partition = path_partition(directly_in_table=True).alias("partition")
+    folders = files.groupBy("table_name", partition).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+    )
+    return folders.select("*", *partition_parts("partition")).drop("partition")
+
+
+def sync_partitions(curated_zone: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the zone's new days, and list every day as 'kept' or 'added' with its files' totals."""
+    merged = catalog.add_partitions(materialize(day_folders(data_files(curated_zone)), "folders"))
+    return merged.select(*PARTITION, "action", "files", "total_bytes").fillna(0)
 
 
 def crawl_curated(curated_zone: DataFrame, catalog: Catalog) -> DataFrame:
     """Add new tables, columns and days, log what has gone, and tell each column's status."""
     files = data_files(curated_zone)
-    steps = [
-        partial(catalog.add_columns, observed_columns(files)),
-        partial(catalog.add_partitions, files),
-        partial(catalog.log_deletions, files),
-    ]
-    return run_concurrently(catalog.spark, steps)[0]
+
+    def crawl_columns() -> DataFrame:
+        return catalog.add_columns(materialize(observed_columns(files), "columns"))
+
+    def crawl_folders() -> None:
+        found = materialize(day_folders(files), "folders")
+        catalog.add_partitions(found)
+        catalog.log_deletions(found)
+
+    return run_concurrently(catalog.spark, [crawl_columns, crawl_folders])[0]
 
 
 def crawl_processed(
@@ -40,35 +58,31 @@ def crawl_processed(
 ) -> DataFrame:
     """Record each dataset folder as a table, and tell in how many files and days each column is."""
     csv_files = processed_zone.where(is_csv() & top_folder().isNotNull())
-    headers = materialize(csv_headers(csv_files), "headers")
-    record_csv_tables(headers, catalog, database)
-    columns = _csv_columns(headers).select("*", partition_text())
+    columns = record_csv_tables(csv_headers(csv_files), catalog, database)
     return columns.groupBy(F.col("table_name").alias("dataset"), "column_name").agg(
-        F.count("*").alias("files"),
-        F.count_distinct("partition").alias("partitions"),
+        F.sum("files").alias("files"),
+        F.count("partition").alias("partitions"),
         F.min("partition").alias("first_partition"),
         F.max("partition").alias("last_partition"),
     )
 
 
-def record_csv_tables(headers: DataFrame, catalog: Catalog, database: str) -> None:
-    """Record CSV files, given by `path`, `size_bytes` and `column_names`, as tables of text."""
-    columns = _csv_columns(headers).select("table_name", "column_name").distinct()
-    steps = [
-        partial(catalog.add_columns, columns.withColumn("observed_type", F.lit("string"))),
-        partial(catalog.add_partitions, _in_tables(headers)),
-    ]
-    run_concurrently(catalog.spark, steps)
-    catalog.publish(database, "processed")
-
-
-def _in_tables(headers: DataFrame) -> DataFrame:
-    return headers.select("*", top_folder().alias("table_name"), *path_day())
+def record_csv_tables(headers: DataFrame, catalog: Catalog, database: str) -> DataFrame:
+    """Record CSV files, given by `path` and `column_names`, as one table of texts per dataset.
 
+    Returns the number of `files` for each `table_name`, `column_name` and `partition`.
+    """
+    names = headers.select(
+        top_folder().alias("table_name"), path_partition().alias("partition"), "column_names"
+    ).withColumn("column_name", F.explode(F.array_distinct("column_names")))
+    seen = names.groupBy(*COLUMN, "partition").agg(F.count("*").alias("files"))
+    seen = materialize(seen, "csv-columns")
 
-def _csv_columns(headers: DataFrame) -> DataFrame:
-    name = F.explode(F.array_distinct("column_names")).alias("column_name")
-    return _in_tables(headers).select("table_name", *DAY, name)
+    columns = seen.select(*COLUMN, F.lit("string").alias("observed_type")).distinct()
+    days = seen.select("table_name", *partition_parts("partition")).distinct()
+    catalog.record(columns, days)
+    catalog.publish(database, "processed")
+    return seen
 
 
 def publish_tables(
@@ -79,7 +93,7 @@ def publish_tables(
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = DailyTable(spark, f"{curated_zone}/{name}")
-        table.replace_days(rows)
+        table.replace_days(by_day(rows))
         registered = register_table(spark, database, name, table.root, rows.schema)
         return registered.select(F.lit(name).alias("table_name"), *DAY)
 

@@ -40,12 +40,14 @@ def crawl_curated_zone(spark: SparkSession, data_dir: str, output: str | None =
 
 def partition_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the curated zone's new day folders to the catalog."""
-    return _curated_catalog(spark, data_dir, output).add_partitions(_data_files(spark, data_dir))
+    curated_zone = read_table(spark, data_dir, "curated_files")
+    return crawlers.sync_partitions(curated_zone, _curated_catalog(spark, data_dir, output))
 
 
 def deletion_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Log the catalog's tables and partitions whose data has gone, without removing them."""
-    return _curated_catalog(spark, data_dir, output).log_deletions(_data_files(spark, data_dir))
+    found = crawlers.day_folders(_data_files(spark, data_dir))
+    return _curated_catalog(spark, data_dir, output).log_deletions(found)
 
 
 def schema_grouping(spark: SparkSession, data_dir: str) -> DataFrame:

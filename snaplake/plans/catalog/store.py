@@ -1,5 +1,7 @@
 """The stored record of a lake's tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from snaplake.operators.schemas import (
 from snaplake.sinks.registry import create_database, register_listing
 from snaplake.sinks.versioned import VersionedTable
 from snaplake.sources.tables import DAY_FIELDS, SCHEMAS
-from snaplake.workspace import materialize
+from snaplake.workspace import run_concurrently
 
 
 class Catalog:
@@ -54,20 +56,25 @@ class Catalog:
 
     def add_columns(self, observed: DataFrame) -> DataFrame:
         """Register the observed columns that are new, and tell the `status` of every column."""
-        merged = materialize(merge_columns(self.columns(), observed), "columns")
+        merged = merge_columns(self.columns(), observed)
         self._columns.replace(merged.select(*COLUMN, "column_idx", "data_type"))
         return merged
 
-    def add_partitions(self, files: DataFrame) -> DataFrame:
-        """Register the files' days that are new, and tell the `action` on every partition."""
-        merged = materialize(merge_partitions(self.partitions(), files), "partitions")
+    def add_partitions(self, found: DataFrame) -> DataFrame:
+        """Register the days found that are new, and tell the `action` on every partition."""
+        merged = merge_partitions(self.partitions(), found)
         since = F.coalesce("registered_at", F.current_timestamp()).alias("registered_at")
         self._partitions.replace(merged.select(*PARTITION, since))
         return merged.drop("registered_at")
 
-    def log_deletions(self, files: DataFrame) -> DataFrame:
+    def record(self, observed: DataFrame, found: DataFrame) -> None:
+        """Register both new columns and new days."""
+        steps = [partial(self.add_columns, observed), partial(self.add_partitions, found)]
+        run_concurrently(self.spark, steps)
+
+    def log_deletions(self, found: DataFrame) -> DataFrame:
         """Log the tables and partitions whose data has gone. Their entries stay."""
-        return self._deletions.replace(missing_entries(self.columns(), self.partitions(), files))
+        return self._deletions.replace(missing_entries(self.columns(), self.partitions(), found))
 
     def publish(self, database: str, prefix: str) -> None:
         """Make the entries queryable as `<prefix>_columns` and `<prefix>_partitions`."""

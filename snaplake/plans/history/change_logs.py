@@ -1,21 +1,24 @@
 """Full daily copies, condensed into what changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaplake.functions.arrays import names_where
 from snaplake.functions.days import day_date, day_parts
 from snaplake.operators.changes import (
+    PLACE,
     change_kind,
     differing,
-    item_changes,
     on_calendar,
     snapshot_calendar,
     transitions,
     versions,
+    without_repeated_days,
 )
-from snaplake.operators.skew import splittable_join
+from snaplake.operators.sheets import SHEET
 from snaplake.operators.snapshots import least_row
 from snaplake.plans.members import ATTRIBUTES, dated_members
+from snaplake.workspace import materialize
 
 
 def _member_states(roster: DataFrame) -> DataFrame:
@@ -30,8 +33,8 @@ def daily_row_changes(roster: DataFrame) -> DataFrame:
     steps = differing(transitions(_member_states(roster), ["s_no"], F.struct(*ATTRIBUTES)))
     before, after = F.col("before"), F.col("after")
     in_both = before.isNotNull() & after.isNotNull()
-    changed = (F.when(in_both & ~before[name].eqNullSafe(after[name]), name) for name in ATTRIBUTES)
-    changed_columns = F.array_compact(F.array(*changed)).alias("changed_columns")
+    changed = {name: in_both & ~before[name].eqNullSafe(after[name]) for name in ATTRIBUTES}
+    changed_columns = names_where(changed).alias("changed_columns")
     return steps.select(*day_parts(), "s_no", change_kind(), changed_columns)
 
 
@@ -63,20 +66,20 @@ def schema_changes(audit_runs: DataFrame) -> DataFrame:
     This reads the column lists of each day's last run, because the merged schema of a table
     never shows that a column has gone.
     """
-    sheet_day = ["source", "sheet", "date"]
-    runs = audit_runs.dropna(subset=["source", "sheet", "processed_at", "sheet_columns"])
-    entries = F.transform(
-        F.filter("sheet_columns", lambda c: c["name"].isNotNull() & c["type"].isNotNull()),
-        lambda c: F.struct(c["name"].alias("item"), c["type"].alias("value")),
+    runs = audit_runs.dropna(subset=[*SHEET, "processed_at", "sheet_columns"])
+    lists = runs.groupBy(*SHEET, day_date(), "sheet_columns").agg(F.max("processed_at").alias("at"))
+    # Spark drops outranked rows before the shuffle, so only a day's last lists meet in one task.
+    rank = F.rank().over(Window.partitionBy(*SHEET, "date").orderBy(F.desc("at")))
+    last_runs = materialize(lists.withColumn("rank", rank).where(F.col("rank") == 1), "last-runs")
+    entries = without_repeated_days(last_runs, SHEET, "sheet_columns").select(
+        *SHEET, *PLACE, F.inline("sheet_columns").alias("column_name", "type")
     )
-    runs = runs.select("source", "sheet", day_date(), "processed_at", entries.alias("entries"))
-    last_times = runs.groupBy(*sheet_day).agg(F.max("processed_at").alias("processed_at"))
-    last_runs = splittable_join(runs, last_times, [*sheet_day, "processed_at"], "left_semi")
-    return item_changes(last_runs, ["source", "sheet"], "entries", F.col("entries")).select(
-        "source",
-        "sheet",
+    columns = entries.dropna(subset=["column_name", "type"]).groupBy(*SHEET, *PLACE, "column_name")
+    types = columns.agg(F.min("type").alias("type"))
+    return differing(transitions(types, [*SHEET, "column_name"], F.col("type"))).select(
+        *SHEET,
         *day_parts(),
-        F.col("item").alias("column_name"),
+        "column_name",
         change_kind(removed="DROPPED", changed="RETYPED"),
         F.col("before").alias("old_type"),
         F.col("after").alias("new_type"),

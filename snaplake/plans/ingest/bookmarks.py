@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.filesystem import exists
-from snaplake.functions.paths import is_workbook
+from snaplake.functions.paths import is_workbook, own_key
 from snaplake.operators.skew import splittable_join
-from snaplake.plans.ingest.export import block_text, own_key
+from snaplake.plans.ingest.export import block_text
 from snaplake.sinks.files import write_text_files
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.tables import SCHEMAS

@@ -9,7 +9,7 @@ from snaplake.functions.paths import CONVERTED, PROCESSED, is_csv, parquet_key,
 from snaplake.functions.value_types import inferred_type, value_kind
 from snaplake.operators.layout import common_columns, to_columns
 from snaplake.plans.ingest.export import MANIFEST
-from snaplake.sinks.daily import DailyTable
+from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.files import write_parquet_files
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.csv_files import csv_blocks, csv_headers, csv_records, split_by_size
@@ -98,9 +98,10 @@ def merge_dataset(
         within(PROCESSED).alias("source"),
         F.regexp_extract("path", r"/([^/]*)\.[^./]+\z", 1).alias("sheet"),
         *path_day(),
-        F.map_from_arrays("column_names", "fields").alias("values"),
+        "column_names",
+        "fields",
     )
-    return table.replace_days(to_columns(records, F.col("values"), columns))
+    return table.replace_days(by_day(to_columns(records, "fields", columns)))
 
 
 def load_sidecars(processed_zone: DataFrame, folder: str) -> DataFrame:

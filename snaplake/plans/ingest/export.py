@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import padded
 from snaplake.functions.csv_format import format_record
-from snaplake.functions.paths import PROCESSED, is_workbook, parquet_key, sheet_key, within
+from snaplake.functions.paths import PROCESSED, is_workbook, own_key, parquet_key, sheet_key, within
 from snaplake.operators.sheets import SHEET, csv_pieces, trim_sheets
 from snaplake.operators.skew import splittable_join
 from snaplake.sinks.files import write_text_files
@@ -18,12 +18,6 @@ from snaplake.sources.zones import newest_versions
 MANIFEST = "_manifest"
 
 
-def own_key() -> Column:
-    """A column `key` of the form '<source>/<sheet>.csv', which no two sheets share."""
-    sheet = F.replace(F.replace("sheet", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    return F.concat("source", F.lit("/"), sheet, F.lit(".csv")).alias("key")
-
-
 def block_text() -> Column:
     """A column `text` with a block's rows from the header on as CSV; null if it has no data."""
     skipped = F.greatest(F.col("header_idx") - F.col("first_row_idx"), F.lit(0)).cast("int")

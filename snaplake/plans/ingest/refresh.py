@@ -4,39 +4,34 @@ A *dataset* is a top folder of the raw zone. Each becomes one curated table of c
 a stray word in a column of numbers can never clash with the types of earlier days.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snaplake.functions.arrays import position_of
 from snaplake.functions.csv_format import format_record
 from snaplake.functions.days import DAY, day_parts, on_day, partition_text
-from snaplake.functions.headers import column_names, is_title_row, normalize_name, number_repeats
-from snaplake.functions.masking import mask
-from snaplake.functions.paths import PROCESSED, is_workbook, top_folder
-from snaplake.functions.text import marker_to_null
+from snaplake.functions.headers import column_names
+from snaplake.functions.paths import PROCESSED, file_name, is_workbook, top_folder
 from snaplake.operators.layout import common_columns, to_columns
-from snaplake.operators.quality import COUNTERS, audit_counters, deduplicate, validate
+from snaplake.operators.quality import COUNTERS, audit_counters
+from snaplake.operators.schemas import COLUMN, PARTITION
 from snaplake.operators.sheets import SHEET, csv_pieces
 from snaplake.plans.catalog.crawlers import record_csv_tables
 from snaplake.plans.catalog.store import Catalog
+from snaplake.plans.ingest.screening import screen_sheets
 from snaplake.plans.loads.jobs import AUDIT, VALIDATION_REPORTS
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.files import write_text_files
 from snaplake.sinks.registry import DATABASE, create_database, register_table
 from snaplake.sources.sidecars import SIDECAR
-from snaplake.sources.workbooks import data_rows, data_sheets, decode_workbooks
+from snaplake.sources.workbooks import data_sheets, decode_workbooks, unreadable
 from snaplake.sources.zones import newest_versions
 from snaplake.workspace import collect_bounded, materialize, run_concurrently
 
-# The columns that identify a row, and the headers under which people's names are found.
-KEY_COLUMNS = ("s_no", "service_name")
-PERSONAL_COLUMNS = ("names", "name", "full_name")
-
 # The dataset of workbooks that lie in no folder.
 UNFILED = "Unfiled"
 MAX_DATASETS = 10_000
@@ -57,107 +52,64 @@ class Lake:
         return cls(f"{root}/processed", f"{root}/curated", root, database)
 
 
-def refresh_lake(
-    raw_zone: DataFrame,
-    lake: Lake,
-    run_at: datetime,
-    salt: str,
-    personal: Sequence[str] = PERSONAL_COLUMNS,
-) -> DataFrame:
+def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -> DataFrame:
     """Load the workbooks as they were at `run_at` as that UTC day's snapshot; return its audit.
 
-    A step that fails raises, so no later one runs. Every step replaces what it wrote for the day
-    before, so a stopped run is simply started again. The audit comes last and marks a whole run.
+    A step that fails raises, so no later one runs. Every step replaces its earlier output for the
+    day, so a stopped run is simply started again. The audit comes last and marks a complete run.
     """
     if run_at.tzinfo is None:
         raise ValueError("The run time needs a time zone")
     spark, run_at = raw_zone.sparkSession, run_at.astimezone(UTC)
     day = run_at.date()
+    that_day = day_parts(F.lit(day))
 
-    uploads = raw_zone.where(is_workbook() & (F.col("modified_at") <= F.lit(run_at)))
-    blocks = _clean_and_mask(decode_workbooks(newest_versions(uploads)), personal, salt)
-    blocks = materialize(blocks.select("*", *day_parts(F.lit(day))), "masked")
-    rows = materialize(_screen(data_sheets(blocks)), "screened", partition_by=["table_name"])
-    audit = audit_counters(rows, [*SHEET, "table_name", "column_names", *DAY])
-    audit = audit.withColumns(
-        {"partition": partition_text(), "processed_at": F.lit(f"{run_at:%Y-%m-%dT%H:%M:%S}")}
-    )
-    audit = materialize(audit, "audit")
+    uploads = newest_versions(raw_zone.where(is_workbook() & (F.col("modified_at") <= run_at)))
+    sheets = data_sheets(decode_workbooks(uploads))
+    rows = screen_sheets(sheets, salt, "path", _table_name(), *that_day)
+    rows = materialize(rows, "screened", partition_by=["table_name"])
+    audit = materialize(_audit(rows, run_at), "audit")
 
-    def write_log(name: str, entries: DataFrame) -> DataFrame:
+    def log(name: str, entries: DataFrame) -> DataFrame:
         return DailyTable(spark, f"{lake.logs}/{name}").replace_days(entries, [day])
 
     valid = rows.where("is_valid")
     rejects = rows.where(~F.col("is_valid")).select(
         *SHEET, "row_idx", "column_names", "cells", F.col("failed_rules").alias("reasons"), *DAY
     )
-    unreadable = blocks.dropna(subset="error").select("path", "version_id", "error", *DAY)
-    curated = _CuratedZone(lake, audit, day)
-    csv_files, *_ = run_concurrently(
+    skipped = unreadable(uploads.join(audit, "path", "left_anti")).select("*", *that_day)
+    curated_catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
+    columns = common_columns(audit, "table_name").withColumn("observed_type", F.lit("string"))
+    csv_files, schemas, *_ = run_concurrently(
         spark,
         [
-            partial(_write_processed, valid, audit, lake.processed),
-            partial(curated.write, valid),
-            partial(write_log, VALIDATION_REPORTS, rejects),
-            partial(write_log, "unreadable", unreadable),
+            partial(_write_processed, valid, audit, lake),
+            partial(_write_curated, valid, audit, [columns, curated_catalog.columns()], lake, day),
+            partial(log, VALIDATION_REPORTS, rejects),
+            partial(log, "unreadable", skipped),
         ],
     )
-    record_csv_tables(csv_files, Catalog(spark, f"{lake.logs}/catalog/processed"), lake.database)
-    curated.register()
-    return write_log(AUDIT, _run_record(audit)).where(on_day(day))
-
-
-def _clean_and_mask(blocks: DataFrame, personal: Sequence[str], salt: str) -> DataFrame:
-    """The blocks with trimmed cells, null markers as nulls, and names masked.
 
-    This comes before any shuffle or write. Masks are equal exactly where names are, so validation
-    and duplicate removal give the same as on clear values.
-    """
+    record_csv_tables(csv_files, Catalog(spark, f"{lake.logs}/catalog/processed"), lake.database)
 
-    def is_label(cell: Column) -> Column:
-        return F.coalesce(normalize_name(cell).isin(*personal), F.lit(False))
+    curated_catalog.record(columns, audit.select(*PARTITION).distinct())
+    create_database(spark, lake.database, lake.curated)
+    for name, schema in schemas.items():
+        register_table(spark, lake.database, name, f"{lake.curated}/{name}", schema)
 
-    def protected(cell: Column, at: Column) -> Column:
-        return F.when(F.get("is_personal", at), mask(cell, salt)).otherwise(cell)
+    return log(AUDIT, _run_record(audit)).where(on_day(day))
 
-    def clean(cells: Column) -> Column:
-        return F.transform(F.transform(cells, lambda cell: marker_to_null(F.trim(cell))), protected)
 
-    def clean_top(cells: Column, at: Column) -> Column:
-        return F.when(at > F.col("labels_idx"), F.transform(cells, protected)).otherwise(cells)
+def _table_name() -> Column:
+    """The dataset of `path` as a plain identifier."""
+    name = F.regexp_replace(F.lower(F.coalesce(top_folder(), F.lit(UNFILED))), "[^a-z0-9]+", "_")
+    return F.regexp_replace(name, r"\A_?(?![a-z])|\A_", "t_").alias("table_name")
 
-    # The labels are not always in the row taken for the header: a second title row hides them,
-    # and in a sheet of one column they pass for a title. Names are masked in those sheets too.
-    def has_labels(cells: Column) -> Column:
-        return F.exists(cells, is_label) & (~is_title_row(cells) | (F.col("width") == 1))
 
-    found = F.array_position(F.transform("top_rows", has_labels), True)
-    header_idx = is_title_row(F.get("top_rows", 0)).cast("int")
-    return (
-        blocks.withColumn("labels_idx", F.when(found > 0, found - 1).otherwise(header_idx).cast("int"))
-        .withColumn("is_personal", F.transform(F.get("top_rows", "labels_idx"), is_label))
-        .withColumns(
-            {"rows": F.transform("rows", clean), "top_rows": F.transform("top_rows", clean_top)}
-        )
-    )
-
-
-def _screen(sheets: DataFrame) -> DataFrame:
-    """The sheets' data rows, validated and with each sheet's copies folded."""
-    dataset = F.coalesce(top_folder(), F.lit(UNFILED))
-    rows = data_rows(
-        sheets,
-        *SHEET,
-        *DAY,
-        F.regexp_replace(F.lower(dataset), r"\A(?=[^a-z])|[^a-z0-9]", "x").alias("table_name"),
-        number_repeats(column_names(F.col("header"))).alias("column_names"),
-        position_of(F.transform("header", normalize_name), *KEY_COLUMNS).alias("key_idx"),
-    )
-    rules = {
-        "row_not_blank": F.size(F.array_compact("cells")) > 0,
-        "key_present": F.col("key_idx").isNull() | F.get("cells", "key_idx").isNotNull(),
-    }
-    return deduplicate(validate(rows, rules).drop("key_idx"), "row_idx")
+def _audit(rows: DataFrame, run_at: datetime) -> DataFrame:
+    counters = audit_counters(rows, [*SHEET, *PARTITION, "path", "column_names"])
+    processed_at = F.lit(f"{run_at:%Y-%m-%dT%H:%M:%S}")
+    return counters.withColumns({"partition": partition_text(), "processed_at": processed_at})
 
 
 def _run_record(audit: DataFrame) -> DataFrame:
@@ -170,55 +122,38 @@ def _run_record(audit: DataFrame) -> DataFrame:
     )
 
 
-def _write_processed(valid: DataFrame, audit: DataFrame, zone: str) -> DataFrame:
-    """Write each sheet's CSV and sidecar, and return the CSV files with their column names."""
+def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake) -> DataFrame:
+    """Write a CSV and a sidecar to each '<source>/<sheet>/<day>' folder, and list the CSV files."""
     filed = F.when(F.col("source").contains("/"), "").otherwise(f"{UNFILED}/")
-    folder = F.concat(filed, "source", F.lit("/"), "sheet", F.lit("/"), partition_text())
-    csv_key = F.concat(folder, F.lit("/"), "sheet", F.lit(".csv")).alias("key")
-    sidecar_key = F.concat(folder, F.lit(f"/{SIDECAR}")).alias("key")
-    first = F.lit(-1).alias("part")
+    folder = F.format_string("%s%s/%s/%s/", filed, "source", file_name("sheet"), partition_text())
+    csv_key = F.concat(folder, file_name("sheet"), F.lit(".csv")).alias("key")
+    sidecar_key = F.concat(folder, F.lit(SIDECAR)).alias("key")
+    first, header = F.lit(-1).alias("part"), F.col("column_names")
 
-    header = format_record(F.col("column_names"))
-    pieces = audit.select(csv_key, first, header.alias("text"), "column_names")
+    heads = audit.select(csv_key, first, format_record(header).alias("text"), header)
     bodies = csv_pieces(valid, *SHEET, *DAY).select(csv_key, "part", "text")
-    sidecars = _run_record(audit).select(sidecar_key, first, F.to_json(F.struct("*")).alias("text"))
-    pieces = pieces.unionByName(bodies.union(sidecars), allowMissingColumns=True)
-
-    receipts = materialize(write_text_files(pieces, zone), "receipts").dropna(subset="column_names")
-    return receipts.withColumn("path", F.concat(F.lit(PROCESSED), "key"))
-
-
-class _CuratedZone:
-    """The curated tables of one run, with the columns of earlier runs and this one."""
-
-    def __init__(self, lake: Lake, audit: DataFrame, day: date):
-        self.spark, self.lake, self.audit, self.day = audit.sparkSession, lake, audit, day
-        self.catalog = Catalog(self.spark, f"{lake.logs}/catalog/curated")
-        self.observed = common_columns(audit, "table_name").drop("rank")
-        self.schemas = {}
-
-    def write(self, valid: DataFrame) -> None:
-        """Replace the day in each dataset's table, also in one that has no workbooks left."""
-        known = self.catalog.columns().select(*self.observed.columns)
-        listed = self.observed.union(known).union(self.audit.select("table_name", F.lit(None)))
-        layouts = listed.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
-        values = F.map_from_arrays("column_names", "cells")
-
-        def write_table(name: str, columns: list[str]) -> None:
-            rows = to_columns(valid.where(F.col("table_name") == name), values, columns)
-            DailyTable(self.spark, self._folder(name)).replace_days(rows, [self.day])
-            self.schemas[name] = rows.schema
-
-        tables = collect_bounded(layouts, MAX_DATASETS, "datasets")
-        run_concurrently(self.spark, (partial(write_table, *table) for table in tables))
-
-    def register(self) -> None:
-        """Record the tables' new columns and the day, and make the tables queryable by name."""
-        self.catalog.add_columns(self.observed.withColumn("observed_type", F.lit("string")))
-        self.catalog.add_partitions(self.audit.withColumn("size_bytes", F.lit(0)))
-        create_database(self.spark, self.lake.database, self.lake.curated)
-        for name, schema in self.schemas.items():
-            register_table(self.spark, self.lake.database, name, self._folder(name), schema)
-
-    def _folder(self, name: str) -> str:
-        return f"{self.lake.curated}/{name}"
+    sidecars = _run_record(audit).select(sidecar_key, first, F.to_json(F.struct("*")))
+    pieces = heads.unionByName(bodies.union(sidecars), allowMissingColumns=True)
+
+    receipts = materialize(write_text_files(pieces, lake.processed), "receipts")
+    return receipts.where(header.isNotNull()).select(
+        F.concat(F.lit(PROCESSED), "key").alias("path"), column_names(header).alias("column_names")
+    )
+
+
+def _write_curated(
+    valid: DataFrame, audit: DataFrame, columns: list[DataFrame], lake: Lake, day: date
+) -> dict[str, StructType]:
+    """Replace the day in each dataset's table, also in one that has no workbooks any more."""
+    listed = audit.select("table_name", F.lit(None).alias("column_name"))
+    for more in columns:
+        listed = listed.union(more.select(*COLUMN))
+    layouts = listed.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
+
+    def write(name: str, layout: list[str]) -> tuple[str, StructType]:
+        rows = to_columns(valid.where(F.col("table_name") == name), "cells", layout)
+        DailyTable(rows.sparkSession, f"{lake.curated}/{name}").replace_days(rows, [day])
+        return name, rows.schema
+
+    tables = collect_bounded(layouts, MAX_DATASETS, "datasets")
+    return dict(run_concurrently(valid.sparkSession, (partial(write, *table) for table in tables)))

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
-from snaplake.functions.skills import skill_tokens
 from snaplake.functions.text import label
-from snaplake.plans.members import keyed
+from snaplake.plans.members import keyed, skill_mentions
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -46,7 +45,7 @@ def frequent_skills(roster: DataFrame, min_share: float = 0.0045) -> DataFrame:
     Each task sketches what it reads, and the sketches are merged in two levels so that no task
     receives them all. The default share is sure to catch 0.5% and to leave out 0.4%.
     """
-    mentions = keyed(roster).select(F.explode(skill_tokens("skill_set")).alias("skill"))
+    mentions = skill_mentions(keyed(roster)).select("skill")
     capacity = F.lit(TRACKED_SKILLS)
     groups = mentions.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
     partial = groups.agg(

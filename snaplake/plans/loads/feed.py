@@ -21,6 +21,7 @@ from snaplake.operators.quality import (
 from snaplake.operators.sheets import SHEET
 from snaplake.operators.skew import splittable_join
 from snaplake.plans.members import ATTRIBUTES
+from snaplake.workspace import materialize
 
 DELIVERY = [*SHEET, "processed_at"]
 TEXTS = ["s_no", *ATTRIBUTES]
@@ -105,7 +106,7 @@ def carry_forward(feed: DataFrame) -> DataFrame:
         F.broadcast(calendar), "position"
     )
     in_force = in_force.select(*DELIVERY, *day_parts(), (F.col("age") > 0).alias("carried"))
-    rows = splittable_join(feed, in_force, DELIVERY)
+    rows = splittable_join(feed, materialize(in_force, "deliveries"), DELIVERY)
     return rows.select(*DAY, "row_id", *SHEET, *TEXTS, "carried")
 
 

@@ -50,9 +50,9 @@ def load_daily(feed: DataFrame, lake: str, salt: str) -> DataFrame:
     `AUDIT` is written last. Its `total_rows` and `superseded_rows` add up to the feed's rows.
     """
     spark = feed.sparkSession
-    deliveries = last_deliveries(feed)
+    deliveries = materialize(last_deliveries(feed), "deliveries")
     screened = materialize(masked(screen_feed(rows_of(feed, deliveries)), salt), "screened")
-    days = days_of(with_day(screened))
+    days = days_of(deliveries)
 
     roster, reports = (DailyTable(spark, f"{lake}/{name}") for name in (ROSTER, VALIDATION_REPORTS))
     stored, _ = run_concurrently(
@@ -88,8 +88,8 @@ def _write_audit(audit: DataFrame, lake: str) -> DataFrame:
 
 def write_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:
     """Replace each day of the feed by its last deliveries as they are, and return the table."""
-    rows = rows_of(feed, last_deliveries(feed)).withColumn("s_no", integer_key("s_no"))
-    return table.replace_days(_as_snapshot(rows))
+    rows = rows_of(feed, materialize(last_deliveries(feed), "deliveries"))
+    return table.replace_days(_as_snapshot(rows.withColumn("s_no", integer_key("s_no"))))
 
 
 def write_full_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:

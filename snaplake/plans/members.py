@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY, day_date, on_day
-from snaplake.functions.skills import skill_tokens
+from snaplake.functions.skills import skill_pieces
 from snaplake.functions.text import label
 
 # The columns that describe a member, who is known by the serial number `s_no`.
 ATTRIBUTES = ("names", "skill_set", "domain", "doj")
 
+# Shorter pieces of a skill list are taken for fragments.
+MIN_SKILL_LENGTH = 3
+
 
 def keyed(roster: DataFrame) -> DataFrame:
     """The rows that are members. Footers and blank lines have no serial number."""
@@ -33,6 +36,12 @@ def daily_domains(members: DataFrame) -> DataFrame:
     return members.groupBy("s_no", "date").agg(F.min(label("domain")).alias("domain"))
 
 
+def skill_mentions(members: DataFrame) -> DataFrame:
+    """Each row once for every `skill` that its `skill_set` names. Case and repeats are kept."""
+    pieces = members.withColumn("skill", F.explode(skill_pieces("skill_set")))
+    return pieces.withColumn("skill", F.trim("skill")).where(F.length("skill") >= MIN_SKILL_LENGTH)
+
+
 def skills_held(members: DataFrame, *holder: str) -> DataFrame:
     """One row per holder, such as a serial number, and `skill` in any of its rows."""
-    return members.select(*holder, F.explode(skill_tokens("skill_set")).alias("skill")).distinct()
+    return skill_mentions(members).select(*holder, "skill").distinct()

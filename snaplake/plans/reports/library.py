@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans import defaults
 from snaplake.plans.reports import capabilities, membership, monitoring, trends
 from snaplake.sinks.exports import export_result
 from snaplake.workspace import run_concurrently
@@ -17,13 +16,17 @@ Library = Mapping[str, Callable[[], DataFrame]]
 
 @dataclass(frozen=True)
 class ReportDates:
-    """The periods that one run of the library reports on."""
+    """The periods that one run of the library reports on.
 
-    year: int = defaults.YEAR
-    month: str = defaults.MONTH
-    before: date = defaults.EARLIER_DAY
-    day: date = defaults.MIDDLE_DAY
-    after: date = defaults.LATER_DAY
+    Joiners and leavers are those between `before` and `after`. `day` is the day that is listed,
+    and whose presence is checked together with that of `before`.
+    """
+
+    year: int
+    month: str
+    before: date
+    day: date
+    after: date
 
 
 def report_library(

@@ -117,9 +117,13 @@ def report_library_export(
     data_dir: str,
     output: str | None = None,
     names: Sequence[str] | None = None,
-    dates: ReportDates | None = None,
+    year: int = YEAR,
+    month: str = MONTH,
+    before: date = EARLIER_DAY,
+    day: date = MIDDLE_DAY,
+    after: date = LATER_DAY,
 ) -> DataFrame:
     """Run the named reports, or all, and store each as CSV in the results zone `output`."""
     tables = (read_table(spark, data_dir, name) for name in ("roster", "services", "audit_runs"))
-    library = report_library(*tables, dates or ReportDates())
+    library = report_library(*tables, ReportDates(year, month, before, day, after))
     return export_reports(spark, library, output or new_folder(spark, "results"), names)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import day_parts
-from snaplake.functions.skills import skill_tokens
-from snaplake.operators.changes import change_kind, item_changes
+from snaplake.operators.changes import (
+    PLACE,
+    change_kind,
+    differing,
+    transitions,
+    without_repeated_days,
+)
 from snaplake.operators.itemsets import frequent_pairs
 from snaplake.operators.similarity import most_similar
 from snaplake.operators.skew import splittable_join
@@ -17,14 +22,10 @@ from snaplake.plans.members import dated_members, keyed, members_on, skills_held
 
 def skill_changes(roster: DataFrame) -> DataFrame:
     """The skills that each member gained or lost since the previous day they appeared."""
-    members = dated_members(roster).select("s_no", "date", "skill_set")
-    skills = F.transform(
-        skill_tokens("skill_set"),
-        lambda skill: F.struct(skill.alias("item"), F.lit(True).alias("value")),
-    )
-    return item_changes(members, ["s_no"], "skill_set", skills).select(
-        "s_no", *day_parts(), F.col("item").alias("skill"), change_kind("GAINED", "LOST")
-    )
+    lists = without_repeated_days(dated_members(roster), ["s_no"], "skill_set")
+    held = skills_held(lists, "s_no", *PLACE)
+    steps = differing(transitions(held, ["s_no", "skill"], F.lit(True)))
+    return steps.select("s_no", *day_parts(), "skill", change_kind("GAINED", "LOST"))
 
 
 def skill_pairs(roster: DataFrame, day: date, min_members: int = 2) -> DataFrame:

@@ -29,10 +29,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch's rows, and return them as stored."""
-        rows = rows.select(*self.columns)
-        if self.partitions:
-            rows = rows.hint("rebalance", *self.partitions)
-        rows.write.parquet(self._folder(batch_id), mode="overwrite", partitionBy=self.partitions)
+        writer = rows.select(*self.columns).write.partitionBy(*self.partitions)
+        writer.parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id]).drop("batch")
 
     def read(self, before: int | None = None, days: Iterable[date] | None = None) -> DataFrame:

@@ -17,6 +17,11 @@ _OPTIONS = {
 }
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Regroup rows so that a small day becomes one file and a large one is written in parallel."""
+    return rows.hint("rebalance", *DAY)
+
+
 class DailyTable:
     """A Parquet or JSON table that is written a whole day at a time."""
 
@@ -49,13 +54,12 @@ class DailyTable:
         """Replace the days that `rows` has, leave all others, and return the whole table.
 
         A `covered` day without rows is emptied, so that nothing of an earlier run stays in it.
-        Rebalancing gives a small day one file and splits a large day over many tasks.
+        Each task writes a file for each day it holds; pass long histories through `by_day`.
         """
         stale = {day for day in covered if self.exists(day)}
         if stale:
             stale -= set(days_of(rows))
-        writer = self._writer(rows.hint("rebalance", *DAY)).partitionBy(*DAY)
-        writer.save(self.root, partitionOverwriteMode="dynamic")
+        self._writer(rows).partitionBy(*DAY).save(self.root, partitionOverwriteMode="dynamic")
         for day in stale:
             self._writer(rows.drop(*DAY).limit(0)).save(self._folder(day))
         return self.read(rows.schema)
@@ -64,7 +68,7 @@ class DailyTable:
         """Write those days of `rows` that the table does not have yet."""
         if self.exists():
             rows = rows.where(on_days(day for day in days_of(rows) if not self.exists(day)))
-        self.replace_days(rows)
+        self.replace_days(by_day(rows))
 
     def _writer(self, rows: DataFrame):
         writer = rows.write.format(self.file_format).mode("overwrite")

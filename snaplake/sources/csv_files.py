@@ -18,8 +18,8 @@ LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """`path`, `size_bytes` and `column_names` of each file whose header is sound."""
-    named = _settled(_with_headers(files), F.col("size_bytes"), F.col("column_names"))
+    """`path` and `column_names` of each file whose header is sound, whatever follows it."""
+    named = _settled(_with_headers(files), F.col("column_names"))
     return named.where(F.col("column_names").isNotNull())
 
 

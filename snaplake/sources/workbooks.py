@@ -53,6 +53,11 @@ def decode_workbooks(files: DataFrame, fail_fast: bool = False) -> DataFrame:
     return blocks
 
 
+def unreadable(files: DataFrame) -> DataFrame:
+    """`path`, `version_id` and `error` of the files that cannot be decoded."""
+    return decode_workbooks(files).select("path", "version_id", "error").dropna(subset="error")
+
+
 def decode_newest_readable(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The blocks of each path's newest readable version in each group, and the errors met.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import partition_text
-from snaplake.functions.paths import CONVERTED, PROCESSED, is_workbook, path_day, top_folder
+from snaplake.functions.paths import CONVERTED, PROCESSED, is_workbook, path_partition, top_folder
 from snaplake.operators.skew import splittable_join
 from snaplake.plans.ingest.conversion import CONVERSION_LOG_FIELDS, convert_files
 from snaplake.sinks.batches import BatchLog, KeyedTable
@@ -32,9 +31,9 @@ class CsvConversion(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         outcomes = self.log.append(convert_files(batch, f"{self.root}/{CONVERTED}"), batch_id)
         converted = F.col("status") == "converted"
-        counts = outcomes.select("*", *path_day()).select(
+        counts = outcomes.select(
             top_folder().alias("dataset"),
-            F.coalesce(partition_text(), F.lit("undated")).alias("partition"),
+            F.coalesce(path_partition(), F.lit("undated")).alias("partition"),
             converted.cast("long").alias("converted_files"),
             (~converted).cast("long").alias("failed_files"),
             F.coalesce("row_count", F.lit(0)).alias("row_count"),
