@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import names_where
-from snaplake.operators.skew import BROADCAST_BYTES, replicated_join
+from snaplake.operators.skew import (
+    BROADCAST_BYTES,
+    fits_broadcast,
+    replicated_join,
+    salted_join,
+    splittable_join,
+)
 
 _ANCHOR_BYTES = 3
 
@@ -52,9 +58,26 @@ def containment_join(
         pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
         fits = (F.col("_literal") == F.col(needle)) | F.like(text, pattern)
     filed = needles.withColumn("_literal", literal).withColumn("_anchor", _anchor("_literal"))
-    candidates = replicated_join(_with_pieces(texts, text), filed, ["_anchor"], max_bytes)
-    pairs = candidates.where(_first_occurs_at(text, "_literal", F.col("_at")) & fits)
-    return pairs.drop("_anchor", "_at", "_literal")
+    search = _search_in_place if fits_broadcast(filed, max_bytes) else _search_by_shuffle
+    return search(texts, text, filed).where(fits).select(*texts.columns, *needles.columns)
+
+
+def _search_in_place(texts: DataFrame, text: str, filed: DataFrame) -> DataFrame:
+    candidates = _with_pieces(texts, text).join(F.broadcast(filed), "_anchor")
+    literal = F.col("_literal")
+    is_there = F.substr("_bytes", "_at", F.octet_length(literal)) == literal.cast("binary")
+    lead_in = F.call_function("substring_index", F.col(text), literal, F.lit(1))
+    is_first = F.octet_length(lead_in) == F.col("_at") - 1
+    return candidates.where(F.when(is_there, is_first))
+
+
+def _search_by_shuffle(texts: DataFrame, text: str, filed: DataFrame) -> DataFrame:
+    """Pieces travel with a digest instead of their text, which only the candidates fetch."""
+    digest = F.xxhash64(text).alias("_digest")
+    probes = _with_pieces(texts, text).select(digest, "_anchor").distinct()
+    candidates = salted_join(probes, filed, ["_anchor"])
+    pairs = splittable_join(candidates, texts.select("*", digest), ["_digest"])
+    return pairs.where(F.contains(text, "_literal"))
 
 
 def _longest(texts: Column) -> Column:
@@ -62,30 +85,23 @@ def _longest(texts: Column) -> Column:
     return F.array_max(sized)["text"]
 
 
-def _bytes(text: str, at: Column, length: Column) -> Column:
-    """Part of a text's UTF-8 bytes. Unlike characters, bytes are reached in constant time."""
-    return F.substr(F.col(text).cast("binary"), at, length)
-
-
 def _anchor(literal: str) -> Column:
     length = F.when(F.octet_length(literal) >= _ANCHOR_BYTES, _ANCHOR_BYTES).otherwise(1)
-    return _bytes(literal, F.lit(1), length)
+    return F.substr(F.col(literal).cast("binary"), F.lit(1), length)
 
 
 def _with_pieces(texts: DataFrame, text: str) -> DataFrame:
-    """A row for every piece that could be an anchor, the empty one too, with its place `_at`."""
+    """A row for every piece that could be an anchor, the empty one too, with its place `_at`.
+
+    Pieces are cut from the UTF-8 bytes, which unlike characters are reached in constant time.
+    """
     length = F.col("_length")
     last = F.when(length > 0, F.octet_length(text) - length + 1)
     return (
-        texts.withColumn("_length", F.explode(F.lit([0, 1, _ANCHOR_BYTES])))
+        texts.withColumn("_bytes", F.col(text).cast("binary"))
+        .withColumn("_length", F.explode(F.lit([0, 1, _ANCHOR_BYTES])))
         .where(F.octet_length(text) >= length)
         .withColumn("_at", F.explode(F.sequence(F.lit(1), last.otherwise(1))))
-        .withColumn("_anchor", _bytes(text, F.col("_at"), length))
+        .withColumn("_anchor", F.substr("_bytes", "_at", length))
         .drop("_length")
     )
-
-
-def _first_occurs_at(text: str, literal: str, at: Column) -> Column:
-    is_there = _bytes(text, at, F.octet_length(literal)) == F.col(literal).cast("binary")
-    lead_in = F.call_function("substring_index", F.col(text), F.col(literal), F.lit(1))
-    return is_there & (F.octet_length(lead_in) == at - 1)

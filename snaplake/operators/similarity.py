@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.skew import SALTS, shuffle_width, splittable_join
+from snaplake.operators.skew import salted_join, shuffle_width, splittable_join
 from snaplake.workspace import materialize
 
 NARROW_ITEMS = 8
@@ -79,13 +79,12 @@ def _meet_on_subsets(items: DataFrame) -> DataFrame:
 
 def _meet_on_items(wide: DataFrame, others: DataFrame) -> DataFrame:
     """Count what wide sets share with those of the other side, salted against popular items."""
-    keys = ["scope", "item", "salt"]
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    own_salt = F.pmod(F.hash("id"), F.lit(SALTS)).alias("salt")
     described = F.struct("size", "id")
-    left = wide.select("scope", "item", "is_probe", described.alias("wide"), every_salt)
-    right = others.select("scope", "item", described.alias("other"), own_salt)
-    met = left.repartition(shuffle_width(wide), *keys).join(right.hint("merge"), keys)
+    met = salted_join(
+        others.select("scope", "item", described.alias("other")),
+        wide.select("scope", "item", "is_probe", described.alias("wide")),
+        ["scope", "item"],
+    )
     counts = met.groupBy("scope", "is_probe", "wide", "other").count()
     probe = F.when(F.col("is_probe"), F.col("wide")).otherwise(F.col("other"))
     match = F.when(F.col("is_probe"), F.col("other")).otherwise(F.col("wide"))

@@ -36,21 +36,32 @@ def splittable_join(
     return joined.drop("_route")
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a frame's values, since Spark's own estimates can be far off."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads each key's rows by their content and copies `lookup` to them.
+
+    This is for joins that put out far more than they read, whose skew Spark cannot see coming.
+    """
+    width = shuffle_width(rows)
+    salts, salted_keys = max(SALTS, width // 4), [*keys, "_salt"]
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = spread.repartition(width, *salted_keys).join(copies.hint("merge"), salted_keys)
+    return joined.drop("_salt")
+
+
 def replicated_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """An inner join on a key with so few values that every one of them is hot.
-
-    The lookup side is measured first and broadcast if it fits in `max_bytes`. Otherwise the rows
-    are salted by their content and the lookup side is copied to every salt.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    """An inner join on keys that are all hot: by broadcast if `lookup` fits, else salted."""
+    if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys))
-    salts = max(SALTS, shuffle_width(rows) // 4)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted_join(rows, lookup, keys)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

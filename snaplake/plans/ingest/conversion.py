@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.paths import CONVERTED, PROCESSED, is_csv, parquet_key, path_day, within
+from snaplake.functions.paths import (
+    CONVERTED,
+    MANIFEST,
+    PROCESSED,
+    is_csv,
+    parquet_key,
+    path_day,
+    within,
+)
 from snaplake.functions.value_types import inferred_type, value_kind
 from snaplake.operators.layout import common_columns, to_columns
-from snaplake.plans.ingest.export import MANIFEST
 from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.files import write_parquet_files
 from snaplake.sinks.versioned import store_table

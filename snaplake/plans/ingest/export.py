@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import padded
 from snaplake.functions.csv_format import format_record
-from snaplake.functions.paths import PROCESSED, is_workbook, own_key, parquet_key, sheet_key, within
+from snaplake.functions.paths import (
+    MANIFEST,
+    PROCESSED,
+    is_workbook,
+    own_key,
+    parquet_key,
+    sheet_key,
+    within,
+)
 from snaplake.operators.sheets import SHEET, csv_pieces, trim_sheets
 from snaplake.operators.skew import splittable_join
 from snaplake.sinks.files import write_text_files
@@ -13,10 +21,6 @@ from snaplake.sinks.versioned import store_table
 from snaplake.sources.workbooks import decode_workbooks, with_headers
 from snaplake.sources.zones import newest_versions
 
-# The table within a zone that says what the last run wrote and what it could not read. Spark's
-# readers pass over names that start with '_'.
-MANIFEST = "_manifest"
-
 
 def block_text() -> Column:
     """A column `text` with a block's rows from the header on as CSV; null if it has no data."""

@@ -13,7 +13,11 @@ _FIELDS = {
     **dict.fromkeys(("source", "sheet", "processed_at", "partition"), "STRING"),
     **dict.fromkeys(COUNTERS, "BIGINT"),
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def read_sidecars(processed_zone: DataFrame) -> DataFrame:
@@ -24,20 +28,17 @@ def read_sidecars(processed_zone: DataFrame) -> DataFrame:
     path = F.col("path")
     files = processed_zone.where(path.startswith(PROCESSED) & path.endswith(f"/{SIDECAR}"))
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    # Spark stops reading after the first JSON value. Inside an envelope, anything that follows
-    # that value is a syntax error, and the envelope's last field is never reached.
-    envelope = F.concat(F.lit('{"run":'), text, F.lit(',"sealed":true}'))
-    run = ", ".join(f"{name}: variant" for name in _FIELDS)
-    parsed = F.from_json(
-        envelope,
-        f"run struct<{run}>, sealed boolean, damage string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "damage"},
-    )
-    opened = with_content(files).select("path", F.inline(F.array(parsed)))
-    loaded = F.col("run").isNotNull() & F.col("sealed") & F.col("damage").isNull()
+    # Spark ignores whatever follows the first JSON value. So the text is put in a list with a
+    # seal, its own hash, which comes second only if the text is exactly one value.
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',{"seal":"'), F.md5(text), F.lit('"}]}'))
+    fields = ", ".join(f"{name}: variant" for name in (*_FIELDS, "seal"))
+    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, damage string", _STRICT_JSON)
+    opened = with_content(files).select("path", F.md5(text).alias("seal"), F.inline(F.array(parsed)))
+    run, seal = F.get("values", 0), F.get("values", 1)["seal"].cast("string")
+    loaded = run.isNotNull() & (seal == F.col("seal")) & F.col("damage").isNull()
 
     def field(name: str, sql_type: str) -> Column:
-        value = F.col("run")[name]
+        value = run[name]
         fits = loaded & (F.schema_of_variant(value) == sql_type)
         return F.when(fits, value.cast(sql_type)).alias(name)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from snaplake.filesystem import open_in_task, task_uri
-from snaplake.functions.paths import CURATED, PROCESSED, RAW
+from snaplake.functions.paths import CURATED, MANIFEST, PROCESSED, RAW, top_folder
 from snaplake.sources.tables import SCHEMAS
 from snaplake.workspace import materialize
 
@@ -34,7 +34,7 @@ def open_zone(spark: SparkSession, location: str, zone: str) -> DataFrame:
     schema = SCHEMAS[_ARCHIVES[zone]]
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(location)
-    files = list_folder(spark, location, zone)
+    files = list_folder(spark, location, zone).where(~top_folder().eqNullSafe(MANIFEST))
     if zone == CURATED:
         return _across_cluster(files).mapInArrow(_read_footers, schema)
     return files

@@ -25,9 +25,6 @@ class CsvConversion(StreamJob):
         )
         self.totals = KeyedTable(spark, f"{root}/totals", totals, ["dataset", "partition"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(top_folder().isNotNull())
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         outcomes = self.log.append(convert_files(batch, f"{self.root}/{CONVERTED}"), batch_id)
         converted = F.col("status") == "converted"
@@ -38,7 +35,7 @@ class CsvConversion(StreamJob):
             (~converted).cast("long").alias("failed_files"),
             F.coalesce("row_count", F.lit(0)).alias("row_count"),
         )
-        self.totals.add(counts, batch_id)
+        self.totals.add(counts.dropna(subset="dataset"), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

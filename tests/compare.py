@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -39,3 +40,23 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
+
+
+def files_under(folder: Path | str, pattern: str = "*") -> dict[str, bytes]:
+    """The content of each file by its relative path, without Hadoop's checksum files."""
+    files = (file for file in Path(folder).rglob(pattern) if file.is_file())
+    return {str(f.relative_to(folder)): f.read_bytes() for f in files if f.suffix != ".crc"}
+
+
+def everything_stored(folder: Path | str) -> str:
+    """All paths and values under a folder as one text, with Parquet files decoded."""
+    texts = []
+    for path, content in files_under(folder).items():
+        is_parquet = content.startswith(b"PAR1")
+        texts += [path, pq.read_table(pa.BufferReader(content)).to_pylist() if is_parquet else content]
+    return str(texts)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan, which after `collect` or `toArrow` is the one that adaptive execution chose."""
+    return result._jdf.queryExecution().executedPlan().toString()
