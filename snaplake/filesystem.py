@@ -30,6 +30,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.deleteOnExit(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute path with its scheme."""
     filesystem, path = _resolve(spark, location)

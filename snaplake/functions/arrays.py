@@ -12,7 +12,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in order. Uses no lambda, which would stop code generation."""
+    """The names whose condition holds, in order. A lambda here would stop code generation."""
     none = F.array().cast("array<string>")
     lists = (F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions.items())
     return F.concat(none, *lists)

@@ -27,7 +27,12 @@ def on_day(day: date) -> Column:
 
 def on_days(days: Iterable[date]) -> Column:
     """True for the rows of any of the days."""
-    return F.concat(*DAY).isin(["".join(_texts(day)) for day in days])
+    texts = [_texts(day) for day in days]
+    wanted = F.concat(*DAY).isin(["".join(parts) for parts in texts])
+    # These add nothing, but they also skip row groups of a table that has no day folders.
+    for part, values in zip(DAY, zip(*texts)):
+        wanted = F.col(part).isin(sorted(set(values))) & wanted
+    return wanted
 
 
 def in_month(month: str) -> Column:

@@ -41,8 +41,9 @@ def classify(examples: DataFrame, cases: DataFrame, smoothing: float = SMOOTHING
 
     asked = cases.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     score = F.max(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("bonus")
-    scores = replicated_join(asked, materialize(weights, "weights"), ["token"]).groupBy("id", "label")
-    best = scores.agg(score.alias("score")).groupBy("id")
-    best = best.agg(F.max(F.struct("score", "label"))["label"].alias("label"))
+    evidence = replicated_join(asked, materialize(weights, "weights"), ["token"])
+    scores = evidence.groupBy("id", "label").agg(score.alias("score"))
+    best = scores.groupBy("id").agg(F.max(F.struct("score", "label"))["label"].alias("label"))
     commonest = labels.agg(F.max(F.struct("examples", "label"))["label"]).scalar()
-    return cases.join(best, "id", "left").select("id", F.coalesce("label", commonest).alias("label"))
+    labelled = cases.select("id").join(best, "id", "left")
+    return labelled.withColumn("label", F.coalesce("label", commonest))

@@ -141,27 +141,34 @@ def absences(states: DataFrame, keys: Sequence[str], calendar: DataFrame) -> Dat
     return runs.where(F.col("snapshots_missed") > 0)
 
 
-def without_repeated_days(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+def without_repeated_days(
+    rows: DataFrame, keys: Sequence[str], content: str, last_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of the days on which a key's `content` may differ from its last appearance.
 
     They are placed on the key's own calendar of such days, so `transitions` finds the same changes
     between them as between all its days. Keys that never change are left out. Nearly all days of a
     full-copy table are repeats, and telling them by digest spares unpacking their content.
+
+    With `last_by`, only a day's rows with the greatest values in those columns count.
     """
     # Hashing passes over nulls in nested values, but their text shows them.
     digest = F.xxhash64(content, F.col(content).cast("string"))
-    days = rows.select(*keys, "date", digest.alias("digest")).groupBy(*keys, "date")
+    day = [*keys, "date", *last_by]
+    days = rows.withColumn("digest", digest).groupBy(*day)
     days = days.agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("sole"))
+    if last_by:
+        last = F.max(F.struct(*last_by, "sole")).alias("last")
+        days = days.groupBy(*keys, "date").agg(last).select(*keys, "date", "last.*")
     window = _by_day(keys)
     repeats = F.col("sole") == F.lag("sole").over(window)
     news = days.withColumn("repeats", repeats).where(~F.col("repeats").eqNullSafe(True))
     calendar = news.select(
-        *keys,
-        "date",
+        *day,
         F.lag("date").over(window).alias("previous_date"),
         F.lead("date").over(window).alias("next_date"),
     ).where(F.coalesce("previous_date", "next_date").isNotNull())
-    return splittable_join(rows, materialize(calendar, "changed-days"), [*keys, "date"])
+    return splittable_join(rows, materialize(calendar, "changed-days"), day)
 
 
 def drifted_pairs(

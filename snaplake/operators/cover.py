@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snaplake.workspace import materialize
+from snaplake.workspace import local_frame, materialize
 
 SHORTLIST = 256
 
@@ -33,9 +33,8 @@ def greedy_cover(covers: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
             covered.extend(new_items)
             picks.append((len(picks) + 1, candidate, new_items, len(covered)))
         if complete:
-            return covers.sparkSession.createDataFrame(
-                picks, "pick int, id bigint, new_items array<string>, covered_total bigint"
-            )
+            schema = "pick int, id bigint, new_items array<string>, covered_total bigint"
+            return local_frame(covers.sparkSession, picks, schema)
 
 
 def _merge_equals(candidates: DataFrame) -> DataFrame:

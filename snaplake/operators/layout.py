@@ -6,7 +6,7 @@ typos. The commonest plain names become columns, and all other values are kept i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
@@ -16,6 +16,8 @@ MAX_COLUMNS = 200
 OTHER_COLUMNS = "other_columns"
 LINEAGE = ("source", "sheet")
 
+_RESERVED = (*LINEAGE, *DAY, OTHER_COLUMNS)
+
 
 def common_columns(headers: DataFrame, *by: str, limit: int = MAX_COLUMNS) -> DataFrame:
     """Per group, up to `limit` values of `column_name` that get a column, ranked by `rank`.
@@ -24,7 +26,7 @@ def common_columns(headers: DataFrame, *by: str, limit: int = MAX_COLUMNS) -> Da
     """
     name = F.col("column_name")
     names = headers.select(*by, F.explode("column_names").alias("column_name"))
-    plain = name.rlike(r"\A[a-z][a-z0-9_]{0,62}\z") & ~name.isin(*LINEAGE, *DAY, OTHER_COLUMNS)
+    plain = name.rlike(r"\A[a-z][a-z0-9_]{0,62}\z") & ~name.isin(*_RESERVED)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("count"), name))
     ranked = names.where(plain).groupBy(*by, name).count().withColumn("rank", rank)
     return ranked.where(F.col("rank") <= limit).drop("count")
@@ -40,3 +42,11 @@ def to_columns(rows: DataFrame, texts: str, columns: Sequence[str]) -> DataFrame
         others.alias(OTHER_COLUMNS),
         *(by_name[name].alias(name) for name in columns),
     )
+
+
+def value_counts(table: DataFrame) -> DataFrame:
+    """The `value_count` under each `column_name` of a table made by `to_columns`."""
+    names = [name for name in table.columns if name not in _RESERVED]
+    own = F.create_map(*(part for name in names for part in (F.lit(name), F.col(name))))
+    cells = table.select(F.explode(F.map_concat(own, OTHER_COLUMNS)).alias("column_name", "value"))
+    return cells.groupBy("column_name").agg(F.count("value").alias("value_count"))

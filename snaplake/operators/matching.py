@@ -47,9 +47,10 @@ def containment_join(
 
     With `wildcards`, '_' in a needle stands for any one character and '%' for any run.
 
-    Each needle is filed under one short piece of itself, its anchor, and each text looks up all
-    its own pieces. A text that contains a needle contains its anchor, so nothing is missed, and
-    the work follows the length of the texts rather than the number of needles.
+    Each needle is filed under an *anchor*, the first three bytes of its longest literal part, and
+    each text looks up every three bytes of its own. A text that contains a needle contains its
+    anchor, so nothing is missed, and the work follows the length of the texts rather than the
+    number of needles. The few needles that are too short share the empty anchor.
     """
     literal, fits = F.col(needle), F.lit(True)
     if wildcards:
@@ -57,24 +58,27 @@ def containment_join(
         escaped = F.replace(needle, F.lit("\\"), F.lit("\\\\"))
         pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
         fits = (F.col("_literal") == F.col(needle)) | F.like(text, pattern)
-    filed = needles.withColumn("_literal", literal).withColumn("_anchor", _anchor("_literal"))
+    start = (F.octet_length("_literal") >= _ANCHOR_BYTES).cast("int")
+    filed = needles.withColumn("_literal", literal)
+    filed = filed.withColumn("_anchor", _anchor(F.col("_literal").cast("binary"), start))
     search = _search_in_place if fits_broadcast(filed, max_bytes) else _search_by_shuffle
     return search(texts, text, filed).where(fits).select(*texts.columns, *needles.columns)
 
 
 def _search_in_place(texts: DataFrame, text: str, filed: DataFrame) -> DataFrame:
-    candidates = _with_pieces(texts, text).join(F.broadcast(filed), "_anchor")
-    literal = F.col("_literal")
-    is_there = F.substr("_bytes", "_at", F.octet_length(literal)) == literal.cast("binary")
+    """A needle that occurs several times is kept only at its first place."""
+    at, literal = F.col("_at"), F.col("_literal")
+    is_there = F.substr("_bytes", at, F.octet_length(literal)) == literal.cast("binary")
     lead_in = F.call_function("substring_index", F.col(text), literal, F.lit(1))
-    is_first = F.octet_length(lead_in) == F.col("_at") - 1
-    return candidates.where(F.when(is_there, is_first))
+    is_first = F.octet_length(lead_in) == at - 1
+    candidates = _with_anchors(texts, text).join(F.broadcast(filed), "_anchor")
+    return candidates.where(F.when(at == 0, F.contains(text, literal)).when(is_there, is_first))
 
 
 def _search_by_shuffle(texts: DataFrame, text: str, filed: DataFrame) -> DataFrame:
-    """Pieces travel with a digest instead of their text, which only the candidates fetch."""
+    """Anchors travel with a digest instead of their text, which only the candidates fetch."""
     digest = F.xxhash64(text).alias("_digest")
-    probes = _with_pieces(texts, text).select(digest, "_anchor").distinct()
+    probes = _with_anchors(texts.select(text, digest), text).select("_digest", "_anchor").distinct()
     candidates = salted_join(probes, filed, ["_anchor"])
     pairs = splittable_join(candidates, texts.select("*", digest), ["_digest"])
     return pairs.where(F.contains(text, "_literal"))
@@ -85,23 +89,15 @@ def _longest(texts: Column) -> Column:
     return F.array_max(sized)["text"]
 
 
-def _anchor(literal: str) -> Column:
-    length = F.when(F.octet_length(literal) >= _ANCHOR_BYTES, _ANCHOR_BYTES).otherwise(1)
-    return F.substr(F.col(literal).cast("binary"), F.lit(1), length)
+def _anchor(utf8: Column, at: Column) -> Column:
+    """The anchor at a place, or the empty one at 0. Bytes are reached in constant time."""
+    return F.xxhash64(F.substr(utf8, at, F.when(at > 0, _ANCHOR_BYTES).otherwise(0)))
 
 
-def _with_pieces(texts: DataFrame, text: str) -> DataFrame:
-    """A row for every piece that could be an anchor, the empty one too, with its place `_at`.
-
-    Pieces are cut from the UTF-8 bytes, which unlike characters are reached in constant time.
-    """
-    length = F.col("_length")
-    last = F.when(length > 0, F.octet_length(text) - length + 1)
+def _with_anchors(texts: DataFrame, text: str) -> DataFrame:
+    last = F.greatest(F.octet_length(text) - _ANCHOR_BYTES + 1, F.lit(0))
     return (
         texts.withColumn("_bytes", F.col(text).cast("binary"))
-        .withColumn("_length", F.explode(F.lit([0, 1, _ANCHOR_BYTES])))
-        .where(F.octet_length(text) >= length)
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), last.otherwise(1))))
-        .withColumn("_anchor", F.substr("_bytes", "_at", length))
-        .drop("_length")
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("_anchor", _anchor(F.col("_bytes"), F.col("_at")))
     )

@@ -12,8 +12,8 @@ SHEET = ["source", "sheet"]
 ROWS_PER_PIECE = 4096
 
 
-def sheet_headers(rows: DataFrame) -> DataFrame:
-    """The `header` and `header_idx` of each sheet that has rows below its header.
+def _sheet_tops(rows: DataFrame) -> DataFrame:
+    """Each sheet's `header` and `header_idx`, and whether it `has_title` and `has_data`.
 
     The header is the first row, or the second if the first is a title. Three rows settle this,
     and Spark drops all later ones before the shuffle, so a sheet's size does not matter.
@@ -21,13 +21,31 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*SHEET).orderBy("row_idx"))
     top = rows.withColumn("rank", rank).where(F.col("rank") <= 3).groupBy(*SHEET)
     top = top.agg(F.sort_array(F.collect_list(F.struct("row_idx", "cells"))).alias("top"))
-    at = is_title_row(F.col("top")[0]["cells"]).cast("int")
-    header = F.get("top", at)
-    return top.where(F.size("top") > at + 1).select(
-        *SHEET, header["row_idx"].alias("header_idx"), header["cells"].alias("header")
+    at = F.col("has_title").cast("int")
+    return top.withColumn("has_title", is_title_row(F.col("top")[0]["cells"])).select(
+        *SHEET,
+        F.get("top", at)["row_idx"].alias("header_idx"),
+        F.get("top", at)["cells"].alias("header"),
+        "has_title",
+        (F.size("top") > at + 1).alias("has_data"),
     )
 
 
+def sheet_headers(rows: DataFrame) -> DataFrame:
+    """The `header_idx` and `header` of each sheet that has rows below its header."""
+    return _sheet_tops(rows).where("has_data").drop("has_title", "has_data")
+
+
+def triage_sheets(rows: DataFrame) -> DataFrame:
+    """Whether each sheet loses a title row, and its `outcome`.
+
+    That is 'SKIPPED' without data, and 'DOUBTFUL' if the header looks like a title too, as it does
+    under a second title row and in a sheet of one column. Otherwise it is 'KEPT'.
+    """
+    outcome = F.when(~F.col("has_data"), "SKIPPED").when(is_title_row(F.col("header")), "DOUBTFUL")
+    return _sheet_tops(rows).select(*SHEET, "has_title", outcome.otherwise("KEPT").alias("outcome"))
+
+
 def trim_sheets(rows: DataFrame) -> DataFrame:
     """The rows without title rows, and without sheets that hold no data."""
     placed = splittable_join(rows, sheet_headers(rows).drop("header"), SHEET)

@@ -25,12 +25,13 @@ def most_similar(
     a single best candidate. Only the wider sets are compared item by item.
     """
     items = _matchable_items(probes, candidates, narrow_items)
-    is_probe, narrow = F.col("is_probe"), F.col("narrow")
-    matches = _meet_on_subsets(items.where(narrow))
-    if not items.where(~narrow).isEmpty():
-        wide_probes = _meet_on_items(items.where(is_probe & ~narrow), items.where(~is_probe))
-        wide_others = _meet_on_items(items.where(~is_probe & ~narrow), items.where(is_probe & narrow))
-        matches = matches.unionByName(wide_probes).unionByName(wide_others)
+    narrow, wide = items.where("narrow"), items.where(~F.col("narrow"))
+    matches = _meet_on_subsets(narrow)
+    if not wide.isEmpty():
+        is_probe = F.col("is_probe")
+        wide_probes = _meet_on_items(wide.where(is_probe), items.where(~is_probe))
+        wide_candidates = _meet_on_items(wide.where(~is_probe), narrow.where(is_probe))
+        matches = matches.union(wide_probes).union(wide_candidates)
 
     similarity = F.col("shared") / (F.col("size") + F.col("match_size") - F.col("shared"))
     rank = F.struct((-similarity).alias("negated"), "match_id", "shared")

@@ -42,6 +42,8 @@ def _variants(word: Column) -> Column:
     Digits and signs tell products apart ('C#', 'C++'), so they are part of every hash.
     """
     signs = F.regexp_replace(word, r"[\p{L} .]", "")
-    positions = F.sequence(F.lit(1), F.length(word) + 1)
-    deleted = F.transform(positions, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs))
-    return F.array_distinct(deleted)
+
+    def without_letter(at: Column) -> Column:
+        return F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs)
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word) + 1), without_letter))

@@ -86,7 +86,10 @@ def record_csv_tables(headers: DataFrame, catalog: Catalog, database: str) -> Da
 
 
 def publish_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], curated_zone: str, database: str = DATABASE
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    curated_zone: str,
+    database: str = DATABASE,
 ) -> DataFrame:
     """Store tables by day and register them, then count each day's rows through the catalog."""
     create_database(spark, database, curated_zone)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplake.operators.schemas import group_compatible
 from snaplake.plans.catalog import crawlers
 from snaplake.plans.catalog.store import Catalog
-from snaplake.sinks.registry import DATABASE
+from snaplake.sinks.registry import database_for
 from snaplake.sources.tables import read_table
 from snaplake.workspace import new_folder
 
@@ -24,12 +24,12 @@ def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_processed_zone(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: str = DATABASE
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Catalog the processed zone: one table per dataset, with all its files' columns merged."""
     catalog = Catalog(spark, output or new_folder(spark, "catalog"))
     processed_zone = read_table(spark, data_dir, "processed_files")
-    return crawlers.crawl_processed(processed_zone, catalog, database)
+    return crawlers.crawl_processed(processed_zone, catalog, database or database_for(output))
 
 
 def crawl_curated_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,8 +56,9 @@ def schema_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_register(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: str = DATABASE
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store the roster and the services by day, and register them to be queried by name."""
     tables = {name: read_table(spark, data_dir, name) for name in ("roster", "services")}
-    return crawlers.publish_tables(spark, tables, output or new_folder(spark, "curated"), database)
+    curated_zone = output or new_folder(spark, "curated")
+    return crawlers.publish_tables(spark, tables, curated_zone, database or database_for(output))

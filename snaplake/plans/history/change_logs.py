@@ -1,6 +1,6 @@
 """Full daily copies, condensed into what changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import names_where
@@ -18,7 +18,6 @@ from snaplake.operators.changes import (
 from snaplake.operators.sheets import SHEET
 from snaplake.operators.snapshots import least_row
 from snaplake.plans.members import ATTRIBUTES, dated_members
-from snaplake.workspace import materialize
 
 
 def _member_states(roster: DataFrame) -> DataFrame:
@@ -67,11 +66,8 @@ def schema_changes(audit_runs: DataFrame) -> DataFrame:
     never shows that a column has gone.
     """
     runs = audit_runs.dropna(subset=[*SHEET, "processed_at", "sheet_columns"])
-    lists = runs.groupBy(*SHEET, day_date(), "sheet_columns").agg(F.max("processed_at").alias("at"))
-    # Spark drops outranked rows before the shuffle, so only a day's last lists meet in one task.
-    rank = F.rank().over(Window.partitionBy(*SHEET, "date").orderBy(F.desc("at")))
-    last_runs = materialize(lists.withColumn("rank", rank).where(F.col("rank") == 1), "last-runs")
-    entries = without_repeated_days(last_runs, SHEET, "sheet_columns").select(
+    runs = runs.select(*SHEET, day_date(), "processed_at", "sheet_columns")
+    entries = without_repeated_days(runs, SHEET, "sheet_columns", ["processed_at"]).select(
         *SHEET, *PLACE, F.inline("sheet_columns").alias("column_name", "type")
     )
     columns = entries.dropna(subset=["column_name", "type"]).groupBy(*SHEET, *PLACE, "column_name")

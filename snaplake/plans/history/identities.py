@@ -1,5 +1,8 @@
 """Serial numbers that do not stand for exactly one person."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +11,9 @@ from snaplake.functions.text import blank_to_null
 from snaplake.operators.changes import on_calendar, snapshot_calendar, with_previous
 from snaplake.operators.components import connected_components
 from snaplake.operators.skew import splittable_join
-from snaplake.operators.snapshots import rows_with_repeated_key
-from snaplake.plans.members import ATTRIBUTES, dated_members, keyed
+from snaplake.operators.snapshots import rows_only_on, rows_with_repeated_key
+from snaplake.plans.members import ATTRIBUTES, dated_members, keyed, members_on
+from snaplake.workspace import materialize
 
 _PERSON = ["person_name", "doj"]
 
@@ -48,6 +52,33 @@ def renumbered_members(roster: DataFrame) -> DataFrame:
     )
 
 
+def offboarding_reasons(roster: DataFrame, before: date, after: date) -> DataFrame:
+    """Why each serial number of the earlier day is absent from the later one.
+
+    The `reason` is the first that applies: the person is still there but 'RENUMBERED', their
+    'WORKBOOK MISSING' altogether, the number 'RETURNED' on a later day, or they really 'LEFT'.
+    """
+    gone = materialize(rows_only_on(keyed(roster), ["s_no"], before, after), "leavers")
+    later = members_on(roster, after)
+    since = dated_members(roster).where(F.col("date") > after)
+
+    def among(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return splittable_join(rows, others.select(*keys).distinct(), keys, how)
+
+    suspects = {
+        "RENUMBERED": among(_persons(gone), _persons(later), _PERSON, "left_semi"),
+        "WORKBOOK MISSING": among(gone.dropna(subset="source"), later, ["source"], "left_anti"),
+        "RETURNED": among(gone, since, ["s_no"], "left_semi"),
+        "LEFT": gone,
+    }
+    labelled = (
+        rows.select("s_no", F.lit(rank).alias("rank"), F.lit(reason).alias("reason"))
+        for rank, (reason, rows) in enumerate(suspects.items())
+    )
+    reasons = reduce(DataFrame.union, labelled).groupBy("s_no")
+    return reasons.agg(F.min_by("reason", "rank").alias("reason"))
+
+
 def member_identity_groups(roster: DataFrame) -> DataFrame:
     """Group the serial numbers that shared persons tie together, through chains of any length.
 

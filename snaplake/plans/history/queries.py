@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators import snapshots
-from snaplake.plans.defaults import LATER_DAY
+from snaplake.plans.defaults import EARLIER_DAY, LATER_DAY
 from snaplake.plans.history import change_logs, domains, identities, workbooks
 from snaplake.plans.members import keyed
 from snaplake.sinks.versioned import store_table
@@ -66,6 +66,13 @@ def renumbered_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.renumbered_members(read_table(spark, data_dir, "roster"))
 
 
+def offboarding_reasons(
+    spark: SparkSession, data_dir: str, before: date = EARLIER_DAY, after: date = LATER_DAY
+) -> DataFrame:
+    """Tell real leavers from renumbered members, missing workbooks and passing absences."""
+    return identities.offboarding_reasons(read_table(spark, data_dir, "roster"), before, after)
+
+
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the serial numbers that renumbering and renaming tie together."""
     return identities.member_identity_groups(read_table(spark, data_dir, "roster"))

@@ -5,7 +5,9 @@ calendar AS (
     SELECT *, row_number() OVER (ORDER BY date) AS n
     FROM (SELECT DISTINCT year, month, day, date FROM members)
 ),
-counts AS (SELECT source, date, count(*) AS found FROM members WHERE source IS NOT NULL GROUP BY ALL),
+counts AS (
+    SELECT source, date, count(*) AS found FROM members WHERE source IS NOT NULL GROUP BY ALL
+),
 expected AS (
     SELECT source, calendar.*
     FROM (SELECT source, min(date) AS first_seen FROM counts GROUP BY source)

@@ -32,19 +32,32 @@ def sheets_in_force(workbooks: DataFrame, days: Sequence[date]) -> DataFrame:
     days = sorted(set(days))
     all_days = F.lit(days).cast("array<date>")
     cutoffs = F.lit([datetime.combine(day, CUTOFF) for day in days]).cast("array<timestamp>")
-    missed = F.size(F.filter(cutoffs, lambda cutoff: cutoff < F.col("modified_at")))
-    in_time = workbooks.withColumn("days_missed", missed).where(missed < len(days))
-    blocks = decode_newest_readable(in_time, ["days_missed"]).where(F.col("error").isNull())
-
-    version = ["path", "days_missed"]
-    successor = F.lead("days_missed", default=len(days))
-    length = successor.over(Window.partitionBy("path").orderBy("days_missed")) - F.col("days_missed")
-    spans = blocks.select(*version).distinct()
-    spans = spans.withColumn("days", F.slice(all_days, F.col("days_missed") + 1, length))
+    # An upload's `start` is the position of the first of the days that it is in time for.
+    start = F.size(F.filter(cutoffs, lambda cutoff: cutoff < F.col("modified_at")))
+    in_time = workbooks.where(F.col("modified_at") <= F.array_max(cutoffs))
+    blocks = decode_newest_readable(in_time.withColumn("start", start), ["start"])
+    blocks = blocks.where(F.col("error").isNull())
+
+    version = ["path", "start"]
+    end = F.lead("start", default=len(days)).over(Window.partitionBy("path").orderBy("start"))
+    held = F.slice(all_days, F.col("start") + 1, end - F.col("start"))
+    spans = blocks.select(*version).distinct().withColumn("days", held)
     sheets = splittable_join(data_sheets(blocks), spans, version)
     return sheets.withColumn("date", F.explode("days")).select("*", *day_parts())
 
 
+def broken_uploads(raw_zone: DataFrame) -> DataFrame:
+    """Each workbook whose newest version is unreadable, with the version that stands in, if any."""
+    blocks = decode_newest_readable(raw_zone.where(is_workbook()))
+    stand_in = F.when(F.col("error").isNull(), F.col("version_id"))
+    paths = blocks.groupBy("path").agg(
+        F.max(F.struct("modified_at", "version_id", "error")).alias("newest"),
+        F.max(stand_in).alias("stand_in_version_id"),
+    )
+    broken = paths.where(F.col("newest.error").isNotNull())
+    return broken.select("path", "newest.version_id", "stand_in_version_id", "newest.error")
+
+
 def backfill_snapshots(
     raw_zone: DataFrame, table: DailyTable, first: date, last: date, missing_only: bool = False
 ) -> DataFrame:

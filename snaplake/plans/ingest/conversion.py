@@ -12,16 +12,17 @@ from snaplake.functions.paths import (
     is_csv,
     parquet_key,
     path_day,
+    top_folder,
     within,
 )
 from snaplake.functions.value_types import inferred_type, value_kind
-from snaplake.operators.layout import common_columns, to_columns
+from snaplake.operators.layout import MAX_COLUMNS, common_columns, to_columns
 from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.files import write_parquet_files
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.csv_files import csv_blocks, csv_headers, csv_records, split_by_size
 from snaplake.sources.sidecars import read_sidecars
-from snaplake.workspace import materialize
+from snaplake.workspace import collect_bounded, materialize
 
 CONVERSION_LOG_FIELDS = (
     "path string, status string, dest_key string, row_count bigint, column_names array<string>, "
@@ -74,21 +75,30 @@ def _with_kinds(blocks: DataFrame) -> DataFrame:
 
 
 def infer_types(processed_zone: DataFrame) -> DataFrame:
-    """The type of each column of each sound CSV file, judged on all its values."""
+    """The name and type of each column of each sound CSV file, judged on all its values."""
     records = csv_records(processed_zone.where(is_csv()), keep_empty=True)
-    # A file without records still has columns, so its header stands in for one without values.
-    is_record = F.col("fields").isNotNull()
-    cells = records.select(
-        "path",
-        is_record.alias("is_record"),
-        F.posexplode(F.coalesce("fields", "header")).alias("column_idx", "text"),
+    cells = records.select("*", F.posexplode("column_names").alias("column_idx", "column_name"))
+    cells = cells.withColumn("kind", value_kind(F.get("fields", "column_idx")))
+    values = F.count_if(F.col("kind") != 0)
+    return cells.groupBy("path", "column_idx", "column_name").agg(
+        inferred_type(F.bit_or("kind")).alias("inferred_type"),
+        (F.count("record_idx") - values).alias("null_count"),
+        values.alias("value_count"),
     )
-    value = F.when(F.col("is_record"), F.col("text"))
-    return cells.groupBy("path", "column_idx").agg(
-        inferred_type(F.bit_or(value_kind(value))).alias("inferred_type"),
-        (F.count_if("is_record") - F.count(value)).alias("null_count"),
-        F.count(value).alias("value_count"),
+
+
+def type_conflicts(processed_zone: DataFrame) -> DataFrame:
+    """The columns whose converted files will not read as one table, since their types differ.
+
+    Columns without values say nothing about the type and are passed over.
+    """
+    columns = infer_types(processed_zone.where(top_folder().isNotNull()))
+    typed = columns.where(F.col("value_count") > 0)
+    types = ("long", "double", "boolean", "string")
+    counts = typed.groupBy(top_folder().alias("dataset"), "column_name").agg(
+        *(F.count_if(F.col("inferred_type") == name).alias(f"{name}_files") for name in types)
     )
+    return counts.where(sum(F.sign(f"{name}_files") for name in types) > 1)
 
 
 def merge_dataset(
@@ -99,16 +109,25 @@ def merge_dataset(
     A column is null for the files that lack it, and the `required` ones always exist.
     """
     files = processed_zone.where(is_csv(f"{PROCESSED}{dataset}/"))
-    common = common_columns(csv_headers(files)).orderBy("rank").collect()
+    records = csv_records(files, distinct_names=True)
+    return store_merged(records, csv_headers(files), table, required)
+
+
+def store_merged(
+    records: DataFrame, headers: DataFrame, table: DailyTable, required: Sequence[str] = ()
+) -> DataFrame:
+    """Store `csv_records` with their lineage, under the `column_names` found in `headers`."""
+    common = collect_bounded(common_columns(headers).orderBy("rank"), MAX_COLUMNS, "columns")
     columns = list(dict.fromkeys([*required, *(row.column_name for row in common)]))
-    records = csv_records(files, distinct_names=True).select(
+    file = F.substring_index("path", "/", -1)
+    traced = records.select(
         within(PROCESSED).alias("source"),
-        F.regexp_extract("path", r"/([^/]*)\.[^./]+\z", 1).alias("sheet"),
+        F.left(file, F.length(file) - len(".csv")).alias("sheet"),
         *path_day(),
         "column_names",
         "fields",
     )
-    return table.replace_days(by_day(to_columns(records, "fields", columns)))
+    return table.replace_days(by_day(to_columns(traced, "fields", columns)))
 
 
 def load_sidecars(processed_zone: DataFrame, folder: str) -> DataFrame:

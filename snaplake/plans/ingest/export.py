@@ -30,7 +30,9 @@ def block_text() -> Column:
     return F.when(F.col("data_rows") > 0, F.array_join(records, "")).alias("text")
 
 
-def export_workbooks(raw_zone: DataFrame, processed_zone: str, fail_fast: bool = False) -> DataFrame:
+def export_workbooks(
+    raw_zone: DataFrame, processed_zone: str, fail_fast: bool = False
+) -> DataFrame:
     """Write each sheet with data of each workbook's newest version, and return the manifest.
 
     An unreadable workbook has a row with its `error`, or with `fail_fast` stops the job before

@@ -16,6 +16,7 @@ from snaplake.plans.ingest.refresh import Lake, refresh_lake
 from snaplake.plans.loads.jobs import ROSTER
 from snaplake.plans.members import ATTRIBUTES
 from snaplake.sinks.daily import DailyTable
+from snaplake.sinks.registry import database_for
 from snaplake.sources.csv_files import csv_records
 from snaplake.sources.tables import read_table
 from snaplake.sources.workbooks import decode_workbooks, grid_rows
@@ -42,11 +43,21 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_rows(decode_workbooks(workbooks), *SHEET)
 
 
+def broken_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the workbooks whose newest upload is unreadable, and the version that stands in."""
+    return backfill.broken_uploads(read_table(spark, data_dir, "raw_files"))
+
+
 def sheet_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop merged title rows and skip sheets that hold no data."""
     return sheets.trim_sheets(read_table(spark, data_dir, "sheet_rows"))
 
 
+def sheet_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sheets lose a title row, are skipped, or seem to get the wrong header."""
+    return sheets.triage_sheets(read_table(spark, data_dir, "sheet_rows"))
+
+
 def header_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every cell by its sheet's header, so that all layouts can be queried together."""
     return sheets.promote_headers(read_table(spark, data_dir, "sheet_rows"))
@@ -87,7 +98,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every CSV file from all its values."""
-    return conversion.infer_types(read_table(spark, data_dir, "processed_files"))
+    columns = conversion.infer_types(read_table(spark, data_dir, "processed_files"))
+    return columns.drop("column_name")
+
+
+def type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns that different CSV files of a dataset give different types."""
+    return conversion.type_conflicts(read_table(spark, data_dir, "processed_files"))
 
 
 def convert_csv_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,7 +170,8 @@ def workbook_membership_diff(
 ) -> DataFrame:
     """Go from uploaded team workbooks straight to who joined and who left between two days."""
     lake = output or new_folder(spark, "lake")
-    raw_zone, table = read_table(spark, data_dir, "raw_files"), DailyTable(spark, f"{lake}/{ROSTER}")
+    raw_zone = read_table(spark, data_dir, "raw_files")
+    table = DailyTable(spark, f"{lake}/{ROSTER}")
     return backfill.compare_workbooks(raw_zone, table, f"{lake}/results", before, after)
 
 
@@ -165,6 +183,6 @@ def lake_refresh(
     salt: str = DEMO_SALT,
 ) -> DataFrame:
     """Ingest, validate and mask all workbooks, write and catalog both zones; return the audit."""
-    lake = Lake.under(output or new_folder(spark, "lake"))
+    lake = Lake.under(output or new_folder(spark, "lake"), database_for(output))
     audit = refresh_lake(read_table(spark, data_dir, "raw_files"), lake, run_at, salt)
     return audit.select(*SHEET, "partition", *COUNTERS)

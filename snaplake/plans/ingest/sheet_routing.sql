@@ -1,7 +1,8 @@
 WITH routes AS (
     SELECT DISTINCT source, sheet, string_split(source, '/') AS parts,
            concat(array_to_string(parts[:-2], '/'), '/',
-                  replace(replace(parts[-1], '.xlsx', '') || '/' || sheet, ' ', '_'), '.csv') AS tail
+                  replace(replace(parts[-1], '.xlsx', '') || '/' || sheet, ' ', '_'), '.csv')
+               AS tail
     FROM sheet_rows
 )
 SELECT source, sheet, 'processed/' || tail AS csv_key,

@@ -101,7 +101,9 @@ def _with_departure(members: DataFrame, roster: DataFrame, day: date) -> DataFra
 def area_under_roc(risks: DataFrame) -> DataFrame:
     """One row with the chance that a leaver outranks a stayer, ties counting half."""
     left = F.col("left_later")
-    levels = risks.groupBy("risk").agg(F.count_if(left).alias("left"), F.count_if(~left).alias("stayed"))
+    levels = risks.groupBy("risk").agg(
+        F.count_if(left).alias("left"), F.count_if(~left).alias("stayed")
+    )
     # Risks have six decimals, which bounds the rows of this window.
     outranked = F.sum("stayed").over(Window.orderBy("risk")) - F.col("stayed") / 2
     pairs = F.sum("left").cast("double") * F.sum("stayed")
@@ -124,8 +126,9 @@ def cluster_members(roster: DataFrame, day: date, clusters: int = 20) -> DataFra
 
     hashed = HashingTF(inputCol="slots", outputCol="held", numFeatures=FEATURES, binary=True)
     vectors = Normalizer(inputCol="held", outputCol="features").transform(hashed.transform(members))
-    model = KMeans(k=clusters, seed=SEED, maxIter=15, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select("s_no", "skill_count", "cluster")
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=15, solver="row", predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).select("s_no", "skill_count", "cluster")
 
 
 def describe_clusters(roster: DataFrame, day: date, assigned: DataFrame, top: int = 5) -> DataFrame:

@@ -5,8 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans.defaults import EARLIER_DAY, LATER_DAY
+from snaplake.operators.layout import value_counts
+from snaplake.plans.defaults import EARLIER_DAY, LATER_DAY, MONTH
 from snaplake.plans.insights import estimates, models, renames, spelling
+from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.tables import read_table
 from snaplake.workspace import new_folder
@@ -84,6 +86,21 @@ def skill_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.merge_spellings(roster, services)
 
 
+def merged_skill_frequency(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """Rank the 20 skills that most members have, counting all their spellings together."""
+    roster, services = (read_table(spark, data_dir, name) for name in ("roster", "services"))
+    return spelling.merged_skill_frequency(roster, services, month)
+
+
 def column_rename_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise renamed or respelled columns from their headers and values."""
     return renames.match_renamed_columns(read_table(spark, data_dir, "processed_files"))
+
+
+def conformed_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "Teams"
+) -> DataFrame:
+    """Merge a dataset's CSV files with renamed columns put back, and count each column's values."""
+    processed_zone = read_table(spark, data_dir, "processed_files")
+    table = DailyTable(spark, output or new_folder(spark, "conformed"))
+    return value_counts(renames.merge_conformed(processed_zone, dataset, table))

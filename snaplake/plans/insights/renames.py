@@ -9,8 +9,10 @@ both have, so the work follows the data rather than the number of pairs of colum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.paths import is_csv, top_folder
+from snaplake.functions.paths import PROCESSED, is_csv, top_folder
 from snaplake.operators.skew import splittable_join
+from snaplake.plans.ingest.conversion import store_merged
+from snaplake.sinks.daily import DailyTable
 from snaplake.sources.csv_files import csv_records
 from snaplake.workspace import materialize
 
@@ -18,7 +20,7 @@ from snaplake.workspace import materialize
 USUAL_SHARE = 0.1
 # How much each kind of evidence counts, and the score that a match needs.
 WEIGHTS = {"header": 0.3, "word": 0.35, "shape": 0.35}
-MIN_SCORE = 0.4
+MIN_SCORE = 0.45
 
 _PLACE = ["dataset", "layout", "column_name"]
 _TARGET = ["dataset", "table_column"]
@@ -31,23 +33,45 @@ def match_renamed_columns(processed_zone: DataFrame) -> DataFrame:
     'unmatched' (it stays a column of its own). A name such as 'unnamed:_1' can have several rows,
     since it means different things in different layouts.
     """
+    mean_score = F.sum(F.col("score") * F.col("files")) / F.sum("files")
+    names = match_layouts(processed_zone).groupBy("dataset", "column_name", "table_column", "match")
+    return names.agg(F.sum("files").alias("files"), F.round(mean_score, 3).alias("score"))
+
+
+def match_layouts(processed_zone: DataFrame) -> DataFrame:
+    """Like `match_renamed_columns`, with a row for each column of each `layout`."""
     profiles = materialize(_profiles(processed_zone), "profiles")
     places = materialize(_places(profiles), "places")
-    usual = places.where("usual").select("dataset", F.col("column_name").alias("table_column"))
-    matches = _best_matches(_scores(profiles, places, usual.distinct()))
-
-    target = F.coalesce("table_column", "column_name")
+    matches = _best_matches(_not_side_by_side(_scores(profiles, places), places))
     match = (
         F.when(F.col("usual"), "usual")
         .when(F.col("table_column").isNull(), "unmatched")
         .when(_letters("column_name") == _letters("table_column"), "respelled")
         .otherwise("renamed")
     )
-    mapped = places.join(matches, _PLACE, "left")
-    mean_score = F.sum(F.col("score") * F.col("files")) / F.sum("files")
-    return mapped.groupBy(
-        "dataset", "column_name", target.alias("table_column"), match.alias("match")
-    ).agg(F.sum("files").alias("files"), F.round(mean_score, 3).alias("score"))
+    outcome = {"match": match, "table_column": F.coalesce("table_column", "column_name")}
+    return places.join(matches, _PLACE, "left").withColumns(outcome)
+
+
+def merge_conformed(processed_zone: DataFrame, dataset: str, table: DailyTable) -> DataFrame:
+    """Store a dataset's CSV files as one table, with each column under the name it matched."""
+    files = processed_zone.where(is_csv(f"{PROCESSED}{dataset}/"))
+    targets = F.map_from_entries(F.collect_list(F.struct("column_name", "table_column")))
+    layouts = match_layouts(files).groupBy("layout").agg(targets.alias("targets"))
+    layouts = materialize(layouts, "layouts")
+    records = csv_records(files, distinct_names=True).select("*", _layout())
+    conformed = F.transform("column_names", lambda name: F.col("targets")[name])
+    records = splittable_join(records, layouts, ["layout"]).withColumn("column_names", conformed)
+    headers = layouts.select(F.map_values("targets").alias("column_names"))
+    return store_merged(records, headers, table)
+
+
+def _layout() -> Column:
+    return F.xxhash64("column_names").alias("layout")
+
+
+def _is_placeholder() -> Column:
+    return F.col("column_name").startswith("unnamed:")
 
 
 def _letters(name: str) -> Column:
@@ -60,7 +84,7 @@ def _profiles(processed_zone: DataFrame) -> DataFrame:
     records = csv_records(files, distinct_names=True, keep_empty=True)
     cells = records.select(
         top_folder().alias("dataset"),
-        F.xxhash64("column_names").alias("layout"),
+        _layout(),
         (F.coalesce("record_idx", F.lit(0)) == 0).alias("opens_file"),
         "fields",
         F.posexplode("column_names").alias("at", "column_name"),
@@ -89,9 +113,7 @@ def _places(profiles: DataFrame) -> DataFrame:
     layouts = places.select("dataset", "layout", "files").distinct()
     datasets = layouts.groupBy("dataset").agg(F.sum("files").alias("all_files"))
     names = places.groupBy("dataset", "column_name").agg(F.sum("files").alias("files"))
-    is_usual = (F.col("files") >= F.col("all_files") * USUAL_SHARE) & (
-        ~F.col("column_name").startswith("unnamed:")
-    )
+    is_usual = (F.col("files") >= F.col("all_files") * USUAL_SHARE) & ~_is_placeholder()
     names = splittable_join(names, datasets, ["dataset"])
     names = names.select("dataset", "column_name", is_usual.alias("usual"))
     return splittable_join(places, names, ["dataset", "column_name"])
@@ -105,33 +127,48 @@ def _shares(counts: DataFrame, owner: list[str], name: str) -> DataFrame:
     return splittable_join(counts, totals, group).select(*group, "feature", share)
 
 
-def _scores(profiles: DataFrame, places: DataFrame, usual: DataFrame) -> DataFrame:
+def _scores(profiles: DataFrame, places: DataFrame) -> DataFrame:
     """A `score` from 0 to 1 for each unusual column and each usual one that could be meant."""
     # The row that counts a column's files serves as the feature for its header's letters.
     is_file = F.col("kind") == "file"
     profiles = profiles.withColumn(
         "feature", F.when(is_file, _letters("column_name")).otherwise(F.col("feature"))
     )
-    named = profiles.withColumnRenamed("column_name", "table_column")
-    pooled = splittable_join(named, usual, _TARGET).groupBy(*_TARGET, "kind", "feature")
-    targets = _shares(pooled.agg(F.sum("count").alias("count")), _TARGET, "usual_share")
-    unusual = splittable_join(profiles, places.where(~F.col("usual")), _PLACE, "left_semi")
-    met = splittable_join(_shares(unusual, _PLACE, "share"), targets, ["dataset", "kind", "feature"])
+    profiles = splittable_join(profiles, places, _PLACE)
+    usual = profiles.where("usual").withColumnRenamed("column_name", "table_column")
+    pooled = usual.groupBy(*_TARGET, "kind", "feature").agg(F.sum("count").alias("count"))
+    met = splittable_join(
+        _shares(profiles.where(~F.col("usual")), _PLACE, "share"),
+        _shares(pooled, _TARGET, "usual_share"),
+        ["dataset", "kind", "feature"],
+    )
 
     def total(kind: str, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0.0))
 
     own, other = _letters("column_name"), _letters("table_column")
+    longer = F.greatest(F.length(own), F.length(other), F.lit(1))
     evidence = {
-        "header": 1 - F.levenshtein(own, other) / F.greatest(F.length(own), F.length(other), F.lit(1)),
+        "header": 1 - F.levenshtein(own, other) / longer,
         "word": total("word", F.col("share")),
         "shape": total("shape", F.sqrt(F.col("share") * F.col("usual_share"))),
     }
     weighted = sum(evidence[kind] * weight for kind, weight in WEIGHTS.items())
     score = F.when(own == other, 1.0).otherwise(F.round(weighted, 6))
-    scores = met.groupBy(*_PLACE, "table_column").agg(score.alias("score"))
+    return met.groupBy(*_PLACE, "table_column").agg(score.alias("score"))
+
+
+def _not_side_by_side(scores: DataFrame, places: DataFrame) -> DataFrame:
+    """Drop the pairs of names that some file has both of, since those are different columns.
+
+    A placeholder for a blank header is only judged within its own layout.
+    """
     present = places.select("dataset", "layout", F.col("column_name").alias("table_column"))
-    return splittable_join(scores, present, present.columns, "left_anti")
+    scoped = scores.withColumn("scope", F.when(_is_placeholder(), F.col("layout")).otherwise(0))
+    scoped = materialize(scoped, "scores")
+    pair = [*_TARGET, "column_name", "scope"]
+    together = splittable_join(scoped, present, present.columns, "left_semi").select(*pair)
+    return splittable_join(scoped, together.distinct(), pair, "left_anti").drop("scope")
 
 
 def _best_matches(scores: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.days import in_month
 from snaplake.functions.skills import skill_spellings
 from snaplake.functions.text import blank_to_null
 from snaplake.operators.skew import splittable_join
@@ -14,7 +15,8 @@ from snaplake.workspace import materialize
 def spellings_held(members: DataFrame) -> DataFrame:
     """One row per `s_no` and `spelling` in any of the member's skill lists."""
     lists = members.select("s_no", "skill_set").distinct()
-    return lists.select("s_no", F.explode(skill_spellings("skill_set")).alias("spelling")).distinct()
+    spelling = F.explode(skill_spellings("skill_set")).alias("spelling")
+    return lists.select("s_no", spelling).distinct()
 
 
 def skill_dictionary(held: DataFrame, services: DataFrame) -> DataFrame:
@@ -46,9 +48,22 @@ def skill_dictionary(held: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def merge_spellings(roster: DataFrame, services: DataFrame) -> DataFrame:
-    """The `skill_dictionary` of all history, with the `skill_members` under any spelling."""
+    """The `skill_dictionary` of the roster, with the `skill_members` under any spelling."""
     held = materialize(spellings_held(keyed(roster)), "spellings")
     dictionary = materialize(skill_dictionary(held, services), "dictionary")
     merged = splittable_join(held, dictionary, ["spelling"]).groupBy("skill")
     totals = merged.agg(F.count_distinct("s_no").alias("skill_members"))
-    return splittable_join(dictionary, totals, ["skill"]).select(*dictionary.columns, "skill_members")
+    counted = splittable_join(dictionary, totals, ["skill"])
+    return counted.select(*dictionary.columns, "skill_members")
+
+
+def merged_skill_frequency(
+    roster: DataFrame, services: DataFrame, month: str, top: int = 20
+) -> DataFrame:
+    """A month's commonest skills under any spelling, with the members the usual one has alone."""
+    merged = merge_spellings(roster.where(in_month(month)), services)
+    skills = merged.groupBy("skill", F.col("skill_members").alias("members_any_spelling")).agg(
+        F.max(F.when(F.col("match") == "usual", F.col("members"))).alias("members_usual_spelling"),
+        F.count("*").alias("spellings"),
+    )
+    return skills.orderBy(F.desc("members_any_spelling"), "skill").limit(top)

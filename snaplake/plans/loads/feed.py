@@ -85,6 +85,24 @@ def last_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(feed: DataFrame) -> DataFrame:
+    """For each day, the rows and deliveries that came on a later day, and when the last came."""
+    late = utc_date("received_at") > utc_date("processed_at")
+    deliveries = feed.groupBy(*DELIVERY).agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max("received_at").alias("complete_at"),
+    )
+    days = with_day(deliveries).groupBy(*DAY)
+    return days.agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.col("late_rows") > 0).alias("late_deliveries"),
+        F.sum("total_rows").alias("total_rows"),
+        F.sum("late_rows").alias("late_rows"),
+        F.max("complete_at").alias("complete_at"),
+    )
+
+
 def rows_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The feed rows of the given deliveries."""
     return splittable_join(feed, deliveries.select(*DELIVERY), DELIVERY, "left_semi")

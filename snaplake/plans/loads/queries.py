@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import DAY
 from snaplake.operators.quality import mask_columns
 from snaplake.plans.defaults import DEMO_SALT
-from snaplake.plans.loads import jobs
-from snaplake.plans.loads.feed import DELIVERY, accepted, screen_feed, validate_feed
+from snaplake.plans.loads import feed, jobs
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import read_table
 from snaplake.workspace import new_folder
@@ -17,12 +16,17 @@ from snaplake.workspace import new_folder
 
 def row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each feed row and list the rules that it fails."""
-    return validate_feed(read_table(spark, data_dir, "roster_feed")).drop(*DELIVERY)
+    return feed.validate_feed(read_table(spark, data_dir, "roster_feed")).drop(*feed.DELIVERY)
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the pasted copies among each delivery's valid rows and count them."""
-    return accepted(screen_feed(read_table(spark, data_dir, "roster_feed")))
+    return feed.accepted(feed.screen_feed(read_table(spark, data_dir, "roster_feed")))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day's feed arrived late, and when the day was complete."""
+    return feed.late_arrivals(read_table(spark, data_dir, "roster_feed"))
 
 
 def pii_mask(
@@ -39,22 +43,22 @@ def reject_report(
     spark: SparkSession, data_dir: str, output: str | None = None, salt: str = DEMO_SALT
 ) -> DataFrame:
     """Write the rows that fail validation, masked and with reasons, to the validation reports."""
-    feed = read_table(spark, data_dir, "roster_feed")
-    return jobs.write_rejects(feed, output or new_folder(spark, "lake"), salt)
+    rows = read_table(spark, data_dir, "roster_feed")
+    return jobs.write_rejects(rows, output or new_folder(spark, "lake"), salt)
 
 
 def audit_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the counters of every delivery as the JSON table that the quality reports read."""
-    feed = read_table(spark, data_dir, "roster_feed")
-    return jobs.write_audit(feed, output or new_folder(spark, "lake")).drop("sheet_columns")
+    rows = read_table(spark, data_dir, "roster_feed")
+    return jobs.write_audit(rows, output or new_folder(spark, "lake")).drop("sheet_columns")
 
 
 def roster_daily_load(
     spark: SparkSession, data_dir: str, output: str | None = None, salt: str = DEMO_SALT
 ) -> DataFrame:
     """Load the feed into masked daily snapshots, with validation reports and an audit."""
-    feed = read_table(spark, data_dir, "roster_feed")
-    return jobs.load_daily(feed, output or new_folder(spark, "lake"), salt)
+    rows = read_table(spark, data_dir, "roster_feed")
+    return jobs.load_daily(rows, output or new_folder(spark, "lake"), salt)
 
 
 def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,5 +84,5 @@ def snapshot_carry_forward(
 
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into the stored table of current members by serial number."""
-    feed, roster = (read_table(spark, data_dir, name) for name in ("roster_feed", "roster"))
-    return jobs.upsert_members(feed, roster, output or new_folder(spark, "members"))
+    rows, roster = (read_table(spark, data_dir, name) for name in ("roster_feed", "roster"))
+    return jobs.upsert_members(rows, roster, output or new_folder(spark, "members"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.plans.reports import capabilities, membership, monitoring, trends
 from snaplake.sinks.exports import export_result
-from snaplake.workspace import run_concurrently
+from snaplake.workspace import local_frame, run_concurrently
 
 Library = Mapping[str, Callable[[], DataFrame]]
 
@@ -69,6 +69,5 @@ def export_reports(
         return name, stored.count(), stored.columns
 
     exports = run_concurrently(spark, (partial(export, name) for name in chosen))
-    return spark.createDataFrame(
-        exports, "report string, row_count bigint, column_names array<string>"
-    )
+    schema = "report string, row_count bigint, column_names array<string>"
+    return local_frame(spark, exports, schema)

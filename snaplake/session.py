@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording where each expression was written costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps overflow the default cache of compiled plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

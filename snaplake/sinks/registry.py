@@ -1,7 +1,9 @@
 """Making day-partitioned folders queryable by name, in the session's catalog."""
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.filesystem import qualified
@@ -10,6 +12,11 @@ from snaplake.functions.days import DAY
 DATABASE = "snaplake"
 
 
+def database_for(output: str | None) -> str:
+    """`DATABASE`, or a new one for a run into scratch space, which must not repoint real tables."""
+    return DATABASE if output else f"{DATABASE}_{uuid4().hex[:12]}"
+
+
 def _name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
@@ -54,16 +61,18 @@ def _declare(
 ) -> None:
     location = qualified(spark, location)
     if spark.catalog.tableExists(table):
-        details = spark.sql(f"DESCRIBE EXTENDED {table} AS JSON")
-        kind, registered = details.select(F.json_tuple("json_metadata", "type", "location")).first()
-        if kind != "EXTERNAL":
+        entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        if entry["type"] != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
-        if registered == location:
-            return _add_new_columns(spark, table, schema)
+        if entry["location"] == location:
+            _add_new_columns(spark, table, schema)
+            return
         # Dropping an external table removes its entry and none of its files.
         spark.sql(f"DROP TABLE {table}")
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
+    spark.sql(
+        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) "
+        f"USING parquet {layout} LOCATION {_literal(location)}"
+    )
 
 
 def _add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:

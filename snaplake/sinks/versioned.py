@@ -30,7 +30,7 @@ class VersionedTable:
 
     def location(self) -> str | None:
         """The folder of the current version, if one was ever completed."""
-        folders = map(self._folder, numbered_folders(self.spark, self.root, "version"))
+        folders = map(self._folder, self._versions())
         return next((folder for folder in folders if is_committed(self.spark, folder)), None)
 
     def read(self, initial: DataFrame | None = None) -> DataFrame:
@@ -41,10 +41,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the current version, and return them as stored."""
-        folder = self._folder(max(numbered_folders(self.spark, self.root, "version"), default=0) + 1)
+        folder = self._folder(max(self._versions(), default=0) + 1)
         rows.write.parquet(folder, compression="snappy")
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _versions(self) -> list[int]:
+        return numbered_folders(self.spark, self.root, "version")
+
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
 

@@ -49,7 +49,8 @@ def csv_blocks(files: DataFrame, distinct_names: bool, spread: bool) -> DataFram
         blocks = blocks.repartition("path", "block_idx")
 
     def fields(record: Column) -> Column:
-        return padded(F.transform(csv_format.split_fields(record), marker_to_null), F.size("header"))
+        texts = F.transform(csv_format.split_fields(record), marker_to_null)
+        return padded(texts, F.size("header"))
 
     records = F.transform(csv_format.split_records(F.col("records")), fields)
     return blocks.withColumn("records", records)

@@ -33,7 +33,9 @@ def read_sidecars(processed_zone: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"values":['), text, F.lit(',{"seal":"'), F.md5(text), F.lit('"}]}'))
     fields = ", ".join(f"{name}: variant" for name in (*_FIELDS, "seal"))
     parsed = F.from_json(envelope, f"values array<struct<{fields}>>, damage string", _STRICT_JSON)
-    opened = with_content(files).select("path", F.md5(text).alias("seal"), F.inline(F.array(parsed)))
+    opened = with_content(files).select(
+        "path", F.md5(text).alias("seal"), F.inline(F.array(parsed))
+    )
     run, seal = F.get("values", 0), F.get("values", 1)["seal"].cast("string")
     loaded = run.isNotNull() & (seal == F.col("seal")) & F.col("damage").isNull()
 

@@ -48,8 +48,8 @@ def decode_workbooks(files: DataFrame, fail_fast: bool = False) -> DataFrame:
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
     blocks = files.mapInArrow(_decode, schema).withColumn("source", within(RAW))
     if fail_fast:
-        message = F.format_string("Unreadable workbook %s: %s", "path", "error")
-        blocks = blocks.where(F.when(F.col("error").isNull(), True).otherwise(F.raise_error(message)))
+        stop = F.raise_error(F.format_string("Unreadable workbook %s: %s", "path", "error"))
+        blocks = blocks.where(F.when(F.col("error").isNull(), True).otherwise(stop))
     return blocks
 
 

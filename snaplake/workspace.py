@@ -7,10 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snaplake.filesystem import remove_at_exit
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 6
@@ -44,12 +48,20 @@ def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> D
     """
     folder = new_folder(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(folder)
+    remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a frame whose size the optimizer knows and that needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A frame without rows."""
+    return local_frame(spark, [], schema)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

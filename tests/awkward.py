@@ -36,6 +36,12 @@ KEYS = [
     *("1.00", "-1", "+1", "1\n", "\t1", "١", "TBD", "", None),
 ]
 CELLS = ["k", "k", "k.1", "S.No", " s no\t", "É", 'a"b', "a,b", "a\rb", "a\nb", "\\", " ", "", None]
+HEADERS = [
+    ["S.No", "Names", "Domain"],
+    [" names ", "S No", "s_no"],
+    ["Service Name", None],
+    ["Names"],
+]
 TYPES = ["long", "double", "string", "boolean", None]
 
 CSV_TEXTS = [
@@ -45,6 +51,7 @@ CSV_TEXTS = [
     b'a,b,c,d,e,f\ny,1d,"1,200", true,99999999999999999999,inf\nn,2,3,true,0.5,1\n',
     b'only\n""\n \nx\n',
     b"Domain,DOJ\n",
+    b"s_no,k\nTBD,\n",
     b"A B,a.b\n1,2\n",
     b"a,b\n1,2,\n",
     b'a,b\n1,"open\n2,3\n',
@@ -117,7 +124,8 @@ def _roster(rng) -> list[dict]:
         for key in team:
             if rng.random() < 0.15:
                 team[key] = team[key] | dict(rng.sample(list(placed().items()), 2))
-            variants = [team[key]] * rng.choice([0, 1, 1, 1, 1, 3]) + [placed()] * (rng.random() < 0.1)
+            copies = [team[key]] * rng.choice([0, 1, 1, 1, 1, 3])
+            variants = copies + [placed()] * (rng.random() < 0.1)
             rows += [{"s_no": key, **row, **on(day)} for row in variants if row["source"] != lost]
     return rows
 
@@ -139,7 +147,8 @@ def _feed(rng) -> list[dict]:
 
 
 def _column_list(rng) -> list | None:
-    entries = [{"name": rng.choice(["a", "A", "b", None]), "type": rng.choice(TYPES)} for _ in "abc"]
+    names = ["a", "A", "b", None]
+    entries = [{"name": rng.choice(names), "type": rng.choice(TYPES)} for _ in range(3)]
     steady = [{"name": "a", "type": "long"}, {"name": "c", "type": "double"}]
     return rng.choice([steady, steady, steady[::-1], entries, [*entries, None], [], None])
 
@@ -163,9 +172,7 @@ def _audit_runs(rng) -> list[dict]:
 
 
 def _sheet(rng) -> list[list]:
-    header = rng.choice(
-        [["S.No", "Names", "Domain"], [" names ", "S No", "s_no"], ["Service Name", None], ["Names"]]
-    )
+    header = rng.choice(HEADERS)
     values = [*rng.sample(range(1, 40), 4), *KEYS, "N/A", " NA ", "Ann Oak", "Ann Oak "]
     rows = [rng.choices(values, k=rng.choice([0, 1, len(header)])) for _ in range(rng.randrange(9))]
     titles = rng.choice([[], [], [["Overview", None]], [[]], [["Overview"], ["Draft"]]])

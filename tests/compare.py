@@ -52,8 +52,9 @@ def everything_stored(folder: Path | str) -> str:
     """All paths and values under a folder as one text, with Parquet files decoded."""
     texts = []
     for path, content in files_under(folder).items():
-        is_parquet = content.startswith(b"PAR1")
-        texts += [path, pq.read_table(pa.BufferReader(content)).to_pylist() if is_parquet else content]
+        texts += [path, content]
+        if content.startswith(b"PAR1"):
+            texts += pq.read_table(pa.BufferReader(content)).to_pylist()
     return str(texts)
 
 

@@ -124,6 +124,14 @@ def workbook_scan(data_dir):
     ]
 
 
+def broken_uploads(data_dir):
+    """Each workbook without the error message."""
+    readable = newest_uploads(data_dir, readable=True)
+    stand_ins = {each["path"]: each["version_id"] for each in readable}
+    broken = (each for each in newest_uploads(data_dir) if grids(each["content"]) is None)
+    return [(each["path"], each["version_id"], stand_ins.get(each["path"])) for each in broken]
+
+
 def exported_sheets(data_dir):
     """The path, sheet name and rows behind each key of the processed zone."""
     written = {}
@@ -191,7 +199,7 @@ def workbook_membership_diff(data_dir):
 def lake_refresh(data_dir):
     for upload in newest_uploads(data_dir, 24):
         for sheet, header, rows in data_sheets(upload):
-            rows = [tuple(cell and unmarked(cell.strip(" ")) or None for cell in row) for row in rows]
+            rows = [tuple(unmarked((cell or "").strip(" ")) for cell in row) for row in rows]
             keys = [at for at, h in enumerate(header) if plain_name(h) in ("s_no", "service_name")]
             good = [row for row in rows if (row[keys[0]] if keys else any(row))]
             counts = len(rows), len(set(good)), len(rows) - len(good), len(good) - len(set(good))
@@ -254,6 +262,19 @@ def type_inference(data_dir):
             yield path, at, column_type(texts), texts.count(None), len(texts) - texts.count(None)
 
 
+def type_conflicts(data_dir):
+    names = {path: final_names(header) for path, header, _ in sound_files(data_dir)}
+    types = defaultdict(Counter)
+    for path, at, kind, _, values in type_inference(data_dir):
+        if values and path.count("/") > 1:
+            types[path.split("/")[1], names[path][at]][kind] += 1
+    return [
+        (*column, n["long"], n["double"], n["boolean"], n["string"])
+        for column, n in types.items()
+        if len(n) > 1
+    ]
+
+
 def convert_csv_zone(data_dir):
     """The outcome of each file, without the error message."""
     for file in _csv_files(data_dir):
@@ -270,7 +291,8 @@ def stream_csv_convert(data_dir):
     for path, status, _, rows, _ in convert_csv_zone(data_dir):
         if path.count("/") > 1:
             day = PARTITION.search(path)
-            totals[path.split("/")[1], day[0] if day else "undated"].update([status], rows=rows or 0)
+            group = path.split("/")[1], day[0] if day else "undated"
+            totals[group].update([status], rows=rows or 0)
     return [(*key, n["converted"], n["failed"], n["rows"]) for key, n in totals.items()]
 
 
@@ -310,12 +332,9 @@ def audit_sidecar_load(data_dir):
         except ValueError:
             run = None
         status, run = ("loaded", run) if isinstance(run, dict) else ("malformed", {})
-        yield (
-            file["path"],
-            status,
-            *(value if type(value) is str else None for value in map(run.get, texts)),
-            *(n if type(n) is int and n.bit_length() < 64 else None for n in map(run.get, counters)),
-        )
+        strings = {name: value for name, value in run.items() if type(value) is str}
+        longs = {name: n for name, n in run.items() if type(n) is int and -(2**63) <= n < 2**63}
+        yield file["path"], status, *map(strings.get, texts), *map(longs.get, counters)
 
 
 def greedy_picks(covers):

@@ -62,7 +62,8 @@ def test_containment_join(wildcards, max_bytes):
 
 def test_a_pair_that_shares_several_keywords_is_joined_once():
     def tagged(name, texts):
-        return frame(f"{name} string", zip(texts)).select(name, keywords_in(name, ["AWS", "docker"]))
+        keywords = keywords_in(name, ["AWS", "docker"])
+        return frame(f"{name} string", zip(texts)).select(name, keywords)
 
     joined = keyword_join(
         tagged("skills", ["docker, aws", "Laws", "Go", None]),
@@ -115,11 +116,11 @@ def test_most_similar(narrow_items):
                 negated, rival, shared = min(rivals)
                 yield probe % 2, probe, rival, shared, -negated
 
-    sides = (
-        frame("scope int, id bigint, item string", [(at % 2, at, item) for at, item in members(side)])
-        for side in (probes, candidates)
-    )
-    assert_rows(most_similar(*sides, narrow_items), expected())
+    def scoped(sets):
+        rows = [(owner % 2, owner, item) for owner, item in members(sets)]
+        return frame("scope int, id bigint, item string", rows)
+
+    assert_rows(most_similar(scoped(probes), scoped(candidates), narrow_items), expected())
 
 
 @pytest.mark.parametrize("shortlist", [256, 4])
@@ -132,7 +133,8 @@ def test_greedy_cover_does_not_depend_on_its_shortlist(shortlist):
 
 
 def test_classify_falls_back_on_the_commonest_label():
-    examples = [("data", ["sql", "spark"]), ("data", ["sql"]), ("data", None), ("web", ["css", "sql"])]
+    examples = [("data", tokens) for tokens in (["sql", "spark"], ["sql"], None)]
+    examples.append(("web", ["css", "sql"]))
     cases = frame("id int, tokens array<string>", enumerate([["css"], ["spark"], ["?"], [], None]))
     schema = "label string, tokens array<string>"
 

@@ -18,9 +18,10 @@ def test_a_second_curated_crawl_adds_nothing_and_none_removes(spark, awkward_dir
     columns, partitions = rows_of(catalog.columns()), rows_of(catalog.partitions())
 
     second = queries.crawl_curated_zone(spark, awkward_dir, catalog.root)
+    synced = queries.partition_sync(spark, awkward_dir, catalog.root)
 
     assert second.where("status = 'added'").isEmpty()
-    assert queries.partition_sync(spark, awkward_dir, catalog.root).where("action = 'added'").isEmpty()
+    assert synced.where("action = 'added'").isEmpty()
     assert_rows(catalog.columns(), columns)
     assert_rows(catalog.partitions(), partitions)
     assert set(rows_of(read_table(spark, awkward_dir, "catalog_columns"))) < set(columns)
@@ -33,7 +34,8 @@ def test_a_processed_crawl_is_queryable_and_repeatable(spark, awkward_dir, tmp_p
         found = queries.crawl_processed_zone(spark, awkward_dir, str(tmp_path), "crawled")
         columns = spark.table("crawled.processed_columns")
         assert_rows(columns.select(columns.columns[:2]), rows_of(found.select(found.columns[:2])))
-        return sorted(rows_of(columns)), sorted(rows_of(spark.table("crawled.processed_partitions")))
+        partitions = spark.table("crawled.processed_partitions")
+        return sorted(rows_of(columns)), sorted(rows_of(partitions))
 
     assert crawl() == crawl()
 

@@ -47,9 +47,9 @@ def test_records_are_formatted_as_the_standard_library_does():
 
 def test_whatever_the_standard_library_writes_reads_back():
     rng = random.Random(2)
-    tables = {f"f{n}": random_records(rng, rng.randint(1, 8), rng.randint(1, 4)) for n in range(200)}
+    tables = {f"f{n}": random_records(rng, 1 + n % 7, 1 + n % 4) for n in range(200)}
     quoting = (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-    files = {name: as_csv(rows, quoting=rng.choice(quoting)).encode() for name, rows in tables.items()}
+    files = {name: as_csv(tables[name], quoting=rng.choice(quoting)).encode() for name in tables}
 
     assert_rows(
         csv_files.csv_records(zone(**files)).drop("column_names"),
@@ -119,7 +119,7 @@ def test_a_large_file_keeps_its_order_and_is_typed_on_all_blocks(tmp_path, monke
     ]
     assert pq.read_table(tmp_path / "T/small.parquet").num_rows == 20
     numbered = csv_files.csv_records(files).where(F.col("path").contains("large"))
-    assert_rows(numbered.select("record_idx", F.col("fields")[0]), [(n, str(n)) for n in range(500)])
+    assert_rows(numbered.select("record_idx", F.col("fields")[0]), enumerate(map(str, range(500))))
 
 
 def test_a_merged_table_keeps_every_column(spark, tmp_path):
@@ -127,7 +127,11 @@ def test_a_merged_table_keeps_every_column(spark, tmp_path):
 
     merge_dataset(files, "T", DailyTable(spark, str(tmp_path)), required=["s_no"])
 
+    stored = DailyTable(spark, str(tmp_path)).read()
     assert_rows(
-        DailyTable(spark, str(tmp_path)).read().select("sheet", "s_no", "names", "desk", "other_columns"),
-        [("old", None, "Ann", "4", []), ("new", None, "Bo", None, [("50%_only", "x"), ("source", "hr")])],
+        stored.select("sheet", "s_no", "names", "desk", "other_columns"),
+        [
+            ("old", None, "Ann", "4", []),
+            ("new", None, "Bo", None, [("50%_only", "x"), ("source", "hr")]),
+        ],
     )

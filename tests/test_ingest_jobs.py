@@ -78,7 +78,8 @@ def test_bookmarks_move_only_after_the_outputs(spark, tmp_path):
     uploads = [book(1, "A B.xlsx", TEAM), book(2, "A_B.xlsx", TEAM), upload(3, "raw/c.xlsx", b"")]
 
     def run(*more, **options):
-        outcomes = bookmarks.ingest_pending(raw_zone(*uploads, *more), str(processed), log, **options)
+        zone = raw_zone(*uploads, *more)
+        outcomes = bookmarks.ingest_pending(zone, str(processed), log, **options)
         return sorted(rows_of(outcomes.select("version_id", "reason", "status")))
 
     # A file in place of the workbook's folder makes the first run fail while it writes.
@@ -146,7 +147,7 @@ def test_a_refresh_fills_every_zone_and_shows_no_name(spark, tmp_path, monkeypat
     zone = raw_zone(
         book(1, "Teams/a.xlsx", TEAM),
         book(2, "Teams/one column.xlsx", [["Names"], ["Cy Ash"], ["Di Yew"]]),
-        book(3, "Teams/two titles.xlsx", [["Title"], ["Draft"], ["Id", "Full Name"], [1, "Ed Fir"]]),
+        book(3, "Teams/titles.xlsx", [["Title"], ["Draft"], ["Id", "Full Name"], [1, "Ed Fir"]]),
         book(4, "loose.xlsx", [["Names", "names"], ["Fay Box", "Gus Bay"]]),
         upload(5, "raw/Teams/broken.xlsx", b""),
     )
@@ -166,7 +167,10 @@ def test_a_refresh_fills_every_zone_and_shows_no_name(spark, tmp_path, monkeypat
     )
     assert_rows(
         spark.read.parquet(str(tmp_path / "validation-reports")).select("cells", "reasons"),
-        [([None, masked("Bo Elm")], ["key_present"]), ([None] * 2, ["row_not_blank", "key_present"])],
+        [
+            ([None, masked("Bo Elm")], ["key_present"]),
+            ([None, None], ["row_not_blank", "key_present"]),
+        ],
     )
     assert_rows(spark.read.parquet(str(tmp_path / "unreadable")).select("version_id"), [(5,)])
     assert_rows(

@@ -7,9 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.operators.layout import value_counts
 from snaplake.plans.insights import estimates, models, queries
-from snaplake.plans.insights.renames import match_renamed_columns
-from snaplake.plans.insights.spelling import merge_spellings
+from snaplake.plans.insights.renames import match_renamed_columns, merge_conformed
+from snaplake.plans.insights.spelling import merge_spellings, merged_skill_frequency
+from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import read_table
 from tests import naive
 from tests.builders import frame, on, upload
@@ -70,7 +72,8 @@ def test_quality_quantiles_have_the_right_rank(spark, data_dir):
     days = defaultdict(list)
     for run in naive.table(data_dir, "audit_runs"):
         if run["total_rows"] and run["valid_rows"] is not None:
-            days[run["year"], run["month"], run["day"]].append(100 * run["valid_rows"] / run["total_rows"])
+            quality = 100 * run["valid_rows"] / run["total_rows"]
+            days[run["year"], run["month"], run["day"]].append(quality)
 
     found = queries.approx_quality_quantiles(spark, data_dir).collect()
 
@@ -91,7 +94,8 @@ def test_domains_are_predicted_without_the_holdout_labels(spark, medium_dir, tmp
     assert_rows(spark.read.parquet(f"{tmp_path}/report/version=1"), [(len(holdout), accuracy)])
 
     hidden = F.when(F.col("s_no") % 5 == 0, "hidden").otherwise(F.col("domain"))
-    blind = models.predict_domains(read_table(spark, medium_dir, "roster").withColumn("domain", hidden), DAY)
+    roster = read_table(spark, medium_dir, "roster")
+    blind = models.predict_domains(roster.withColumn("domain", hidden), DAY)
     columns = ["s_no", "predicted_domain"]
     assert_rows(blind.select(columns), rows_of(predictions.select(columns)))
 
@@ -99,8 +103,11 @@ def test_domains_are_predicted_without_the_holdout_labels(spark, medium_dir, tmp
 def test_later_leavers_had_higher_risks(spark, data_root, tmp_path):
     risks = rows_of(queries.offboarding_risk(spark, f"{data_root}/sf0.1", str(tmp_path)))
 
-    leavers, stayers = (Counter(risk for _, risk, left in risks if left is it) for it in (True, False))
-    wins = sum(n * m * ((a > b) + (a == b) / 2) for a, n in leavers.items() for b, m in stayers.items())
+    leavers = Counter(risk for _, risk, left in risks if left)
+    stayers = Counter(risk for _, risk, left in risks if not left)
+    wins = sum(
+        leavers[a] * stayers[b] * ((a > b) + (a == b) / 2) for a in leavers for b in stayers
+    )
     area = wins / (leavers.total() * stayers.total())
     assert area >= 0.62
     report = spark.read.parquet(f"{tmp_path}/report/version=1")
@@ -118,7 +125,8 @@ def test_every_member_gets_a_risk_that_later_days_do_not_change(spark, awkward_d
     )
 
     assert full == blind
-    assert [s_no for s_no, _ in full] == sorted({row["s_no"] for row in member_rows(awkward_dir, day)})
+    members = {row["s_no"] for row in member_rows(awkward_dir, day)}
+    assert [s_no for s_no, _ in full] == sorted(members)
     assert all(0 <= risk <= 1 for _, risk in full)
 
 
@@ -156,7 +164,8 @@ def test_planted_misspellings_are_merged():
     for skill in real:
         at = rng.randrange(1, 7)
         swapped = skill[:at] + skill[at + 1] + skill[at] + skill[at + 2 :]
-        for slip in {skill.upper(), skill[:at] + skill[at + 1 :], skill[:at] + "x" + skill[at:], swapped}:
+        dropped, added = skill[:at] + skill[at + 1 :], skill[:at] + "x" + skill[at:]
+        for slip in (skill.upper(), dropped, added, swapped):
             meant[slip] = skill
             lists.append(f'"{real[0]}";\u00a0{slip}\t')
     roster = frame("roster", [{"s_no": at, "skill_set": text} for at, text in enumerate(lists)])
@@ -169,6 +178,16 @@ def test_planted_misspellings_are_merged():
     assert merged.where(F.col("skill") == real[0]).first().skill_members == holders
 
 
+def test_the_merged_ranking_counts_a_member_once_under_any_spelling():
+    lists = ["Python", "Python, python", "Python", "PYTHON", "Pyton", "Rust", "Rust"]
+    rows = [{"s_no": at, "skill_set": text, **on("2026-06-24")} for at, text in enumerate(lists)]
+    rows.append({"s_no": 99, "skill_set": "Rust", **on("2026-05-24")})
+
+    ranking = merged_skill_frequency(frame("roster", rows), frame("services", []), "2026-06")
+
+    assert rows_of(ranking) == [("Python", 5, 3, 4), ("Rust", 2, 2, 1)]
+
+
 def test_columns_are_recognised_under_headers_that_say_nothing(spark, medium_dir):
     files, disguised = [], Counter()
     usual = b"S.No,Names,Skill Set,Domain,DOJ"
@@ -184,11 +203,22 @@ def test_columns_are_recognised_under_headers_that_say_nothing(spark, medium_dir
 
     assert disguised[True] >= 2
     wanted = {"person": "names", "knows": "skill_set", "unit": "domain", "since": "doj"}
+    renamed = matches.where(F.col("column_name").isin(*wanted))
     assert_rows(
-        matches.where(F.col("column_name").isin(*wanted)).select("column_name", "table_column", "files"),
+        renamed.select("column_name", "table_column", "files"),
         [(*pair, disguised[True]) for pair in wanted.items()],
     )
     assert_rows(
         matches.where("column_name IN ('s__no_', 'mail', 'names')").select("table_column", "match"),
         [("s_no", "respelled"), ("mail", "unmatched"), ("names", "usual")],
     )
+
+
+def test_renamed_columns_land_in_one_column_but_lookalikes_do_not(spark, tmp_path):
+    contents = [b"Names,Level\nAnn Oak,3\n"] * 30
+    contents += [b"Level,Who\n3,Ann Oak\n", b"Names,Floor\nBo,3\n", b"Names,Level,Floor\nBo,3,3\n"]
+    files = [upload(0, f"processed/T/{at}.csv", content) for at, content in enumerate(contents)]
+
+    table = merge_conformed(frame("processed_files", files), "T", DailyTable(spark, str(tmp_path)))
+
+    assert_rows(value_counts(table), [("names", 33), ("level", 32), ("floor", 2)])

@@ -66,7 +66,7 @@ def test_writing_the_same_snapshots_twice_changes_nothing(spark, awkward_dir, tm
 
 def test_merging_the_same_feed_again_changes_no_value(tmp_path):
     names = {1: "Ann", 2: "Bo", 3: "Cy"}
-    roster = frame("roster", [{"s_no": k, "names": n, **on("2026-06-22")} for k, n in names.items()])
+    roster = frame("roster", [{"s_no": n, "names": names[n], **on("2026-06-22")} for n in names])
     rows = feed((june(24), "1", "Ann"), (june(24), "2", "Bob"), (june(24), "4", "Di"))
 
     def merge():

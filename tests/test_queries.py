@@ -1,5 +1,7 @@
 """Every query with an exact answer, against its SQL or its naive version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snaplake.plans.index import all_queries, equivalent_sql
@@ -26,14 +28,28 @@ ORDER = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, started side by side because each leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).drop("error").toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(QUERIES[name])])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
+def test_query_matches_its_sql(runs, data_dir, name):
+    result = runs[name].result()
     expected = run_sql(equivalent_sql(QUERIES[name]), data_dir)
 
     assert expected.num_rows > 0
@@ -44,8 +60,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(naive, name)])
-def test_query_matches_its_naive_version(spark, data_dir, name):
+def test_query_matches_its_naive_version(runs, data_dir, name):
     expected = list(getattr(naive, name)(data_dir))
 
     assert expected
-    assert_rows(QUERIES[name](spark, data_dir).drop("error"), expected)
+    assert_rows(runs[name].result(), expected)

@@ -129,11 +129,12 @@ def test_latest_snapshot_up_to_a_date():
 def test_the_audit_view_can_be_queried_by_name(spark, awkward_dir):
     queries.audit_view(spark, awkward_dir, year=2025)
 
-    assert_rows(spark.sql("SELECT DISTINCT partition FROM schema_change_detection"), [("year=2025",)])
+    partitions = spark.sql("SELECT DISTINCT partition FROM schema_change_detection")
+    assert_rows(partitions, [("year=2025",)])
 
 
 def test_exported_texts_survive_another_reader(tmp_path):
-    texts = ["a,b", 'say "hi"', "two\nlines", "two\r\nlines", "cr\r", " padded ", "back\\", "É", "#"]
+    texts = ["a,b", 'say "hi"', "a\nb", "a\r\nb", "cr\r", " padded ", "back\\", "É", "#"]
     export_result(frame("n int, text string", enumerate(texts)), str(tmp_path), "texts")
 
     parts = exported_records(tmp_path / "texts")

@@ -24,7 +24,7 @@ def days(*rows):
 
 
 def failing_on_3(rows):
-    return rows.withColumn("n", F.when(F.col("n") == 3, F.raise_error("stop")).otherwise(F.col("n")))
+    return rows.withColumn("n", F.expr("if(n = 3, raise_error('stop'), n)"))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

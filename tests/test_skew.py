@@ -32,7 +32,7 @@ def largest_share(rows):
 def test_a_hot_key_is_split_between_two_aggregations_on_it(lopsided, configured):
     def plan(join):
         facts = lopsided.groupBy("key").agg(F.max("id").alias("last"))
-        totals = join(lopsided, facts, ["key"]).groupBy("key").agg(F.sum(F.col("last") - F.col("id")))
+        totals = join(lopsided, facts, ["key"]).groupBy("key").sum("last", "id")
         assert totals.toArrow().num_rows == 40_001
         return physical_plan(totals)
 

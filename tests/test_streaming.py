@@ -20,8 +20,9 @@ from tests.compare import assert_rows, files_under, rows_of, run_sql
 @pytest.fixture
 def expected(awkward_dir):
     def rows(name):
-        sql = equivalent_sql(all_queries()[name])
-        return rows_of(run_sql(sql, awkward_dir)) if sql else list(getattr(naive, name)(awkward_dir))
+        if sql := equivalent_sql(all_queries()[name]):
+            return rows_of(run_sql(sql, awkward_dir))
+        return list(getattr(naive, name)(awkward_dir))
 
     return rows
 
@@ -33,9 +34,10 @@ def run_disturbed(spark, awkward_dir, tmp_path):
     def run(job_class, table, *arguments):
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
         order = random.Random(4).sample(range(rows.num_rows), rows.num_rows)
-        (tmp_path / f"{table}.parquet").mkdir()
+        inbox = tmp_path / f"{table}.parquet"
+        inbox.mkdir()
         for batch in range(3):
-            pq.write_table(rows.take(order[batch::3]), tmp_path / f"{table}.parquet/{batch}.parquet")
+            pq.write_table(rows.take(order[batch::3]), inbox / f"{batch}.parquet")
 
         class Crashing(job_class):
             def store(self, batch, batch_id):

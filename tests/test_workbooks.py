@@ -16,6 +16,7 @@ STRINGS = (
     '<si><t xml:space="preserve"> a &amp; b </t></si>'
     "<si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
 )
+XML_TEXTS = st.text(st.characters(exclude_categories=["C"], include_characters="\t\r\n"))
 
 
 def cell_text(cell, book_settings=""):
@@ -66,7 +67,9 @@ def test_the_1904_date_system():
 
 
 def test_skipped_rows_and_cells_keep_their_places():
-    sheet = '<row r="2"><c r="B2"><v>1</v></c><c><v>2</v></c></row><row><c r="AA3"/></row><row r="9"/>'
+    sheet = (
+        '<row r="2"><c r="B2"><v>1</v></c><c><v>2</v></c></row><row><c r="AA3"/></row><row r="9"/>'
+    )
 
     assert read_sheets(workbook({"s": sheet})) == [("s", [[], [None, "1", "2"], [None] * 27])]
 
@@ -99,16 +102,7 @@ def test_damage_makes_the_whole_workbook_unreadable(edit):
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(
-        st.lists(
-            st.none() | st.text(st.characters(exclude_categories=["C"], include_characters="\t\r\n")),
-            min_size=1,
-            max_size=5,
-        ),
-        max_size=5,
-    )
-)
+@given(st.lists(st.lists(st.none() | XML_TEXTS, min_size=1, max_size=5), max_size=5))
 def test_any_grid_of_texts_reads_back(grid):
     assert read_sheets(workbook({"s": grid})) == [("s", grid)]
 
