@@ -18,6 +18,8 @@ from snaplake.plans.catalog.store import Catalog
 from snaplake.plans.index import all_queries
 from snaplake.plans.ingest import backfill, bookmarks, conversion, export
 from snaplake.plans.ingest.refresh import Lake, refresh_lake
+from snaplake.plans.reports.library import ReportDates, export_reports, report_library
+from snaplake.plans.reports.refreshed import refreshed_tables
 from snaplake.session import start_session
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.registry import DATABASE
@@ -42,6 +44,21 @@ def refresh(
     return refresh_lake(open_zone(spark, raw, RAW), lake, run_at or datetime.now(UTC), salt)
 
 
+def report(
+    spark: SparkSession,
+    curated: str,
+    logs: str,
+    results: str,
+    before: date,
+    after: date,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Export the standard reports on a refreshed lake, for the later day and its month."""
+    dates = ReportDates(after.year, f"{after:%Y-%m}", before, after, after)
+    library = report_library(*refreshed_tables(spark, curated, logs), dates)
+    return export_reports(spark, library, results, names)
+
+
 def workbooks_to_csv(
     spark: SparkSession, raw: str, processed: str, fail_fast: bool = False
 ) -> DataFrame:
@@ -83,7 +100,7 @@ def crawl_curated(spark: SparkSession, curated: str, catalog: str) -> DataFrame:
     return crawlers.crawl_curated(open_zone(spark, curated, CURATED), Catalog(spark, catalog))
 
 
-JOBS = (refresh, workbooks_to_csv, convert, ingest, rebuild, crawl_processed, crawl_curated)
+JOBS = (refresh, report, workbooks_to_csv, convert, ingest, rebuild, crawl_processed, crawl_curated)
 
 
 def _instant(text: str) -> datetime:

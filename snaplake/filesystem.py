@@ -17,12 +17,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of the folders `<root>/<prefix>=<number>`, greatest first."""
+    filesystem, path = _resolve(spark, root)
     if not filesystem.exists(path):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+    names = (status.getPath().getName() for status in filesystem.listStatus(path))
+    matches = (re.fullmatch(rf"{prefix}=(\d+)", name) for name in names)
+    return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.arrays import bind
 from snaplake.operators.skew import splittable_join
 
-# Shorter words are too often one letter apart by design, as 'AKS' and 'EKS' are.
-MIN_WORD_LENGTH = 4
 # A typo may occur once, and once more for every so many uses of the right word.
 USES_PER_TYPO = 20
+# Names often differ in one letter by design, as 'Cython' and 'Jython' do, and short ones all the
+# more. Such a word is a typo only next to so many uses of the other.
+USES_PER_DOUBTFUL_TYPO = 100
+SHORTEST_WORD = 3
 
 
 def find_typos(words: DataFrame) -> DataFrame:
@@ -20,30 +23,37 @@ def find_typos(words: DataFrame) -> DataFrame:
     Two such words become equal when at most one letter is deleted from each. Words meet on these
     variants, and each variant has one most used word, so no pairs are formed.
     """
-    word = F.col("word")
-    described = F.struct("uses", "trusted", "word")
+    word, uses, leader = F.col("word"), F.col("uses"), F.col("leader")
     variants = words.withColumn("variant", F.explode(_variants(word)))
-    leaders = variants.where(F.length(word) >= MIN_WORD_LENGTH).groupBy("variant")
-    leaders = leaders.agg(F.max(described).alias("leader"))
-
-    leader = F.col("leader")
-    outweighed = (leader["uses"] > F.col("uses")) | leader["trusted"]
-    rare = F.col("uses") <= 1 + leader["uses"] / USES_PER_TYPO
+    leaders = variants.where(F.length(word) >= SHORTEST_WORD).groupBy("variant")
+    leaders = leaders.agg(F.max(F.struct("uses", "trusted", "word")).alias("leader"))
+
+    outweighed = (leader["uses"] > uses) | leader["trusted"]
+    doubtful = _differ_in_a_letter(word, leader["word"]) | (F.length(word) < SHORTEST_WORD)
+    allowance = F.when(doubtful, leader["uses"] / USES_PER_DOUBTFUL_TYPO).otherwise(
+        1 + leader["uses"] / USES_PER_TYPO
+    )
     suspects = splittable_join(variants.where(~F.col("trusted")), leaders, ["variant"])
-    typos = suspects.where(outweighed & rare).groupBy("word")
+    typos = suspects.where(outweighed & (uses <= allowance)).groupBy("word")
     typos = typos.agg(F.max(leader)["word"].alias("meant"))
     # A word that is only close to another typo is left alone.
     return splittable_join(typos, typos.select(word.alias("meant")), ["meant"], "left_anti")
 
 
+def _differ_in_a_letter(word: Column, other: Column) -> Column:
+    """Whether close words have a letter replaced, rather than dropped, added or moved."""
+    letters, other_letters = (F.sort_array(F.split(text, "")) for text in (word, other))
+    return (F.length(word) == F.length(other)) & (letters != other_letters)
+
+
 def _variants(word: Column) -> Column:
     """Hashes of the word and of each way to delete one letter from it.
 
     Digits and signs tell products apart ('C#', 'C++'), so they are part of every hash.
     """
-    signs = F.regexp_replace(word, r"[\p{L} .]", "")
+    places = F.sequence(F.lit(1), F.length(word) + 1)
 
-    def without_letter(at: Column) -> Column:
-        return F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs)
+    def hashes(signs: Column) -> Column:
+        return F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(word) + 1), without_letter))
+    return F.array_distinct(bind(F.regexp_replace(word, r"[\p{L} ./-]", ""), hashes))

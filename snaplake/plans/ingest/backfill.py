@@ -68,7 +68,7 @@ def backfill_snapshots(
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
     due = [day for day in days if not (missing_only and table.exists(day))]
     sheets = sheets_in_force(raw_zone.where(is_workbook()), due)
-    stored = table.replace_days(data_rows(sheets, *DAY, *SHEET, "version_id", "header"), due)
+    stored = table.updated_with(data_rows(sheets, *DAY, *SHEET, "version_id", "header"), due)
     counts = stored.where(on_days(days)).groupBy(*DAY, *SHEET, "version_id")
     return counts.agg(F.count("*").alias("data_rows"))
 
@@ -90,7 +90,7 @@ def compare_workbooks(
 ) -> DataFrame:
     """Store the team as of two days, then export and return who joined and who left."""
     days = [before, after]
-    roster = table.replace_days(roster_from_workbooks(raw_zone, days), days)
+    roster = table.updated_with(roster_from_workbooks(raw_zone, days), days)
     report = membership_diff(roster, before, after, "source")
     export_result(report, results_zone, "workbook_membership_diff")
     return report

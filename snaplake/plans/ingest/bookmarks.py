@@ -87,7 +87,7 @@ def ingest_pending(
         "data_rows",
         "error",
     )
-    workbooks = write_text_files(pieces, processed_zone).groupBy("path")
+    workbooks = write_text_files(pieces, processed_zone, gathered=True).groupBy("path")
     workbooks = workbooks.agg(
         F.when(F.count("error") > 0, "failed").otherwise("written").alias("status"),
         F.count("sha256").cast("int").alias("sheets_written"),

@@ -127,7 +127,7 @@ def store_merged(
         "column_names",
         "fields",
     )
-    return table.replace_days(by_day(to_columns(traced, "fields", columns)))
+    return table.updated_with(by_day(to_columns(traced, "fields", columns)))
 
 
 def load_sidecars(processed_zone: DataFrame, folder: str) -> DataFrame:

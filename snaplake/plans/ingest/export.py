@@ -16,7 +16,7 @@ from snaplake.functions.paths import (
 )
 from snaplake.operators.sheets import SHEET, csv_pieces, trim_sheets
 from snaplake.operators.skew import splittable_join
-from snaplake.sinks.files import write_text_files
+from snaplake.sinks.files import gather_pieces, write_text_files
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.workbooks import decode_workbooks, with_headers
 from snaplake.sources.zones import newest_versions
@@ -53,18 +53,20 @@ def export_workbooks(
         F.col("width").alias("csv_columns"),
         "error",
     )
-    # This window shares the shuffle that brings each file's pieces together.
-    claims = Window.partitionBy("key").orderBy(F.desc("path"), F.desc("sheet_idx"))
-    winners = pieces.withColumn("claim", F.rank().over(claims)).where(F.col("claim") == 1)
-    receipts = write_text_files(winners.drop("claim", "sheet_idx"), processed_zone)
+    claim = F.rank().over(Window.partitionBy("key").orderBy(F.desc("path"), F.desc("sheet_idx")))
+    winners = gather_pieces(pieces).withColumn("claim", claim).where(F.col("claim") == 1)
+    receipts = write_text_files(winners.drop("claim", "sheet_idx"), processed_zone, gathered=True)
     return store_table(receipts.drop("key"), f"{processed_zone}/{MANIFEST}")
 
 
 def export_sheets(sheet_rows: DataFrame, processed_zone: str) -> DataFrame:
-    """Write decoded sheets under their `own_key`; returns `records`, `size_bytes` and `sha256`."""
-    pieces = csv_pieces(trim_sheets(sheet_rows), *SHEET).select("*", own_key())
+    """Write decoded sheets under their `own_key`, and return `records`, `size_bytes` and `sha256`.
+
+    Many tasks format a large sheet. The one that owns its file only appends and hashes the pieces.
+    """
+    pieces = gather_pieces(csv_pieces(trim_sheets(sheet_rows), *SHEET).select("*", own_key()))
     pieces = pieces.withColumn("records", F.sum("records").over(Window.partitionBy("key")))
-    receipts = write_text_files(pieces, processed_zone)
+    receipts = write_text_files(pieces, processed_zone, gathered=True)
     return store_table(receipts, f"{processed_zone}/{MANIFEST}").drop("key")
 
 

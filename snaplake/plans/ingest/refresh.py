@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.functions.csv_format import format_record
-from snaplake.functions.days import DAY, day_parts, on_day, partition_text
+from snaplake.functions.days import DAY, day_parts, partition_text
 from snaplake.functions.headers import column_names
 from snaplake.functions.paths import PROCESSED, file_name, is_workbook, top_folder
 from snaplake.operators.layout import common_columns, to_columns
@@ -70,8 +70,8 @@ def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -
     rows = materialize(rows, "screened", partition_by=["table_name"])
     audit = materialize(_audit(rows, run_at), "audit")
 
-    def log(name: str, entries: DataFrame) -> DataFrame:
-        return DailyTable(spark, f"{lake.logs}/{name}").replace_days(entries, [day])
+    def log(name: str, entries: DataFrame) -> None:
+        DailyTable(spark, f"{lake.logs}/{name}").replace_days(entries, [day])
 
     valid = rows.where("is_valid")
     rejects = rows.where(~F.col("is_valid")).select(
@@ -97,7 +97,8 @@ def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -
     for name, schema in schemas.items():
         register_table(spark, lake.database, name, f"{lake.curated}/{name}", schema)
 
-    return log(AUDIT, _run_record(audit)).where(on_day(day))
+    log(AUDIT, _run_record(audit))
+    return _run_record(audit)
 
 
 def _table_name() -> Column:

@@ -58,7 +58,7 @@ def load_daily(feed: DataFrame, lake: str, salt: str) -> DataFrame:
     stored, _ = run_concurrently(
         spark,
         [
-            partial(roster.replace_days, _as_snapshot(accepted(screened)), days),
+            partial(roster.updated_with, _as_snapshot(accepted(screened)), days),
             partial(reports.replace_days, rejected(screened), days),
         ],
     )
@@ -71,7 +71,7 @@ def write_rejects(feed: DataFrame, lake: str, salt: str) -> DataFrame:
     """Report the failing rows of all deliveries, replacing the reports of the feed's days."""
     rejects = masked(rejected(validate_feed(feed)), salt)
     reports = DailyTable(feed.sparkSession, f"{lake}/{VALIDATION_REPORTS}")
-    return reports.replace_days(rejects, days_of(with_day(feed)) if reports.exists() else ())
+    return reports.updated_with(rejects, days_of(with_day(feed)) if reports.exists() else ())
 
 
 def write_audit(feed: DataFrame, lake: str) -> DataFrame:
@@ -83,18 +83,18 @@ def _write_audit(audit: DataFrame, lake: str) -> DataFrame:
     types = {"s_no": "long", **dict.fromkeys(ATTRIBUTES, "string")}
     entries = (F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in types.items())
     table = DailyTable(audit.sparkSession, f"{lake}/{AUDIT}", "json")
-    return table.replace_days(audit.withColumn("sheet_columns", F.array(*entries)))
+    return table.updated_with(audit.withColumn("sheet_columns", F.array(*entries)))
 
 
 def write_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:
     """Replace each day of the feed by its last deliveries as they are, and return the table."""
     rows = rows_of(feed, materialize(last_deliveries(feed), "deliveries"))
-    return table.replace_days(_as_snapshot(rows.withColumn("s_no", integer_key("s_no"))))
+    return table.updated_with(_as_snapshot(rows.withColumn("s_no", integer_key("s_no"))))
 
 
 def write_full_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:
     """Store each day with the sheets that its runs skipped, so that nobody seems to have left."""
-    return table.replace_days(carry_forward(feed))
+    return table.updated_with(carry_forward(feed))
 
 
 def upsert_members(feed: DataFrame, roster: DataFrame, folder: str) -> DataFrame:

@@ -81,13 +81,12 @@ def attribute_drift(
     `drifted_pairs` for the options.
     """
     members = dated_members(roster).select("s_no", "date", "names", "domain")
-    moves = drifted_pairs(members, ["s_no"], "domain", adjacency, null_safe).select(
+    moves = drifted_pairs(members, ["s_no"], "domain", adjacency, null_safe).groupBy(
         "s_no",
         "names",
         F.col("old_value").alias("old_domain"),
         F.col("domain").alias("new_domain"),
         F.lit("DOMAIN CHANGED").alias("change_type"),
         F.date_format("date", "dd").alias("detected_on_day"),
-        "copies",
     )
-    return expand_in_order(moves, "detected_on_day", "s_no")
+    return expand_in_order(moves.agg(F.sum("copies").alias("copies")), "detected_on_day", "s_no")

@@ -1,59 +1,74 @@
 """Tables that a stream builds up, one micro-batch at a time.
 
-Every micro-batch has a folder of its own. When Spark replays a batch after a failure, it replaces
-that folder, so nothing is lost or doubled, and the cost of a batch follows the batch's size.
+Every micro-batch has folders of its own. When Spark replays a batch after a failure, it replaces
+them, so nothing is lost or doubled, and the cost of a batch follows the batch's size.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import is_committed
-from snaplake.functions.days import DAY, on_days
-from snaplake.sinks.versioned import numbered_folders
+from snaplake.filesystem import exists, is_committed, numbered_folders
+from snaplake.functions.days import DAY, partition_folder
 from snaplake.workspace import empty_frame
 
 
-class BatchLog:
-    """An append-only table. With `by_day`, a reader of some days opens only their files."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, by_day: bool = False):
+class _Log:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self.partitions = DAY if by_day else ()
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint"
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*folders).select(*self.columns, "batch")
+
+
+class DailyLog(_Log):
+    """An append-only table in folders '<day>/batch=N', so that reading a day lists no other."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's rows."""
+        writer = rows.select(*self.columns, F.lit(batch_id).alias("batch")).write
+        writer = writer.partitionBy(*DAY, "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.root, mode="overwrite")
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of some days, or of all, with a column `batch`."""
+        places = [""] if days is None else map(partition_folder, days)
+        folders = (f"{self.root}/{place}" for place in places)
+        return self._read([folder for folder in folders if exists(self.spark, folder)])
+
+
+class BatchLog(_Log):
+    """An append-only table in folders 'batch=N', whose readers see only whole micro-batches."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch's rows, and return them as stored."""
-        writer = rows.select(*self.columns).write.partitionBy(*self.partitions)
-        writer.parquet(self._folder(batch_id), mode="overwrite")
+        rows.select(*self.columns).write.parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id]).drop("batch")
 
-    def read(self, before: int | None = None, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of all micro-batches, or of those before one; of all days, or of some."""
-        rows = self.read_batches(self.batch_ids(before=before)).drop("batch")
-        return rows if days is None else rows.where(on_days(days))
+    def read(self) -> DataFrame:
+        """The rows of all micro-batches."""
+        return self.read_batches(self.batch_ids()).drop("batch")
 
-    def batch_ids(self, after: int = -1, before: int | None = None) -> list[int]:
-        """The completely written micro-batches between two, newest first."""
-        return [
-            batch_id
-            for batch_id in numbered_folders(self.spark, self.root, "batch")
-            if after < batch_id and (before is None or batch_id < before)
-            if is_committed(self.spark, self._folder(batch_id))
-        ]
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some micro-batches, with a column `batch`."""
-        schema = f"{self.schema}, batch bigint"
-        if not batch_ids:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*map(self._folder, batch_ids)).select(*self.columns, "batch")
+        return self._read([self._folder(batch_id) for batch_id in batch_ids])
+
+    def batch_ids(self, after: int = -1, before: int | None = None) -> list[int]:
+        """The stored micro-batches between two, newest first. Only the last can be unfinished."""
+        found = numbered_folders(self.spark, self.root, "batch")
+        between = (n for n in found if after < n and (before is None or n < before))
+        return list(dropwhile(lambda n: not is_committed(self.spark, self._folder(n)), between))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
@@ -76,7 +91,7 @@ class KeyedTable:
     ):
         self.changes = BatchLog(spark, f"{root}/changes", schema)
         self.copies = BatchLog(spark, f"{root}/copies", schema)
-        self.keys = keys
+        self.keys = list(keys)
         self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -90,7 +105,7 @@ class KeyedTable:
         """Add to running totals, which are all columns but the keys."""
         totals = [F.sum(name).alias(name) for name in self.changes.columns if name not in self.keys]
         added = counts.groupBy(*self.keys).agg(*totals)
-        so_far = self.read(before=batch_id).join(added, list(self.keys), "left_semi")
+        so_far = self.read(before=batch_id).join(added, self.keys, "left_semi")
         self.upsert(added.unionByName(so_far).groupBy(*self.keys).agg(*totals), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

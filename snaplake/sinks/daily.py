@@ -50,8 +50,8 @@ class DailyTable:
             schema = StructType.fromDDL(schema)
         return reader.load(self.root, schema=schema).to(schema.toNullable())
 
-    def replace_days(self, rows: DataFrame, covered: Iterable[date] = ()) -> DataFrame:
-        """Replace the days that `rows` has, leave all others, and return the whole table.
+    def replace_days(self, rows: DataFrame, covered: Iterable[date] = ()) -> None:
+        """Replace the days that `rows` has, and leave all others.
 
         A `covered` day without rows is emptied, so that nothing of an earlier run stays in it.
         Each task writes a file for each day it holds; pass long histories through `by_day`.
@@ -62,6 +62,10 @@ class DailyTable:
         self._writer(rows).partitionBy(*DAY).save(self.root, partitionOverwriteMode="dynamic")
         for day in stale:
             self._writer(rows.drop(*DAY).limit(0)).save(self._folder(day))
+
+    def updated_with(self, rows: DataFrame, covered: Iterable[date] = ()) -> DataFrame:
+        """Do `replace_days`, then return the whole table in the columns of `rows`."""
+        self.replace_days(rows, covered)
         return self.read(rows.schema)
 
     def add_missing_days(self, rows: DataFrame) -> None:

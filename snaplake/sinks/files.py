@@ -26,20 +26,27 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from snaplake.filesystem import open_in_task, task_uri
 from snaplake.functions.value_types import type_of_kinds
+from snaplake.operators.skew import shuffle_width
 
 RECEIPTS_PER_BATCH = 1000
 
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
 
-def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
+def gather_pieces(pieces: DataFrame) -> DataFrame:
+    """Bring each `key`'s pieces together. Tasks are not merged, as each file takes a request."""
+    return pieces.repartition(shuffle_width(pieces), "key")
+
+
+def write_text_files(pieces: DataFrame, folder: str, gathered: bool = False) -> DataFrame:
     """Join the `text` of each `key`'s pieces in the order of `part` into `<folder>/<key>`.
 
     Pieces are streamed to the file, so it may be of any size. A key's receipt has the other
     columns of its first piece, `size_bytes` and `sha256`. If that piece has no text, there is a
-    receipt but no file.
+    receipt but no file. `gathered` says that each key's pieces already share a partition.
     """
-    ordered = pieces.repartition("key").sortWithinPartitions("key", "part").drop("part")
+    together = pieces if gathered else gather_pieces(pieces)
+    ordered = together.sortWithinPartitions("key", "part").drop("part")
     added = [("size_bytes", pa.int64()), ("sha256", pa.string())]
     receipt = pa.schema([*to_arrow_schema(ordered.drop("text").schema), *added])
     return _write_each_key(ordered, folder, _write_text, receipt)

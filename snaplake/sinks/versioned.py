@@ -1,20 +1,12 @@
 """A Parquet table that is replaced all at once."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import child_names, is_committed
+from snaplake.filesystem import is_committed, numbered_folders
 from snaplake.workspace import empty_frame
 
 
-def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """The numbers of the folders `<root>/<prefix>=<number>`, greatest first."""
-    matches = (re.fullmatch(rf"{prefix}=(\d+)", name) for name in child_names(spark, root))
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
-
-
 class VersionedTable:
     """A table whose readers see the old rows or the new ones, never a mix.
 

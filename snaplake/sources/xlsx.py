@@ -27,6 +27,7 @@ UNREADABLE = (
     ValueError,
 )
 
+_MAX_ROWS = 1_048_576
 # The ids of the standard's built-in date and time formats.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 # Quoted text, escaped characters, padding, and colours or locales in brackets.
@@ -70,6 +71,8 @@ class _Workbook:
         rows, number = [], 0
         for row in self._stream(part, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number <= len(rows) + _MAX_ROWS:
+                raise ValueError(f"No such row: {number}")
             cells, column = [], 0
             for cell in row.findall(self.ns + "c"):
                 column = _column_number(cell.get("r", "")) or column + 1

@@ -10,7 +10,7 @@ from snaplake.operators.sheets import SHEET
 from snaplake.operators.snapshots import days_of
 from snaplake.plans.loads import feed
 from snaplake.plans.loads.jobs import VALIDATION_REPORTS
-from snaplake.sinks.batches import BatchLog, KeyedTable
+from snaplake.sinks.batches import DailyLog, KeyedTable
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import DAY_FIELDS, MEMBER_FIELDS, SCHEMAS
 from snaplake.streaming.job import StreamJob
@@ -46,9 +46,8 @@ class SnapshotLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.arrivals = BatchLog(
-            spark, f"{root}/arrivals", f"{SCHEMAS['roster_feed']}, {DAY_FIELDS}", by_day=True
-        )
+        rows = f"{SCHEMAS['roster_feed']}, {DAY_FIELDS}"
+        self.arrivals = DailyLog(spark, f"{root}/arrivals", rows)
         self.snapshots = DailyTable(spark, f"{root}/snapshots")
         schema = (
             f"source string, sheet string, {DAY_FIELDS}, processed_at timestamp, "
@@ -57,9 +56,10 @@ class SnapshotLoad(StreamJob):
         self.deliveries = KeyedTable(spark, f"{root}/deliveries", schema, [*SHEET, *DAY])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.arrivals.append(feed.with_day(batch), batch_id)
-        rows = self.arrivals.read(days=days_of(arrived))
-        last = self.deliveries.upsert(feed.last_deliveries(rows.drop(*DAY)), batch_id)
+        arrived = feed.with_day(batch)
+        self.arrivals.append(arrived, batch_id)
+        rows = self.arrivals.read(days_of(arrived)).drop("batch")
+        last = self.deliveries.upsert(feed.last_deliveries(rows), batch_id)
         self.snapshots.replace_days(feed.rows_of(rows, last))
 
     def result(self) -> DataFrame:
@@ -82,9 +82,9 @@ class QualityReport(StreamJob):
             f"row_id bigint, source string, sheet string, {DAY_FIELDS}, s_no string, "
             f"{MEMBER_FIELDS}, reasons array<string>"
         )
-        self.rejects = BatchLog(spark, f"{root}/{VALIDATION_REPORTS}", rejects, by_day=True)
+        self.rejects = DailyLog(spark, f"{root}/{VALIDATION_REPORTS}", rejects)
         seen = f"fingerprint string, is_valid boolean, duplicates_removed bigint, {DAY_FIELDS}"
-        self.seen = BatchLog(spark, f"{root}/seen", seen, by_day=True)
+        self.seen = DailyLog(spark, f"{root}/seen", seen)
         counters = ", ".join(f"{name} bigint" for name in COUNTERS)
         self.figures = KeyedTable(spark, f"{root}/figures", f"{DAY_FIELDS}, {counters}", DAY)
 
@@ -95,15 +95,16 @@ class QualityReport(StreamJob):
         content = F.struct(*SHEET, F.unix_micros("processed_at").alias("run"), *feed.TEXTS)
         screened = feed.with_day(feed.screen_feed(batch))
         screened = screened.withColumn("fingerprint", mask(F.to_json(content), self.salt))
-        screened = self.seen.append(screened, batch_id)
+        self.seen.append(screened, batch_id)
 
-        earlier = self.seen.read(before=batch_id, days=days_of(screened))
-        repeats = screened.where("is_valid").join(earlier.where("is_valid"), "fingerprint", "semi")
+        seen = self.seen.read(days_of(feed.with_day(batch)))
+        fresh, earlier = seen.where(seen.batch == batch_id), seen.where(seen.batch < batch_id)
+        repeats = fresh.where("is_valid").join(earlier, "fingerprint", "left_semi")
         # A row that an earlier batch had is a duplicate after all.
         corrections = repeats.select(
             *DAY, F.lit(-1).alias("valid_rows"), F.lit(1).alias("duplicates_removed")
         )
-        counts = audit_counters(screened, DAY).unionByName(corrections, allowMissingColumns=True)
+        counts = audit_counters(fresh, DAY).unionByName(corrections, allowMissingColumns=True)
         self.figures.add(counts, batch_id)
 
     def result(self) -> DataFrame:

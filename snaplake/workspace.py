@@ -1,6 +1,5 @@
 """Shared scratch space, and other things that jobs need from the running application."""
 
-import re
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -23,13 +22,13 @@ CONCURRENT_JOBS = 6
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="snaplake-"))
     return context.getCheckpointDir()

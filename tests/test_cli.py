@@ -50,7 +50,7 @@ def test_workbooks_become_csv_then_parquet_then_a_catalog(spark, raw, tmp_path):
     )
 
 
-def test_a_refresh_takes_its_salt_from_the_environment(spark, raw, tmp_path, monkeypatch):
+def test_a_refresh_needs_a_salt_and_feeds_the_reports(spark, raw, tmp_path, monkeypatch):
     zones = {name: tmp_path / name for name in ("processed", "curated", "logs")}
     monkeypatch.delenv(SALT_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
@@ -66,6 +66,12 @@ def test_a_refresh_takes_its_salt_from_the_environment(spark, raw, tmp_path, mon
         [("loaded", "year=2100/month=01/day=02", 1)],
     )
 
+    lake = {"curated": zones["curated"], "logs": zones["logs"], "results": tmp_path / "results"}
+    run("report", before="2100-01-01", after="2100-01-02", names="membership_diff", **lake)
+
+    export = spark.read.csv(str(tmp_path / "results/membership_diff"), header=True)
+    assert_rows(export.select("s_no", "status"), [("1", "ONBOARDED")])
+
 
 def test_a_query_takes_its_parameters_as_options(awkward_dir, capsys):
     run("query snapshot_presence", data_dir=awkward_dir, current="2030-01-01")

@@ -33,7 +33,7 @@ def test_only_the_days_written_or_covered_are_replaced(spark, tmp_path, file_for
     table.replace_days(days((1, "01"), (2, "02"), (3, "03")))
     first_day = files_under(tmp_path / "year=2026/month=06/day=01")
 
-    stored = table.replace_days(days((4, "02")), covered=[date(2026, 6, 2), date(2026, 6, 3)])
+    stored = table.updated_with(days((4, "02")), covered=[date(2026, 6, 2), date(2026, 6, 3)])
 
     assert_rows(stored, [(1, "2026", "06", "01"), (4, "2026", "06", "02")])
     assert files_under(tmp_path / "year=2026/month=06/day=01") == first_day

@@ -74,7 +74,7 @@ def test_quality_report(run_disturbed, expected):
     job = run_disturbed(QualityReport, "roster_feed", DEMO_SALT)
 
     assert_rows(job.result(), expected("stream_quality_report"))
-    assert_rows(job.rejects.read(), expected("reject_report"))
+    assert_rows(job.rejects.read().drop("batch"), expected("reject_report"))
 
 
 def test_volume_alerts(run_disturbed, expected):

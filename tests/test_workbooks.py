@@ -92,9 +92,10 @@ def test_strict_namespaces_and_chart_sheets():
         lambda name, text: None if "sheet1" in name else text,
         lambda name, text: text[:-5] if "sheet1" in name else text,
         lambda name, text: text.replace('<c r="A1">', '<c r="A1" t="s">'),
+        lambda name, text: text.replace('<row r="1">', '<row r="9000000000">'),
         lambda name, text: text.replace("<workbook ", "<memo ").replace("</workbook>", "</memo>"),
     ],
-    ids=["sheet missing", "sheet cut short", "string missing", "no workbook"],
+    ids=["sheet missing", "sheet cut short", "string missing", "absurd row", "no workbook"],
 )
 def test_damage_makes_the_whole_workbook_unreadable(edit):
     with pytest.raises(UNREADABLE):
