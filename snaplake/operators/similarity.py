@@ -43,9 +43,9 @@ def most_similar(
 
 def _matchable_items(probes: DataFrame, candidates: DataFrame, narrow_items: int) -> DataFrame:
     """The items that both sides of a scope have, with their set's full `size` and `narrow`."""
+    rivals = splittable_join(candidates, probes.select("scope").distinct(), ["scope"], "left_semi")
     held = probes.withColumn("is_probe", F.lit(True))
-    held = held.unionByName(candidates.withColumn("is_probe", F.lit(False)))
-    held = materialize(held, "sets")
+    held = materialize(held.unionByName(rivals.withColumn("is_probe", F.lit(False))), "sets")
     sides = held.groupBy("scope", "item").agg(
         (F.min("is_probe") != F.max("is_probe")).alias("matchable")
     )

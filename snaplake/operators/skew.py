@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 32
-COPIES_PER_CHUNK = 50_000
+# Copies are cut in two steps, so that no list of chunks grows long.
+CHUNK_SIZES = (10_000_000, 1000)
 
 
 def shuffle_width(df: DataFrame) -> int:
@@ -70,19 +71,25 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return spread.orderBy(*order, "_origin").drop("_origin")
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of `copies`, counted before they are shuffled."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def expand_in_order(counted: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows that carry a number of `copies`, then repeat each that many times.
 
-    Only the counted rows are shuffled and sorted. A row with very many copies is cut into chunks
-    first, so that several tasks write it out.
+    Only the counted rows are shuffled and sorted. A row with many copies is cut into small chunks
+    first, so that it gets its share of the tasks.
     """
     columns = [name for name in counted.columns if name != "copies"]
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = counted.withColumn("_start", F.explode(starts)).select(
-        *columns,
-        F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK)).alias("_size"),
-        F.hash(*columns, "_start").alias("_spread"),
-    )
+    copies, start = F.col("copies"), F.col("_start")
+    chunks = counted.withColumn("_spread", F.hash(*columns))
+    for size in CHUNK_SIZES:
+        starts = F.sequence(F.lit(0), copies - 1, F.lit(size))
+        chunks = chunks.withColumn("_start", F.explode(starts)).withColumns(
+            {"copies": F.least(copies - start, F.lit(size)), "_spread": F.hash("_spread", start)}
+        )
     ordered = chunks.repartitionByRange(shuffle_width(counted), *order, "_spread")
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("_size").cast("int")))
+    repeats = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
     return ordered.sortWithinPartitions(*order).select(*columns, repeats).select(*columns)

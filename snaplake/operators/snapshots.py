@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY, day_date, on_day, on_days
-from snaplake.operators.skew import splittable_join
+from snaplake.operators.skew import count_copies, splittable_join
 from snaplake.workspace import collect_bounded, materialize
 
 MAX_DAYS = 100_000
@@ -36,13 +36,13 @@ def month_end_snapshots(rows: DataFrame) -> DataFrame:
 
 
 def rows_only_on(rows: DataFrame, keys: Sequence[str], day: date, other: date) -> DataFrame:
-    """The rows of `day` whose key no row of the `other` day has."""
+    """The distinct rows of `day` whose key the `other` day lacks, with their `copies`."""
     other_keys = rows.where(on_day(other)).select(*keys).distinct()
-    return splittable_join(rows.where(on_day(day)), other_keys, keys, "left_anti")
+    return splittable_join(count_copies(rows.where(on_day(day))), other_keys, keys, "left_anti")
 
 
 def snapshot_diff(rows: DataFrame, keys: Sequence[str], before: date, after: date) -> DataFrame:
-    """The rows of either day whose key the other day lacks; `added` marks those of `after`.
+    """`rows_only_on` in both directions at once; `added` marks the rows of `after`.
 
     The days are compared on their keys alone, and only the few keys that differ fetch rows.
     """
@@ -51,7 +51,7 @@ def snapshot_diff(rows: DataFrame, keys: Sequence[str], before: date, after: dat
         F.bool_or(on_day(before)).alias("_earlier"), F.bool_or(on_day(after)).alias("added")
     )
     one_sided = presence.where(F.col("_earlier") != F.col("added")).drop("_earlier")
-    return splittable_join(both_days, one_sided, keys)
+    return splittable_join(count_copies(both_days), one_sided, keys)
 
 
 def days_present(rows: DataFrame, **days: date) -> DataFrame:
@@ -74,9 +74,9 @@ def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 
 
 def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key at least one other row has too."""
+    """The distinct rows of the keys that have several rows, with their `copies`."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return splittable_join(rows, materialize(repeated, "repeated-keys"), keys, "left_semi")
+    return splittable_join(count_copies(rows), materialize(repeated, "keys"), keys, "left_semi")
 
 
 def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,9 +11,8 @@ from snaplake.functions.text import blank_to_null
 from snaplake.operators.changes import on_calendar, snapshot_calendar, with_previous
 from snaplake.operators.components import connected_components
 from snaplake.operators.skew import splittable_join
-from snaplake.operators.snapshots import rows_only_on, rows_with_repeated_key
-from snaplake.plans.members import ATTRIBUTES, dated_members, keyed, members_on
-from snaplake.workspace import materialize
+from snaplake.operators.snapshots import rows_with_repeated_key
+from snaplake.plans.members import ATTRIBUTES, dated_members, keyed, leavers, members_on
 
 _PERSON = ["person_name", "doj"]
 
@@ -29,9 +28,10 @@ def _persons(members: DataFrame) -> DataFrame:
 def key_conflicts(roster: DataFrame) -> DataFrame:
     """Serial numbers with several rows in a snapshot: a pasted 'COPY' or a real 'CONFLICT'."""
     key = [*DAY, "s_no"]
-    repeated = rows_with_repeated_key(keyed(roster), key).groupBy(*key)
+    members = keyed(roster).select(*key, *ATTRIBUTES, "source")
+    repeated = rows_with_repeated_key(members, key).groupBy(*key)
     counts = repeated.agg(
-        F.count("*").alias("row_count"),
+        F.sum("copies").alias("row_count"),
         F.count_distinct(F.struct(*ATTRIBUTES)).alias("variants"),
         F.count_distinct("source").alias("sources"),
     )
@@ -58,7 +58,7 @@ def offboarding_reasons(roster: DataFrame, before: date, after: date) -> DataFra
     The `reason` is the first that applies: the person is still there but 'RENUMBERED', their
     'WORKBOOK MISSING' altogether, the number 'RETURNED' on a later day, or they really 'LEFT'.
     """
-    gone = materialize(rows_only_on(keyed(roster), ["s_no"], before, after), "leavers")
+    gone = leavers(roster, before, after, "names", "doj", "source")
     later = members_on(roster, after)
     since = dated_members(roster).where(F.col("date") > after)
 

@@ -51,7 +51,7 @@ def load_daily(feed: DataFrame, lake: str, salt: str) -> DataFrame:
     """
     spark = feed.sparkSession
     deliveries = materialize(last_deliveries(feed), "deliveries")
-    screened = materialize(masked(screen_feed(rows_of(feed, deliveries)), salt), "screened")
+    screened = materialize(masked(rows_of(screen_feed(feed), deliveries), salt), "screened")
     days = days_of(deliveries)
 
     roster, reports = (DailyTable(spark, f"{lake}/{name}") for name in (ROSTER, VALIDATION_REPORTS))

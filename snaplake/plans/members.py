@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import DAY, day_date, on_day
 from snaplake.functions.skills import skill_pieces
 from snaplake.functions.text import label
+from snaplake.operators.snapshots import rows_only_on
+from snaplake.workspace import materialize
 
 # The columns that describe a member, who is known by the serial number `s_no`.
 ATTRIBUTES = ("names", "skill_set", "domain", "doj")
@@ -26,6 +28,13 @@ def members_on(roster: DataFrame, day: date) -> DataFrame:
     return keyed(roster).where(on_day(day))
 
 
+def leavers(roster: DataFrame, before: date, after: date, *columns: str) -> DataFrame:
+    """The earlier day's distinct rows of those who left, stored since they are few and reused."""
+    members = keyed(roster).select("s_no", *columns, *DAY)
+    gone = rows_only_on(members, ["s_no"], before, after)
+    return materialize(gone.select("s_no", *columns), "leavers")
+
+
 def dated_members(roster: DataFrame) -> DataFrame:
     """The member rows of all days, with the day as one column `date`."""
     return keyed(roster).select("*", day_date()).drop(*DAY)

@@ -33,43 +33,30 @@ def roster_on_day(roster: DataFrame, day: date) -> DataFrame:
 
 def onboarded(roster: DataFrame, before: date, after: date) -> DataFrame:
     """The rows of the later day whose serial number the earlier day lacks."""
-    joiners = rows_only_on(keyed(roster), ["s_no"], after, before).select(
-        "s_no",
-        F.col("names").alias("new_member"),
-        "skill_set",
-        "domain",
-        "doj",
-        "year",
-        "month",
-        F.col("day").alias("onboarded_day"),
-    )
-    return sort_evenly(joiners, "s_no")
+    members = keyed(roster).select("s_no", *ATTRIBUTES, *DAY)
+    joiners = expand_in_order(rows_only_on(members, ["s_no"], after, before), "s_no")
+    return joiners.withColumnsRenamed({"names": "new_member", "day": "onboarded_day"})
 
 
 def offboarded(roster: DataFrame, before: date, after: date) -> DataFrame:
     """The rows of the earlier day whose serial number the later day lacks."""
-    leavers = rows_only_on(keyed(roster), ["s_no"], before, after).select(
-        "s_no",
-        F.col("names").alias("offboarded_member"),
-        "skill_set",
-        "domain",
-        "year",
-        "month",
-        F.col("day").alias("last_seen_day"),
-    )
-    return sort_evenly(leavers, "s_no")
+    members = keyed(roster).select("s_no", "names", "skill_set", "domain", *DAY)
+    leavers = expand_in_order(rows_only_on(members, ["s_no"], before, after), "s_no")
+    return leavers.withColumnsRenamed({"names": "offboarded_member", "day": "last_seen_day"})
 
 
 def membership_diff(roster: DataFrame, before: date, after: date, *details: str) -> DataFrame:
     """Joiners and leavers between two days in one list; `details` are further columns to show."""
-    changes = snapshot_diff(keyed(roster), ["s_no"], before, after).select(
+    members = keyed(roster).select("s_no", "names", "domain", *details, *DAY)
+    changes = snapshot_diff(members, ["s_no"], before, after).select(
         "s_no",
         F.col("names").alias("member_name"),
         "domain",
         *details,
         F.when(F.col("added"), "ONBOARDED").otherwise("OFFBOARDED").alias("status"),
+        "copies",
     )
-    return sort_evenly(changes, "status", "s_no")
+    return expand_in_order(changes, "status", "s_no")
 
 
 def attribute_drift(

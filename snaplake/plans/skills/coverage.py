@@ -25,8 +25,8 @@ def _offered(services: DataFrame, *by: str) -> DataFrame:
 
 
 def _covering(members: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each row with a `skill_set`, once for every offered `service` that it covers."""
-    texts = members.withColumn("skill_set", F.lower("skill_set"))
+    """Each distinct row with a `skill_set`, once for every offered `service` that it covers."""
+    texts = members.distinct().withColumn("skill_set", F.lower("skill_set"))
     return containment_join(texts, "skill_set", offered, "service").drop("skill_set")
 
 
@@ -71,11 +71,11 @@ def offboarding_coverage_loss(
     roster: DataFrame, services: DataFrame, before: date, after: date
 ) -> DataFrame:
     """The later day's services that a leaver covered, with their staffing before and after."""
-    members = keyed(roster).where(on_day(before) | on_day(after)).select("s_no", "skill_set", *DAY)
-    hits = _covering(members, _offered(services.where(on_day(after))))
-    covers = hits.groupBy("service", "s_no").agg(
-        F.bool_or(on_day(before)).alias("before"), F.bool_or(on_day(after)).alias("after")
-    )
+    members = keyed(roster).withColumns({"before": on_day(before), "after": on_day(after)})
+    on_which_days = [F.bool_or(day).alias(day) for day in ("before", "after")]
+    lists = members.where("before OR after").groupBy("s_no", "skill_set").agg(*on_which_days)
+    hits = _covering(lists, _offered(services.where(on_day(after))))
+    covers = hits.groupBy("service", "s_no").agg(*on_which_days)
     staying = members_on(roster, after).select("s_no", F.lit(True).alias("stays")).distinct()
     staffing = splittable_join(covers, staying, ["s_no"], "left").groupBy("service")
     staffing = staffing.agg(

@@ -15,9 +15,7 @@ from snaplake.operators.changes import (
 )
 from snaplake.operators.itemsets import frequent_pairs
 from snaplake.operators.similarity import most_similar
-from snaplake.operators.skew import splittable_join
-from snaplake.operators.snapshots import rows_only_on
-from snaplake.plans.members import dated_members, keyed, members_on, skills_held
+from snaplake.plans.members import dated_members, leavers, members_on, skills_held
 
 
 def skill_changes(roster: DataFrame) -> DataFrame:
@@ -40,15 +38,12 @@ def skill_pairs(roster: DataFrame, day: date, min_members: int = 2) -> DataFrame
 
 def leaver_replacements(roster: DataFrame, before: date, after: date) -> DataFrame:
     """For each leaver, the remaining colleague in the same workbook with the closest skills."""
-    leavers = rows_only_on(keyed(roster), ["s_no"], before, after).dropna(subset="source")
-    colleagues = splittable_join(
-        members_on(roster, after), leavers.select("source").distinct(), ["source"], "left_semi"
-    )
+    gone = leavers(roster, before, after, "source", "skill_set").dropna(subset="source")
     probes, candidates = (
         skills_held(members, "source", "s_no").toDF("scope", "id", "item")
-        for members in (leavers, colleagues)
+        for members in (gone, members_on(roster, after))
     )
     closest = most_similar(probes, candidates).toDF(
         "source", "s_no", "replacement_s_no", "shared_skills", "similarity"
     )
-    return leavers.select("s_no", "source").distinct().join(closest, ["s_no", "source"], "left")
+    return gone.select("s_no", "source").distinct().join(closest, ["s_no", "source"], "left")

@@ -58,6 +58,14 @@ def test_one_row_with_most_of_the_copies_is_written_out_by_many_tasks():
     assert largest_share(expanded) < 0.25
 
 
+def test_a_heavy_row_among_many_light_ones_gets_its_share_of_tasks():
+    counted = frame("n int, copies bigint", [(n, 25_000_001 if n == 7 else 3) for n in range(5000)])
+    expanded = expand_in_order(counted, "n")
+
+    assert expanded.count() == 25_000_001 + 3 * 4999
+    assert largest_share(expanded) < 0.25
+
+
 @pytest.mark.parametrize(("max_bytes", "method"), [(1000, "BroadcastHashJoin"), (10, "SortMerge")])
 def test_a_lookup_is_broadcast_only_if_it_fits(max_bytes, method):
     rows = frame("key int, n int", [(n % 3, n) for n in range(50)])
