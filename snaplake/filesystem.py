@@ -3,7 +3,7 @@
 import re
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -27,8 +27,14 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
+def write_committed(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write Parquet and mark its end, also on a cluster that usually leaves the marker out."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode=mode, compression="snappy")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
+    """Whether `write_committed` to this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

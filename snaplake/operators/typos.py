@@ -24,7 +24,9 @@ def find_typos(words: DataFrame) -> DataFrame:
     variants, and each variant has one most used word, so no pairs are formed.
     """
     word, uses, leader = F.col("word"), F.col("uses"), F.col("leader")
-    variants = words.withColumn("variant", F.explode(_variants(word)))
+    # A trusted word counts as used, even if nobody spelled it right.
+    used = words.withColumn("uses", F.greatest(uses, F.lit(1)))
+    variants = used.withColumn("variant", F.explode(_variants(word)))
     leaders = variants.where(F.length(word) >= SHORTEST_WORD).groupBy("variant")
     leaders = leaders.agg(F.max(F.struct("uses", "trusted", "word")).alias("leader"))
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from snaplake.operators.layout import value_counts
 from snaplake.plans.defaults import EARLIER_DAY, LATER_DAY, MONTH
 from snaplake.plans.insights import estimates, models, renames, spelling
+from snaplake.plans.members import members_on
+from snaplake.plans.skills.coverage import service_staffing
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.tables import read_table
@@ -92,6 +94,13 @@ def merged_skill_frequency(spark: SparkSession, data_dir: str, month: str = MONT
     return spelling.merged_skill_frequency(roster, services, month)
 
 
+def merged_service_staffing(spark: SparkSession, data_dir: str, day: date = LATER_DAY) -> DataFrame:
+    """Count the members who can support each service, including those who misspelled it."""
+    roster, services = (read_table(spark, data_dir, name) for name in ("roster", "services"))
+    corrected = spelling.with_merged_skills(members_on(roster, day), services)
+    return service_staffing(corrected, services, day)
+
+
 def column_rename_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise renamed or respelled columns from their headers and values."""
     return renames.match_renamed_columns(read_table(spark, data_dir, "processed_files"))

@@ -27,13 +27,16 @@ def skill_dictionary(held: DataFrame, services: DataFrame) -> DataFrame:
     """
     spellings = held.groupBy("spelling").agg(F.count("*").alias("members"))
     spellings = spellings.withColumn("word", F.lower("spelling"))
-    listed = services.select(F.lower(blank_to_null("service_name")).alias("word")).distinct()
-    words = spellings.groupBy("word").agg(
+    # A service's name joins in as a spelling without members, in case everyone misspelled it.
+    name = blank_to_null("service_name")
+    listed = services.select(name, F.lit(0), F.lower(name)).dropna()
+    words = spellings.union(listed).groupBy("word")
+    words = words.agg(
         F.sum("members").alias("uses"),
+        F.bool_or(F.col("members") == 0).alias("trusted"),
         F.min(F.struct(-F.col("members"), "spelling"))["spelling"].alias("skill"),
     )
-    words = words.join(listed.withColumn("trusted", F.lit(True)), "word", "left")
-    words = materialize(words.fillna(False, "trusted"), "words")
+    words = materialize(words, "words")
 
     corrected = splittable_join(spellings, find_typos(words), ["word"], "left")
     corrected = corrected.withColumn("word", F.coalesce("meant", "word"))
@@ -57,13 +60,27 @@ def merge_spellings(roster: DataFrame, services: DataFrame) -> DataFrame:
     return counted.select(*dictionary.columns, "skill_members")
 
 
+def with_merged_skills(roster: DataFrame, services: DataFrame) -> DataFrame:
+    """The member rows with each `skill_set` in the usual spellings, for any report to run on."""
+    members = keyed(roster)
+    lists = members.select("skill_set").distinct()
+    spellings = lists.withColumn("spelling", F.explode(skill_spellings("skill_set")))
+    dictionary = skill_dictionary(spellings_held(members), services)
+    skills = F.array_join(F.sort_array(F.collect_set("skill")), ", ").alias("corrected")
+    looked_up = splittable_join(spellings, dictionary, ["spelling"])
+    corrected = looked_up.groupBy("skill_set").agg(skills)
+    rows = splittable_join(members, corrected, ["skill_set"], "left")
+    return rows.withColumn("skill_set", F.col("corrected")).select(*roster.columns)
+
+
 def merged_skill_frequency(
     roster: DataFrame, services: DataFrame, month: str, top: int = 20
 ) -> DataFrame:
     """A month's commonest skills under any spelling, with the members the usual one has alone."""
     merged = merge_spellings(roster.where(in_month(month)), services)
+    usual = F.when(F.col("match") == "usual", F.col("members")).otherwise(0)
     skills = merged.groupBy("skill", F.col("skill_members").alias("members_any_spelling")).agg(
-        F.max(F.when(F.col("match") == "usual", F.col("members"))).alias("members_usual_spelling"),
+        F.max(usual).alias("members_usual_spelling"),
         F.count("*").alias("spellings"),
     )
     return skills.orderBy(F.desc("members_any_spelling"), "skill").limit(top)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import exists, is_committed, numbered_folders
+from snaplake.filesystem import exists, is_committed, numbered_folders, write_committed
 from snaplake.functions.days import DAY, partition_folder
 from snaplake.workspace import empty_frame
 
@@ -53,7 +53,7 @@ class BatchLog(_Log):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch's rows, and return them as stored."""
-        rows.select(*self.columns).write.parquet(self._folder(batch_id), mode="overwrite")
+        write_committed(rows.select(*self.columns), self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id]).drop("batch")
 
     def read(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import is_committed, numbered_folders
+from snaplake.filesystem import is_committed, numbered_folders, write_committed
 from snaplake.workspace import empty_frame
 
 
@@ -34,7 +34,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the current version, and return them as stored."""
         folder = self._folder(max(self._versions(), default=0) + 1)
-        rows.write.parquet(folder, compression="snappy")
+        write_committed(rows, folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _versions(self) -> list[int]:

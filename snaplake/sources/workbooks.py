@@ -6,6 +6,7 @@ everything else are then Spark expressions that need no shuffle and no grouping
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,15 @@ from snaplake.functions.arrays import padded
 from snaplake.functions.headers import is_title_row
 from snaplake.functions.paths import RAW, within
 from snaplake.operators.skew import splittable_join
-from snaplake.sources.xlsx import UNREADABLE, read_sheets
+from snaplake.sources.xlsx import UNREADABLE, Cells, read_sheets
 from snaplake.sources.zones import newest_version_ids, newest_versions, with_content
 from snaplake.workspace import materialize
 
-CELLS_PER_BLOCK = 20_000
+ROWS_PER_BLOCK = 1000
 TOP_ROWS = 3
+BYTES_PER_BATCH = 1024 * 1024
 
+_CELLS = pa.list_(pa.string())
 _BLOCK = pa.schema(
     [
         ("error", pa.string()),
@@ -31,9 +34,9 @@ _BLOCK = pa.schema(
         ("sheet_idx", pa.int32()),
         ("height", pa.int64()),
         ("width", pa.int32()),
-        ("top_rows", pa.list_(pa.list_(pa.string()))),
+        ("top_rows", pa.list_(_CELLS)),
         ("first_row_idx", pa.int64()),
-        ("rows", pa.list_(pa.list_(pa.string()))),
+        ("rows", pa.list_(_CELLS)),
     ]
 )
 
@@ -115,42 +118,46 @@ def data_rows(sheets: DataFrame, *columns: Column | str) -> DataFrame:
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files, owners, blocks, cells = batch.drop_columns("content"), [], [], 0
+        files, owners, blocks, size = batch.drop_columns("content"), [], [], 0
         for owner, content in enumerate(batch["content"]):
-            for block in _blocks(content.as_py()):
+            for block in _workbook_blocks(content.as_py()):
                 owners.append(owner)
                 blocks.append(block)
-                cells += len(block.get("rows", ())) * block.get("width", 0)
-                if cells >= CELLS_PER_BLOCK:
+                size += block["rows"].get_total_buffer_size()
+                if size >= BYTES_PER_BATCH:
                     yield _as_batch(files.take(owners), blocks)
-                    owners, blocks, cells = [], [], 0
+                    owners, blocks, size = [], [], 0
         if blocks:
             yield _as_batch(files.take(owners), blocks)
 
 
 def _as_batch(files: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
-    columns = files.columns + pa.RecordBatch.from_pylist(blocks, _BLOCK).columns
+    packed = [block.pop("rows") for block in blocks]
+    offsets = list(accumulate(map(len, packed), initial=0))
+    rows = pa.ListArray.from_arrays(offsets, pa.concat_arrays(packed))
+    described = pa.RecordBatch.from_pylist(blocks, _BLOCK).drop_columns("rows")
+    columns = [*files.columns, *described.columns, rows]
     return pa.RecordBatch.from_arrays(columns, files.schema.names + _BLOCK.names)
 
 
-def _blocks(content: bytes) -> Iterator[dict]:
+def _workbook_blocks(content: bytes) -> list[dict]:
+    """A workbook fails as a whole, so its blocks wait, packed by Arrow, until all are read."""
+    without_sheet = {"rows": pa.array([], _CELLS)}
     try:
-        sheets = read_sheets(content)
+        blocks = [
+            block | {"sheet": name, "sheet_idx": sheet_idx}
+            for sheet_idx, (name, rows) in enumerate(read_sheets(content))
+            for block in _sheet_blocks(rows)
+        ]
     except UNREADABLE as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
-        return
-    if not any(grid for _, grid in sheets):
-        yield {}
-    for sheet_idx, (name, grid) in enumerate(sheets):
-        width = max(map(len, grid), default=1)
-        step = max(CELLS_PER_BLOCK // width, TOP_ROWS)
-        for start in range(0, len(grid), step):
-            yield {
-                "sheet": name,
-                "sheet_idx": sheet_idx,
-                "height": len(grid),
-                "width": width,
-                "top_rows": grid[:TOP_ROWS],
-                "first_row_idx": start,
-                "rows": grid[start : start + step],
-            }
+        return [without_sheet | {"error": f"{type(error).__name__}: {error}"}]
+    return blocks or [without_sheet]
+
+
+def _sheet_blocks(rows: Iterator[Cells]) -> list[dict]:
+    blocks, top_rows, height, width = [], [], 0, 0
+    while chunk := list(islice(rows, ROWS_PER_BLOCK)):
+        blocks.append({"first_row_idx": height, "rows": pa.array(chunk, _CELLS)})
+        top_rows = top_rows or chunk[:TOP_ROWS]
+        height, width = height + len(chunk), max(width, *map(len, chunk))
+    return [block | {"height": height, "width": width, "top_rows": top_rows} for block in blocks]

@@ -9,10 +9,11 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import repeat
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Grid = list[list[str | None]]
+Cells = list[str | None]
 
 # What a damaged, encrypted or foreign file raises.
 UNREADABLE = (
@@ -34,13 +35,14 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 
 
-def read_sheets(content: bytes) -> list[tuple[str, Grid]]:
-    """The name and rows of each worksheet. A row ends at its last stored cell."""
+def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cells]]]:
+    """Each worksheet's name and a stream of its rows. A row ends at its last stored cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
             raise zipfile.BadZipFile(f"Damaged part {damaged}")
         workbook = _Workbook(archive)
-        return [(name, workbook.grid(part)) for name, part in workbook.sheets]
+        for name, part in workbook.sheets:
+            yield name, workbook.rows(part)
 
 
 class _Workbook:
@@ -67,21 +69,24 @@ class _Workbook:
             style for part in parts.get("styles", {}).values() for style in self._date_styles(part)
         }
 
-    def grid(self, part: str) -> Grid:
-        rows, number = [], 0
+    def rows(self, part: str) -> Iterator[Cells]:
+        number = given = 0
         for row in self._stream(part, "row"):
             number = int(row.get("r", number + 1))
-            if not 0 < number <= len(rows) + _MAX_ROWS:
-                raise ValueError(f"No such row: {number}")
-            cells, column = [], 0
-            for cell in row.findall(self.ns + "c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                cells.extend([None] * (column - len(cells)))
-                cells[column - 1] = self._text(cell)
-            if cells:
-                rows.extend([[]] * (number - len(rows)))
-                rows[number - 1] = cells
-        return rows
+            if not given < number <= given + _MAX_ROWS:
+                raise ValueError(f"Row {number} is out of place")
+            if cells := self._cells(row):
+                yield from repeat([], number - given - 1)
+                yield cells
+                given = number
+
+    def _cells(self, row: Element) -> Cells:
+        cells, column = [], 0
+        for cell in row.findall(self.ns + "c"):
+            column = _column_number(cell.get("r", "")) or column + 1
+            cells.extend([None] * (column - len(cells)))
+            cells[column - 1] = self._text(cell)
+        return cells
 
     def _text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")

@@ -4,25 +4,35 @@ A zone is a folder of files or a Parquet table that archives them. Either way it
 `path`, `modified_at` and `size_bytes`, on which jobs choose their files before any is read.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from snaplake.filesystem import open_in_task, task_uri
 from snaplake.functions.paths import CURATED, MANIFEST, PROCESSED, RAW, top_folder
 from snaplake.sources.tables import SCHEMAS
-from snaplake.workspace import materialize
+from snaplake.workspace import local_frame, materialize
 
 BYTES_PER_TASK = 32 * 1024 * 1024
+FOLDERS_PER_TASK = 500
 
 _ARCHIVES = {RAW: "raw_files", PROCESSED: "processed_files", CURATED: "curated_files"}
-_ENTRY = "key string, is_file boolean, modified_micros bigint, size_bytes bigint"
+_ENTRY = pa.schema(
+    [
+        ("key", pa.string()),
+        ("is_file", pa.bool_()),
+        ("modified_micros", pa.int64()),
+        ("size_bytes", pa.int64()),
+    ]
+)
 _TYPE_NAMES = {"int64": "long", "bool": "boolean", "large_string": "string"}
 
 
@@ -41,19 +51,20 @@ def open_zone(spark: SparkSession, location: str, zone: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """The files at any depth of a folder, which tasks list level by level.
+    """The files at any depth of a folder, listed by tasks that share out what they cannot finish.
 
     Spark's own file sources pass over empty files and names that start with '_', and uploads
     have both. A folder holds one version of each path, whose `version_id` is a hash.
     """
     root = task_uri(spark, folder)
-    folders, levels = spark.range(1).select(F.lit("").alias("key")), []
+    walk = partial(_walk, root, FOLDERS_PER_TASK)
+    folders, found = local_frame(spark, [("",)], "key string"), []
     while not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism, "key")
-        entries = materialize(spread.mapInArrow(partial(_list_entries, root), _ENTRY), "listing")
-        levels.append(entries.where("is_file"))
+        entries = materialize(spread.mapInArrow(walk, from_arrow_schema(_ENTRY)), "listing")
+        found.append(entries.where("is_file"))
         folders = entries.where(~F.col("is_file")).select("key")
-    return reduce(DataFrame.union, levels).select(
+    return reduce(DataFrame.union, found).select(
         F.xxhash64("key", "modified_micros", "size_bytes").alias("version_id"),
         F.concat(F.lit(prefix), "key").alias("path"),
         F.timestamp_micros("modified_micros").alias("modified_at"),
@@ -93,18 +104,22 @@ def _across_cluster(files: DataFrame, tasks: int = 0) -> DataFrame:
     return files.repartition(max(tasks, cores), "path", "modified_at")
 
 
-def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given folders and up to `budget` below them; return files and unopened folders."""
     filesystem = open_in_task(root)
     for batch in batches:
-        for folder in batch["key"].to_pylist():
-            found = filesystem.get_file_info(FileSelector(folder))
-            columns = {
-                "key": pa.array([entry.path for entry in found], pa.string()),
-                "is_file": pa.array([entry.is_file for entry in found], pa.bool_()),
-                "modified_micros": pa.array([(e.mtime_ns or 0) // 1000 for e in found], pa.int64()),
-                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+        waiting = deque(batch["key"].to_pylist())
+        while waiting:
+            entries = []
+            for entry in filesystem.get_file_info(FileSelector(waiting.popleft())):
+                if entry.type == FileType.Directory and budget > 0:
+                    waiting.append(entry.path)
+                    budget -= 1
+                elif entry.type in (FileType.File, FileType.Directory):
+                    micros = (entry.mtime_ns or 0) // 1000
+                    entries.append((entry.path, entry.is_file, micros, entry.size))
+            if entries:
+                yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.NativeFile]]:

@@ -30,7 +30,10 @@ def run(command, **options):
     main([*command.split(), *(f"--{key.replace('_', '-')}={options[key]}" for key in options)])
 
 
-def test_a_folder_is_read_whole_with_hidden_and_empty_files(spark, raw):
+@pytest.mark.parametrize("folders_per_task", [0, 500])
+def test_a_folder_is_read_with_hidden_and_empty_files(spark, raw, monkeypatch, folders_per_task):
+    monkeypatch.setattr("snaplake.sources.zones.FOLDERS_PER_TASK", folders_per_task)
+
     files = with_content(open_zone(spark, str(raw), RAW)).select("path", "size_bytes", "content")
 
     assert_rows(files, [(f"raw/{path}", len(data), data) for path, data in UPLOADS.items()])

@@ -14,6 +14,7 @@ from snaplake.plans.insights.spelling import merge_spellings, merged_skill_frequ
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import read_table
 from tests import naive
+from tests.awkward import write_tables
 from tests.builders import frame, on, upload
 from tests.compare import assert_rows, rows_of
 
@@ -188,6 +189,19 @@ def test_the_merged_ranking_counts_a_member_once_under_any_spelling():
     assert rows_of(ranking) == [("Python", 5, 3, 4), ("Rust", 2, 2, 1)]
 
 
+def test_a_misspelled_skill_still_covers_its_service(spark, tmp_path):
+    lists, names = ["Kubernets", "Go;\tpyton", "Python", None], ["Kubernetes", "Python", "Flink"]
+    tables = {
+        "roster": [{"s_no": n, "skill_set": text, **on(str(DAY))} for n, text in enumerate(lists)],
+        "services": [{"service_name": name, **on(str(DAY))} for name in names],
+    }
+
+    staffing = queries.merged_service_staffing(spark, write_tables(tmp_path, tables))
+
+    expected = [("kubernetes", 1), ("python", 2), ("flink", 0)]
+    assert_rows(staffing.select("service", "members"), expected)
+
+
 def test_columns_are_recognised_under_headers_that_say_nothing(spark, medium_dir):
     files, disguised = [], Counter()
     usual = b"S.No,Names,Skill Set,Domain,DOJ"

@@ -1,13 +1,14 @@
 """Decoding workbooks. The XML is handwritten, so the tests share no mistake with a writer."""
 
 import io
+import math
 import zipfile
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snaplake.sources.workbooks import data_rows, data_sheets, decode_workbooks
+from snaplake.sources.workbooks import ROWS_PER_BLOCK, data_rows, data_sheets, decode_workbooks
 from snaplake.sources.xlsx import UNREADABLE, read_sheets
 from tests.builders import LINKS, MAIN, frame, upload, workbook, zipped
 from tests.compare import assert_rows
@@ -19,8 +20,12 @@ STRINGS = (
 XML_TEXTS = st.text(st.characters(exclude_categories=["C"], include_characters="\t\r\n"))
 
 
+def grids(content):
+    return [(name, list(rows)) for name, rows in read_sheets(content)]
+
+
 def cell_text(cell, book_settings=""):
-    [(_, [[text]])] = read_sheets(workbook({"s": f"<row>{cell}</row>"}, STRINGS, book_settings))
+    [(_, [[text]])] = grids(workbook({"s": f"<row>{cell}</row>"}, STRINGS, book_settings))
     return text
 
 
@@ -71,7 +76,7 @@ def test_skipped_rows_and_cells_keep_their_places():
         '<row r="2"><c r="B2"><v>1</v></c><c><v>2</v></c></row><row><c r="AA3"/></row><row r="9"/>'
     )
 
-    assert read_sheets(workbook({"s": sheet})) == [("s", [[], [None, "1", "2"], [None] * 27])]
+    assert grids(workbook({"s": sheet})) == [("s", [[], [None, "1", "2"], [None] * 27])]
 
 
 def test_strict_namespaces_and_chart_sheets():
@@ -82,7 +87,7 @@ def test_strict_namespaces_and_chart_sheets():
 
     content = edited(workbook({"chart": [], "data": [["x"]]}), edit)
 
-    assert read_sheets(content) == [("data", [["x"]])]
+    assert grids(content) == [("data", [["x"]])]
 
 
 # These workbooks are damaged on purpose, and made up for the test.
@@ -99,13 +104,13 @@ def test_strict_namespaces_and_chart_sheets():
 )
 def test_damage_makes_the_whole_workbook_unreadable(edit):
     with pytest.raises(UNREADABLE):
-        read_sheets(edited(workbook({"fine": [["x"]], "damaged": [[7]]}), edit))
+        grids(edited(workbook({"fine": [["x"]], "damaged": [[7]]}), edit))
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.none() | XML_TEXTS, min_size=1, max_size=5), max_size=5))
 def test_any_grid_of_texts_reads_back(grid):
-    assert read_sheets(workbook({"s": grid})) == [("s", grid)]
+    assert grids(workbook({"s": grid})) == [("s", grid)]
 
 
 def test_every_block_of_a_long_sheet_knows_the_header():
@@ -114,7 +119,7 @@ def test_every_block_of_a_long_sheet_knows_the_header():
         decode_workbooks(frame("raw_files", [upload(1, "raw/a.xlsx", workbook({"s": rows}))]))
     )
 
-    assert sheets.count() == 3
+    assert sheets.count() == math.ceil(len(rows) / ROWS_PER_BLOCK) > 1
     assert_rows(
         data_rows(sheets, "header"),
         [(["n", "text"], n + 2, [str(n), None if n % 2 else "x"]) for n in range(25_000)],
