@@ -20,7 +20,7 @@ from snaplake.operators.layout import MAX_COLUMNS, common_columns, to_columns
 from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.files import write_parquet_files
 from snaplake.sinks.versioned import store_table
-from snaplake.sources.csv_files import csv_blocks, csv_headers, csv_records, split_by_size
+from snaplake.sources.csv_files import csv_blocks, csv_headers, csv_records
 from snaplake.sources.sidecars import read_sidecars
 from snaplake.workspace import collect_bounded, materialize
 
@@ -44,10 +44,8 @@ def convert_files(processed_zone: DataFrame, curated_zone: str) -> DataFrame:
     A small file never leaves the task that read it. A large one is parsed and typed by many
     tasks, and its blocks only meet again to be written.
     """
-    small, large = split_by_size(processed_zone.where(is_csv()))
-    in_place = _with_kinds(csv_blocks(small, distinct_names=True, spread=False))
-    gathered = _with_kinds(csv_blocks(large, distinct_names=True, spread=True))
-    blocks = in_place.union(gathered.repartition("path").sortWithinPartitions("path", "block_idx"))
+    small, large = map(_with_kinds, csv_blocks(processed_zone.where(is_csv()), distinct_names=True))
+    blocks = small.union(large.repartition("path").sortWithinPartitions("path", "block_idx"))
     keyed = blocks.withColumn("key", within(CONVERTED, parquet_key("path"))).drop("block_idx")
 
     sound = F.col("error").isNull()

@@ -19,41 +19,31 @@ LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """`path` and `column_names` of each file whose header is sound, whatever follows it."""
-    named = _settled(_with_headers(files), F.col("column_names"))
+    named = _examine(files, _header_steps(), [F.col("column_names")])
     return named.where(F.col("column_names").isNotNull())
 
 
-def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The small files, and the large ones whose blocks are worth a shuffle."""
-    large = F.col("size_bytes") > LARGE_FILE_BYTES
-    return files.where(~large), files.where(large)
+def csv_blocks(files: DataFrame, distinct_names: bool) -> tuple[DataFrame, DataFrame]:
+    """The blocks of small files, in order where they were read, and those of large files, spread.
 
-
-def csv_blocks(files: DataFrame, distinct_names: bool, spread: bool) -> DataFrame:
-    """`path`, `error`, `header`, `column_names`, `block_idx` and `records` for every block.
-
-    Records are as wide as the header, with null for missing fields and null markers. A file
-    without records gives one row without a block. So does a faulty file, which has an `error`
-    and no header. With `distinct_names`, colliding column names are a fault too.
+    A block has `path`, `error`, `header`, `column_names`, `block_idx` and `records`. Records are as
+    wide as the header, with null for missing fields and null markers. A file without records gives
+    one row without a block. So does a faulty file, which has an `error` and no header. With
+    `distinct_names`, colliding column names are a fault too.
     """
+    steps = _header_steps() | {"error": _fault(distinct_names)}
     sound = F.col("error").isNull()
-    checked = _with_headers(files).withColumn("error", _fault(distinct_names))
-    checked = _settled(
-        checked,
-        F.col("error"),
-        *(F.when(sound, F.col(name)).alias(name) for name in ("header", "column_names", "body")),
-    )
+    kept = [F.when(sound, F.col(name)).alias(name) for name in ("header", "column_names", "body")]
     cut = F.posexplode_outer(csv_format.split_blocks(F.col("body"), BLOCK_RECORDS))
-    blocks = checked.select("*", cut.alias("block_idx", "records")).drop("body")
-    if spread:
-        blocks = blocks.repartition("path", "block_idx")
+    records = F.transform(csv_format.split_records(F.col("records")), _fields)
 
-    def fields(record: Column) -> Column:
-        texts = F.transform(csv_format.split_fields(record), marker_to_null)
-        return padded(texts, F.size("header"))
+    def text_blocks(chosen: Column) -> DataFrame:
+        checked = _examine(files.where(chosen), steps, [F.col("error"), *kept])
+        return checked.select("*", cut.alias("block_idx", "records")).drop("body")
 
-    records = F.transform(csv_format.split_records(F.col("records")), fields)
-    return blocks.withColumn("records", records)
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    small, large = text_blocks(~is_large), text_blocks(is_large).repartition("path", "block_idx")
+    return small.withColumn("records", records), large.withColumn("records", records)
 
 
 def csv_records(
@@ -63,28 +53,29 @@ def csv_records(
 
     With `keep_empty`, every file that has no records gives one row without `fields`.
     """
-    small, large = split_by_size(files)
-    blocks = csv_blocks(small, distinct_names, spread=False).union(
-        csv_blocks(large, distinct_names, spread=True)
-    )
+    small, large = csv_blocks(files, distinct_names)
     # An inner explode would make Spark parse each block again just to see whether it is empty.
-    records = blocks.select("*", F.posexplode_outer("records").alias("at", "fields"))
+    records = small.union(large).select("*", F.posexplode_outer("records").alias("at", "fields"))
     record_idx = F.col("block_idx").cast("long") * BLOCK_RECORDS + F.col("at")
     kept = records if keep_empty else records.where(F.col("at").isNotNull())
     return kept.select("path", record_idx.alias("record_idx"), "header", "column_names", "fields")
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
+def _fields(record: Column) -> Column:
+    return padded(F.transform(csv_format.split_fields(record), marker_to_null), F.size("header"))
+
+
+def _header_steps() -> dict[str, Column]:
     text, line = F.col("text"), F.col("line")
-    texts = with_content(files).withColumn("text", F.col("content").cast("string"))
     # Matching replaces invalid bytes, so a header that has any is no longer a prefix of its file.
     intact = (line != "") & text.startswith(line)
-    return (
-        texts.withColumn("line", csv_format.header_line(text))
-        .withColumn("header", F.when(intact, csv_format.header_fields(line)))
-        .withColumn("column_names", column_names(F.col("header")))
-        .withColumn("body", F.substr(text, F.length(line) + 1))
-    )
+    return {
+        "text": F.col("content").cast("string"),
+        "line": csv_format.header_line(text),
+        "header": F.when(intact, csv_format.header_fields(line)),
+        "column_names": column_names(F.col("header")),
+        "body": F.substr(text, F.length(line) + 1),
+    }
 
 
 def _fault(distinct_names: bool) -> Column:
@@ -109,9 +100,12 @@ def _fault(distinct_names: bool) -> Column:
     return fault
 
 
-def _settled(files: DataFrame, *columns: Column) -> DataFrame:
-    """Select `path` and costly columns so that they are computed only once.
+def _examine(files: DataFrame, steps: dict[str, Column], findings: list[Column]) -> DataFrame:
+    """Add each step's column in turn, then select `path` and the findings, computed only once.
 
     Spark copies a column's expression into every filter on it, but not that of a generator.
     """
-    return files.select("path", F.inline(F.array(F.struct(*columns))))
+    files = with_content(files)
+    for name, column in steps.items():
+        files = files.withColumn(name, column)
+    return files.select("path", F.inline(F.array(F.struct(*findings))))

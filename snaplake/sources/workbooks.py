@@ -6,6 +6,7 @@ everything else are then Spark expressions that need no shuffle and no grouping
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate, islice
 
 import pyarrow as pa
@@ -47,7 +48,7 @@ def decode_workbooks(files: DataFrame, fail_fast: bool = False) -> DataFrame:
     A workbook without cells gives one row without a `sheet`. So does an unreadable one, with an
     `error`; with `fail_fast` it stops the job instead.
     """
-    files = with_content(files)
+    files = with_content(files, slow_to_decode=True)
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
     blocks = files.mapInArrow(_decode, schema).withColumn("source", within(RAW))
     if fail_fast:
@@ -64,19 +65,25 @@ def unreadable(files: DataFrame) -> DataFrame:
 def decode_newest_readable(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The blocks of each path's newest readable version in each group, and the errors met.
 
-    Older versions are decoded only where the newest turns out to be unreadable.
+    Older versions are decoded only where all newer ones turned out to be unreadable, and then
+    eight times as many with each pass, so that neither a long history nor a long run of broken
+    uploads costs much.
     """
     group, version = ["path", *per], ["path", "version_id"]
     readable = F.col("error").isNull()
-    newest = materialize(decode_workbooks(newest_versions(files, per)), "blocks")
-    broken = newest.where(~readable)
-    if broken.isEmpty():
-        return newest
-    fallbacks = splittable_join(files, broken.select(*group), group, "left_semi")
-    older = materialize(decode_workbooks(fallbacks.join(broken, version, "left_anti")), "blocks")
-    chosen = newest_version_ids(older.where(readable), per).select(*version)
-    stand_ins = splittable_join(older, chosen, version, "left_semi")
-    return newest.unionByName(stand_ins).unionByName(older.where(~readable))
+    found, count = [], 1
+    while True:
+        blocks = materialize(decode_workbooks(newest_versions(files, per, count)), "blocks")
+        broken = blocks.where(~readable)
+        if count > 1:
+            chosen = newest_version_ids(blocks.where(readable), per).select(*version)
+            blocks = splittable_join(blocks, chosen, version, "left_semi").unionByName(broken)
+        found.append(blocks)
+        unsolved = broken.groupBy(*group).count().where(F.col("count") == count)
+        if unsolved.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        untried = files.join(broken, version, "left_anti")
+        files, count = splittable_join(untried, unsolved, group, "left_semi"), count * 8
 
 
 def with_headers(blocks: DataFrame) -> DataFrame:

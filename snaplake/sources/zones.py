@@ -11,7 +11,7 @@ from functools import partial, reduce
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -73,15 +73,20 @@ def list_folder(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     )
 
 
-def newest_version_ids(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """`version_id`, `modified_at` and `size_bytes` of each path's newest version in each group."""
-    newest = F.max(F.struct("modified_at", "version_id", "size_bytes")).alias("newest")
-    return files.groupBy("path", *per).agg(newest).select("path", *per, "newest.*")
+def newest_version_ids(files: DataFrame, per: Sequence[str] = (), count: int = 1) -> DataFrame:
+    """`version_id`, `modified_at` and `size_bytes` of each path's newest versions in each group.
+
+    Spark drops the older ones before the shuffle, so a path may have any number of versions.
+    """
+    newest_first = (F.desc("modified_at"), F.desc("version_id"))
+    rank = F.row_number().over(Window.partitionBy("path", *per).orderBy(*newest_first))
+    versions = files.select("path", *per, "version_id", "modified_at", "size_bytes")
+    return versions.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
-def newest_versions(files: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def newest_versions(files: DataFrame, per: Sequence[str] = (), count: int = 1) -> DataFrame:
     """The rows of `newest_version_ids`. The choice is made without reading any content."""
-    return only_versions(files, newest_version_ids(files, per))
+    return only_versions(files, newest_version_ids(files, per, count))
 
 
 def only_versions(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -89,11 +94,14 @@ def only_versions(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.join(chosen, ["path", "version_id"], "left_semi")
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """The files with their `content`, spread over the cluster for decoding."""
+def with_content(files: DataFrame, slow_to_decode: bool = False) -> DataFrame:
+    """The files with their `content`, in enough tasks to keep the cluster busy.
+
+    A large archive is shuffled only if its files are `slow_to_decode`, to even out the tasks.
+    """
     if "content" in files.columns:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        return files if len(files.inputFiles()) >= cores else _across_cluster(files)
+        parts, cores = len(files.inputFiles()), files.sparkSession.sparkContext.defaultParallelism
+        return _across_cluster(files, parts) if slow_to_decode or parts < cores else files
     total = files.agg(F.sum("size_bytes")).first()[0] or 0
     schema = StructType([*files.drop("location").schema, StructField("content", BinaryType())])
     return _across_cluster(files, total // BYTES_PER_TASK).mapInArrow(_read_contents, schema)

@@ -8,7 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snaplake.sources.workbooks import ROWS_PER_BLOCK, data_rows, data_sheets, decode_workbooks
+from snaplake.sources.workbooks import (
+    ROWS_PER_BLOCK,
+    data_rows,
+    data_sheets,
+    decode_newest_readable,
+    decode_workbooks,
+)
 from snaplake.sources.xlsx import UNREADABLE, read_sheets
 from tests.builders import LINKS, MAIN, frame, upload, workbook, zipped
 from tests.compare import assert_rows
@@ -124,3 +130,14 @@ def test_every_block_of_a_long_sheet_knows_the_header():
         data_rows(sheets, "header"),
         [(["n", "text"], n + 2, [str(n), None if n % 2 else "x"]) for n in range(25_000)],
     )
+
+
+def test_the_newest_readable_version_is_found_behind_many_broken_ones():
+    sound = workbook({"s": [["a", "b"], [1, 2]]})
+    uploads = [upload(n, "raw/a.xlsx", sound if n < 3 else b"") for n in range(15)]
+    uploads += [upload(20, "raw/never.xlsx", b""), upload(21, "raw/fine.xlsx", sound)]
+
+    blocks = decode_newest_readable(frame("raw_files", uploads))
+
+    assert_rows(blocks.where("error IS NULL").select("version_id"), [(2,), (21,)])
+    assert_rows(blocks.where("error IS NOT NULL").select("version_id"), zip([*range(3, 15), 20]))
