@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.csv_format import format_record
 from snaplake.functions.headers import column_names, header_labels, is_title_row
 from snaplake.operators.skew import splittable_join
+from snaplake.operators.unnest import unnest
 
 SHEET = ["source", "sheet"]
 
@@ -56,7 +57,7 @@ def promote_headers(rows: DataFrame) -> DataFrame:
     """One row per data cell, with `column_idx`, its header's `column_name`, and `value`."""
     headers = sheet_headers(rows).withColumn("header", header_labels(F.col("header")))
     data = splittable_join(rows, headers, SHEET).where(F.col("row_idx") > F.col("header_idx"))
-    cells = data.select("*", F.posexplode("header").alias("column_idx", "column_name"))
+    cells = unnest(data, "header", "column_idx", "column_name")
     value = F.get("cells", "column_idx").alias("value")
     return cells.select(*SHEET, "row_idx", "column_idx", "column_name", value)
 
@@ -64,7 +65,7 @@ def promote_headers(rows: DataFrame) -> DataFrame:
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """One row per header cell, with its `column_name` and whether that `collides` in the sheet."""
     headers = sheet_headers(rows).withColumn("names", column_names(F.col("header")))
-    columns = headers.select("*", F.posexplode("names").alias("column_idx", "column_name"))
+    columns = unnest(headers, "names", "column_idx", "column_name")
     namesakes = F.size("names") - F.size(F.array_remove("names", F.col("column_name")))
     return columns.select(
         *SHEET,

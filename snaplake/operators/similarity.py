@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.skew import salted_join, shuffle_width, splittable_join
 from snaplake.workspace import materialize
 
-NARROW_ITEMS = 8
+# A set of this many items has 1,023 subsets.
+NARROW_ITEMS = 10
 
 _SET = ["is_probe", "scope", "id"]
 

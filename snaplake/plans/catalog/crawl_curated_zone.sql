@@ -1,3 +1,4 @@
+-- Add the curated zone's new tables, columns and days to the catalog; log what has gone.
 WITH files AS (
     SELECT *, split_part(path, '/', 2) AS table_name
     FROM curated_files

@@ -1,3 +1,4 @@
+-- Log the catalog's tables and partitions whose data has gone, without removing them.
 WITH files AS (
     SELECT *, split_part(path, '/', 2) AS table_name
     FROM curated_files

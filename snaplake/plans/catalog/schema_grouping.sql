@@ -1,3 +1,4 @@
+-- Decide for each curated folder whether its files' schemas combine into one table.
 WITH files AS (
     SELECT *, split_part(path, '/', 2) AS table_name
     FROM curated_files

@@ -1,3 +1,4 @@
+-- Find sheets and days where the stored snapshot disagrees with the run log.
 WITH logged AS (
     SELECT source, sheet, year, month, day,
            first(valid_rows ORDER BY processed_at DESC, valid_rows DESC) AS logged_rows

@@ -1,3 +1,4 @@
+-- Log the members added, removed or changed in each snapshot.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

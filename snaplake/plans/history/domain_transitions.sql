@@ -1,3 +1,4 @@
+-- Count the moves between each pair of domains over all history.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

@@ -1,3 +1,4 @@
+-- Explain each domain's monthly headcount by joiners, leavers and moves.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

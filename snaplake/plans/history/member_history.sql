@@ -1,3 +1,4 @@
+-- Store one row per version of each member, with the dates it held.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

@@ -1,3 +1,4 @@
+-- Group the serial numbers that renumbering and renaming tie together.
 WITH RECURSIVE persons AS (
     SELECT DISTINCT s_no, lower(trim(names, ' ')) AS person_name, trim(doj, ' ') AS joined
     FROM roster

@@ -1,3 +1,4 @@
+-- Tell real leavers from renumbered members, missing workbooks and passing absences.
 WITH members AS (
     SELECT s_no, source, year || month || day AS date,
            nullif(lower(trim(names, ' ')), '') AS person_name, nullif(trim(doj, ' '), '') AS joined

@@ -1,3 +1,4 @@
+-- Find people whose serial number changed, which would otherwise look like turnover.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

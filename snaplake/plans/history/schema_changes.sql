@@ -1,3 +1,4 @@
+-- Log the columns added, dropped or retyped between a sheet's consecutive snapshots.
 WITH last_runs AS (
     SELECT source, sheet, year || month || day AS date, sheet_columns
     FROM audit_runs

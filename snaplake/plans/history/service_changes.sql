@@ -1,3 +1,4 @@
+-- Log the services added, removed or moved to another category in each snapshot.
 WITH states AS (
     SELECT year || month || day AS date, service_name,
            list_sort(list_distinct(list(category))) AS categories

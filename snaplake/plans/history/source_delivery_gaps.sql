@@ -1,3 +1,4 @@
+-- Find the stretches in which a workbook was missing from the snapshots.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

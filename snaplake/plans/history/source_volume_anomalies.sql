@@ -1,3 +1,4 @@
+-- Flag single workbooks whose row count drops, jumps or falls to nothing.
 WITH members AS (
     SELECT *, make_date(year::INT, month::INT, day::INT) AS date FROM roster WHERE s_no IS NOT NULL
 ),

@@ -1,3 +1,4 @@
+-- Show how long the members of each domain have been on the team.
 WITH members AS (
     SELECT s_no, if(trim(domain, ' ') <> '', trim(domain, ' '), 'Not Specified') AS label,
            if(regexp_full_match(trim(doj, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?'),

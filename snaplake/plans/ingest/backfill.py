@@ -18,9 +18,11 @@ from snaplake.plans.members import ATTRIBUTES, keyed
 from snaplake.plans.reports.membership import membership_diff
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.exports import export_result
+from snaplake.sources.tables import DAY_FIELDS
 from snaplake.sources.workbooks import data_rows, data_sheets, decode_newest_readable
 
 TEAMS = f"{RAW}Teams/"
+DAYS_PER_WRITE = 31
 
 
 def sheets_in_force(workbooks: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -63,12 +65,18 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Store a full snapshot of all sheets for each day of a range, and count each sheet's rows.
 
-    With `missing_only`, the days that an earlier run completed are left as they are.
+    Days are committed a month at a time. With `missing_only`, a run that was stopped goes on where
+    it was, since the days already stored are left as they are.
     """
+    if last < first:
+        raise ValueError("The last day is before the first")
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
     due = [day for day in days if not (missing_only and table.exists(day))]
-    sheets = sheets_in_force(raw_zone.where(is_workbook()), due)
-    stored = table.updated_with(data_rows(sheets, *DAY, *SHEET, "version_id", "header"), due)
+    for offset in range(0, len(due), DAYS_PER_WRITE):
+        some = due[offset : offset + DAYS_PER_WRITE]
+        sheets = sheets_in_force(raw_zone.where(is_workbook()), some)
+        table.replace_days(data_rows(sheets, *DAY, *SHEET, "version_id", "header"), some)
+    stored = table.read(f"source string, sheet string, version_id bigint, {DAY_FIELDS}")
     counts = stored.where(on_days(days)).groupBy(*DAY, *SHEET, "version_id")
     return counts.agg(F.count("*").alias("data_rows"))
 

@@ -1,5 +1,7 @@
 """Ingesting only what earlier runs have not, by a log of their attempts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from snaplake.sources.workbooks import decode_workbooks, with_headers
 from snaplake.sources.zones import newest_version_ids, only_versions
 from snaplake.workspace import empty_frame, materialize
 
+INSTALMENT_BYTES = 1024**4
+
 
 def read_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts that runs have logged in a folder."""
@@ -71,15 +75,29 @@ def ingest_pending(
 ) -> DataFrame:
     """Write the sheets of all pending workbooks as CSV, and tell the outcome of each.
 
-    Bookmarks are added only after all files are in place, so a run that stops is repeated in
-    full. Sheets go under their `own_key` and never overwrite those of another workbook.
+    A large backlog is worked off in instalments. Each is bookmarked only after all its files are
+    in place, so a run that stops loses at most one. Sheets go under their `own_key` and never
+    overwrite those of another workbook.
     """
     bookmarks = read_bookmarks(raw_zone.sparkSession, bookmark_folder)
     if earlier_bookmarks is not None:
         bookmarks = bookmarks.unionByName(earlier_bookmarks)
     pending = materialize(pending_uploads(raw_zone, bookmarks, full_reload), "pending")
+    instalments = 1 + (pending.agg(F.sum("size_bytes")).first()[0] or 0) // INSTALMENT_BYTES
+    instalment = F.pmod(F.hash("path"), F.lit(instalments))
+
+    outcomes = []
+    for number in range(instalments):
+        written = _write_sheets(raw_zone, pending.where(instalment == number), processed_zone)
+        attempts = written.withColumn("processed_at", F.current_timestamp())
+        attempts.select(*bookmarks.columns).write.parquet(bookmark_folder, mode="append")
+        outcomes.append(written.drop("modified_at", "size_bytes"))
+    return reduce(DataFrame.union, outcomes)
 
-    pieces = with_headers(decode_workbooks(only_versions(raw_zone, pending))).select(
+
+def _write_sheets(raw_zone: DataFrame, uploads: DataFrame, processed_zone: str) -> DataFrame:
+    """Write each sheet from the task that decoded it, and add the outcome to each upload."""
+    pieces = with_headers(decode_workbooks(only_versions(raw_zone, uploads))).select(
         F.coalesce(own_key(), "path").alias("key"),
         F.col("first_row_idx").alias("part"),
         block_text(),
@@ -93,11 +111,7 @@ def ingest_pending(
         F.count("sha256").cast("int").alias("sheets_written"),
         F.sum("data_rows").alias("data_rows"),
     )
-    outcomes = materialize(pending.join(workbooks, "path"), "outcomes")
-
-    attempts = outcomes.withColumn("processed_at", F.current_timestamp())
-    attempts.select(*bookmarks.columns).write.parquet(bookmark_folder, mode="append")
-    return outcomes.drop("modified_at", "size_bytes")
+    return materialize(uploads.join(workbooks, "path"), "outcomes")
 
 
 def write_manifest(raw_zone: DataFrame, bookmarks: DataFrame, folder: str) -> DataFrame:

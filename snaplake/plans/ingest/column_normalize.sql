@@ -1,3 +1,4 @@
+-- Map each sheet's headers to column names and flag those that collide.
 WITH untitled AS (
     FROM sheet_rows
     QUALIFY row_idx > min(row_idx) OVER (PARTITION BY source, sheet) OR list_count(cells) > 1

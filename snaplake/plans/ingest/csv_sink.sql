@@ -1,3 +1,4 @@
+-- Write decoded sheets as the CSV audit trail and return a checksum for each.
 WITH untitled AS (
     FROM sheet_rows
     QUALIFY row_idx > min(row_idx) OVER (PARTITION BY source, sheet) OR list_count(cells) > 1

@@ -1,3 +1,4 @@
+-- List the workbooks and CSV files that the ingest and conversion jobs will pick up.
 SELECT 'raw' AS zone, path, size_bytes, modified_at
 FROM raw_files
 WHERE path LIKE 'raw/%' AND path ILIKE '%.xlsx'

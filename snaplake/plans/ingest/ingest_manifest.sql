@@ -1,3 +1,4 @@
+-- Account for every workbook: written, failed, still pending or gone.
 WITH newest AS (
     SELECT path, version_id, modified_at AS uploaded_at
     FROM raw_files

@@ -155,10 +155,12 @@ def snapshot_backfill(
     output: str | None = None,
     first: date = date(2026, 6, 20),
     last: date = date(2026, 6, 26),
+    missing_only: bool = False,
 ) -> DataFrame:
     """Rebuild a range of full daily snapshots from the raw zone's version history."""
     table = DailyTable(spark, output or new_folder(spark, "snapshots"))
-    return backfill.backfill_snapshots(read_table(spark, data_dir, "raw_files"), table, first, last)
+    raw_zone = read_table(spark, data_dir, "raw_files")
+    return backfill.backfill_snapshots(raw_zone, table, first, last, missing_only)
 
 
 def workbook_membership_diff(

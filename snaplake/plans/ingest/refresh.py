@@ -49,7 +49,7 @@ class Lake:
     @classmethod
     def under(cls, root: str, database: str = DATABASE) -> "Lake":
         """The usual layout within one folder."""
-        return cls(f"{root}/processed", f"{root}/curated", root, database)
+        return cls(f"{root}/processed", f"{root}/curated", f"{root}/logs", database)
 
 
 def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -> DataFrame:
@@ -70,41 +70,47 @@ def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -
     rows = materialize(rows, "screened", partition_by=["table_name"])
     audit = materialize(_audit(rows, run_at), "audit")
 
-    def log(name: str, entries: DataFrame) -> None:
-        DailyTable(spark, f"{lake.logs}/{name}").replace_days(entries, [day])
-
     valid = rows.where("is_valid")
-    rejects = rows.where(~F.col("is_valid")).select(
-        *SHEET, "row_idx", "column_names", "cells", F.col("failed_rules").alias("reasons"), *DAY
-    )
-    skipped = unreadable(uploads.join(audit, "path", "left_anti")).select("*", *that_day)
-    curated_catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
+    csv_files = _write_processed(valid, audit, lake)
+
+    catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
     columns = common_columns(audit, "table_name").withColumn("observed_type", F.lit("string"))
-    csv_files, schemas, *_ = run_concurrently(
-        spark,
-        [
-            partial(_write_processed, valid, audit, lake),
-            partial(_write_curated, valid, audit, [columns, curated_catalog.columns()], lake, day),
-            partial(log, VALIDATION_REPORTS, rejects),
-            partial(log, "unreadable", skipped),
-        ],
-    )
+    schemas = _write_curated(valid, _layouts(audit, columns, catalog.columns()), lake, day)
+
+    create_database(spark, lake.database, lake.curated)
+    _log(lake, VALIDATION_REPORTS, _rejects(rows), day)
+    without_rows = uploads.join(audit, "path", "left_anti")
+    _log(lake, "unreadable", unreadable(without_rows).select("*", *that_day), day)
 
     record_csv_tables(csv_files, Catalog(spark, f"{lake.logs}/catalog/processed"), lake.database)
 
-    curated_catalog.record(columns, audit.select(*PARTITION).distinct())
-    create_database(spark, lake.database, lake.curated)
+    catalog.record(columns, audit.select(*PARTITION).distinct())
     for name, schema in schemas.items():
         register_table(spark, lake.database, name, f"{lake.curated}/{name}", schema)
 
-    log(AUDIT, _run_record(audit))
-    return _run_record(audit)
+    record = _run_record(audit)
+    _log(lake, AUDIT, record, day)
+    return record
+
+
+def _log(lake: Lake, folder: str, entries: DataFrame, day: date) -> None:
+    """Replace the day in one of the logs, which is queryable as 'log_<folder>'."""
+    table = DailyTable(entries.sparkSession, f"{lake.logs}/{folder}")
+    table.replace_days(entries, [day])
+    name = "log_" + folder.replace("-", "_")
+    register_table(table.spark, lake.database, name, table.root, entries.schema)
+
+
+def _rejects(rows: DataFrame) -> DataFrame:
+    reasons = F.col("failed_rules").alias("reasons")
+    failed = rows.where(~F.col("is_valid"))
+    return failed.select(*SHEET, "row_idx", "column_names", "cells", reasons, *DAY)
 
 
 def _table_name() -> Column:
     """The dataset of `path` as a plain identifier."""
     name = F.regexp_replace(F.lower(F.coalesce(top_folder(), F.lit(UNFILED))), "[^a-z0-9]+", "_")
-    return F.regexp_replace(name, r"\A_?(?![a-z])|\A_", "t_").alias("table_name")
+    return F.regexp_replace(name, r"\A(?![a-z])", "t_").alias("table_name")
 
 
 def _audit(rows: DataFrame, run_at: datetime) -> DataFrame:
@@ -142,14 +148,17 @@ def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake) -> DataFram
     )
 
 
+def _layouts(audit: DataFrame, observed: DataFrame, registered: DataFrame) -> DataFrame:
+    """Each table's name and columns, from this run and all earlier ones."""
+    tables = audit.select("table_name", F.lit(None).alias("column_name"))
+    columns = tables.union(observed.select(*COLUMN)).union(registered.select(*COLUMN))
+    return columns.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
+
+
 def _write_curated(
-    valid: DataFrame, audit: DataFrame, columns: list[DataFrame], lake: Lake, day: date
+    valid: DataFrame, layouts: DataFrame, lake: Lake, day: date
 ) -> dict[str, StructType]:
     """Replace the day in each dataset's table, also in one that has no workbooks any more."""
-    listed = audit.select("table_name", F.lit(None).alias("column_name"))
-    for more in columns:
-        listed = listed.union(more.select(*COLUMN))
-    layouts = listed.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
 
     def write(name: str, layout: list[str]) -> tuple[str, StructType]:
         rows = to_columns(valid.where(F.col("table_name") == name), "cells", layout)

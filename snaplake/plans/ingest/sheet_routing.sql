@@ -1,3 +1,4 @@
+-- Work out each sheet's place in the next zones and find sheets that would collide there.
 WITH routes AS (
     SELECT DISTINCT source, sheet, string_split(source, '/') AS parts,
            concat(array_to_string(parts[:-2], '/'), '/',

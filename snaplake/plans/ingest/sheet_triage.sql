@@ -1,3 +1,4 @@
+-- Show which sheets lose a title row, are skipped, or seem to get the wrong header.
 WITH sheets AS (
     SELECT source, sheet, list(list_count(cells) ORDER BY row_idx) AS filled
     FROM sheet_rows

@@ -1,3 +1,4 @@
+-- Drop merged title rows and skip sheets that hold no data.
 WITH untitled AS (
     FROM sheet_rows
     QUALIFY row_idx > min(row_idx) OVER (PARTITION BY source, sheet) OR list_count(cells) > 1

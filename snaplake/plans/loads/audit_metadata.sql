@@ -1,3 +1,4 @@
+-- Write the counters of every delivery as the JSON table that the quality reports read.
 WITH cleaned AS (
     SELECT row_id, source, sheet, processed_at, timezone('UTC', processed_at)::DATE AS date,
            nullif(trim(s_no, ' '), '') AS s_no, nullif(trim(names, ' '), '') AS names,

@@ -1,3 +1,4 @@
+-- Remove the pasted copies among each delivery's valid rows and count them.
 WITH cleaned AS (
     SELECT row_id, source, sheet, processed_at, timezone('UTC', processed_at)::DATE AS date,
            nullif(trim(s_no, ' '), '') AS s_no, nullif(trim(names, ' '), '') AS names,

@@ -1,3 +1,4 @@
+-- Show how much of each day's feed arrived late, and when the day was complete.
 WITH feed AS (
     SELECT (source, sheet, processed_at) AS delivery, received_at,
            timezone('UTC', processed_at)::DATE AS date,

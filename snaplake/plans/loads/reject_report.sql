@@ -1,3 +1,4 @@
+-- Write the rows that fail validation, masked and with reasons, to the validation reports.
 WITH cleaned AS (
     SELECT row_id, source, sheet, processed_at, timezone('UTC', processed_at)::DATE AS date,
            nullif(trim(s_no, ' '), '') AS s_no, nullif(trim(names, ' '), '') AS names,

@@ -1,3 +1,4 @@
+-- Merge the feed into the stored table of current members by serial number.
 WITH cleaned AS (
     SELECT row_id, source, sheet, processed_at, timezone('UTC', processed_at)::DATE AS date,
            nullif(trim(s_no, ' '), '') AS s_no, nullif(trim(names, ' '), '') AS names,

@@ -1,3 +1,4 @@
+-- Write the feed's days into the stored roster history, and sum up each day it then has.
 WITH delivered AS (
     SELECT source, timezone('UTC', processed_at)::DATE AS date,
            regexp_full_match(trim(s_no, ' '), '[0-9]{1,18}(\.0)?') AS keyed

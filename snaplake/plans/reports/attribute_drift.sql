@@ -1,3 +1,4 @@
+-- Find members whose domain changed from one day of a month to the next.
 WITH yesterday AS (
     SELECT s_no, year, month, printf('%02d', day::INT + 1) AS day, domain AS old_domain
     FROM roster

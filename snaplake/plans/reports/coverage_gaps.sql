@@ -1,3 +1,4 @@
+-- Mark each service as covered by the team's skills or as a gap.
 WITH named AS (FROM services WHERE service_name IS NOT NULL AND year || month = '202606'),
 texts AS (
     SELECT DISTINCT lower(skill_set) AS text

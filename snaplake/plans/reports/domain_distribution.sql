@@ -1,3 +1,4 @@
+-- Count the members of each domain on each day.
 WITH stored AS (
     SELECT year, month, day, domain AS spelling, count(*) AS member_count
     FROM roster

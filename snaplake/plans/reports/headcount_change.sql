@@ -1,3 +1,4 @@
+-- Compare each day's headcount with the snapshot before.
 SELECT year, month, day, count(*) AS current_count,
        lag(count(*)) OVER by_day AS previous_count,
        count(*) - lag(count(*)) OVER by_day AS change

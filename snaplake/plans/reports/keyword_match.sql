@@ -1,3 +1,4 @@
+-- Pair members with the cloud services that share a keyword with their skills.
 WITH keywords AS (SELECT unnest(['azure', 'aws', 'docker']) AS keyword),
 members AS (
     SELECT row_number() OVER () AS member_row, names, domain, lower(skill_set) AS text

@@ -1,3 +1,4 @@
+-- List joiners and leavers between two days together.
 WITH earlier AS (FROM roster WHERE s_no IS NOT NULL AND year || month || day = '20260622'),
 later AS (FROM roster WHERE s_no IS NOT NULL AND year || month || day = '20260624')
 SELECT s_no, names AS member_name, domain, 'ONBOARDED' AS status

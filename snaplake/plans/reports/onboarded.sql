@@ -1,3 +1,4 @@
+-- List the members who joined between two days.
 WITH earlier AS (FROM roster WHERE year || month || day = '20260622'),
 later AS (FROM roster WHERE year || month || day = '20260624')
 SELECT s_no, names AS new_member, skill_set, domain, doj, year, month, day AS onboarded_day

@@ -1,3 +1,4 @@
+-- Sum valid, rejected and duplicate rows for every day.
 WITH days AS (
     SELECT year, month, day, sum(valid_rows) AS v, sum(rejected_rows) AS r,
            sum(duplicates_removed) AS d, sum(total_rows) AS t

@@ -1,3 +1,4 @@
+-- List the team members in every snapshot of a month.
 SELECT s_no AS serial_no, names AS team_member, skill_set, domain, doj AS date_of_joining,
        year, month, day
 FROM roster

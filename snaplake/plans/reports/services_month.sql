@@ -1,3 +1,4 @@
+-- List the services in every snapshot of a month.
 SELECT category, service_name, year, month, day
 FROM services
 WHERE year || month = '202606'

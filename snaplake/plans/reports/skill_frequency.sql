@@ -1,3 +1,4 @@
+-- Rank the 20 skills that most members have.
 WITH mentions AS (
     SELECT names, trim(unnest(regexp_split_to_array(replace(skill_set, '"', ''), ' \| |,')), ' ')
                AS skill

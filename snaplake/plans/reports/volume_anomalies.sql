@@ -1,3 +1,4 @@
+-- Flag days whose headcount fell by over 20% or rose by over 50%.
 WITH days AS (
     SELECT year, month, day, count(*) AS n, lag(count(*)) OVER (ORDER BY year || month || day) AS p
     FROM roster

@@ -1,3 +1,4 @@
+-- Track the share of each day's services that the same day's team covers.
 WITH offered AS (
     SELECT DISTINCT year, month, day, lower(trim(service_name, ' ')) AS service
     FROM services

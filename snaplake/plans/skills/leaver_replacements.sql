@@ -1,3 +1,4 @@
+-- For each leaver, find the colleague in the same workbook whose skills are closest.
 WITH earlier AS (FROM roster WHERE s_no IS NOT NULL AND year || month || day = '20260622'),
 later AS (FROM roster WHERE s_no IS NOT NULL AND year || month || day = '20260624'),
 leavers AS (FROM earlier ANTI JOIN later USING (s_no) WHERE source IS NOT NULL),

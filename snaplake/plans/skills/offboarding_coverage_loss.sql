@@ -1,3 +1,4 @@
+-- Show which services lost skilled members between two days, and which are now uncovered.
 WITH offered AS (
     SELECT DISTINCT lower(trim(service_name, ' ')) AS service
     FROM services

@@ -1,3 +1,4 @@
+-- Count the members who can support each service, to find those that hang on one person.
 WITH offered AS (
     SELECT DISTINCT lower(trim(service_name, ' ')) AS service
     FROM services

@@ -1,3 +1,4 @@
+-- List the skills that each member gained or lost over time.
 WITH members AS (SELECT *, year || month || day AS date FROM roster WHERE s_no IS NOT NULL),
 steps AS (
     SELECT *, lag(date) OVER (PARTITION BY s_no ORDER BY date) AS previous

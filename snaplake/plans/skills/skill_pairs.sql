@@ -1,3 +1,4 @@
+-- Find the skills that members tend to have together.
 WITH team AS (FROM roster WHERE s_no IS NOT NULL AND year || month || day = '20260624'),
 mentions AS (
     SELECT s_no,

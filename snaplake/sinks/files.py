@@ -10,8 +10,8 @@ callers store the receipts and go on from the stored copy.
 
 import hashlib
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
 from itertools import chain, groupby
 from operator import or_
@@ -32,6 +32,10 @@ RECEIPTS_PER_BATCH = 1000
 
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
+# Opens a key's file. A writer takes that and the key's rows, and returns what the receipt adds.
+_Create = Callable[[], AbstractContextManager[pa.NativeFile]]
+_Writer = Callable[[_Create, pa.StructScalar, Iterator[pa.StructScalar]], dict]
+
 
 def gather_pieces(pieces: DataFrame) -> DataFrame:
     """Bring each `key`'s pieces together. Tasks are not merged, as each file takes a request."""
@@ -65,13 +69,13 @@ def write_parquet_files(blocks: DataFrame, folder: str) -> DataFrame:
     return _write_each_key(blocks, folder, _write_parquet, receipt)
 
 
-def _write_each_key(rows: DataFrame, folder: str, write, receipt: pa.Schema) -> DataFrame:
+def _write_each_key(rows: DataFrame, folder: str, write: _Writer, receipt: pa.Schema) -> DataFrame:
     task = partial(_run_task, task_uri(rows.sparkSession, folder), write, receipt)
     return rows.mapInArrow(task, from_arrow_schema(receipt))
 
 
 def _run_task(
-    uri: str, write, receipt: pa.Schema, batches: Iterator[pa.RecordBatch]
+    uri: str, write: _Writer, receipt: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, receipts = open_in_task(uri), []
     rows = (row for batch in batches for row in batch.to_struct_array())
@@ -103,7 +107,7 @@ def _create(filesystem: FileSystem, key: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def _write_text(create, first: pa.StructScalar, rest: Iterator[pa.StructScalar]) -> dict:
+def _write_text(create: _Create, first: pa.StructScalar, rest: Iterator[pa.StructScalar]) -> dict:
     if not first["text"].is_valid:
         return {}
     digest = hashlib.sha256()
@@ -115,7 +119,9 @@ def _write_text(create, first: pa.StructScalar, rest: Iterator[pa.StructScalar])
         return {"size_bytes": stream.tell(), "sha256": digest.hexdigest()}
 
 
-def _write_parquet(create, first: pa.StructScalar, rest: Iterator[pa.StructScalar]) -> dict:
+def _write_parquet(
+    create: _Create, first: pa.StructScalar, rest: Iterator[pa.StructScalar]
+) -> dict:
     names = first["column_names"].as_py()
     if names is None:
         return {}

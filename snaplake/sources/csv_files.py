@@ -54,7 +54,6 @@ def csv_records(
     With `keep_empty`, every file that has no records gives one row without `fields`.
     """
     small, large = csv_blocks(files, distinct_names)
-    # An inner explode would make Spark parse each block again just to see whether it is empty.
     records = small.union(large).select("*", F.posexplode_outer("records").alias("at", "fields"))
     record_idx = F.col("block_idx").cast("long") * BLOCK_RECORDS + F.col("at")
     kept = records if keep_empty else records.where(F.col("at").isNotNull())

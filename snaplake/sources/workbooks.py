@@ -1,8 +1,9 @@
 """Workbooks as DataFrames.
 
-A zip archive cannot be split, so one task unpacks each workbook. It only cuts the sheets into
-*blocks* of rows, each of which also carries its sheet's size and top rows. Headers, cleaning and
-everything else are then Spark expressions that need no shuffle and no grouping by sheet.
+A zip archive cannot be split, so one task unpacks each workbook, whose sheets the format limits to
+about a million rows. The task only cuts the sheets into *blocks* of rows, each of which also
+carries its sheet's size and top rows. Headers, cleaning and everything else are then Spark
+expressions that need no shuffle and no grouping by sheet.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,7 @@ from snaplake.functions.arrays import padded
 from snaplake.functions.headers import is_title_row
 from snaplake.functions.paths import RAW, within
 from snaplake.operators.skew import splittable_join
+from snaplake.operators.unnest import unnest
 from snaplake.sources.xlsx import UNREADABLE, Cells, read_sheets
 from snaplake.sources.zones import newest_version_ids, newest_versions, with_content
 from snaplake.workspace import materialize
@@ -108,7 +110,7 @@ def data_sheets(blocks: DataFrame) -> DataFrame:
 def grid_rows(blocks: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns with `row_idx` and `cells`, for every row of the blocks."""
     kept = blocks.select(*columns, "first_row_idx", "width", "rows")
-    rows = kept.select("*", F.posexplode("rows").alias("row_idx", "cells"))
+    rows = unnest(kept, "rows", "row_idx", "cells")
     return rows.withColumns(
         {
             "row_idx": F.col("first_row_idx") + F.col("row_idx"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from snaplake.filesystem import open_in_task, task_uri
+from snaplake.filesystem import exists, open_in_task, task_uri
 from snaplake.functions.paths import CURATED, MANIFEST, PROCESSED, RAW, top_folder
 from snaplake.sources.tables import SCHEMAS
 from snaplake.workspace import local_frame, materialize
@@ -56,6 +56,8 @@ def list_folder(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     Spark's own file sources pass over empty files and names that start with '_', and uploads
     have both. A folder holds one version of each path, whose `version_id` is a hash.
     """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"No such folder: {folder}")
     root = task_uri(spark, folder)
     walk = partial(_walk, root, FOLDERS_PER_TASK)
     folders, found = local_frame(spark, [("",)], "key string"), []

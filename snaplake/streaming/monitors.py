@@ -1,7 +1,7 @@
 """Streaming jobs that compare each day with the one before.
 
-Spark's state holds one value per key and day. A late day changes the comparison for the day after
-it too, so the keys that a batch touches are judged again on their whole stored series.
+A late day changes the comparison for the day after it too, so these jobs store one value per key
+and day, from which a key can be judged again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from snaplake.operators.changes import with_previous
 from snaplake.operators.sheets import SHEET
 from snaplake.plans.history.workbooks import SHEET_DAY, last_logged_rows
 from snaplake.plans.members import daily_domains, dated_members
-from snaplake.sinks.batches import KeyedTable
+from snaplake.sinks.batches import BatchLog, KeyedTable
 from snaplake.sources.tables import DAY_FIELDS
 from snaplake.streaming.job import StreamJob
+from snaplake.workspace import materialize
 
 
 class VolumeAlerts(StreamJob):
@@ -52,12 +53,15 @@ class VolumeAlerts(StreamJob):
 
 
 class DomainDrift(StreamJob):
-    """Keeps each member's current domain, their number of changes, and their latest change."""
+    """Keeps each member's current domain, their number of changes, and their latest change.
+
+    Days that arrive in order only extend a member's stored summary. The log of all days is read
+    only for the members who got a late one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        labels = "s_no bigint, date date, domain string"
-        self.labels = KeyedTable(spark, f"{root}/labels", labels, ["s_no", "date"])
+        self.labels = BatchLog(spark, f"{root}/labels", "s_no bigint, date date, domain string")
         members = (
             "s_no bigint, last_seen date, domain string, changes bigint, changed_on date, "
             "previous_domain string"
@@ -65,21 +69,35 @@ class DomainDrift(StreamJob):
         self.members = KeyedTable(spark, f"{root}/members", members, ["s_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_domains(dated_members(stream))
+        return dated_members(stream).select("s_no", "date", "domain")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.labels.upsert(batch, batch_id).select("s_no").distinct()
-        series = self.labels.read().join(touched, "s_no", "left_semi")
-        changed_on = F.when(F.col("old_domain") != F.col("domain"), F.col("date"))
-        members = with_previous(series, ["s_no"], old_domain="domain").groupBy("s_no")
-        members = members.agg(
-            F.max("date").alias("last_seen"),
-            F.max_by("domain", "date").alias("domain"),
-            F.count(changed_on).alias("changes"),
-            F.max(changed_on).alias("changed_on"),
-            F.max_by("old_domain", changed_on).alias("previous_domain"),
-        )
-        self.members.upsert(members, batch_id)
+        fresh = self.labels.append(daily_domains(batch), batch_id)
+        starts = fresh.groupBy("s_no").agg(F.min("date").alias("start"))
+        known = self.members.read(before=batch_id).join(starts, "s_no")
+        in_order = F.col("start") > F.col("last_seen")
+        summaries = known.where(in_order).withColumnRenamed("last_seen", "date").drop("start")
+        late = known.where(~in_order).select("s_no")
+        if not late.isEmpty():
+            history = self.labels.read().join(materialize(late, "late"), "s_no", "left_semi")
+            fresh = daily_domains(fresh.union(history))
+        days = summaries.unionByName(fresh, allowMissingColumns=True)
+        self.members.upsert(_summarise(days), batch_id)
 
     def result(self) -> DataFrame:
         return self.members.read()
+
+
+def _summarise(days: DataFrame) -> DataFrame:
+    """Each member's summary from their days, the first of which may sum up earlier ones."""
+    moved = F.col("old_domain") != F.col("domain")
+    changed_on = F.when(moved, F.col("date")).otherwise(F.col("changed_on"))
+    left_behind = F.when(moved, F.col("old_domain")).otherwise(F.col("previous_domain"))
+    members = with_previous(days, ["s_no"], old_domain="domain").groupBy("s_no")
+    return members.agg(
+        F.max("date").alias("last_seen"),
+        F.max_by("domain", "date").alias("domain"),
+        (F.count_if(moved) + F.coalesce(F.sum("changes"), F.lit(0))).alias("changes"),
+        F.max(changed_on).alias("changed_on"),
+        F.max_by(left_behind, changed_on).alias("previous_domain"),
+    )

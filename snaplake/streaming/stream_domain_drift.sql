@@ -1,3 +1,4 @@
+-- Track each member's domain and its changes as snapshots arrive, some of them late.
 WITH labels AS (
     SELECT s_no, make_date(year::INT, month::INT, day::INT) AS date,
            min(if(trim(domain, ' ') <> '', trim(domain, ' '), 'Not Specified')) AS label

@@ -1,3 +1,4 @@
+-- Keep daily snapshots current, a day's later run replacing its earlier ones.
 WITH feed AS (
     SELECT source, sheet, processed_at AS run, timezone('UTC', processed_at)::DATE AS date,
            max(processed_at) OVER (PARTITION BY source, sheet, date) AS last_run

@@ -1,3 +1,4 @@
+-- Alert on sheets whose logged valid rows drop by over 20% or rise by over 50%.
 WITH counts AS (
     SELECT source, sheet, year, month, day,
            first(valid_rows ORDER BY processed_at DESC, valid_rows DESC) AS row_count

@@ -16,10 +16,11 @@ from xml.dom import minidom
 
 import pyarrow.parquet as pq
 
-MARKERS = set(
-    "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a"
-    "|nan|null".split("|")
-)
+# The texts that stand for a missing value.
+MARKERS = {
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+}
 PARTITION = re.compile(r"year=(\d{4})/month=(\d\d)/day=(\d\d)")
 
 

@@ -4,7 +4,10 @@ import csv
 import hashlib
 import io
 import json
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +15,7 @@ from pyspark.errors import PySparkException
 
 from snaplake import workspace
 from snaplake.plans.catalog.store import Catalog
-from snaplake.plans.ingest import bookmarks, queries, refresh
+from snaplake.plans.ingest import backfill, bookmarks, queries, refresh
 from snaplake.plans.ingest.backfill import backfill_snapshots
 from snaplake.plans.ingest.export import export_workbooks
 from snaplake.plans.ingest.refresh import Lake, refresh_lake
@@ -39,6 +42,15 @@ def masked(name):
     return hashlib.sha256((SALT + name).encode()).hexdigest()
 
 
+@contextmanager
+def stopped_at_call(number, module, function):
+    """Expect the block to be stopped by the n-th call of one of a job's steps."""
+    effects = [mock.DEFAULT] * (number - 1) + [InterruptedError]
+    step = mock.Mock(wraps=getattr(module, function), side_effect=effects)
+    with mock.patch.object(module, function, step), pytest.raises(InterruptedError):
+        yield
+
+
 def test_each_sheet_is_written_under_its_key(spark, awkward_dir, tmp_path):
     for _ in range(2):
         queries.workbooks_to_csv(spark, awkward_dir, str(tmp_path / "processed"))
@@ -102,6 +114,21 @@ def test_bookmarks_move_only_after_the_outputs(spark, tmp_path):
     assert [row[1] for row in run(changed, full_reload=True)] == ["reload", "retry", "reload"]
 
 
+def test_a_stopped_ingest_goes_on_with_the_next_instalment(spark, tmp_path, monkeypatch):
+    uploads = [book(n, f"{n}.xlsx", TEAM) for n in range(8)]
+    zone, log = f"{tmp_path}/processed", f"{tmp_path}/bookmarks"
+    run = partial(bookmarks.ingest_pending, raw_zone(*uploads), zone, log)
+    monkeypatch.setattr(bookmarks, "INSTALMENT_BYTES", 5 * uploads[0]["size_bytes"])
+    with stopped_at_call(2, bookmarks, "write_text_files"):
+        run()
+    done = rows_of(bookmarks.read_bookmarks(spark, log).select("path"))
+
+    rest = rows_of(run().select("path"))
+
+    assert done and rest and sorted(done + rest) == [(each["path"],) for each in uploads]
+    assert len(files_under(tmp_path, "*.csv")) == 8
+
+
 def test_the_manifest_is_stored_with_its_totals(spark, awkward_dir, tmp_path):
     manifest = queries.ingest_manifest(spark, awkward_dir, str(tmp_path))
 
@@ -133,6 +160,19 @@ def test_a_backfill_completes_missing_days_and_leaves_the_others(spark, tmp_path
     )
 
 
+def test_a_stopped_backfill_keeps_the_days_it_finished(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "DAYS_PER_WRITE", 2)
+    table = DailyTable(spark, str(tmp_path))
+    days = [date(2026, 6, day) for day in (2, 3, 4)]
+    run = partial(backfill_snapshots, raw_zone(book(1, "a.xlsx", TEAM)), table, days[0], days[-1])
+
+    with stopped_at_call(2, backfill, "sheets_in_force"):
+        run()
+
+    assert [table.exists(day) for day in days] == [True, True, False]
+    assert run(missing_only=True).count() == 3
+
+
 def test_a_workbook_comparison_stores_its_days_and_its_report(spark, awkward_dir, tmp_path):
     report = queries.workbook_membership_diff(spark, awkward_dir, str(tmp_path))
 
@@ -166,24 +206,25 @@ def test_a_refresh_fills_every_zone_and_shows_no_name(spark, tmp_path, monkeypat
         [("1", masked("Ann Oak"), "24"), ("2", None, "24")],
     )
     assert_rows(
-        spark.read.parquet(str(tmp_path / "validation-reports")).select("cells", "reasons"),
+        spark.read.parquet(str(tmp_path / "logs/validation-reports")).select("cells", "reasons"),
         [
             ([None, masked("Bo Elm")], ["key_present"]),
             ([None, None], ["row_not_blank", "key_present"]),
         ],
     )
-    assert_rows(spark.read.parquet(str(tmp_path / "unreadable")).select("version_id"), [(5,)])
+    assert_rows(spark.table("first_run.log_unreadable").select("version_id"), [(5,)])
     assert_rows(
         spark.table("first_run.processed_partitions").select("table_name", "day"),
         [("Teams", "24"), ("Unfiled", "24")],
     )
+    assert_rows(spark.table("first_run.log_audit"), rows_of(audit))
     assert quality_report(audit).first().total_rows == 9
     stored = everything_stored(tmp_path).lower().replace("_", " ")
     for secret in (SALT, "ann oak", "bo elm", "cy ash", "di yew", "ed fir", "fay box", "gus bay"):
         assert secret not in stored
 
 
-def test_refreshes_add_days_and_columns_and_restart_cleanly(spark, tmp_path, monkeypatch):
+def test_refreshes_add_days_and_columns_and_restart_cleanly(spark, tmp_path):
     lake = Lake.under(str(tmp_path), "later_runs")
     zone = raw_zone(
         book(1, "Teams/a.xlsx", [["S.No", "Desk"], [1, "north"]]),
@@ -193,14 +234,10 @@ def test_refreshes_add_days_and_columns_and_restart_cleanly(spark, tmp_path, mon
     )
     refresh_lake(zone, lake, june(23), SALT)
 
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "record_csv_tables", stop)
+    with stopped_at_call(1, refresh, "record_csv_tables"):
         refresh_lake(zone, lake, june(24, 6, 30), SALT)
-    assert not DailyTable(spark, f"{tmp_path}/audit").exists(date(2026, 6, 24))
-    assert Catalog(spark, f"{tmp_path}/catalog/curated").partitions().where("day = '24'").isEmpty()
+    assert not DailyTable(spark, f"{lake.logs}/audit").exists(date(2026, 6, 24))
+    assert Catalog(spark, f"{lake.logs}/catalog/curated").partitions().where("day = '24'").isEmpty()
 
     refresh_lake(zone, lake, june(24, 12, 30), SALT)
 

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from snaplake.plans.defaults import DEMO_SALT
 from snaplake.plans.index import all_queries
+from snaplake.plans.ingest.screening import screen_sheets
 from snaplake.plans.reports import queries as reports
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import read_table
+from snaplake.sources.workbooks import data_sheets, decode_workbooks
 from tests.compare import assert_rows, physical_plan, rows_of
 
 QUERIES = all_queries()
@@ -54,3 +57,11 @@ def test_each_csv_file_is_checked_once(spark, sample_dir):
 
     # There is one branch for small files and one for large ones.
     assert plan.count("A record has more fields than the header") == 2
+
+
+def test_cells_are_not_masked_again_in_a_filter(spark, sample_dir):
+    sheets = data_sheets(decode_workbooks(read_table(spark, sample_dir, "raw_files")))
+
+    plan = physical_plan(screen_sheets(sheets, DEMO_SALT))
+
+    assert "sha2" in plan and not re.search("Filter .*sha2", plan)

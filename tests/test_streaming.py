@@ -108,16 +108,40 @@ def test_workbook_ingest(run_disturbed, expected, awkward_dir):
     assert broken and broken <= set(rows_of(job.unreadable.read().select("version_id")))
 
 
-def test_a_late_day_withdraws_an_alert(spark, tmp_path):
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add a file of rows to a table, and let a job catch up with it."""
+
+    def run(job, table, rows):
+        inbox = tmp_path / f"{table}.parquet"
+        inbox.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), inbox / f"{len(files_under(inbox))}.parquet")
+        return job.catch_up(stream_table(spark, str(tmp_path), table))
+
+    return run
+
+
+def test_a_late_day_withdraws_an_alert(spark, tmp_path, deliver):
     job = VolumeAlerts(spark, str(tmp_path / "job"))
-    (tmp_path / "audit_runs.parquet").mkdir()
 
-    def deliver(name, **counts):
+    def alerts_after(counts):
         run = {"source": "a", "sheet": "s", "processed_at": "2026-06-09T00:30:00"}
-        rows = [run | on(f"2026-06-{day[1:]}") | {"valid_rows": n} for day, n in counts.items()]
-        pq.write_table(arrow_table("audit_runs", rows), tmp_path / f"audit_runs.parquet/{name}")
-        alerts = job.catch_up(stream_table(spark, str(tmp_path), "audit_runs"))
-        return rows_of(alerts.select("day", "status"))
+        rows = [run | on(f"2026-06-{day}") | {"valid_rows": n} for day, n in counts.items()]
+        return rows_of(deliver(job, "audit_runs", rows).select("day", "status"))
+
+    assert alerts_after({"01": 100, "03": 70}) == [("03", "DROPPED")]
+    assert alerts_after({"02": 85}) == []
+
+
+def test_days_in_order_extend_a_summary_and_late_ones_revise_it(spark, tmp_path, deliver):
+    job = DomainDrift(spark, str(tmp_path / "job"))
+
+    def summary_after(domains):
+        rows = [{"s_no": 1, "domain": domains[day], **on(f"2026-06-{day}")} for day in domains]
+        member = deliver(job, "roster", rows).first()
+        return member.domain, member.changes, member.changed_on.day, member.previous_domain
 
-    assert deliver("first.parquet", d01=100, d03=70) == [("03", "DROPPED")]
-    assert deliver("late.parquet", d02=85) == []
+    assert summary_after({"01": "b", "02": "c"}) == ("c", 1, 2, "b")
+    assert summary_after({"04": "c"}) == ("c", 1, 2, "b")
+    assert summary_after({"05": "d"}) == ("d", 2, 5, "c")
+    assert summary_after({"04": "a"}) == ("d", 3, 5, "a")
