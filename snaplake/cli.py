@@ -137,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="snaplake", description=__doc__)
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    parser.add_argument("--save", help="a new folder to store the whole result in, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
         _add_command(commands, job.__name__.replace("_", "-"), job)
@@ -151,7 +152,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    function, rows = options.pop("function"), options.pop("show")
+    function, rows, folder = (options.pop(name) for name in ("function", "show", "save"))
     if "salt" in inspect.signature(function).parameters:
         options["salt"] = os.environ.get(SALT_VARIABLE)
         try:
@@ -160,4 +161,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{error}: set {SALT_VARIABLE}")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("snaplake").setLevel(logging.INFO)
-    function(start_session(), **options).show(rows, truncate=False)
+    result = function(start_session(), **options)
+    if folder:
+        result.write.parquet(folder)
+        result = result.sparkSession.read.parquet(folder)
+    result.show(rows, truncate=False)

@@ -28,7 +28,7 @@ NULL_MARKERS = (
 
 NOT_SPECIFIED = "Not Specified"
 
-_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def blank_to_null(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def marker_to_null(text: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """The text without surrounding white space of any kind, no-break spaces included."""
-    return F.regexp_replace(text, rf"\A{_WHITE_SPACE}+|{_WHITE_SPACE}+\z", "")
+    return F.regexp_replace(text, rf"\A{_BLANK}++|(?<!{_BLANK}){_BLANK}++\z", "")
 
 
 def label(text: Column | str, default: str = NOT_SPECIFIED) -> Column:

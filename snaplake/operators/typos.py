@@ -12,6 +12,8 @@ USES_PER_TYPO = 20
 # more. Such a word is a typo only next to so many uses of the other.
 USES_PER_DOUBTFUL_TYPO = 100
 SHORTEST_WORD = 3
+# Anything longer is a remark rather than a name, and is only ever equal to itself.
+LONGEST_WORD = 2000
 
 
 def find_typos(words: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def _variants(word: Column) -> Column:
 
     Digits and signs tell products apart ('C#', 'C++'), so they are part of every hash.
     """
-    places = F.sequence(F.lit(1), F.length(word) + 1)
+    past_the_end = F.length(word) + 1
+    first = F.when(F.length(word) <= LONGEST_WORD, 1).otherwise(past_the_end)
+    places = F.sequence(first, past_the_end)
 
     def hashes(signs: Column) -> Column:
         return F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs))

@@ -13,7 +13,7 @@ from snaplake.plans.skills.coverage import service_staffing
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.tables import read_table
-from snaplake.workspace import new_folder
+from snaplake.workspace import collect_bounded, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def approx_quality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(figures: DataFrame, folder: str) -> None:
     """Store and log the few rows by which a model is judged."""
-    for row in store_table(figures, f"{folder}/report").toLocalIterator():
+    for row in collect_bounded(store_table(figures, f"{folder}/report"), 1000, "report rows"):
         logger.info("%s: %s", folder, row.asDict())
 
 

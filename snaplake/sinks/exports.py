@@ -9,6 +9,8 @@ def export_result(result: DataFrame, results_zone: str, name: str) -> DataFrame:
     Every part file has the header, and values keep their padding and line breaks. Returns the
     export as it reads back.
     """
+    if not name.isidentifier():
+        raise ValueError(f"An export needs a plain name, not {name!r}")
     folder = f"{results_zone}/{name}"
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
     result.write.mode("overwrite").csv(

@@ -53,36 +53,39 @@ def write_text_files(pieces: DataFrame, folder: str, gathered: bool = False) ->
     ordered = together.sortWithinPartitions("key", "part").drop("part")
     added = [("size_bytes", pa.int64()), ("sha256", pa.string())]
     receipt = pa.schema([*to_arrow_schema(ordered.drop("text").schema), *added])
-    return _write_each_key(ordered, folder, _write_text, receipt)
+    return _write_each(ordered, "key", folder, _write_text, receipt)
 
 
 def write_parquet_files(blocks: DataFrame, folder: str) -> DataFrame:
-    """Write each `key`'s blocks as a Snappy Parquet file with a schema of its own.
+    """Write each `path`'s blocks to `<folder>/<key>` as Snappy Parquet with a schema of its own.
 
-    A key's blocks must follow each other within one partition. Each has `column_names`, text
+    A path's blocks must follow each other within one partition. Each has `column_names`, text
     `records`, and the `kinds` of value in each column, from which the file's types follow. A
-    key's receipt has the other columns of its first block, `row_count` and `column_types`. If
+    path's receipt has the other columns of its first block, `row_count` and `column_types`. If
     that block has no column names, there is a receipt but no file.
     """
     added = [("row_count", pa.int64()), ("column_types", pa.list_(pa.string()))]
     receipt = pa.schema([*to_arrow_schema(blocks.drop("records", "kinds").schema), *added])
-    return _write_each_key(blocks, folder, _write_parquet, receipt)
+    return _write_each(blocks, "path", folder, _write_parquet, receipt)
 
 
-def _write_each_key(rows: DataFrame, folder: str, write: _Writer, receipt: pa.Schema) -> DataFrame:
-    task = partial(_run_task, task_uri(rows.sparkSession, folder), write, receipt)
+def _write_each(
+    rows: DataFrame, by: str, folder: str, write: _Writer, receipt: pa.Schema
+) -> DataFrame:
+    task = partial(_run_task, by, task_uri(rows.sparkSession, folder), write, receipt)
     return rows.mapInArrow(task, from_arrow_schema(receipt))
 
 
 def _run_task(
-    uri: str, write: _Writer, receipt: pa.Schema, batches: Iterator[pa.RecordBatch]
+    by: str, uri: str, write: _Writer, receipt: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, receipts = open_in_task(uri), []
     rows = (row for batch in batches for row in batch.to_struct_array())
-    for key, group in groupby(rows, lambda row: row["key"].as_py()):
+    for _, group in groupby(rows, lambda row: row[by].as_py()):
         first = next(group)
         described = {name: first[name].as_py() for name in receipt.names if name in first}
-        receipts.append(described | write(partial(_create, filesystem, key), first, group))
+        create = partial(_create, filesystem, described["key"])
+        receipts.append(described | write(create, first, group))
         if len(receipts) == RECEIPTS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(receipts, receipt)
             receipts = []

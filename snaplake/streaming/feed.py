@@ -99,7 +99,7 @@ class QualityReport(StreamJob):
 
         seen = self.seen.read(days_of(feed.with_day(batch)))
         fresh, earlier = seen.where(seen.batch == batch_id), seen.where(seen.batch < batch_id)
-        repeats = fresh.where("is_valid").join(earlier, "fingerprint", "left_semi")
+        repeats = fresh.where("is_valid").join(earlier.where("is_valid"), "fingerprint", "semi")
         # A row that an earlier batch had is a duplicate after all.
         corrections = repeats.select(
             *DAY, F.lit(-1).alias("valid_rows"), F.lit(1).alias("duplicates_removed")

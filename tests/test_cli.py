@@ -76,7 +76,10 @@ def test_a_refresh_needs_a_salt_and_feeds_the_reports(spark, raw, tmp_path, monk
     assert_rows(export.select("s_no", "status"), [("1", "ONBOARDED")])
 
 
-def test_a_query_takes_its_parameters_as_options(awkward_dir, capsys):
-    run("query snapshot_presence", data_dir=awkward_dir, current="2030-01-01")
+def test_a_query_takes_its_parameters_as_options(spark, awkward_dir, tmp_path, capsys):
+    saved = tmp_path / "saved"
+
+    run(f"--save {saved} query snapshot_presence", data_dir=awkward_dir, current="2030-01-01")
 
     assert "No current data" in capsys.readouterr().out
+    assert spark.read.parquet(str(saved)).first().result == "No current data"

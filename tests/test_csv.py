@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -86,6 +87,15 @@ def test_each_fault_is_named_and_writes_nothing(tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["_manifest"]
 
 
+def test_files_that_share_a_destination_are_not_mixed(tmp_path):
+    files = zone(**{"a.csv": b"x\n1\n", "a.parquet": b"y,z\n1,2\n3,4\n"})
+    # With a single task, the two files follow each other.
+    with mock.patch.object(csv_files, "with_content", lambda chosen: chosen.coalesce(1)):
+        log = convert_zone(files, str(tmp_path))
+
+    assert_rows(log.select("column_names", "row_count"), [(["x"], 1), (["y", "z"], 2)])
+
+
 def test_converted_files_hold_the_typed_values(spark, awkward_dir, tmp_path):
     readers = {"long": int, "double": float, "boolean": lambda text: text.lower() == "true"}
     arrow_types = {"long": "int64", "boolean": "bool"}

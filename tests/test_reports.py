@@ -164,3 +164,9 @@ def test_an_unknown_report_is_refused_before_any_export(spark, awkward_dir, tmp_
         queries.report_library_export(spark, awkward_dir, str(tmp_path), ["onboarded", "nope"])
 
     assert not files_under(tmp_path)
+
+
+@pytest.mark.parametrize("name", ["", "..", "a/../b"])
+def test_an_export_cannot_replace_anything_but_its_own_folder(tmp_path, name):
+    with pytest.raises(ValueError, match="plain name"):
+        export_result(frame("n int", []), str(tmp_path / "zone/results"), name)

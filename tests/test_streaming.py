@@ -145,3 +145,17 @@ def test_days_in_order_extend_a_summary_and_late_ones_revise_it(spark, tmp_path,
     assert summary_after({"04": "c"}) == ("c", 1, 2, "b")
     assert summary_after({"05": "d"}) == ("d", 2, 5, "c")
     assert summary_after({"04": "a"}) == ("d", 3, 5, "a")
+
+
+def test_a_job_with_an_interval_keeps_running(spark, awkward_dir, tmp_path, expected):
+    job = MemberUpsert(spark, str(tmp_path))
+    assert job.result().isEmpty()
+
+    query = job.start(stream_table(spark, awkward_dir, "roster_feed"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+
+    assert_rows(job.result(), expected("stream_roster_upsert"))
