@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
+from snaplake.operators.unnest import unnest
 
 COLUMN = ["table_name", "column_name"]
 PARTITION = ["table_name", *DAY]
@@ -22,7 +23,7 @@ def observed_columns(files: DataFrame) -> DataFrame:
 
     Whole numbers widen to 'double'. Any other mix `conflicts` and falls back to 'string'.
     """
-    entries = _layouts(files).select("table_name", F.inline("entries"))
+    entries = unnest(_layouts(files), "entries", "at", "entry").select("table_name", "entry.*")
     shared = F.when(F.min("type") == F.max("type"), F.min("type")).when(
         F.bool_and(F.col("type").isin("long", "double")), "double"
     )

@@ -24,17 +24,18 @@ def data_files(curated_zone: DataFrame) -> DataFrame:
 
 
 def day_folders(files: DataFrame) -> DataFrame:
-    """The `files` and `total_bytes` of each table and day among `data_files`."""
+    """The `files` and `total_bytes` of each table and day among `data_files`, computed once."""
     partition = path_partition(directly_in_table=True).alias("partition")
     folders = files.groupBy("table_name", partition).agg(
         F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
     )
-    return folders.select("*", *partition_parts("partition")).drop("partition")
+    stored = materialize(folders, "folders")
+    return stored.select("*", *partition_parts("partition")).drop("partition")
 
 
 def sync_partitions(curated_zone: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the zone's new days, and list every day as 'kept' or 'added' with its files' totals."""
-    merged = catalog.add_partitions(materialize(day_folders(data_files(curated_zone)), "folders"))
+    merged = catalog.add_partitions(day_folders(data_files(curated_zone)))
     return merged.select(*PARTITION, "action", "files", "total_bytes").fillna(0)
 
 
@@ -46,7 +47,7 @@ def crawl_curated(curated_zone: DataFrame, catalog: Catalog) -> DataFrame:
         return catalog.add_columns(materialize(observed_columns(files), "columns"))
 
     def crawl_folders() -> None:
-        found = materialize(day_folders(files), "folders")
+        found = day_folders(files)
         catalog.add_partitions(found)
         catalog.log_deletions(found)
 
