@@ -44,6 +44,12 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(path)
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute path with its scheme."""
     filesystem, path = _resolve(spark, location)

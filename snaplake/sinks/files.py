@@ -84,7 +84,7 @@ def _run_task(
     for _, group in groupby(rows, lambda row: row[by].as_py()):
         first = next(group)
         described = {name: first[name].as_py() for name in receipt.names if name in first}
-        create = partial(_create, filesystem, described["key"])
+        create = partial(create_file, filesystem, described["key"])
         receipts.append(described | write(create, first, group))
         if len(receipts) == RECEIPTS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(receipts, receipt)
@@ -93,7 +93,7 @@ def _run_task(
 
 
 @contextmanager
-def _create(filesystem: FileSystem, key: str) -> Iterator[pa.NativeFile]:
+def create_file(filesystem: FileSystem, key: str) -> Iterator[pa.NativeFile]:
     """Write a hidden draft and then move it into place. No key can lead out of the folder."""
     escaped = {".": "%2E", "..": "%2E%2E"}
     path = "/".join(escaped.get(name, name) for name in key.split("/") if name)

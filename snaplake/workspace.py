@@ -1,8 +1,10 @@
 """Shared scratch space, and other things that jobs need from the running application."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -12,12 +14,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import remove_at_exit
+from snaplake.filesystem import remove_at_exit, remove_scratch
 
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 6
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
@@ -39,15 +43,33 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes within a block as soon as the block ends."""
+    token = _scoped_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            remove_scratch(spark, folder)
+
+
+def materialize(
+    df: DataFrame, name: str, partition_by: Iterable[str] = (), lasting: bool = False
+) -> DataFrame:
     """Compute `df` once into a scratch table and return that table.
 
     This cuts lineage in a way that survives lost executors, and it tells Spark the true size
-    of the data when it plans the joins that follow.
+    of the data when it plans the joins that follow. The table goes when the application ends
+    or, unless it is `lasting`, when the `scratch_scope` around it does.
     """
     folder = new_folder(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(folder)
-    remove_at_exit(df.sparkSession, folder)
+    if lasting or (scope := _scoped_folders.get()) is None:
+        remove_at_exit(df.sparkSession, folder)
+    else:
+        scope.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -74,5 +96,6 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, wait for all and raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
