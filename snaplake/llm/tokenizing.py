@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -14,38 +15,71 @@ from tokenizers import Tokenizer
 
 from snaplake.llm.arrays import from_binary, to_lists
 from snaplake.llm.frames import per_worker
-from snaplake.llm.memo import Memo
+from snaplake.llm.memo import MEMO_ENTRIES, Memo
 from snaplake.llm.words import Words
 
-_PROBE = " One  two,\tthree.\n\nIt's 45 (six)\r\n\x0b\x0cseven "
+_PROBE = " One  two,\tTHREE.\n\nIt's 45 (six)\r\n\x0b\x0cÜbergröße?! a#$%&* Señoríaqxz... camelCase; "
+_CLOSING_MARKS = '.,;:!?")#$%&*'
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# Most words of Western languages: letters that need no normalisation, then closing marks.
+_PLAIN_WORD = f"^[{_LETTERS}{_LETTERS.upper()}]+[{_CLOSING_MARKS}]*$"
+# Byte-level vocabularies spell the bytes that Latin-1 does not print as code points from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 256 + at for at, byte in enumerate(_UNPRINTABLE)}
 
 
 class _Encoder:
     """Encodes texts within a task.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so the
-    library sees each distinct word once. Any other tokenizer gets whole texts.
+    Some tokenizers drop white space, lower the case and part letters from marks. They give a word
+    the same ids wherever it stands, so the library sees each distinct word once, and plain words
+    go straight to its model. A tokenizer that answers a probe otherwise gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = Memo(self._ids)
-        self._wordwise = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self._merge = self._tokenizer.model.tokenize
+        self._pieces = Memo(self._piece_ids)
+        self._other_words = Memo(self._ids, MEMO_ENTRIES // 4)
+        try:
+            self._wordwise = self._by_word(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
+        except Exception:
+            # The library raises nothing more specific for a piece that its model cannot spell.
+            self._wordwise = False
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._wordwise:
+            return self._by_word(texts)
+        return from_binary(_each(self._ids, texts.fill_null("")), "<u4")
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        plain = pc.utf8_lower(words.vocabulary.filter(is_plain))
+        letters = pc.ascii_rtrim(plain, _CLOSING_MARKS).dictionary_encode()
+        marks = pc.utf8_ltrim(plain, _LETTERS).dictionary_encode()
+        piece_ids = self._pieces.__getitem__
+        pieces = (_each(piece_ids, part.dictionary).take(part.indices) for part in (letters, marks))
+        others = _each(self._other_words.__getitem__, words.vocabulary.filter(pc.invert(is_plain)))
+        encoded = pa.concat_arrays([others, pc.binary_join_element_wise(*pieces, b"")])
+        places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        ids, bounds = from_binary(encoded.take(places).take(words.codes), "<u4")
+        return ids, bounds[words.bounds]
 
     def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._wordwise:
-            encoded = map(self._ids, texts.fill_null("").to_pylist())
-            return from_binary(pa.array(encoded, pa.binary()), "<u4")
-        words = Words.of(texts)
-        encoded = map(self._known.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False))
-        ids, bounds = from_binary(pa.array(encoded, pa.binary()).take(words.codes), "<u4")
-        return ids, bounds[words.bounds]
+    def _piece_ids(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._merge(piece)])
+
+
+def _each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.BinaryArray:
+    return pa.array(list(map(encode, texts.to_numpy(zero_copy_only=False))), pa.binary())
 
 
 class DocumentTokenizer(NamedTuple):

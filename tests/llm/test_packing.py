@@ -105,3 +105,14 @@ def test_ids_are_the_librarys_whether_or_not_white_space_counts(spark, tokenizer
     library = Tokenizer.from_file(path)
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+@pytest.fixture(scope="module")
+def word_tokenizer(spark, tokenizer_dir):
+    return DocumentTokenizer.load(spark, f"{tokenizer_dir}/{queries.WORD_VOCABULARY}", 1)
+
+
+@settings(deadline=None, max_examples=300, derandomize=True)
+@given(st.text("aEstíàÉß .,!'1\n") | st.text(st.characters(max_codepoint=0x310)))
+def test_the_shortcut_for_plain_words_changes_no_id(word_tokenizer, word_ids, text):
+    assert word_tokenizer.encode(pa.array([text]))[0].tolist() == [*word_ids(text), 1]
