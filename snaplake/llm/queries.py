@@ -23,13 +23,14 @@ from snaplake.llm.sparse_suffixes import remove_repeated_passages
 from snaplake.llm.token_files import read_token_files, write_token_files
 from snaplake.llm.tokenizing import DocumentTokenizer
 from snaplake.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
-from snaplake.operators.skew import splittable_join
+from snaplake.operators.skew import fits_broadcast, splittable_join
 from snaplake.workspace import new_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PACKED_END_ID, STORED_END_ID = 2, 1
 FOLDS, HELD_OUT_FOLD = 4, 2
+LABEL_BYTES = 16 * 1024 * 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more each document is like those labelled good than like the corpus."""
-    good = read_labels(spark, data_dir).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labels = read_labels(spark, data_dir).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    good = labels.where(F.col("quality") == 1)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
+    # As long as the labels are few, the texts need no shuffle to meet them.
+    good = F.broadcast(good) if fits_broadcast(good, LABEL_BYTES) else good
     labelled = splittable_join(docs, good, ["doc_id"], "left")
     return cross_entropy_difference(labelled, F.col("quality") == 1)
 
