@@ -30,6 +30,8 @@ from snaplake.llm.memo import Memo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PAIRS = 300_000
 
+_DECODED = "doc_id long, ids array<int>, decoded binary"
+
 
 class ByteBpe:
     """Encodes and decodes documents by a rank file, whose lines are `<base64 token> <rank>`.
@@ -53,8 +55,12 @@ class ByteBpe:
         A null list spells no bytes. An id that the vocabulary lacks is an error.
         """
         rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-        schema = "doc_id long, ids array<int>, decoded binary"
-        return map_batches(rows, partial(_decode, self._spellings), schema)
+        return map_batches(rows, partial(_decode, self._spellings), _DECODED)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as `decode(encode(docs))`, in one Python worker per task instead of two."""
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        return map_slabs(texts, partial(_round_trip, self._encoder, self._spellings), _DECODED)
 
 
 def read_ranks(rank_file: str) -> dict[str, int]:
@@ -135,9 +141,20 @@ def _decode(
     spellings: Callable[[], pa.BinaryArray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for rows in (batch[slab] for batch in batches for slab in slabs(batch["ids"])):
-        ids, bounds = from_lists(rows["ids"])
-        tokens = spellings().take(ids)
-        if tokens.null_count:
-            raise ValueError("An id is null or not in the vocabulary")
-        data, token_bounds = from_binary(tokens, np.uint8)
-        yield *rows.columns, to_binary(data, token_bounds[bounds])
+        yield *rows.columns, _spell(spellings(), rows["ids"])
+
+
+def _round_trip(
+    encoder: Callable[[], Encoder], spellings: Callable[[], pa.BinaryArray], slab: pa.RecordBatch
+) -> Columns:
+    doc_ids, ids = _encode(encoder, slab)
+    return doc_ids, ids, _spell(spellings(), ids)
+
+
+def _spell(spellings: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    ids, bounds = from_lists(lists)
+    tokens = spellings.take(ids)
+    if tokens.null_count:
+        raise ValueError("An id is null or not in the vocabulary")
+    data, token_bounds = from_binary(tokens, np.uint8)
+    return to_binary(data, token_bounds[bounds])

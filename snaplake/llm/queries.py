@@ -65,7 +65,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, with a checksum of both."""
     codec = ByteBpe(spark, _vocabulary(tokenizer_dir, BYTE_RANKS))
-    return codec.decode(codec.encode(read_documents(spark, data_dir))).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

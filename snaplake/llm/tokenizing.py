@@ -18,7 +18,7 @@ from snaplake.llm.frames import per_worker
 from snaplake.llm.memo import MEMO_ENTRIES, Memo
 from snaplake.llm.words import Words
 
-_PROBE = " One  two,\tTHREE.\n\nIt's 45 (six)\r\n\x0b\x0cÜbergröße?! a#$%&* Señoríaqxz... camelCase; "
+_PROBE = " One  two,\tTHREE.\n\nIt's 45 (six)\r\n\x0b\x0cÜbergröße?! a#$%&* Señoríaqxz... aB; "
 _CLOSING_MARKS = '.,;:!?")#$%&*'
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Most words of Western languages: letters that need no normalisation, then closing marks.

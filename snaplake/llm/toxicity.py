@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.llm.arrays import bounds_of, from_lists, owners_of, places_of, to_lists, to_struct
+from snaplake.llm.arrays import bounds_of, from_lists, owners_of, to_lists, to_struct
 from snaplake.llm.frames import Columns, map_slabs, store, text_function, text_key, with_fields
 from snaplake.llm.words import Words
 from snaplake.workspace import scratch_scope

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.llm.arrays import from_binary, mix, sums_of, to_binary, to_lists
+from snaplake.functions.arrays import bind
+from snaplake.llm.arrays import mix, to_binary, to_lists
 from snaplake.llm.frames import per_worker, slabs
 from snaplake.llm.words import Words
 
@@ -57,14 +58,16 @@ def fingerprint(text: Column | str, samples: int = SAMPLES) -> Column:
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of samples in which two fingerprints of one length agree, from 0 to 1."""
-    return F.arrow_udf(_agreement, "double")(left, right)
+    width = F.lit(_SAMPLE.itemsize)
 
+    def agreement(pair: Column) -> Column:
+        def agrees(at: Column) -> Column:
+            return F.substr(pair[0], at, width) == F.substr(pair[1], at, width)
 
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    (ours, bounds), (theirs, other_bounds) = (from_binary(side, _SAMPLE) for side in (left, right))
-    if left.null_count or not np.array_equal(bounds, other_bounds):
-        raise ValueError("Only fingerprints with the same number of samples can be compared")
-    return pa.array(sums_of(ours == theirs, bounds) / np.diff(bounds))
+        starts = F.sequence(F.lit(1), F.length(pair[0]), width)
+        return F.size(F.filter(starts, agrees)) / F.size(starts)
+
+    return bind(F.array(left, right), agreement)
 
 
 def _random_tables(samples: int) -> np.ndarray:

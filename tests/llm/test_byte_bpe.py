@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snaplake.llm import queries
-from snaplake.llm.byte_bpe import SPLIT_PATTERN, Encoder, read_ranks
+from snaplake.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Encoder, read_ranks
 from snaplake.llm.memo import Memo
 from tests.compare import assert_rows
-from tests.llm.corpus import read_rows
+from tests.llm.corpus import frame, odd_rows, read_rows
 
 
 def merging_encoder(ranks):
@@ -41,6 +41,14 @@ def test_documents_get_the_merged_ids_and_decode_to_themselves(spark, any_dir, e
     assert_rows(result, [expected(*row) for row in read_rows(any_dir)])
 
 
+def test_stored_ids_decode_on_their_own(spark, tokenizer_dir):
+    codec = ByteBpe(spark, f"{tokenizer_dir}/{queries.BYTE_RANKS}")
+
+    decoded = codec.decode(codec.encode(frame(spark, odd_rows()))).drop("ids")
+
+    assert_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()])
+
+
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst '\n1é語"))
 def test_any_text_gets_the_merged_ids(encoders, text):

@@ -33,7 +33,8 @@ def test_each_stage_takes_out_what_is_its_own(spark, labelled_dir, word_ids):
     texts = dict(rows_of(docs.select("doc_id", "text")))
     assert texts == clean | {23: long_text, 25: f"{prose(25, 300)}\n{prose(250, 300)}"}
     assert all(row.n_chars == len(row.text) for row in docs.collect())
-    assert_packed(corpus_pipeline.pack(spark, docs, labelled_dir).collect(), texts.items(), word_ids)
+    pieces = corpus_pipeline.pack(spark, docs, labelled_dir).collect()
+    assert_packed(pieces, texts.items(), word_ids)
 
 
 def test_odd_rows_run_through(spark, odd_dir):
