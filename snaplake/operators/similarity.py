@@ -1,6 +1,6 @@
 """The most similar set to each of many sets, found exactly without comparing every pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.skew import salted_join, shuffle_width, splittable_join
@@ -8,12 +8,18 @@ from snaplake.workspace import materialize
 
 # A set of this many items has 1,023 subsets.
 NARROW_ITEMS = 10
+# An item is popular if more candidates of its scope have it.
+RARE_HOLDERS = 64
 
 _SET = ["is_probe", "scope", "id"]
+_MATCH = ["scope", "id", "size", "match_id", "match_size", "shared"]
 
 
 def most_similar(
-    probes: DataFrame, candidates: DataFrame, narrow_items: int = NARROW_ITEMS
+    probes: DataFrame,
+    candidates: DataFrame,
+    narrow_items: int = NARROW_ITEMS,
+    rare_holders: int = RARE_HOLDERS,
 ) -> DataFrame:
     """For each probe set, the candidate set of its scope with the greatest Jaccard similarity.
 
@@ -21,48 +27,48 @@ def most_similar(
     `match_id`, `shared` and `similarity`, with ties going to the least `match_id`. Probes that
     share no item with a candidate are absent.
 
-    Joining on items would pair every two holders of a popular one. Instead, sets with at most
-    `narrow_items` items that the other side has too meet on their subsets, where each subset has
-    a single best candidate. Only the wider sets are compared item by item.
+    Equal sets are folded first. A rare item pairs a probe with a bounded number of candidates,
+    which are compared. A popular one would pair all its holders, so sets meet on the subsets of
+    their `narrow_items` most popular items instead, where each subset has a single best candidate.
+    Only popular items beyond those pair a set with all their holders.
     """
-    items = _matchable_items(probes, candidates, narrow_items)
-    narrow, wide = items.where("narrow"), items.where(~F.col("narrow"))
-    matches = _meet_on_subsets(narrow)
-    if not wide.isEmpty():
-        is_probe = F.col("is_probe")
-        wide_probes = _meet_on_items(wide.where(is_probe), items.where(~is_probe))
-        wide_candidates = _meet_on_items(wide.where(~is_probe), narrow.where(is_probe))
-        matches = matches.union(wide_probes).union(wide_candidates)
-
+    rivals = splittable_join(candidates, probes.select("scope").distinct(), ["scope"], "left_semi")
+    held = probes.withColumn("is_probe", F.lit(True))
+    held = held.unionByName(rivals.withColumn("is_probe", F.lit(False)))
+    listed = F.sort_array(F.collect_list("item")).alias("items")
+    all_sets = materialize(held.groupBy(*_SET).agg(listed), "sets")
+    folded = all_sets.groupBy("is_probe", "scope", "items").agg(F.min("id").alias("id"))
+    sets = materialize(folded.withColumn("size", F.size("items")), "distinct-sets")
+
+    items = materialize(_matchable_items(sets, narrow_items, rare_holders), "matchable")
+    matches = _meet_on_subsets(items.where("in_subsets")).union(_compare(_pairs(items), sets))
     similarity = F.col("shared") / (F.col("size") + F.col("match_size") - F.col("shared"))
     rank = F.struct((-similarity).alias("negated"), "match_id", "shared")
     best = matches.groupBy("scope", "id").agg(F.min(rank).alias("best"))
-    return best.select(
+    by_items = sets.where("is_probe").join(best, ["scope", "id"]).select("scope", "items", "best")
+    return splittable_join(all_sets.where("is_probe"), by_items, ["scope", "items"]).select(
         "scope", "id", "best.match_id", "best.shared", (-F.col("best.negated")).alias("similarity")
     )
 
 
-def _matchable_items(probes: DataFrame, candidates: DataFrame, narrow_items: int) -> DataFrame:
-    """The items that both sides of a scope have, with their set's full `size` and `narrow`."""
-    rivals = splittable_join(candidates, probes.select("scope").distinct(), ["scope"], "left_semi")
-    held = probes.withColumn("is_probe", F.lit(True))
-    held = materialize(held.unionByName(rivals.withColumn("is_probe", F.lit(False))), "sets")
-    sides = held.groupBy("scope", "item").agg(
-        (F.min("is_probe") != F.max("is_probe")).alias("matchable")
+def _matchable_items(sets: DataFrame, narrow_items: int, rare_holders: int) -> DataFrame:
+    """The items that both sides of a scope have, and whether they are `popular`, `in_subsets`."""
+    held = sets.select(*_SET, "size", F.explode("items").alias("item"))
+    uses = held.groupBy("scope", "item").agg(
+        F.count_if(~F.col("is_probe")).alias("holders"), F.bool_or("is_probe").alias("sought")
     )
-    flagged = splittable_join(held, sides, ["scope", "item"])
-    sets = flagged.groupBy(*_SET).agg(
-        F.count("*").alias("size"), (F.count_if("matchable") <= narrow_items).alias("narrow")
-    )
-    matchable = flagged.where("matchable").drop("matchable")
-    return materialize(splittable_join(matchable, sets, _SET), "matchable")
+    matchable = splittable_join(held, uses.where("sought AND holders > 0"), ["scope", "item"])
+    rank = F.row_number().over(Window.partitionBy(*_SET).orderBy(F.desc("holders"), "item"))
+    popular = F.col("holders") > rare_holders
+    flags = {"popular": popular, "in_subsets": popular & (rank <= narrow_items)}
+    return matchable.withColumns(flags).drop("holders", "sought")
 
 
 def _meet_on_subsets(items: DataFrame) -> DataFrame:
     """Match each subset of a probe with the smallest candidate that holds it.
 
     Scored as if that subset were all they share, no match is overrated, and the best candidate
-    is found with its true score under the subset that it really shares.
+    is found with its true score if a subset is all that it really shares.
     """
     sets = items.groupBy(*_SET, "size").agg(F.sort_array(F.collect_list("item")).alias("items"))
     selectors = F.sequence(F.lit(1), F.pow(2, F.size("items")).cast("int") - 1)
@@ -76,29 +82,32 @@ def _meet_on_subsets(items: DataFrame) -> DataFrame:
     asking = subsets.where("is_probe").select("scope", "subset", "id", "size")
     # Spark's size estimates miss the growth from sets to subsets, so rule out a broadcast.
     met = splittable_join(asking, smallest.hint("merge"), ["scope", "subset"])
-    return _as_matches(met, F.struct("size", "id"), F.col("match"), F.size("subset"))
-
-
-def _meet_on_items(wide: DataFrame, others: DataFrame) -> DataFrame:
-    """Count what wide sets share with those of the other side, salted against popular items."""
-    described = F.struct("size", "id")
-    met = salted_join(
-        others.select("scope", "item", described.alias("other")),
-        wide.select("scope", "item", "is_probe", described.alias("wide")),
-        ["scope", "item"],
-    )
-    counts = met.groupBy("scope", "is_probe", "wide", "other").count()
-    probe = F.when(F.col("is_probe"), F.col("wide")).otherwise(F.col("other"))
-    match = F.when(F.col("is_probe"), F.col("other")).otherwise(F.col("wide"))
-    return _as_matches(counts, probe, match, F.col("count"))
-
-
-def _as_matches(pairs: DataFrame, probe: Column, match: Column, shared: Column) -> DataFrame:
-    return pairs.select(
-        "scope",
-        probe["id"].alias("id"),
-        probe["size"].alias("size"),
-        match["id"].alias("match_id"),
-        match["size"].alias("match_size"),
-        shared.cast("int").alias("shared"),
-    )
+    found = met.select("scope", "id", "size", "match.id", "match.size", F.size("subset"))
+    return found.toDF(*_MATCH)
+
+
+def _pairs(items: DataFrame) -> DataFrame:
+    """The probes and candidates that share an item which is not in the subsets of both."""
+
+    def side(is_probe: bool, chosen: str) -> DataFrame:
+        rows = items.where(F.col("is_probe") == is_probe).where(chosen)
+        return rows.select("scope", "item", F.col("id").alias("id" if is_probe else "match_id"))
+
+    keys, surplus = ["scope", "item"], "popular AND NOT in_subsets"
+    pairs = splittable_join(side(True, "NOT popular"), side(False, "NOT popular"), keys)
+    if not items.where(surplus).isEmpty():
+        for is_probe in (True, False):
+            met = salted_join(side(not is_probe, "popular"), side(is_probe, surplus), keys)
+            pairs = pairs.unionByName(met)
+    return pairs.drop("item").distinct()
+
+
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    columns = ["scope", "id", "size", "items"]
+    probes = sets.where("is_probe").select(columns)
+    rivals = sets.where("NOT is_probe").select(columns)
+    rivals = rivals.toDF("scope", "match_id", "match_size", "match_items")
+    both = splittable_join(pairs, probes, ["scope", "id"])
+    both = splittable_join(both, rivals, ["scope", "match_id"])
+    shared = F.size(F.array_intersect("items", "match_items"))
+    return both.withColumn("shared", shared).select(_MATCH)

@@ -1,10 +1,10 @@
 """Finding the words that are slips of the finger for much commoner ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.arrays import bind
 from snaplake.operators.skew import splittable_join
+from snaplake.workspace import materialize
 
 # A typo may occur once, and once more for every so many uses of the right word.
 USES_PER_TYPO = 20
@@ -12,8 +12,6 @@ USES_PER_TYPO = 20
 # more. Such a word is a typo only next to so many uses of the other.
 USES_PER_DOUBTFUL_TYPO = 100
 SHORTEST_WORD = 3
-# Anything longer is a remark rather than a name, and is only ever equal to itself.
-LONGEST_WORD = 2000
 
 
 def find_typos(words: DataFrame) -> DataFrame:
@@ -25,41 +23,53 @@ def find_typos(words: DataFrame) -> DataFrame:
     Two such words become equal when at most one letter is deleted from each. Words meet on these
     variants, and each variant has one most used word, so no pairs are formed.
     """
-    word, uses, leader = F.col("word"), F.col("uses"), F.col("leader")
-    # A trusted word counts as used, even if nobody spelled it right.
-    used = words.withColumn("uses", F.greatest(uses, F.lit(1)))
-    variants = used.withColumn("variant", F.explode(_variants(word)))
-    leaders = variants.where(F.length(word) >= SHORTEST_WORD).groupBy("variant")
-    leaders = leaders.agg(F.max(F.struct("uses", "trusted", "word")).alias("leader"))
+    uses, leader = F.col("uses"), F.col("leader")
+    # Variants carry these figures in place of the word, so their size is linear in its length.
+    described = words.select(
+        "word",
+        F.xxhash64("word").alias("id"),
+        # A trusted word counts as used, even if nobody spelled it right.
+        F.greatest(uses, F.lit(1)).alias("uses"),
+        "trusted",
+        F.length("word").alias("length"),
+        F.xxhash64(F.sort_array(F.split("word", ""))).alias("letters"),
+        F.xxhash64(F.regexp_replace("word", r"[\p{L} ./-]", "")).alias("signs"),
+    )
+    described = materialize(described, "words")
+    variants = _variants(described)
+    leaders = variants.where(F.col("length") >= SHORTEST_WORD).groupBy("variant")
+    ranked = F.struct("uses", "trusted", "length", "id", "letters")
+    leaders = leaders.agg(F.max(ranked).alias("leader"))
 
     outweighed = (leader["uses"] > uses) | leader["trusted"]
-    doubtful = _differ_in_a_letter(word, leader["word"]) | (F.length(word) < SHORTEST_WORD)
+    replaced = (leader["length"] == F.col("length")) & (leader["letters"] != F.col("letters"))
+    doubtful = replaced | (F.col("length") < SHORTEST_WORD)
     allowance = F.when(doubtful, leader["uses"] / USES_PER_DOUBTFUL_TYPO).otherwise(
         1 + leader["uses"] / USES_PER_TYPO
     )
     suspects = splittable_join(variants.where(~F.col("trusted")), leaders, ["variant"])
-    typos = suspects.where(outweighed & (uses <= allowance)).groupBy("word")
-    typos = typos.agg(F.max(leader)["word"].alias("meant"))
+    typos = suspects.where(outweighed & (uses <= allowance)).groupBy("id")
+    typos = typos.agg(F.max(leader)["id"].alias("meant_id"))
     # A word that is only close to another typo is left alone.
-    return splittable_join(typos, typos.select(word.alias("meant")), ["meant"], "left_anti")
-
-
-def _differ_in_a_letter(word: Column, other: Column) -> Column:
-    """Whether close words have a letter replaced, rather than dropped, added or moved."""
-    letters, other_letters = (F.sort_array(F.split(text, "")) for text in (word, other))
-    return (F.length(word) == F.length(other)) & (letters != other_letters)
+    right = described.join(typos, "id", "left_anti").select("id", "word").toDF("meant_id", "meant")
+    return splittable_join(typos.join(described, "id"), right, ["meant_id"]).select("word", "meant")
 
 
-def _variants(word: Column) -> Column:
-    """Hashes of the word and of each way to delete one letter from it.
+def _variants(words: DataFrame) -> DataFrame:
+    """A hash `variant` of each word and of each way to delete one letter from it.
 
-    Digits and signs tell products apart ('C#', 'C++'), so they are part of every hash.
+    The hash is the XOR over all letters of a hash of letter and place, so two running XORs give
+    all variants. Digits and signs tell products apart ('C#', 'C++'), so they are part of each.
     """
-    past_the_end = F.length(word) + 1
-    first = F.when(F.length(word) <= LONGEST_WORD, 1).otherwise(past_the_end)
-    places = F.sequence(first, past_the_end)
+    figures = words.drop("word").columns
+    # Deleting the null past the end leaves the word itself.
+    spelled = F.array_append(F.split("word", ""), F.lit(None).cast("string"))
+    letters = words.select(*figures, F.posexplode(spelled).alias("at", "letter"))
 
-    def hashes(signs: Column) -> Column:
-        return F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1), signs))
+    def others(order: Column, shift: int) -> Column:
+        placed = F.when(F.col("letter").isNotNull(), F.xxhash64("letter", F.col("at") - shift))
+        side = Window.partitionBy("id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.bit_xor(placed).over(side), F.lit(0))
 
-    return F.array_distinct(bind(F.regexp_replace(word, r"[\p{L} ./-]", ""), hashes))
+    rest = others(F.asc("at"), 0).bitwiseXOR(others(F.desc("at"), 1))
+    return letters.select(*figures, F.xxhash64(rest, "signs").alias("variant")).distinct()

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
+from snaplake.operators import similarity
 from snaplake.operators.bayes import classify
 from snaplake.operators.components import connected_components
 from snaplake.operators.cover import greedy_cover
@@ -100,8 +102,8 @@ def test_frequent_pairs(min_support, block_items):
     )
 
 
-@pytest.mark.parametrize("narrow_items", [8, 3])
-def test_most_similar(narrow_items):
+@pytest.mark.parametrize("limits", [(8, 0), (3, 0), (2, 5)])
+def test_most_similar(limits):
     probes = random_sets(11, count=40, largest=9, items=40) | {99: {"unheard of"}}
     candidates = random_sets(13, count=90, largest=9)
 
@@ -120,7 +122,19 @@ def test_most_similar(narrow_items):
         rows = [(owner % 2, owner, item) for owner, item in members(sets)]
         return frame("scope int, id bigint, item string", rows)
 
-    assert_rows(most_similar(scoped(probes), scoped(candidates), narrow_items), expected())
+    assert_rows(most_similar(scoped(probes), scoped(candidates), *limits), expected())
+
+
+def test_an_item_that_all_wide_sets_share_pairs_none_of_them():
+    def pairs_compared(count):
+        rng = random.Random(count)
+        sets = {at: {"common", *map(str, rng.sample(range(count), 10))} for at in range(count)}
+        held = frame("scope int, id bigint, item string", ((0, *pair) for pair in members(sets)))
+        with mock.patch.object(similarity, "_compare", wraps=similarity._compare) as compare:
+            most_similar(held.where("id % 10 = 0"), held.where("id % 10 > 0"))
+        return compare.call_args.args[0].count()
+
+    assert pairs_compared(4000) < 2.2 * pairs_compared(2000)
 
 
 @pytest.mark.parametrize("shortlist", [256, 4])
@@ -150,3 +164,11 @@ def test_only_rare_slips_of_a_letter_are_typos():
     typos = find_typos(frame("word string, uses bigint, trusted boolean", words))
 
     assert_rows(typos.select("word", "meant"), [(slip, "python") for slip in slips])
+
+
+def test_a_typo_in_a_very_long_word_is_found():
+    word = "".join(random.Random(1).choices("abcdefgh", k=3000))
+    slip = word[:2500] + word[2501:]
+    words = frame("word string, uses bigint, trusted boolean", [(word, 9, False), (slip, 1, False)])
+
+    assert_rows(find_typos(words), [(slip, word)])
