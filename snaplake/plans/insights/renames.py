@@ -21,6 +21,8 @@ USUAL_SHARE = 0.1
 # How much each kind of evidence counts, and the score that a match needs.
 WEIGHTS = {"header": 0.3, "word": 0.35, "shape": 0.35}
 MIN_SCORE = 0.45
+# Columns of numbers all look alike, so they match only if their headers are this similar too.
+MIN_HEADER_FOR_NUMBERS = 0.5
 
 _PLACE = ["dataset", "layout", "column_name"]
 _TARGET = ["dataset", "table_column"]
@@ -79,7 +81,7 @@ def _letters(name: str) -> Column:
 
 
 def _profiles(processed_zone: DataFrame) -> DataFrame:
-    """Per column of a layout, the `count` of each `feature` of the kinds word, shape and file."""
+    """Per column of a layout, the `count` of each `feature` of a word, shape, number or file."""
     files = processed_zone.where(is_csv() & top_folder().isNotNull())
     records = csv_records(files, distinct_names=True, keep_empty=True)
     cells = records.select(
@@ -99,7 +101,9 @@ def _profiles(processed_zone: DataFrame) -> DataFrame:
         classes = F.regexp_replace(classes, pattern, symbol)
     shape = F.array_join(F.array_distinct(F.split(classes, "")), "")
     words = F.regexp_extract_all(F.lower("value"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    is_number = F.col("value").rlike(r"\A[+-]?\d++(?:\.\d++)?\z").cast("string")
     features = F.concat(
+        F.array(feature("number", is_number)),
         F.array(feature("file", F.when(F.col("opens_file"), "")), feature("shape", shape)),
         F.transform(F.coalesce(words, F.array()), lambda word: feature("word", word)),
     )
@@ -120,11 +124,12 @@ def _places(profiles: DataFrame) -> DataFrame:
 
 
 def _shares(counts: DataFrame, owner: list[str], name: str) -> DataFrame:
-    """Each feature's share among its owner's features of the same kind."""
-    group = [*owner, "kind"]
-    totals = counts.groupBy(*group).agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias(name)
-    return splittable_join(counts, totals, group).select(*group, "feature", share)
+    """Each feature's share among its owner's features of one kind, and the `mean_` such share."""
+    group, count = [*owner, "kind"], F.col("count").cast("double")
+    mean = (F.sum(count * count) / F.sum(count) ** 2).alias(f"mean_{name}")
+    totals = counts.groupBy(*group).agg(F.sum(count).alias("total"), mean)
+    share = (count / F.col("total")).alias(name)
+    return splittable_join(counts, totals, group).select(*group, "feature", share, f"mean_{name}")
 
 
 def _scores(profiles: DataFrame, places: DataFrame) -> DataFrame:
@@ -148,13 +153,19 @@ def _scores(profiles: DataFrame, places: DataFrame) -> DataFrame:
 
     own, other = _letters("column_name"), _letters("table_column")
     longer = F.greatest(F.length(own), F.length(other), F.lit(1))
+    # Words count from both sides: how many of them the usual column has, and whether they are as
+    # common there as its own words are.
+    known = total("word", F.col("share"))
+    typical = total("word", F.col("share") * F.col("usual_share") / F.col("mean_usual_share"))
     evidence = {
         "header": 1 - F.levenshtein(own, other) / longer,
-        "word": total("word", F.col("share")),
+        "word": F.sqrt(known * F.least(typical, F.lit(1.0))),
         "shape": total("shape", F.sqrt(F.col("share") * F.col("usual_share"))),
     }
     weighted = sum(evidence[kind] * weight for kind, weight in WEIGHTS.items())
-    score = F.when(own == other, 1.0).otherwise(F.round(weighted, 6))
+    of_numbers = F.when(F.col("feature") == "true", F.greatest("share", "usual_share"))
+    doubtful = (total("number", of_numbers) > 0.5) & (evidence["header"] < MIN_HEADER_FOR_NUMBERS)
+    score = F.when(own == other, 1.0).when(~doubtful, F.round(weighted, 6)).otherwise(0.0)
     return met.groupBy(*_PLACE, "table_column").agg(score.alias("score"))
 
 
