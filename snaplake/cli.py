@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
@@ -11,7 +10,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.functions.masking import require_salt
+from snaplake.functions.masking import SALT_VARIABLE, chosen_salt
 from snaplake.functions.paths import CURATED, PROCESSED, RAW
 from snaplake.plans.catalog import crawlers
 from snaplake.plans.catalog.store import Catalog
@@ -25,9 +24,6 @@ from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.registry import DATABASE
 from snaplake.sources.zones import open_zone
 
-# The salt comes from the environment, which keeps it out of process lists and shell history.
-SALT_VARIABLE = "SNAPLAKE_SALT"
-
 
 def refresh(
     spark: SparkSession,
@@ -154,9 +150,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     function, rows, folder = (options.pop(name) for name in ("function", "show", "save"))
     if "salt" in inspect.signature(function).parameters:
-        options["salt"] = os.environ.get(SALT_VARIABLE)
         try:
-            require_salt(options["salt"])
+            options["salt"] = chosen_salt(None)
         except ValueError as error:
             parser.error(f"{error}: set {SALT_VARIABLE}")
     logging.basicConfig(format="%(message)s")

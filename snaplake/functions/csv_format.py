@@ -12,7 +12,7 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 # A quote is special only at the start of a field.
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\r\n]*+'
 _NOT_EMPTY = r"(?=[^\r\n])"
-_RECORD = rf"{_NOT_EMPTY}{_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"{_NOT_EMPTY}{_FIELD}(?:,{_FIELD})*+"
 # Empty lines are not data, so they count as part of the line end before them.
 _LINE_END = r"(?:[\r\n]++|\z)"
 _PREAMBLE = r"\A\x{FEFF}?+[\r\n]*+"
@@ -20,12 +20,12 @@ _PREAMBLE = r"\A\x{FEFF}?+[\r\n]*+"
 
 def header_line(text: Column) -> Column:
     """The text up to where its second record starts; empty if it has no complete first one."""
-    return F.regexp_extract(text, _PREAMBLE + _RECORD + _LINE_END, 0)
+    return F.regexp_extract(text, _PREAMBLE + RECORD + _LINE_END, 0)
 
 
 def header_fields(line: Column) -> Column:
     """The fields of a `header_line`."""
-    return split_fields(F.regexp_extract(line, f"{_PREAMBLE}({_RECORD})", 1))
+    return split_fields(F.regexp_extract(line, f"{_PREAMBLE}({RECORD})", 1))
 
 
 def is_blank(text: Column) -> Column:
@@ -42,12 +42,12 @@ def is_well_formed(text: Column, max_fields: Column | None = None) -> Column:
 
 def split_blocks(text: Column, records: int) -> Column:
     """A well-formed text, cut after every so many records."""
-    return F.regexp_extract_all(text, F.lit(f"(?:{_RECORD}{_LINE_END}){{1,{records}}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"(?:{RECORD}{_LINE_END}){{1,{records}}}+"), 0)
 
 
 def split_records(text: Column) -> Column:
     """The records of a well-formed text, without their line ends."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -1,8 +1,20 @@
 """Pseudonyms for personal values."""
 
+import os
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The salt can come from the environment, which keeps it out of process lists and shell history.
+SALT_VARIABLE = "SNAPLAKE_SALT"
+
+
+def chosen_salt(salt: str | None) -> str:
+    """The given salt, or else the environment's. There is no default."""
+    salt = os.environ.get(SALT_VARIABLE) if salt is None else salt
+    require_salt(salt)
+    return salt
+
 
 def require_salt(salt: str | None) -> None:
     """Refuse a missing salt: unsalted hashes of names can be looked up."""

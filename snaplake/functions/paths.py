@@ -14,6 +14,8 @@ CONVERTED = "curated-parquet/"
 # The table within a zone that says what the last run wrote and what it could not read. Spark's
 # readers pass over names that start with '_'.
 MANIFEST = "_manifest"
+# The table that lists the files which later runs have superseded.
+RETIRED = "_retired"
 
 _DAY_FOLDERS = r"/(year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2})/"
 
@@ -81,3 +83,8 @@ def parquet_key(csv_path: Column | str) -> Column:
     """The path of a processed CSV file's conversion."""
     renamed = F.replace(within(PROCESSED, csv_path), F.lit(".csv"), F.lit(".parquet"))
     return F.concat(F.lit(CONVERTED), renamed)
+
+
+def spare_parquet_key(csv_path: Column | str) -> Column:
+    """Where a conversion goes if another file has its `parquet_key`."""
+    return F.concat(F.lit(CONVERTED), within(PROCESSED, csv_path), F.lit(".parquet"))

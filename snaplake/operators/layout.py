@@ -1,52 +1,42 @@
-"""Turning rows of many layouts into one table, aligned by column name.
-
-Headers come from people, so their number grows with the files: titles taken for headers, notes,
-typos. The commonest plain names become columns, and all other values are kept in one map.
-"""
+"""Turning rows of many layouts into one table, in which every name has a column of its own."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
 
-MAX_COLUMNS = 200
+LINEAGE = ("source", "sheet", *DAY)
+
 
-OTHER_COLUMNS = "other_columns"
-LINEAGE = ("source", "sheet")
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever signs it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
-_RESERVED = (*LINEAGE, *DAY, OTHER_COLUMNS)
 
+def stored_name(name: Column) -> Column:
+    """A sheet's column name in a table. If it is empty or one of `LINEAGE`, it gets a prefix."""
+    return F.when(name.isin("", *LINEAGE), F.concat(F.lit("sheet."), name)).otherwise(name)
 
-def common_columns(headers: DataFrame, *by: str, limit: int = MAX_COLUMNS) -> DataFrame:
-    """Per group, up to `limit` values of `column_name` that get a column, ranked by `rank`.
 
-    `headers` has the `column_names` of each file or sheet.
-    """
-    name = F.col("column_name")
-    names = headers.select(*by, F.explode("column_names").alias("column_name"))
-    plain = name.rlike(r"\A[a-z][a-z0-9_]{0,62}\z") & ~name.isin(*_RESERVED)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("count"), name))
-    ranked = names.where(plain).groupBy(*by, name).count().withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= limit).drop("count")
+def table_columns(headers: DataFrame, *by: str) -> DataFrame:
+    """Per group, each `column_name` needed for the `column_names` of its files or sheets."""
+    names = F.explode(F.transform("column_names", stored_name))
+    return headers.select(*by, names.alias("column_name")).distinct()
 
 
 def to_columns(rows: DataFrame, texts: str, columns: Sequence[str]) -> DataFrame:
-    """Lineage, day, `OTHER_COLUMNS` and the chosen columns, from `column_names` and their texts."""
-    by_name = F.col("_values")
-    others = F.map_filter(by_name, lambda name, _: ~name.isin(list(columns)))
-    return rows.withColumn("_values", F.map_from_arrays("column_names", texts)).select(
-        *LINEAGE,
-        *DAY,
-        others.alias(OTHER_COLUMNS),
-        *(by_name[name].alias(name) for name in columns),
-    )
+    """The `LINEAGE` and the given columns, from `column_names` and their texts."""
+    by_name = F.map_from_arrays(F.transform("column_names", stored_name), texts)
+    values = F.col("_values")
+    picked = (values[name].alias(name) for name in columns)
+    return rows.withColumn("_values", by_name).select(*LINEAGE, *picked)
 
 
 def value_counts(table: DataFrame) -> DataFrame:
     """The `value_count` under each `column_name` of a table made by `to_columns`."""
-    names = [name for name in table.columns if name not in _RESERVED]
-    own = F.create_map(*(part for name in names for part in (F.lit(name), F.col(name))))
-    cells = table.select(F.explode(F.map_concat(own, OTHER_COLUMNS)).alias("column_name", "value"))
+    names = [name for name in table.columns if name not in LINEAGE]
+    own = F.map_from_arrays(F.lit(names), F.array(*map(named, names))).cast("map<string, string>")
+    cells = table.select(F.explode(own).alias("column_name", "value"))
     return cells.groupBy("column_name").agg(F.count("value").alias("value_count"))

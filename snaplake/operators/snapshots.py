@@ -1,5 +1,6 @@
 """Picking and comparing days of a table in which every day is a full copy."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,13 +23,24 @@ def days_of(rows: DataFrame) -> list[date]:
 def latest_snapshot(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     """The rows of the newest day, or of the newest day up to `as_of`.
 
-    The day is looked up first, so that the scan of the rows is pruned to one partition.
+    The day is looked up first, so that the scan of the rows is pruned to one partition. In a table
+    of day folders, these are probed from the newest back, so no older day is opened.
     """
     eligible = rows if as_of is None else rows.where(day_date() <= F.lit(as_of))
+    for day in sorted(_folder_days(rows), reverse=True):
+        if day <= (as_of or day) and not eligible.where(on_day(day)).isEmpty():
+            eligible = eligible.where(day_date() >= F.lit(day))
+            break
     newest = eligible.agg(F.max(day_date())).first()[0]
     return rows.where(F.lit(False) if newest is None else on_day(newest))
 
 
+def _folder_days(rows: DataFrame) -> set[date]:
+    pattern = re.compile(r"/year=(\d{4})/month=(\d\d)/day=(\d\d)/")
+    folders = filter(None, map(pattern.search, rows.inputFiles()))
+    return {date(*map(int, folder.groups())) for folder in folders}
+
+
 def month_end_snapshots(rows: DataFrame) -> DataFrame:
     """The rows of each month's last day, pruned to those partitions."""
     last_days = {(day.year, day.month): day for day in days_of(rows)}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.operators.schemas import group_compatible
 from snaplake.plans.catalog import crawlers
+from snaplake.plans.catalog.datasets import publish_datasets
 from snaplake.plans.catalog.store import Catalog
 from snaplake.sinks.registry import database_for
 from snaplake.sources.tables import read_table
@@ -62,3 +63,12 @@ def table_register(
     tables = {name: read_table(spark, data_dir, name) for name in ("roster", "services")}
     curated_zone = output or new_folder(spark, "curated")
     return crawlers.publish_tables(spark, tables, curated_zone, database or database_for(output))
+
+
+def publish_dataset_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Make each processed dataset queryable by name, as text and typed, and reconcile the two."""
+    lake, database = output or new_folder(spark, "datasets"), database or database_for(output)
+    processed_zone = read_table(spark, data_dir, "processed_files")
+    return publish_datasets(processed_zone, f"{lake}/curated", f"{lake}/logs", database)

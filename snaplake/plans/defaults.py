@@ -10,8 +10,6 @@ EARLIER_DAY = date(2026, 6, 22)
 MIDDLE_DAY = date(2026, 6, 23)
 LATER_DAY = date(2026, 6, 24)
 
-# The last load run of a day. What was uploaded by then belongs to that day's snapshot.
-CUTOFF = time(12, 30, tzinfo=UTC)
-
-# For trying queries out. The jobs themselves and the command line have no default salt.
-DEMO_SALT = "demo-salt"
+# The load runs of a day. What was uploaded by the last belongs to that day's snapshot.
+RUN_TIMES = tuple(time(hour, 30, tzinfo=UTC) for hour in (0, 6, 12))
+CUTOFF = RUN_TIMES[-1]

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.filesystem import exists
-from snaplake.functions.paths import is_workbook, own_key
+from snaplake.functions.paths import is_workbook
 from snaplake.operators.skew import splittable_join
-from snaplake.plans.ingest.export import block_text
-from snaplake.sinks.files import write_text_files
+from snaplake.plans.ingest.export import export_manifest, record_export, write_sheets
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.tables import SCHEMAS
-from snaplake.sources.workbooks import decode_workbooks, with_headers
+from snaplake.sources.workbooks import decode_workbooks
 from snaplake.sources.zones import newest_version_ids, only_versions
 from snaplake.workspace import empty_frame, materialize
 
@@ -76,8 +75,8 @@ def ingest_pending(
     """Write the sheets of all pending workbooks as CSV, and tell the outcome of each.
 
     A large backlog is worked off in instalments. Each is bookmarked only after all its files are
-    in place, so a run that stops loses at most one. Sheets go under their `own_key` and never
-    overwrite those of another workbook.
+    in place, so a run that stops loses at most one. Sheets get the keys and the manifest of a full
+    export, but never overwrite those of another workbook.
     """
     bookmarks = read_bookmarks(raw_zone.sparkSession, bookmark_folder)
     if earlier_bookmarks is not None:
@@ -96,22 +95,19 @@ def ingest_pending(
 
 
 def _write_sheets(raw_zone: DataFrame, uploads: DataFrame, processed_zone: str) -> DataFrame:
-    """Write each sheet from the task that decoded it, and add the outcome to each upload."""
-    pieces = with_headers(decode_workbooks(only_versions(raw_zone, uploads))).select(
-        F.coalesce(own_key(), "path").alias("key"),
-        F.col("first_row_idx").alias("part"),
-        block_text(),
-        "path",
-        "data_rows",
-        "error",
-    )
-    workbooks = write_text_files(pieces, processed_zone, gathered=True).groupBy("path")
-    workbooks = workbooks.agg(
+    """Write and record the sheets of uploads, and add the outcome to each upload."""
+    manifest = export_manifest(raw_zone.sparkSession, processed_zone)
+    standing = manifest.read().join(uploads, "path", "left_anti")
+    blocks = decode_workbooks(only_versions(raw_zone, uploads))
+    receipts = materialize(write_sheets(blocks, processed_zone, standing), "receipts")
+    record_export(receipts.unionByName(standing), processed_zone)
+    sheets = uploads.join(receipts.select("path", "error", "csv_rows"), "path", "left")
+    outcomes = sheets.groupBy(*uploads.columns).agg(
         F.when(F.count("error") > 0, "failed").otherwise("written").alias("status"),
-        F.count("sha256").cast("int").alias("sheets_written"),
-        F.sum("data_rows").alias("data_rows"),
+        F.count("csv_rows").cast("int").alias("sheets_written"),
+        F.coalesce(F.sum(F.col("csv_rows") - 1), F.lit(0)).alias("data_rows"),
     )
-    return materialize(uploads.join(workbooks, "path"), "outcomes")
+    return materialize(outcomes, "outcomes")
 
 
 def write_manifest(raw_zone: DataFrame, bookmarks: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.paths import (
@@ -12,17 +12,18 @@ from snaplake.functions.paths import (
     is_csv,
     parquet_key,
     path_day,
+    spare_parquet_key,
     top_folder,
     within,
 )
 from snaplake.functions.value_types import inferred_type, value_kind
-from snaplake.operators.layout import MAX_COLUMNS, common_columns, to_columns
+from snaplake.operators.layout import table_columns, to_columns
 from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.files import write_parquet_files
 from snaplake.sinks.versioned import store_table
 from snaplake.sources.csv_files import csv_blocks, csv_headers, csv_records
 from snaplake.sources.sidecars import read_sidecars
-from snaplake.workspace import collect_bounded, materialize
+from snaplake.workspace import materialize
 
 CONVERSION_LOG_FIELDS = (
     "path string, status string, dest_key string, row_count bigint, column_names array<string>, "
@@ -33,26 +34,54 @@ CONVERSION_LOG_FIELDS = (
 def convert_zone(processed_zone: DataFrame, curated_zone: str) -> DataFrame:
     """Convert each CSV file to a typed Parquet file, and return the manifest.
 
-    A faulty file is logged there with its `error`, and none of its rows is written.
+    A faulty file is logged there with its `error`, and none of its rows is written. Of sound files
+    with one `parquet_key`, the greatest path gets it and the others their `spare_parquet_key`.
     """
-    return store_table(convert_files(processed_zone, curated_zone), f"{curated_zone}/{MANIFEST}")
-
-
-def convert_files(processed_zone: DataFrame, curated_zone: str) -> DataFrame:
+    files = processed_zone.where(is_csv())
+    if files.where(may_share_key()).isEmpty():
+        log = convert_files(files, curated_zone, parquet_key("path"))
+    else:
+        displaced = materialize(_displaced(files), "displaced")
+        usual, spare = (
+            convert_files(files.join(displaced, "path", how), curated_zone, key("path"))
+            for how, key in (("left_anti", parquet_key), ("left_semi", spare_parquet_key))
+        )
+        log = usual.union(spare)
+    return store_table(log, f"{curated_zone}/{MANIFEST}")
+
+
+def may_share_key() -> Column:
+    """True for at least one of any two paths that have the same `parquet_key`."""
+    return F.col("path").contains(".parquet")
+
+
+def _displaced(files: DataFrame) -> DataFrame:
+    """The `path` of each sound file whose key a sound file with a greater path has too."""
+    rivals = Window.partitionBy(parquet_key("path"))
+    contested = files.select("path", F.count("*").over(rivals).alias("claims")).where("claims > 1")
+    records = csv_records(files.join(contested, "path", "left_semi"), True, keep_empty=True)
+    sound = records.dropna(subset="header").select("path").distinct()
+    sound = sound.withColumn("holder", F.max("path").over(rivals))
+    return sound.where(F.col("path") != F.col("holder")).select("path")
+
+
+def convert_files(files: DataFrame, curated_zone: str, dest_key: Column) -> DataFrame:
     """The `CONVERSION_LOG_FIELDS` of each CSV file, which is converted when they are computed.
 
     A small file never leaves the task that read it. A large one is parsed and typed by many
-    tasks, and its blocks only meet again to be written.
+    tasks, and its blocks only meet again to be streamed to their file.
     """
-    small, large = map(_with_kinds, csv_blocks(processed_zone.where(is_csv()), distinct_names=True))
-    blocks = small.union(large.repartition("path").sortWithinPartitions("path", "block_idx"))
-    keyed = blocks.withColumn("key", within(CONVERTED, parquet_key("path"))).drop("block_idx")
+    small, large = csv_blocks(files.where(is_csv()), distinct_names=True)
+    blocks = _with_kinds(small)
+    if large is not None:
+        blocks = blocks.unionByName(_kinds_first(_with_kinds(large)))
+    keyed = blocks.withColumn("key", within(CONVERTED, dest_key)).drop("first_record")
 
     sound = F.col("error").isNull()
     return write_parquet_files(keyed, curated_zone).select(
         "path",
         F.when(sound, "converted").otherwise("failed").alias("status"),
-        F.when(sound, parquet_key("path")).alias("dest_key"),
+        F.when(sound, dest_key).alias("dest_key"),
         "row_count",
         "column_names",
         "column_types",
@@ -60,6 +89,19 @@ def convert_files(processed_zone: DataFrame, curated_zone: str) -> DataFrame:
     )
 
 
+def _kinds_first(blocks: DataFrame) -> DataFrame:
+    """Send each file's kinds ahead of its records, so that its writer knows the types in time."""
+    ahead = F.col("ahead")
+    halves = blocks.withColumn("ahead", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "kinds": F.when(ahead, F.col("kinds")),
+            "records": F.when(ahead, F.array()).otherwise(F.col("records")),
+        }
+    )
+    gathered = halves.repartition("path")
+    return gathered.sortWithinPartitions("path", ahead.desc(), "first_record").drop("ahead")
+
+
 def _with_kinds(blocks: DataFrame) -> DataFrame:
     kinds = F.aggregate(
         "records",
@@ -115,19 +157,19 @@ def store_merged(
     records: DataFrame, headers: DataFrame, table: DailyTable, required: Sequence[str] = ()
 ) -> DataFrame:
     """Store `csv_records` with their lineage, under the `column_names` found in `headers`."""
-    common = collect_bounded(common_columns(headers).orderBy("rank"), MAX_COLUMNS, "columns")
-    columns = list(dict.fromkeys([*required, *(row.column_name for row in common)]))
-    file = F.substring_index("path", "/", -1)
-    traced = records.select(
-        within(PROCESSED).alias("source"),
-        F.left(file, F.length(file) - len(".csv")).alias("sheet"),
-        *path_day(),
-        "column_names",
-        "fields",
-    )
+    found = sorted(row.column_name for row in table_columns(headers).collect())
+    columns = list(dict.fromkeys([*required, *found]))
+    traced = records.select(*csv_lineage(), "column_names", "fields")
     return table.updated_with(by_day(to_columns(traced, "fields", columns)))
 
 
+def csv_lineage() -> list[Column]:
+    """The `source`, `sheet` and day that the `path` of a processed CSV file tells."""
+    file = F.substring_index("path", "/", -1)
+    sheet = F.left(file, F.length(file) - len(".csv")).alias("sheet")
+    return [within(PROCESSED).alias("source"), sheet, *path_day()]
+
+
 def load_sidecars(processed_zone: DataFrame, folder: str) -> DataFrame:
     """Store the sidecars as the table `audit`, list the `malformed` ones, and return both."""
     sidecars = materialize(read_sidecars(processed_zone), "sidecars")

@@ -1,6 +1,6 @@
 """Writing sheets to the processed zone, one CSV file each."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import padded
@@ -17,9 +17,16 @@ from snaplake.functions.paths import (
 from snaplake.operators.sheets import SHEET, csv_pieces, trim_sheets
 from snaplake.operators.skew import splittable_join
 from snaplake.sinks.files import gather_pieces, write_text_files
-from snaplake.sinks.versioned import store_table
+from snaplake.sinks.retired import retire
+from snaplake.sinks.versioned import VersionedTable, store_table
 from snaplake.sources.workbooks import decode_workbooks, with_headers
 from snaplake.sources.zones import newest_versions
+from snaplake.workspace import materialize
+
+RECEIPT_FIELDS = (
+    "dest_key string, path string, sheet string, csv_rows bigint, csv_columns int, error string, "
+    "size_bytes bigint, sha256 string"
+)
 
 
 def block_text() -> Column:
@@ -39,6 +46,32 @@ def export_workbooks(
     anything is written. Of sheets with the same `dest_key`, the last by path and position wins.
     """
     blocks = decode_workbooks(newest_versions(raw_zone.where(is_workbook())), fail_fast)
+    return record_export(write_sheets(blocks, processed_zone), processed_zone)
+
+
+def export_manifest(spark: SparkSession, processed_zone: str) -> VersionedTable:
+    """The receipts of the sheets in force in a zone, and of the workbooks that failed."""
+    return VersionedTable(spark, f"{processed_zone}/{MANIFEST}", RECEIPT_FIELDS)
+
+
+def record_export(receipts: DataFrame, processed_zone: str) -> DataFrame:
+    """Make receipts the zone's manifest, after retiring the files that only the old one has."""
+    manifest = export_manifest(receipts.sparkSession, processed_zone)
+    if manifest.location():
+        receipts = materialize(receipts, "receipts")
+        retire(processed_zone, _keys(manifest.read()), _keys(receipts))
+    return manifest.replace(receipts)
+
+
+def write_sheets(
+    blocks: DataFrame, processed_zone: str, standing: DataFrame | None = None
+) -> DataFrame:
+    """The `RECEIPT_FIELDS` of each sheet, which is written when they are computed.
+
+    Of sheets with one `sheet_key`, the last by path and position gets it and the others are
+    dropped. Given the receipts of `standing` files, nothing is dropped or overwritten: a sheet
+    whose key is taken goes under its `own_key`.
+    """
     blocks = with_headers(blocks).where((F.col("data_rows") > 0) | F.col("error").isNotNull())
     dest_key = sheet_key("source", "sheet")
     pieces = blocks.select(
@@ -47,16 +80,28 @@ def export_workbooks(
         block_text(),
         dest_key.alias("dest_key"),
         "path",
-        "sheet",
+        *SHEET,
         "sheet_idx",
         (F.col("height") - F.col("header_idx")).alias("csv_rows"),
         F.col("width").alias("csv_columns"),
         "error",
     )
-    claim = F.rank().over(Window.partitionBy("key").orderBy(F.desc("path"), F.desc("sheet_idx")))
-    winners = gather_pieces(pieces).withColumn("claim", claim).where(F.col("claim") == 1)
-    receipts = write_text_files(winners.drop("claim", "sheet_idx"), processed_zone, gathered=True)
-    return store_table(receipts.drop("key"), f"{processed_zone}/{MANIFEST}")
+    if standing is not None:
+        pieces = pieces.unionByName(_keys(standing), allowMissingColumns=True)
+    claims = Window.partitionBy("key").orderBy(F.desc_nulls_first("path"), F.desc("sheet_idx"))
+    pieces = gather_pieces(pieces).withColumn("wins", F.rank().over(claims) == 1)
+    if standing is None:
+        pieces = pieces.where("wins")
+    else:
+        spare = {"key": own_key(), "dest_key": F.concat(F.lit(PROCESSED), own_key())}
+        keys = {name: F.when(F.col("wins"), F.col(name)).otherwise(spare[name]) for name in spare}
+        pieces = pieces.dropna(subset="path").withColumns(keys)
+    pieces = pieces.drop("wins", "source", "sheet_idx")
+    return write_text_files(pieces, processed_zone, gathered=True).drop("key")
+
+
+def _keys(receipts: DataFrame) -> DataFrame:
+    return receipts.select(within(PROCESSED, "dest_key").alias("key")).dropna()
 
 
 def export_sheets(sheet_rows: DataFrame, processed_zone: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """The ingest jobs and their steps, run on the tables of a data folder."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
+from snaplake.functions.masking import chosen_salt
 from snaplake.functions.paths import is_csv, is_workbook
 from snaplake.operators import sheets
 from snaplake.operators.quality import COUNTERS
 from snaplake.operators.sheets import SHEET
-from snaplake.plans.defaults import CUTOFF, DEMO_SALT, EARLIER_DAY, LATER_DAY
-from snaplake.plans.ingest import backfill, bookmarks, conversion, export
+from snaplake.plans.defaults import CUTOFF, EARLIER_DAY, LATER_DAY, MIDDLE_DAY, RUN_TIMES
+from snaplake.plans.ingest import backfill, bookmarks, conversion, export, revisions, schedule
 from snaplake.plans.ingest.refresh import Lake, refresh_lake
 from snaplake.plans.loads.jobs import ROSTER
 from snaplake.plans.members import ATTRIBUTES
@@ -182,9 +184,33 @@ def lake_refresh(
     data_dir: str,
     output: str | None = None,
     run_at: datetime = datetime.combine(LATER_DAY, CUTOFF),
-    salt: str = DEMO_SALT,
+    salt: str | None = None,
 ) -> DataFrame:
     """Ingest, validate and mask all workbooks, write and catalog both zones; return the audit."""
     lake = Lake.under(output or new_folder(spark, "lake"), database_for(output))
-    audit = refresh_lake(read_table(spark, data_dir, "raw_files"), lake, run_at, salt)
+    audit = refresh_lake(read_table(spark, data_dir, "raw_files"), lake, run_at, chosen_salt(salt))
     return audit.select(*SHEET, "partition", *COUNTERS)
+
+
+def bookmarked_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first: date = MIDDLE_DAY,
+    last: date = LATER_DAY,
+    salt: str | None = None,
+) -> DataFrame:
+    """Run each day's scheduled refreshes, opening only new and changed workbooks."""
+    if last < first:
+        raise ValueError("The last day is before the first")
+    lake = Lake.under(output or new_folder(spark, "lake"), database_for(output))
+    raw_zone, salt = read_table(spark, data_dir, "raw_files"), chosen_salt(salt)
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    runs = (datetime.combine(day, at) for day in days for at in RUN_TIMES)
+    logs = [schedule.refresh_changed(raw_zone, lake, run_at, salt) for run_at in runs]
+    return reduce(DataFrame.union, logs)
+
+
+def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sheets, columns and rows that each upload added to or removed from its workbook."""
+    return revisions.upload_changes(read_table(spark, data_dir, "raw_files"))

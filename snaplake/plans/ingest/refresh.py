@@ -1,7 +1,8 @@
 """The scheduled run: from the raw zone's workbooks to both zones, their catalogs and an audit.
 
 A *dataset* is a top folder of the raw zone. Each becomes one curated table of cell texts, so that
-a stray word in a column of numbers can never clash with the types of earlier days.
+a stray word in a column of numbers can never clash with the types of earlier days. The audit has
+the types that each sheet's values had, from which `schema_changes` reports retyped columns.
 """
 
 from dataclasses import dataclass
@@ -13,28 +14,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.functions.csv_format import format_record
-from snaplake.functions.days import DAY, day_parts, partition_text
+from snaplake.functions.days import DAY, day_parts, on_day, partition_text
 from snaplake.functions.headers import column_names
 from snaplake.functions.paths import PROCESSED, file_name, is_workbook, top_folder
-from snaplake.operators.layout import common_columns, to_columns
+from snaplake.functions.value_types import inferred_type, value_kind
+from snaplake.operators.layout import table_columns, to_columns
 from snaplake.operators.quality import COUNTERS, audit_counters
 from snaplake.operators.schemas import COLUMN, PARTITION
 from snaplake.operators.sheets import SHEET, csv_pieces
 from snaplake.plans.catalog.crawlers import record_csv_tables
 from snaplake.plans.catalog.store import Catalog
-from snaplake.plans.ingest.screening import screen_sheets
+from snaplake.plans.ingest.screening import screen_workbooks
 from snaplake.plans.loads.jobs import AUDIT, VALIDATION_REPORTS
+from snaplake.plans.reports.monitoring import AUDIT_VIEW, AUDIT_VIEW_COLUMNS
 from snaplake.sinks.daily import DailyTable
 from snaplake.sinks.files import write_text_files
-from snaplake.sinks.registry import DATABASE, create_database, register_table
+from snaplake.sinks.registry import (
+    DATABASE,
+    create_database,
+    register_table,
+    register_view,
+    table_name_of,
+)
+from snaplake.sinks.retired import retire
 from snaplake.sources.sidecars import SIDECAR
-from snaplake.sources.workbooks import data_sheets, decode_workbooks, unreadable
-from snaplake.sources.zones import newest_versions
-from snaplake.workspace import collect_bounded, materialize, run_concurrently
+from snaplake.sources.tables import SCHEMAS
+from snaplake.sources.workbooks import unreadable
+from snaplake.sources.zones import newest_version_ids, only_versions
+from snaplake.workspace import materialize, run_concurrently
 
 # The dataset of workbooks that lie in no folder.
 UNFILED = "Unfiled"
-MAX_DATASETS = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,38 +68,53 @@ def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -
     A step that fails raises, so no later one runs. Every step replaces its earlier output for the
     day, so a stopped run is simply started again. The audit comes last and marks a complete run.
     """
+    run_at = in_utc(run_at)
+    newest = uploads_as_of(raw_zone, run_at)
+    rows = screen_workbooks(only_versions(raw_zone, newest), salt, "path", *place_in_lake(run_at))
+    rows = materialize(rows, "screened", partition_by=["table_name"])
+    without_rows = newest.join(rows.select("path").distinct(), "path", "left_anti")
+    return publish_day(rows, unreadable(only_versions(raw_zone, without_rows)), lake, run_at)
+
+
+def in_utc(run_at: datetime) -> datetime:
+    """A run's time in the zone whose days the snapshots follow."""
     if run_at.tzinfo is None:
         raise ValueError("The run time needs a time zone")
-    spark, run_at = raw_zone.sparkSession, run_at.astimezone(UTC)
-    day = run_at.date()
-    that_day = day_parts(F.lit(day))
+    return run_at.astimezone(UTC)
 
-    uploads = newest_versions(raw_zone.where(is_workbook() & (F.col("modified_at") <= run_at)))
-    sheets = data_sheets(decode_workbooks(uploads))
-    rows = screen_sheets(sheets, salt, "path", _table_name(), *that_day)
-    rows = materialize(rows, "screened", partition_by=["table_name"])
+
+def uploads_as_of(raw_zone: DataFrame, run_at: datetime) -> DataFrame:
+    """The `newest_version_ids` of the workbooks that a run sees."""
+    return newest_version_ids(raw_zone.where(is_workbook() & (F.col("modified_at") <= run_at)))
+
+
+def publish_day(rows: DataFrame, failures: DataFrame, lake: Lake, run_at: datetime) -> DataFrame:
+    """Make screened rows, which have their `place_in_lake`, the run's day in zones and catalogs."""
+    spark, day = rows.sparkSession, run_at.date()
     audit = materialize(_audit(rows, run_at), "audit")
 
     valid = rows.where("is_valid")
-    csv_files = _write_processed(valid, audit, lake)
+    csv_files = _write_processed(valid, audit, lake, day)
 
     catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
-    columns = common_columns(audit, "table_name").withColumn("observed_type", F.lit("string"))
+    columns = table_columns(audit, "table_name").withColumn("observed_type", F.lit("string"))
     schemas = _write_curated(valid, _layouts(audit, columns, catalog.columns()), lake, day)
 
     create_database(spark, lake.database, lake.curated)
     _log(lake, VALIDATION_REPORTS, _rejects(rows), day)
-    without_rows = uploads.join(audit, "path", "left_anti")
-    _log(lake, "unreadable", unreadable(without_rows).select("*", *that_day), day)
+    _log(lake, "unreadable", failures.select("*", *day_parts(F.lit(day))), day)
 
     record_csv_tables(csv_files, Catalog(spark, f"{lake.logs}/catalog/processed"), lake.database)
 
+    def register(name: str) -> None:
+        register_table(spark, lake.database, name, f"{lake.curated}/{name}", schemas[name], day)
+
     catalog.record(columns, audit.select(*PARTITION).distinct())
-    for name, schema in schemas.items():
-        register_table(spark, lake.database, name, f"{lake.curated}/{name}", schema)
+    run_concurrently(spark, (partial(register, name) for name in schemas))
 
     record = _run_record(audit)
     _log(lake, AUDIT, record, day)
+    register_view(spark, lake.database, AUDIT_VIEW, f"log_{AUDIT}", AUDIT_VIEW_COLUMNS)
     return record
 
 
@@ -98,7 +123,7 @@ def _log(lake: Lake, folder: str, entries: DataFrame, day: date) -> None:
     table = DailyTable(entries.sparkSession, f"{lake.logs}/{folder}")
     table.replace_days(entries, [day])
     name = "log_" + folder.replace("-", "_")
-    register_table(table.spark, lake.database, name, table.root, entries.schema)
+    register_table(table.spark, lake.database, name, table.root, entries.schema, day)
 
 
 def _rejects(rows: DataFrame) -> DataFrame:
@@ -107,34 +132,47 @@ def _rejects(rows: DataFrame) -> DataFrame:
     return failed.select(*SHEET, "row_idx", "column_names", "cells", reasons, *DAY)
 
 
-def _table_name() -> Column:
-    """The dataset of `path` as a plain identifier."""
-    name = F.regexp_replace(F.lower(F.coalesce(top_folder(), F.lit(UNFILED))), "[^a-z0-9]+", "_")
-    return F.regexp_replace(name, r"\A(?![a-z])", "t_").alias("table_name")
+def place_in_lake(run_at: datetime) -> list[Column]:
+    """The `table_name` of the dataset of `path`, and the run's day."""
+    table = table_name_of(F.coalesce(top_folder(), F.lit(UNFILED))).alias("table_name")
+    return [table, *day_parts(F.lit(run_at.date()))]
 
 
 def _audit(rows: DataFrame, run_at: datetime) -> DataFrame:
+    """Each sheet's counters, and by position the `kinds` of value in its valid rows."""
+    cells = rows.where("is_valid").select(*SHEET, F.posexplode("cells").alias("at", "cell"))
+    kinds = cells.groupBy(*SHEET, "at").agg(F.bit_or(value_kind(F.col("cell"))).alias("kind"))
+    by_position = F.map_from_entries(F.collect_list(F.struct("at", "kind"))).alias("kinds")
     counters = audit_counters(rows, [*SHEET, *PARTITION, "path", "column_names"])
+    sheets = counters.join(kinds.groupBy(*SHEET).agg(by_position), SHEET, "left")
     processed_at = F.lit(f"{run_at:%Y-%m-%dT%H:%M:%S}")
-    return counters.withColumns({"partition": partition_text(), "processed_at": processed_at})
+    return sheets.withColumns({"partition": partition_text(), "processed_at": processed_at})
 
 
 def _run_record(audit: DataFrame) -> DataFrame:
     """The audit in the columns that the quality reports read."""
-    columns = F.transform(
-        "column_names", lambda name: F.struct(name.alias("name"), F.lit("string").alias("type"))
-    )
+
+    def described(name: Column, at: Column) -> Column:
+        kinds = F.coalesce(F.try_element_at("kinds", at), F.lit(0))
+        return F.struct(name.alias("name"), inferred_type(kinds).alias("type"))
+
+    columns = F.transform("column_names", described)
     return audit.select(
         *SHEET, "processed_at", "partition", *COUNTERS, columns.alias("sheet_columns"), *DAY
     )
 
 
-def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake) -> DataFrame:
-    """Write a CSV and a sidecar to each '<source>/<sheet>/<day>' folder, and list the CSV files."""
+def _file_keys() -> list[Column]:
+    """The `key` of a sheet's CSV file and of its sidecar, both in '<source>/<sheet>/<day>'."""
     filed = F.when(F.col("source").contains("/"), "").otherwise(f"{UNFILED}/")
     folder = F.format_string("%s%s/%s/%s/", filed, "source", file_name("sheet"), partition_text())
-    csv_key = F.concat(folder, file_name("sheet"), F.lit(".csv")).alias("key")
-    sidecar_key = F.concat(folder, F.lit(SIDECAR)).alias("key")
+    names = F.concat(file_name("sheet"), F.lit(".csv")), F.lit(SIDECAR)
+    return [F.concat(folder, name).alias("key") for name in names]
+
+
+def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date) -> DataFrame:
+    """Write each sheet's files, retire those that only an earlier run has, and list the CSVs."""
+    csv_key, sidecar_key = _file_keys()
     first, header = F.lit(-1).alias("part"), F.col("column_names")
 
     heads = audit.select(csv_key, first, format_record(header).alias("text"), header)
@@ -143,6 +181,9 @@ def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake) -> DataFram
     pieces = heads.unionByName(bodies.union(sidecars), allowMissingColumns=True)
 
     receipts = materialize(write_text_files(pieces, lake.processed), "receipts")
+    if (logged := DailyTable(audit.sparkSession, f"{lake.logs}/{AUDIT}")).exists(day):
+        earlier = logged.read(SCHEMAS["audit_runs"]).where(on_day(day))
+        retire(lake.processed, earlier.select(csv_key).union(earlier.select(sidecar_key)), receipts)
     return receipts.where(header.isNotNull()).select(
         F.concat(F.lit(PROCESSED), "key").alias("path"), column_names(header).alias("column_names")
     )
@@ -165,5 +206,5 @@ def _write_curated(
         DailyTable(rows.sparkSession, f"{lake.curated}/{name}").replace_days(rows, [day])
         return name, rows.schema
 
-    tables = collect_bounded(layouts, MAX_DATASETS, "datasets")
+    tables = layouts.collect()
     return dict(run_concurrently(valid.sparkSession, (partial(write, *table) for table in tables)))

@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.arrays import position_of
-from snaplake.functions.headers import column_names, is_title_row, normalize_name, number_repeats
+from snaplake.functions.headers import column_names, normalize_name, number_repeats
 from snaplake.functions.masking import mask
 from snaplake.functions.text import marker_to_null
 from snaplake.operators.quality import deduplicate, validate
 from snaplake.operators.sheets import SHEET
-from snaplake.sources.workbooks import data_rows
+from snaplake.sources.workbooks import data_rows, data_sheets, decode_workbooks
 
 # The columns that identify a row, and those that hold people's names.
 KEY_COLUMNS = ("s_no", "service_name")
 PERSONAL_COLUMNS = ("names", "name", "full_name")
 
 
-def screen_sheets(
-    sheets: DataFrame,
+def screen_workbooks(
+    uploads: DataFrame,
     salt: str,
     *columns: Column | str,
     personal: Sequence[str] = PERSONAL_COLUMNS,
 ) -> DataFrame:
-    """The data rows of `data_sheets`, validated and with each sheet's copies folded.
+    """The data rows of workbooks, validated and with each sheet's copies folded.
 
     Besides the given columns, rows have their sheet's distinct `column_names` and their `cells`,
     which are trimmed, have null for null markers, and are masked in personal columns. Masking
@@ -32,7 +32,7 @@ def screen_sheets(
     where names are, so it changes no count.
     """
     rows = data_rows(
-        _clean_and_mask(sheets, personal, salt),
+        _clean_and_mask(data_sheets(decode_workbooks(uploads, mark=personal)), salt),
         *SHEET,
         *columns,
         number_repeats(column_names(F.col("header"))).alias("column_names"),
@@ -45,27 +45,14 @@ def screen_sheets(
     return deduplicate(validate(rows, rules).drop("key_idx"), "row_idx")
 
 
-def _clean_and_mask(sheets: DataFrame, personal: Sequence[str], salt: str) -> DataFrame:
-    def is_label(cell: Column) -> Column:
-        return normalize_name(cell).isin(*personal)
-
-    def has_labels(cells: Column) -> Column:
-        return F.exists(cells, is_label) & (~is_title_row(cells) | (F.col("width") == 1))
-
+def _clean_and_mask(sheets: DataFrame, salt: str) -> DataFrame:
     def protect(cell: Column, at: Column) -> Column:
-        return F.when(F.get("is_personal", at), mask(cell, salt)).otherwise(cell)
+        return F.when(F.array_contains("marked_columns", at), mask(cell, salt)).otherwise(cell)
 
     def clean(cells: Column) -> Column:
         return F.transform(F.transform(cells, lambda cell: marker_to_null(F.trim(cell))), protect)
 
-    # The labels are not always in the row taken for the header. A second title row hides them,
-    # and in a sheet of one column they pass for a title, so that the header is already a name.
-    found = F.array_position(F.transform("top_rows", has_labels), True)
-    labels_idx = F.coalesce(F.nullif(found, F.lit(0)) - 1, "header_idx").cast("int")
+    # In a sheet of one column the label passes for a title, so that the header is already a name.
     header_is_data = F.col("labels_idx") < F.col("header_idx")
     header = F.when(header_is_data, F.transform("header", protect)).otherwise(F.col("header"))
-    return (
-        sheets.withColumn("labels_idx", labels_idx)
-        .withColumn("is_personal", F.transform(F.get("top_rows", "labels_idx"), is_label))
-        .withColumns({"header": header, "rows": F.transform("rows", clean)})
-    )
+    return sheets.withColumns({"header": header, "rows": F.transform("rows", clean)})

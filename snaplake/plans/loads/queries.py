@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.days import DAY
+from snaplake.functions.masking import chosen_salt
 from snaplake.operators.quality import mask_columns
-from snaplake.plans.defaults import DEMO_SALT
 from snaplake.plans.loads import feed, jobs
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources.tables import read_table
@@ -33,18 +33,18 @@ def pii_mask(
     spark: SparkSession,
     data_dir: str,
     columns: Sequence[str] = ("names", "doj"),
-    salt: str = DEMO_SALT,
+    salt: str | None = None,
 ) -> DataFrame:
     """Show the roster history with personal columns masked."""
-    return mask_columns(read_table(spark, data_dir, "roster"), columns, salt)
+    return mask_columns(read_table(spark, data_dir, "roster"), columns, chosen_salt(salt))
 
 
 def reject_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, salt: str = DEMO_SALT
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Write the rows that fail validation, masked and with reasons, to the validation reports."""
     rows = read_table(spark, data_dir, "roster_feed")
-    return jobs.write_rejects(rows, output or new_folder(spark, "lake"), salt)
+    return jobs.write_rejects(rows, output or new_folder(spark, "lake"), chosen_salt(salt))
 
 
 def audit_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,11 +54,11 @@ def audit_metadata(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def roster_daily_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, salt: str = DEMO_SALT
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Load the feed into masked daily snapshots, with validation reports and an audit."""
     rows = read_table(spark, data_dir, "roster_feed")
-    return jobs.load_daily(rows, output or new_folder(spark, "lake"), salt)
+    return jobs.load_daily(rows, output or new_folder(spark, "lake"), chosen_salt(salt))
 
 
 def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

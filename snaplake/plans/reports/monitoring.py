@@ -10,6 +10,7 @@ from snaplake.operators.quality import COUNTERS, quality_percent
 from snaplake.operators.snapshots import days_present
 
 AUDIT_VIEW = "schema_change_detection"
+AUDIT_VIEW_COLUMNS = ("source", "sheet", "processed_at", "partition", *COUNTERS)
 
 # The name of the presence check and its three outcomes.
 STRUCTURE_CHECK = "Column structure check"
@@ -21,8 +22,7 @@ BOTH_PRESENT = "Run ETL validation report for column details"
 def audit_view(audit_runs: DataFrame, year: int) -> DataFrame:
     """Publish the runs logged under a year's partitions as a session view, and return its rows."""
     runs = audit_runs.where(F.col("partition").startswith(f"year={year}"))
-    columns = ("source", "sheet", "processed_at", "partition", *COUNTERS)
-    runs.select(*columns).createOrReplaceTempView(AUDIT_VIEW)
+    runs.select(*AUDIT_VIEW_COLUMNS).createOrReplaceTempView(AUDIT_VIEW)
     return audit_runs.sparkSession.table(AUDIT_VIEW)
 
 

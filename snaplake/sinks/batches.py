@@ -35,11 +35,11 @@ class _Log:
 class DailyLog(_Log):
     """An append-only table in folders '<day>/batch=N', so that reading a day lists no other."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's rows."""
+    def append(self, rows: DataFrame, batch_id: int, *within_day: str) -> None:
+        """Store a micro-batch's rows, with a level of folders for each column `within_day`."""
         writer = rows.select(*self.columns, F.lit(batch_id).alias("batch")).write
-        writer = writer.partitionBy(*DAY, "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root, mode="overwrite")
+        writer = writer.partitionBy(*DAY, *within_day, "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, or of all, with a column `batch`."""

@@ -63,6 +63,11 @@ class DailyTable:
         for day in stale:
             self._writer(rows.drop(*DAY).limit(0)).save(self._folder(day))
 
+    def replace_parts(self, rows: DataFrame, part: str) -> None:
+        """In a table whose days have a folder for each `part`, replace those that `rows` has."""
+        writer = self._writer(rows.hint("rebalance", *DAY, part)).partitionBy(*DAY, part)
+        writer.save(self.root, partitionOverwriteMode="dynamic")
+
     def updated_with(self, rows: DataFrame, covered: Iterable[date] = ()) -> DataFrame:
         """Do `replace_days`, then return the whole table in the columns of `rows`."""
         self.replace_days(rows, covered)

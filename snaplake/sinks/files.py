@@ -8,7 +8,9 @@ The functions here are lazy: files are written when the receipts they return are
 callers store the receipts and go on from the stored copy.
 """
 
+import errno
 import hashlib
+import os
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -29,7 +31,10 @@ from snaplake.functions.value_types import type_of_kinds
 from snaplake.operators.skew import shuffle_width
 
 RECEIPTS_PER_BATCH = 1000
+ROW_GROUP_BYTES = 64 * 1024 * 1024
 
+# The failures that come from a file's own name, so that another attempt would not help.
+_BAD_NAME = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EILSEQ}
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
 # Opens a key's file. A writer takes that and the key's rows, and returns what the receipt adds.
@@ -60,9 +65,10 @@ def write_parquet_files(blocks: DataFrame, folder: str) -> DataFrame:
     """Write each `path`'s blocks to `<folder>/<key>` as Snappy Parquet with a schema of its own.
 
     A path's blocks must follow each other within one partition. Each has `column_names`, text
-    `records`, and the `kinds` of value in each column, from which the file's types follow. A
-    path's receipt has the other columns of its first block, `row_count` and `column_types`. If
-    that block has no column names, there is a receipt but no file.
+    `records`, and the `kinds` of value in each column, from which the file's types follow. Blocks
+    are held in memory up to the first without kinds, and streamed from there on. A path's receipt
+    has the other columns of its first block, `row_count` and `column_types`. If that block has no
+    column names, there is a receipt but no file. A key that cannot be a file gives an `error`.
     """
     added = [("row_count", pa.int64()), ("column_types", pa.list_(pa.string()))]
     receipt = pa.schema([*to_arrow_schema(blocks.drop("records", "kinds").schema), *added])
@@ -128,14 +134,35 @@ def _write_parquet(
     names = first["column_names"].as_py()
     if names is None:
         return {}
-    blocks = [first, *rest]
-    kinds = zip(*(block["kinds"].as_py() for block in blocks))
+    held = [first]
+    while held[-1]["kinds"].is_valid and (block := next(rest, None)) is not None:
+        held.append(block)
+    kinds = zip(*(block["kinds"].as_py() for block in held if block["kinds"].is_valid))
     types = [type_of_kinds(reduce(or_, of_column)) for of_column in kinds]
-    records = pa.chunked_array([block["records"].values for block in blocks])
-    columns = [_typed(pc.list_element(records, at), name) for at, name in enumerate(types)]
-    with create() as stream:
-        pq.write_table(pa.table(columns, names), stream, compression="snappy")
-    return {"row_count": len(records), "column_types": types}
+    schema = pa.schema(zip(names, (_ARROW_TYPES.get(name, pa.string()) for name in types)))
+    row_count = 0
+    try:
+        with create() as stream, pq.ParquetWriter(stream, schema, compression="snappy") as writer:
+            for records in _row_groups(chain(held, rest)):
+                texts = (pc.list_element(records, at) for at in range(len(names)))
+                writer.write_table(pa.table(list(map(_typed, texts, types)), schema=schema))
+                row_count += len(records)
+    except OSError as error:
+        if error.errno not in _BAD_NAME:
+            raise
+        return {"column_names": None, "error": f"Cannot write the file: {os.strerror(error.errno)}"}
+    return {"row_count": row_count, "column_types": types}
+
+
+def _row_groups(blocks: Iterator[pa.StructScalar]) -> Iterator[pa.ChunkedArray]:
+    group, size = [], 0
+    for block in blocks:
+        if size >= ROW_GROUP_BYTES:
+            yield pa.chunked_array(group)
+            group, size = [], 0
+        group.append(block["records"].values)
+        size += group[-1].nbytes
+    yield pa.chunked_array(group)
 
 
 def _typed(texts: pa.ChunkedArray, type_name: str) -> pa.ChunkedArray:

@@ -1,13 +1,16 @@
 """Making day-partitioned folders queryable by name, in the session's catalog."""
 
 import json
+from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaplake.filesystem import qualified
-from snaplake.functions.days import DAY
+from snaplake.filesystem import exists, qualified
+from snaplake.functions.days import DAY, partition_folder
 
 DATABASE = "snaplake"
 
@@ -17,6 +20,18 @@ def database_for(output: str | None) -> str:
     return DATABASE if output else f"{DATABASE}_{uuid4().hex[:12]}"
 
 
+def table_name_of(dataset: Column) -> Column:
+    """A plain identifier that no other dataset, and no table of the lake's own, has.
+
+    'Teams' gives 'teams'. Any name that is not one capitalised word gives its letters and digits,
+    followed by the whole name in hexadecimal or, if that would be too long, by its SHA-256.
+    """
+    readable = F.left(F.regexp_replace(F.lower(dataset), "[^a-z0-9]+", "_"), F.lit(40))
+    code = F.when(F.octet_length(dataset) < 32, F.hex(dataset)).otherwise(F.sha2(dataset, 256))
+    encoded = F.concat(F.lit("t_"), readable, F.lit("_"), code)
+    return F.lower(F.when(dataset.rlike(r"\A[A-Z][a-z0-9]{0,99}\z"), dataset).otherwise(encoded))
+
+
 def _name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
@@ -31,17 +46,28 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, database: str, name: str, location: str, schema: StructType
+    spark: SparkSession,
+    database: str,
+    name: str,
+    location: str,
+    schema: StructType,
+    new_day: date | None = None,
 ) -> DataFrame:
     """Register a Parquet folder with all its days, or bring its entry up to date.
 
     New columns are added and none is removed. The folder becomes the external table
     `<name>_files`. Spark ignores file filters on partitioned tables and would fail on JSON
     metadata beside the data, so `<name>` is a view that leaves such files out when it is planned.
+    With `new_day`, a table that is already registered gains that day and is not listed again.
     """
     table, view = _name(database, f"{name}_files"), _name(database, name)
-    _declare(spark, table, location, schema, f"PARTITIONED BY ({', '.join(DAY)})")
-    spark.catalog.recoverPartitions(table)
+    is_new = _declare(spark, table, location, schema, f"PARTITIONED BY ({', '.join(DAY)})")
+    if is_new or new_day is None or not spark.catalog.tableExists(view):
+        spark.catalog.recoverPartitions(table)
+    elif exists(spark, f"{location}/{partition_folder(new_day)}"):
+        partition = f"year='{new_day:%Y}', month='{new_day:%m}', day='{new_day:%d}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition})")
+        spark.catalog.refreshTable(table)
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {view} WITH SCHEMA EVOLUTION AS "
         f"SELECT * FROM {table} WHERE NOT endswith(_metadata.file_name, '.json')"
@@ -49,6 +75,16 @@ def register_table(
     return spark.table(view)
 
 
+def register_view(
+    spark: SparkSession, database: str, name: str, table: str, columns: Sequence[str]
+) -> None:
+    """Create or replace a lasting view of some columns of a table in the same database."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_name(database, name)} AS "
+        f"SELECT {', '.join(map(_name, columns))} FROM {_name(database, table)}"
+    )
+
+
 def register_listing(
     spark: SparkSession, database: str, name: str, location: str, schema: StructType
 ) -> None:
@@ -58,7 +94,8 @@ def register_listing(
 
 def _declare(
     spark: SparkSession, table: str, location: str, schema: StructType, layout: str = ""
-) -> None:
+) -> bool:
+    """Create or update an external table's entry, and tell whether it is a new one."""
     location = qualified(spark, location)
     if spark.catalog.tableExists(table):
         entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
@@ -66,13 +103,14 @@ def _declare(
             raise ValueError(f"{table} exists and is not an external table")
         if entry["location"] == location:
             _add_new_columns(spark, table, schema)
-            return
+            return False
         # Dropping an external table removes its entry and none of its files.
         spark.sql(f"DROP TABLE {table}")
     spark.sql(
         f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) "
         f"USING parquet {layout} LOCATION {_literal(location)}"
     )
+    return True
 
 
 def _add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:

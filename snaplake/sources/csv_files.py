@@ -1,49 +1,77 @@
 """CSV files that each have their own header, read in one pass whatever their number of layouts.
 
-A file is checked as a whole and cut into *blocks* of records. Only the blocks are parsed into
-fields, and those of a large file are first spread over the cluster.
+A file is checked and cut into *blocks* of records, and only the blocks are parsed into fields. A
+large file is first read as many small ones, which are spread over the cluster and fail together.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions import csv_format
 from snaplake.functions.arrays import padded
 from snaplake.functions.headers import column_names
 from snaplake.functions.text import marker_to_null
-from snaplake.sources.zones import with_content
+from snaplake.sources.csv_pieces import header_only, pieces
+from snaplake.sources.zones import in_parts, with_content
+from snaplake.workspace import materialize
 
 BLOCK_RECORDS = 2000
 LARGE_FILE_BYTES = 4 * 1024 * 1024
+PIECE_BYTES = 256 * 1024
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """`path` and `column_names` of each file whose header is sound, whatever follows it."""
-    named = _examine(files, _header_steps(), [F.col("column_names")])
+    starts = with_content(files) if "content" in files.columns else in_parts(files, header_only)
+    named = _examine(starts, _header_steps(), [F.col("column_names")])
     return named.where(F.col("column_names").isNotNull())
 
 
-def csv_blocks(files: DataFrame, distinct_names: bool) -> tuple[DataFrame, DataFrame]:
-    """The blocks of small files, in order where they were read, and those of large files, spread.
+def csv_blocks(files: DataFrame, distinct_names: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The blocks of small files, in order where they were read, and those of any large files.
 
-    A block has `path`, `error`, `header`, `column_names`, `block_idx` and `records`. Records are as
-    wide as the header, with null for missing fields and null markers. A file without records gives
-    one row without a block. So does a faulty file, which has an `error` and no header. With
+    A block has `path`, `error`, `header`, `column_names`, `first_record` and `records`. Records are
+    as wide as the header, with null for missing fields and null markers. A file without records
+    gives one row without a block. So does a faulty file, which has an `error` and no header. With
     `distinct_names`, colliding column names are a fault too.
     """
     steps = _header_steps() | {"error": _fault(distinct_names)}
-    sound = F.col("error").isNull()
-    kept = [F.when(sound, F.col(name)).alias(name) for name in ("header", "column_names", "body")]
-    cut = F.posexplode_outer(csv_format.split_blocks(F.col("body"), BLOCK_RECORDS))
-    records = F.transform(csv_format.split_records(F.col("records")), _fields)
-
-    def text_blocks(chosen: Column) -> DataFrame:
-        checked = _examine(files.where(chosen), steps, [F.col("error"), *kept])
-        return checked.select("*", cut.alias("block_idx", "records")).drop("body")
-
+    findings = [F.col(name) for name in ("error", "header", "column_names", "body")]
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    small, large = text_blocks(~is_large), text_blocks(is_large).repartition("path", "block_idx")
-    return small.withColumn("records", records), large.withColumn("records", records)
+    small = _examine(with_content(files.where(~is_large)), steps, findings)
+    small = _blocks(small.withColumn("first_record", F.lit(0).cast("long")))
+    if files.where(is_large).isEmpty():
+        return small, None
+    parts = in_parts(files.where(is_large), partial(pieces, PIECE_BYTES))
+    count = F.size(csv_format.split_records(F.col("body"))).alias("count")
+    checked = _examine(parts.repartition("path", "part"), steps, [*findings, F.col("part"), count])
+    return small, _blocks(_as_whole_files(materialize(checked, "csv-pieces")))
+
+
+def _as_whole_files(checked: DataFrame) -> DataFrame:
+    """Give each piece the `error` of any piece of its file, and the number of its first record."""
+    file = Window.partitionBy("path")
+    so_far = F.sum("count").over(file.orderBy("part")) - F.col("count")
+    error = F.min("error").over(file)
+    facts = checked.select("path", "part", error.alias("error"), so_far.alias("first_record"))
+    has_records = F.col("error").isNull() & (F.col("count") > 0)
+    placed = checked.drop("error").join(facts, ["path", "part"])
+    return placed.where(has_records | (F.col("part") == 0))
+
+
+def _blocks(checked: DataFrame) -> DataFrame:
+    sound = F.col("error").isNull()
+    texts = csv_format.split_blocks(F.when(sound, F.col("body")), BLOCK_RECORDS)
+    within_text = F.coalesce("block_idx", F.lit(0)) * BLOCK_RECORDS
+    return checked.select("*", F.posexplode_outer(texts).alias("block_idx", "text")).select(
+        "path",
+        "error",
+        *(F.when(sound, F.col(name)).alias(name) for name in ("header", "column_names")),
+        (F.col("first_record") + within_text).alias("first_record"),
+        F.transform(csv_format.split_records(F.col("text")), _fields).alias("records"),
+    )
 
 
 def csv_records(
@@ -54,12 +82,19 @@ def csv_records(
     With `keep_empty`, every file that has no records gives one row without `fields`.
     """
     small, large = csv_blocks(files, distinct_names)
-    records = small.union(large).select("*", F.posexplode_outer("records").alias("at", "fields"))
-    record_idx = F.col("block_idx").cast("long") * BLOCK_RECORDS + F.col("at")
+    blocks = small if large is None else small.union(large)
+    records = blocks.select("*", F.posexplode_outer("records").alias("at", "fields"))
+    record_idx = F.col("first_record") + F.col("at")
     kept = records if keep_empty else records.where(F.col("at").isNotNull())
     return kept.select("path", record_idx.alias("record_idx"), "header", "column_names", "fields")
 
 
+def csv_faults(files: DataFrame) -> DataFrame:
+    """`path` and `error` of each file that cannot become a table."""
+    small, large = csv_blocks(files, distinct_names=True)
+    return (small if large is None else small.union(large)).select("path", "error").dropna()
+
+
 def _fields(record: Column) -> Column:
     return padded(F.transform(csv_format.split_fields(record), marker_to_null), F.size("header"))
 
@@ -104,7 +139,6 @@ def _examine(files: DataFrame, steps: dict[str, Column], findings: list[Column])
 
     Spark copies a column's expression into every filter on it, but not that of a generator.
     """
-    files = with_content(files)
     for name, column in steps.items():
         files = files.withColumn(name, column)
     return files.select("path", F.inline(F.array(F.struct(*findings))))

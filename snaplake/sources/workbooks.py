@@ -6,8 +6,9 @@ carries its sheet's size and top rows. Headers, cleaning and everything else are
 expressions that need no shuffle and no grouping by sheet.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import re
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial, reduce
 from itertools import accumulate, islice
 
 import pyarrow as pa
@@ -22,11 +23,10 @@ from snaplake.functions.paths import RAW, within
 from snaplake.operators.skew import splittable_join
 from snaplake.operators.unnest import unnest
 from snaplake.sources.xlsx import UNREADABLE, Cells, read_sheets
-from snaplake.sources.zones import newest_version_ids, newest_versions, with_content
+from snaplake.sources.zones import newest_version_ids, only_versions, with_content
 from snaplake.workspace import materialize
 
 ROWS_PER_BLOCK = 1000
-TOP_ROWS = 3
 BYTES_PER_BATCH = 1024 * 1024
 
 _CELLS = pa.list_(pa.string())
@@ -38,21 +38,28 @@ _BLOCK = pa.schema(
         ("height", pa.int64()),
         ("width", pa.int32()),
         ("top_rows", pa.list_(_CELLS)),
+        ("labels_idx", pa.int64()),
+        ("marked_columns", pa.list_(pa.int32())),
         ("first_row_idx", pa.int64()),
         ("rows", pa.list_(_CELLS)),
     ]
 )
 
 
-def decode_workbooks(files: DataFrame, fail_fast: bool = False) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, fail_fast: bool = False, mark: Collection[str] = ()
+) -> DataFrame:
     """Each file's blocks, with the file's other columns and its `source` within the raw zone.
 
     A workbook without cells gives one row without a `sheet`. So does an unreadable one, with an
-    `error`; with `fail_fast` it stops the job instead.
+    `error`; with `fail_fast` it stops the job instead. A sheet's `marked_columns` are those whose
+    label, in the row `labels_idx`, gives one of the column names to `mark`.
+
+    An archive's files are decoded in the tasks that hold them; `only_versions` evens those out.
     """
-    files = with_content(files, slow_to_decode=True)
+    files = files if "content" in files.columns else with_content(files)
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
-    blocks = files.mapInArrow(_decode, schema).withColumn("source", within(RAW))
+    blocks = files.mapInArrow(partial(_decode, mark), schema).withColumn("source", within(RAW))
     if fail_fast:
         stop = F.raise_error(F.format_string("Unreadable workbook %s: %s", "path", "error"))
         blocks = blocks.where(F.when(F.col("error").isNull(), True).otherwise(stop))
@@ -73,9 +80,10 @@ def decode_newest_readable(files: DataFrame, per: Sequence[str] = ()) -> DataFra
     """
     group, version = ["path", *per], ["path", "version_id"]
     readable = F.col("error").isNull()
-    found, count = [], 1
+    found, untried, count = [], files, 1
     while True:
-        blocks = materialize(decode_workbooks(newest_versions(files, per, count)), "blocks")
+        uploads = only_versions(files, newest_version_ids(untried, per, count))
+        blocks = materialize(decode_workbooks(uploads), "blocks")
         broken = blocks.where(~readable)
         if count > 1:
             chosen = newest_version_ids(blocks.where(readable), per).select(*version)
@@ -84,8 +92,8 @@ def decode_newest_readable(files: DataFrame, per: Sequence[str] = ()) -> DataFra
         unsolved = broken.groupBy(*group).count().where(F.col("count") == count)
         if unsolved.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        untried = files.join(broken, version, "left_anti")
-        files, count = splittable_join(untried, unsolved, group, "left_semi"), count * 8
+        untried = untried.join(broken, version, "left_anti")
+        untried, count = splittable_join(untried, unsolved, group, "left_semi"), count * 8
 
 
 def with_headers(blocks: DataFrame) -> DataFrame:
@@ -125,11 +133,11 @@ def data_rows(sheets: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.where(F.col("row_idx") > F.col("header_idx")).drop("header_idx")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(mark: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files, owners, blocks, size = batch.drop_columns("content"), [], [], 0
         for owner, content in enumerate(batch["content"]):
-            for block in _workbook_blocks(content.as_py()):
+            for block in _workbook_blocks(content.as_py(), mark):
                 owners.append(owner)
                 blocks.append(block)
                 size += block["rows"].get_total_buffer_size()
@@ -149,24 +157,48 @@ def _as_batch(files: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, files.schema.names + _BLOCK.names)
 
 
-def _workbook_blocks(content: bytes) -> list[dict]:
+def _workbook_blocks(content: bytes, mark: Collection[str]) -> list[dict]:
     """A workbook fails as a whole, so its blocks wait, packed by Arrow, until all are read."""
     without_sheet = {"rows": pa.array([], _CELLS)}
     try:
         blocks = [
             block | {"sheet": name, "sheet_idx": sheet_idx}
             for sheet_idx, (name, rows) in enumerate(read_sheets(content))
-            for block in _sheet_blocks(rows)
+            for block in _sheet_blocks(rows, mark)
         ]
     except UNREADABLE as error:
         return [without_sheet | {"error": f"{type(error).__name__}: {error}"}]
     return blocks or [without_sheet]
 
 
-def _sheet_blocks(rows: Iterator[Cells]) -> list[dict]:
-    blocks, top_rows, height, width = [], [], 0, 0
+def _sheet_blocks(rows: Iterator[Cells], mark: Collection[str]) -> list[dict]:
+    blocks, top_rows, labels, height, width = [], [], _LabelSearch(mark), 0, 0
     while chunk := list(islice(rows, ROWS_PER_BLOCK)):
         blocks.append({"first_row_idx": height, "rows": pa.array(chunk, _CELLS)})
-        top_rows = top_rows or chunk[:TOP_ROWS]
+        # The header is one of the first two rows.
+        top_rows = (top_rows + chunk)[:2]
+        labels.look_at(chunk, height)
         height, width = height + len(chunk), max(width, *map(len, chunk))
-    return [block | {"height": height, "width": width, "top_rows": top_rows} for block in blocks]
+    sheet = {"height": height, "width": width, "top_rows": top_rows} | labels.found
+    return [block | sheet for block in blocks]
+
+
+class _LabelSearch:
+    """Finds a sheet's labels, which any number of titles may push below the row taken as header.
+
+    They are in the first row with two or more values, and no row below it counts. A sheet of one
+    column has no such row, so until then a lone value counts if it is one of the labels sought.
+    """
+
+    def __init__(self, sought: Collection[str]):
+        self.sought, self.found, self.over = sought, {}, not sought
+
+    def look_at(self, rows: list[Cells], first_row_idx: int) -> None:
+        for row_idx, cells in enumerate(rows, first_row_idx):
+            if self.over:
+                return
+            names = [re.sub("[ .]", "_", (cell or "").lower().strip()) for cell in cells]
+            marked = [at for at, name in enumerate(names) if name in self.sought]
+            self.over = sum(map(bool, names)) > 1
+            if marked and (self.over or not self.found):
+                self.found = {"labels_idx": row_idx, "marked_columns": marked}

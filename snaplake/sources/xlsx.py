@@ -38,9 +38,12 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cells]]]:
     """Each worksheet's name and a stream of its rows. A row ends at its last stored cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if damaged := archive.testzip():
-            raise zipfile.BadZipFile(f"Damaged part {damaged}")
         workbook = _Workbook(archive)
+        # Reading a part to its end checks it, and the sheets are about to be read anyway.
+        for other in sorted(set(archive.namelist()) - {part for _, part in workbook.sheets}):
+            with archive.open(other) as stream:
+                while stream.read(io.DEFAULT_BUFFER_SIZE):
+                    pass
         for name, part in workbook.sheets:
             yield name, workbook.rows(part)
 

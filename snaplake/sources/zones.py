@@ -5,7 +5,7 @@ A zone is a folder of files or a Parquet table that archives them. Either way it
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -14,16 +14,19 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from snaplake.filesystem import exists, open_in_task, task_uri
-from snaplake.functions.paths import CURATED, MANIFEST, PROCESSED, RAW, top_folder
+from snaplake.functions.paths import CURATED, MANIFEST, PROCESSED, RAW, RETIRED, top_folder
+from snaplake.operators.skew import BROADCAST_BYTES
+from snaplake.sinks.retired import retired_files
 from snaplake.sources.tables import SCHEMAS
 from snaplake.workspace import local_frame, materialize
 
 BYTES_PER_TASK = 32 * 1024 * 1024
 FOLDERS_PER_TASK = 500
 
+_VERSION = ["path", "version_id"]
 _ARCHIVES = {RAW: "raw_files", PROCESSED: "processed_files", CURATED: "curated_files"}
 _ENTRY = pa.schema(
     [
@@ -39,12 +42,17 @@ _TYPE_NAMES = {"int64": "long", "bool": "boolean", "large_string": "string"}
 def open_zone(spark: SparkSession, location: str, zone: str) -> DataFrame:
     """The files of the zone `RAW`, `PROCESSED` or `CURATED`, with that prefix on their paths.
 
-    A location that ends in '.parquet' is an archive table, and any other is a folder.
+    A location that ends in '.parquet' is an archive table, and any other is a folder, whose
+    retired files are left out.
     """
     schema = SCHEMAS[_ARCHIVES[zone]]
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(location)
-    files = list_folder(spark, location, zone).where(~top_folder().eqNullSafe(MANIFEST))
+    is_record = F.coalesce(top_folder().isin(MANIFEST, RETIRED), F.lit(False))
+    files = list_folder(spark, location, zone).where(~is_record)
+    if (retired := retired_files(spark, location)).location():
+        paths = retired.read().select(F.concat(F.lit(zone), "key").alias("path"))
+        files = files.join(paths, "path", "left_anti").select(files.columns)
     if zone == CURATED:
         return _across_cluster(files).mapInArrow(_read_footers, schema)
     return files
@@ -92,26 +100,52 @@ def newest_versions(files: DataFrame, per: Sequence[str] = (), count: int = 1) -
 
 
 def only_versions(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen versions. Each is a key of its own, however often its path was uploaded."""
-    return files.join(chosen, ["path", "version_id"], "left_semi")
+    """The chosen versions. An archive's content is shuffled once, into tasks of even size.
 
+    If the list is small enough to broadcast, that happens after the others are dropped.
+    """
+    if "content" not in files.columns:
+        return files.join(chosen, _VERSION, "left_semi")
+    entry_bytes = F.octet_length(F.to_json(F.struct(*_VERSION)))
+    content_bytes, list_bytes = chosen.agg(F.sum("size_bytes"), F.sum(entry_bytes)).first()
+    versions = chosen.select(*_VERSION)
+    if (list_bytes or 0) <= BROADCAST_BYTES:
+        wanted = files.join(F.broadcast(versions), _VERSION, "left_semi")
+        return _across_cluster(wanted, content_bytes, _VERSION)
+    # Spark would move a semi join below the repartition, and so shuffle twice.
+    return spread_versions(files).join(versions.distinct().hint("shuffle_hash"), _VERSION)
+
+
+def spread_versions(files: DataFrame) -> DataFrame:
+    """All versions, dealt to as many tasks as their bytes call for."""
+    return _across_cluster(files, _total_bytes(files), _VERSION)
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """The files with their `content`, in enough tasks to keep the cluster busy."""
+    if "content" not in files.columns:
+        return in_parts(files, lambda file: [file.read()]).drop("part")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _across_cluster(files) if len(files.inputFiles()) < cores else files
 
-def with_content(files: DataFrame, slow_to_decode: bool = False) -> DataFrame:
-    """The files with their `content`, in enough tasks to keep the cluster busy.
 
-    A large archive is shuffled only if its files are `slow_to_decode`, to even out the tasks.
-    """
-    if "content" in files.columns:
-        parts, cores = len(files.inputFiles()), files.sparkSession.sparkContext.defaultParallelism
-        return _across_cluster(files, parts) if slow_to_decode or parts < cores else files
-    total = files.agg(F.sum("size_bytes")).first()[0] or 0
-    schema = StructType([*files.drop("location").schema, StructField("content", BinaryType())])
-    return _across_cluster(files, total // BYTES_PER_TASK).mapInArrow(_read_contents, schema)
+def in_parts(files: DataFrame, read: Callable[[pa.NativeFile], Iterable[bytes]]) -> DataFrame:
+    """A row for each `content` that `read` takes from an open file, numbered by `part`."""
+    described = files.drop("location", "content").schema
+    schema = StructType([*described, *StructType.fromDDL("part int, content binary")])
+    spread = files if "content" in files.columns else _across_cluster(files, _total_bytes(files))
+    return spread.mapInArrow(partial(_read_parts, read), schema)
+
+
+def _total_bytes(files: DataFrame) -> int | None:
+    return files.agg(F.sum("size_bytes")).first()[0]
 
 
-def _across_cluster(files: DataFrame, tasks: int = 0) -> DataFrame:
+def _across_cluster(
+    files: DataFrame, size: int | None = None, by: Sequence[str] = ("path",)
+) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(tasks, cores), "path", "modified_at")
+    return files.repartition(max((size or 0) // BYTES_PER_TASK, cores), *by)
 
 
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +170,11 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Each listed file as a batch of one row, with the file open for reading."""
     filesystems = {}
     for batch in batches:
+        if "content" in batch.column_names:
+            rows = batch.drop_columns("content")
+            for at, content in enumerate(batch["content"]):
+                yield rows.slice(at, 1), pa.BufferReader(content.as_buffer())
+            continue
         rows = batch.drop_columns("location")
         for at, location in enumerate(batch["location"].to_pylist()):
             if location["root"] not in filesystems:
@@ -144,9 +183,13 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 yield rows.slice(at, 1), file
 
 
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_parts(
+    read: Callable[[pa.NativeFile], Iterable[bytes]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches):
-        yield row.append_column("content", pa.array([file.read()], pa.binary()))
+        for part, content in enumerate(read(file)):
+            numbered = row.append_column("part", pa.array([part], pa.int32()))
+            yield numbered.append_column("content", pa.array([content], pa.binary()))
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

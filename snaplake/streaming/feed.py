@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import DAY
+from snaplake.functions.days import DAY, day_date
 from snaplake.functions.masking import mask, require_salt
 from snaplake.operators.quality import COUNTERS, audit_counters, quality_percent
 from snaplake.operators.sheets import SHEET
@@ -40,13 +40,15 @@ class MemberUpsert(StreamJob):
 class SnapshotLoad(StreamJob):
     """Keeps daily snapshots that hold each sheet's last delivery of the day.
 
-    Rows are first logged as they arrive. The days that a batch touches are then rebuilt from that
-    log, which adds late rows and replaces superseded deliveries alike.
+    Rows are first logged as they arrive. A day's sheets are dealt to `buckets`, and those that a
+    batch touches are rebuilt from the log, which adds late rows and replaces superseded deliveries
+    alike. The number of buckets must stay the same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         super().__init__(spark, root)
-        rows = f"{SCHEMAS['roster_feed']}, {DAY_FIELDS}"
+        self.buckets = buckets
+        rows = f"{SCHEMAS['roster_feed']}, {DAY_FIELDS}, bucket int"
         self.arrivals = DailyLog(spark, f"{root}/arrivals", rows)
         self.snapshots = DailyTable(spark, f"{root}/snapshots")
         schema = (
@@ -56,11 +58,13 @@ class SnapshotLoad(StreamJob):
         self.deliveries = KeyedTable(spark, f"{root}/deliveries", schema, [*SHEET, *DAY])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = feed.with_day(batch)
-        self.arrivals.append(arrived, batch_id)
-        rows = self.arrivals.read(days_of(arrived)).drop("batch")
+        arrived = feed.with_day(batch).withColumn("bucket", F.pmod(F.hash(*SHEET), self.buckets))
+        self.arrivals.append(arrived.hint("rebalance", *DAY, "bucket"), batch_id, "bucket")
+        place = F.concat_ws("/", *DAY, "bucket")
+        touched = dict(arrived.select(place, day_date()).distinct().collect())
+        rows = self.arrivals.read(set(touched.values())).where(place.isin(*touched)).drop("batch")
         last = self.deliveries.upsert(feed.last_deliveries(rows), batch_id)
-        self.snapshots.replace_days(feed.rows_of(rows, last))
+        self.snapshots.replace_parts(feed.rows_of(rows, last), "bucket")
 
     def result(self) -> DataFrame:
         return self.deliveries.read()

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.paths import CONVERTED, PROCESSED, is_workbook, path_partition, top_folder
+from snaplake.functions.paths import (
+    CONVERTED,
+    PROCESSED,
+    is_workbook,
+    parquet_key,
+    path_partition,
+    spare_parquet_key,
+    top_folder,
+)
 from snaplake.operators.skew import splittable_join
-from snaplake.plans.ingest.conversion import CONVERSION_LOG_FIELDS, convert_files
+from snaplake.plans.ingest.conversion import CONVERSION_LOG_FIELDS, convert_files, may_share_key
 from snaplake.sinks.batches import BatchLog, KeyedTable
-from snaplake.sources.workbooks import data_rows, data_sheets, decode_newest_readable
+from snaplake.sources.workbooks import data_rows, data_sheets, decode_workbooks
+from snaplake.sources.zones import newest_version_ids, spread_versions
 from snaplake.streaming.job import StreamJob
+from snaplake.workspace import materialize
 
 _VERSION = ["path", "version_id"]
 
@@ -26,7 +36,9 @@ class CsvConversion(StreamJob):
         self.totals = KeyedTable(spark, f"{root}/totals", totals, ["dataset", "partition"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        outcomes = self.log.append(convert_files(batch, f"{self.root}/{CONVERTED}"), batch_id)
+        # A rival for a key may come in any later batch, so a path that could have one gives way.
+        key = F.when(may_share_key(), spare_parquet_key("path")).otherwise(parquet_key("path"))
+        outcomes = self.log.append(convert_files(batch, f"{self.root}/{CONVERTED}", key), batch_id)
         converted = F.col("status") == "converted"
         counts = outcomes.select(
             top_folder().alias("dataset"),
@@ -56,31 +68,34 @@ class WorkbookIngest(StreamJob):
             "cells array<string>"
         )
         self.stored_rows = BatchLog(spark, f"{root}/{PROCESSED}rows", rows)
-        self.in_force = KeyedTable(
-            spark, f"{root}/{PROCESSED}versions", f"{version}, modified_at timestamp", ["path"]
-        )
+        versions = f"{version}, modified_at timestamp, stored_in bigint"
+        self.in_force = KeyedTable(spark, f"{root}/{PROCESSED}versions", versions, ["path"])
         self.unreadable = BatchLog(spark, f"{root}/unreadable", f"{version}, error string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_workbook())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        age = F.struct("modified_at", "version_id")
-        current = self.in_force.read(before=batch_id).select("path", age.alias("current"))
-        uploads = splittable_join(batch, current, ["path"], "left")
-        newer = uploads.where(F.col("current").isNull() | (age > F.col("current"))).drop("current")
-
-        blocks = decode_newest_readable(newer)
+        # Superseded and late uploads are opened too, so that the log does not depend on batching.
+        blocks = materialize(decode_workbooks(spread_versions(batch)), "blocks")
         readable = F.col("error").isNull()
         self.unreadable.append(blocks.where(~readable), batch_id)
-        rows = data_rows(data_sheets(blocks), *_VERSION, "source", "sheet", "header")
-        self.stored_rows.append(rows, batch_id)
-        versions = blocks.where(readable).select(*_VERSION, "modified_at").distinct()
-        self.in_force.upsert(versions, batch_id)
+
+        age = F.struct("modified_at", "version_id")
+        current = self.in_force.read(before=batch_id).select("path", age.alias("current"))
+        newest = newest_version_ids(blocks.where(readable)).join(current, "path", "left")
+        newer = newest.where(F.col("current").isNull() | (age > F.col("current")))
+        newer = materialize(newer.withColumn("stored_in", F.lit(batch_id).cast("long")), "newer")
+        sheets = splittable_join(data_sheets(blocks), newer, _VERSION, "left_semi")
+        self.stored_rows.append(data_rows(sheets, *_VERSION, "source", "sheet", "header"), batch_id)
+        self.in_force.upsert(newer, batch_id)
 
     def rows(self) -> DataFrame:
-        """The data rows of all sheets in force, each with its sheet's header."""
-        return splittable_join(self.stored_rows.read(), self.in_force.read(), _VERSION, "left_semi")
+        """The data rows of all sheets in force, from those batches that still hold any."""
+        versions = self.in_force.read()
+        batches = [row.stored_in for row in versions.select("stored_in").distinct().collect()]
+        rows = self.stored_rows.read_batches(batches).drop("batch")
+        return splittable_join(rows, versions, _VERSION, "left_semi")
 
     def result(self) -> DataFrame:
         sheets = self.rows().groupBy("source", "sheet", "version_id")

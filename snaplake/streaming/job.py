@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from snaplake.workspace import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie under one folder."""
@@ -27,9 +29,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '5 minutes', or else until the stream has nothing new."""
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.root}/checkpoint")
+        return writer.foreachBatch(store).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""

@@ -5,7 +5,7 @@ Run one again with the same `output` to process only the files that were added s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans.defaults import DEMO_SALT
+from snaplake.functions.masking import chosen_salt
 from snaplake.sources.tables import stream_table
 from snaplake.streaming.feed import MemberUpsert, QualityReport, SnapshotLoad
 from snaplake.streaming.files import CsvConversion, WorkbookIngest
@@ -28,10 +28,10 @@ def stream_csv_convert(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_quality_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, salt: str = DEMO_SALT
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Validate and deduplicate roster rows as they arrive, keeping each day's figures current."""
-    job = QualityReport(spark, output or new_folder(spark, "quality-report"), salt)
+    job = QualityReport(spark, output or new_folder(spark, "quality-report"), chosen_salt(salt))
     return job.catch_up(stream_table(spark, data_dir, "roster_feed"))
 
 

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from snaplake.sources.tables import SCHEMAS
 
+# The salt that the SQL files assume. It is made up for the tests.
+DEMO_SALT = "demo-salt"
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"

@@ -4,7 +4,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from snaplake.functions.masking import SALT_VARIABLE
 from tests import awkward
+from tests.builders import DEMO_SALT
 
 # These only cut the fixed cost of each of the many small jobs that the tests run.
 QUICK_ON_TINY_DATA = {
@@ -39,6 +41,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def demo_salt():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SALT_VARIABLE, DEMO_SALT)
+        yield
+
+
 @pytest.fixture
 def configured(spark):
     """Change session settings within a `with` block."""

@@ -3,8 +3,8 @@
 import csv
 import io
 import random
-from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -12,7 +12,8 @@ from snaplake.functions.csv_format import format_record
 from snaplake.plans.ingest import queries
 from snaplake.plans.ingest.conversion import convert_zone, merge_dataset
 from snaplake.sinks.daily import DailyTable
-from snaplake.sources import csv_files
+from snaplake.sources import csv_files, csv_pieces
+from snaplake.sources.zones import open_zone
 from tests import naive
 from tests.builders import frame, upload
 from tests.compare import assert_rows, files_under, rows_of
@@ -87,13 +88,39 @@ def test_each_fault_is_named_and_writes_nothing(tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["_manifest"]
 
 
-def test_files_that_share_a_destination_are_not_mixed(tmp_path):
-    files = zone(**{"a.csv": b"x\n1\n", "a.parquet": b"y,z\n1,2\n3,4\n"})
-    # With a single task, the two files follow each other.
-    with mock.patch.object(csv_files, "with_content", lambda chosen: chosen.coalesce(1)):
-        log = convert_zone(files, str(tmp_path))
+def test_clashing_and_unwritable_destinations_affect_no_other_file(tmp_path):
+    clashing = {"a.csv": b"x\n1\n", "a.parquet": b"y,z\n1,2\n3,4\n", "b.csv": b"w\n5\n"}
+    files = zone(**clashing, **{"b.parquet": b'"', "n" * 250: b"x\n1\n"})
 
-    assert_rows(log.select("column_names", "row_count"), [(["x"], 1), (["y", "z"], 2)])
+    log = convert_zone(files, str(tmp_path / "curated-parquet")).orderBy("path").collect()
+
+    assert [row.status for row in log] == ["converted"] * 3 + ["failed"] * 2
+    assert [(row.dest_key, rows_of(pq.read_table(tmp_path / row.dest_key))) for row in log[:3]] == [
+        ("curated-parquet/T/a.csv.csv.parquet", [(1,)]),
+        ("curated-parquet/T/a.parquet.parquet", [(1, 2), (3, 4)]),
+        ("curated-parquet/T/b.parquet.parquet", [(5,)]),
+    ]
+    assert "too long" in log[4].error and len(files_under(tmp_path / "curated-parquet/T")) == 3
+
+
+def test_files_read_in_pieces_give_the_same_records_and_faults(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 5)
+    monkeypatch.setattr(csv_pieces, "FIRST_READ_BYTES", 1)
+
+    assert_rows(queries.csv_scan(spark, awkward_dir), naive.csv_scan(awkward_dir))
+    log = queries.convert_csv_zone(spark, awkward_dir).drop("error")
+    assert_rows(log, naive.convert_csv_zone(awkward_dir))
+
+
+def test_a_header_is_read_without_the_rest_of_its_file(spark, tmp_path):
+    content = b'A,"b\nc"\r\n' + b"1,2\r\n" * 100_000
+    (tmp_path / "long.csv").write_bytes(content)
+    file = pa.BufferReader(content)
+
+    assert list(csv_pieces.header_only(file)) == [b'A,"b\nc"\r'] and file.tell() < 5000
+    headers = csv_files.csv_headers(open_zone(spark, str(tmp_path), "processed/"))
+    assert_rows(headers, [("processed/long.csv", ["a", "b\nc"])])
 
 
 def test_converted_files_hold_the_typed_values(spark, awkward_dir, tmp_path):
@@ -118,7 +145,9 @@ def test_converted_files_hold_the_typed_values(spark, awkward_dir, tmp_path):
 
 def test_a_large_file_keeps_its_order_and_is_typed_on_all_blocks(tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 300)
     monkeypatch.setattr(csv_files, "BLOCK_RECORDS", 7)
+    monkeypatch.setattr("snaplake.sinks.files.ROW_GROUP_BYTES", 1000)
     records = [[n, n, n] for n in range(499)] + [[499, 0.5, "late text"]]
     files = zone(large=as_csv([["a", "b", "c"], *records]).encode(), small=b"a\n" + b"1\n" * 20)
 
@@ -127,6 +156,7 @@ def test_a_large_file_keeps_its_order_and_is_typed_on_all_blocks(tmp_path, monke
     assert rows_of(pq.read_table(tmp_path / "T/large.parquet")) == [
         (a, float(b), str(c)) for a, b, c in records
     ]
+    assert pq.ParquetFile(tmp_path / "T/large.parquet").num_row_groups > 5
     assert pq.read_table(tmp_path / "T/small.parquet").num_rows == 20
     numbered = csv_files.csv_records(files).where(F.col("path").contains("large"))
     assert_rows(numbered.select("record_idx", F.col("fields")[0]), enumerate(map(str, range(500))))
@@ -139,9 +169,6 @@ def test_a_merged_table_keeps_every_column(spark, tmp_path):
 
     stored = DailyTable(spark, str(tmp_path)).read()
     assert_rows(
-        stored.select("sheet", "s_no", "names", "desk", "other_columns"),
-        [
-            ("old", None, "Ann", "4", []),
-            ("new", None, "Bo", None, [("50%_only", "x"), ("source", "hr")]),
-        ],
+        stored.select("sheet", "s_no", "names", "desk", "50%_only", "`sheet.source`"),
+        [("old", None, "Ann", "4", None, None), ("new", None, "Bo", None, "x", "hr")],
     )

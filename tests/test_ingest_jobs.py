@@ -15,12 +15,15 @@ from pyspark.errors import PySparkException
 
 from snaplake import workspace
 from snaplake.plans.catalog.store import Catalog
+from snaplake.plans.history.change_logs import schema_changes
 from snaplake.plans.ingest import backfill, bookmarks, queries, refresh
 from snaplake.plans.ingest.backfill import backfill_snapshots
 from snaplake.plans.ingest.export import export_workbooks
 from snaplake.plans.ingest.refresh import Lake, refresh_lake
+from snaplake.plans.ingest.screening import screen_workbooks
 from snaplake.plans.reports.monitoring import quality_report
 from snaplake.sinks.daily import DailyTable
+from snaplake.sources.zones import open_zone
 from tests import naive
 from tests.builders import frame, june, upload, workbook
 from tests.compare import assert_rows, everything_stored, files_under, rows_of
@@ -95,7 +98,7 @@ def test_bookmarks_move_only_after_the_outputs(spark, tmp_path):
         return sorted(rows_of(outcomes.select("version_id", "reason", "status")))
 
     # A file in place of the workbook's folder makes the first run fail while it writes.
-    obstacle = processed / "A_B.xlsx"
+    obstacle = processed / "A_B"
     processed.mkdir()
     obstacle.touch()
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -104,12 +107,12 @@ def test_bookmarks_move_only_after_the_outputs(spark, tmp_path):
     obstacle.unlink()
 
     assert run() == [(1, "new", "written"), (2, "new", "written"), (3, "new", "failed")]
-    untouched = (processed / "A_B.xlsx/List.csv").stat().st_mtime_ns
+    untouched = (processed / "A_B/List.csv").stat().st_mtime_ns
 
     changed = book(4, "A B.xlsx", TEAM[:2], day=2)
     assert run(changed) == [(3, "retry", "failed"), (4, "changed", "written")]
     assert (processed / "A B.xlsx/List.csv").read_bytes() == b"S.No,Names\r\n1,Ann Oak\r\n"
-    assert (processed / "A_B.xlsx/List.csv").stat().st_mtime_ns == untouched
+    assert (processed / "A_B/List.csv").stat().st_mtime_ns == untouched
 
     assert [row[1] for row in run(changed, full_reload=True)] == ["reload", "retry", "reload"]
 
@@ -119,7 +122,7 @@ def test_a_stopped_ingest_goes_on_with_the_next_instalment(spark, tmp_path, monk
     zone, log = f"{tmp_path}/processed", f"{tmp_path}/bookmarks"
     run = partial(bookmarks.ingest_pending, raw_zone(*uploads), zone, log)
     monkeypatch.setattr(bookmarks, "INSTALMENT_BYTES", 5 * uploads[0]["size_bytes"])
-    with stopped_at_call(2, bookmarks, "write_text_files"):
+    with stopped_at_call(2, bookmarks, "write_sheets"):
         run()
     done = rows_of(bookmarks.read_bookmarks(spark, log).select("path"))
 
@@ -245,7 +248,7 @@ def test_refreshes_add_days_and_columns_and_restart_cleanly(spark, tmp_path):
         spark.table("later_runs.teams").select("day", "s_no", "desk", "floor"),
         [("23", "1", "north", None), ("24", "1", None, "3")],
     )
-    assert_rows(spark.table("later_runs.t_2_assets").select("day"), [("23",)])
+    assert_rows(spark.table("later_runs.t_2_assets_3220417373657473").select("day"), [("23",)])
 
 
 def test_a_refresh_needs_a_salt(tmp_path):
@@ -253,3 +256,77 @@ def test_a_refresh_needs_a_salt(tmp_path):
         refresh_lake(raw_zone(book(1, "a.xlsx", TEAM)), Lake.under(str(tmp_path)), june(24), "")
 
     assert not files_under(tmp_path)
+
+
+def test_labels_are_found_at_any_depth_and_never_among_the_data():
+    titles = [["Title"], ["Draft"], []] * 4
+    deep = [[*titles[:n], ["S.No", "Names"], [1, "Zed Three"]] for n in range(11)]
+    narrow = [[*titles[:n], ["Names"], ["Zed Two"], ["Zed Three"]] for n in range(11)]
+    glossary = [["Field", "Kind"], ["Name", "text"], ["Price", "number"]]
+    books = (book(n, f"{n}.xlsx", rows) for n, rows in enumerate([*deep, *narrow, glossary]))
+
+    rows = rows_of(screen_workbooks(raw_zone(*books), SALT).select("cells", "column_names"))
+
+    assert "zed" not in str(rows).lower()
+    assert sum(masked("Zed Three") in cells for cells, _ in rows) == 22
+    assert (("Price", "number"), ("field", "kind")) in rows
+
+
+def test_a_lake_keeps_datasets_apart_and_treats_all_columns_alike(spark, tmp_path):
+    lake = Lake.under(str(tmp_path), "apart")
+    names = [f"c{n}" for n in range(299)] + ["größe_(m²)" * 9]
+    wide = [[names[at : at + 20], list(range(at, at + 20))] for at in range(0, 300, 20)]
+    folders = ["Teams", "teams", "Teams Files", "人事", "資産", "Log Audit"]
+    zone = raw_zone(
+        *(book(at, f"Wide/{at}.xlsx", rows) for at, rows in enumerate(wide)),
+        *(book(20 + at, f"{name}/a.xlsx", TEAM[:2]) for at, name in enumerate(folders)),
+    )
+
+    refresh_lake(zone, lake, june(24), SALT)
+
+    catalog = Catalog(spark, f"{lake.logs}/catalog/curated").columns()
+    assert_rows(catalog.where("table_name = 'wide'").select("column_name"), zip(names))
+    stored = spark.table("apart.wide").toArrow()
+    assert [stored[name].drop_null()[0].as_py() for name in names] == list(map(str, range(300)))
+    tables = {row.table_name for row in catalog.collect()} - {"wide"}
+    sources = [row.source for name in tables for row in spark.table(f"apart.{name}").collect()]
+    assert sorted(sources) == sorted(f"{name}/a.xlsx" for name in folders) and len(tables) == 6
+    assert spark.sql("SELECT * FROM apart.schema_change_detection").count() == 21
+
+
+def test_a_refresh_retires_renamed_sheets_and_logs_changed_types(spark, tmp_path):
+    lake = Lake.under(str(tmp_path), "renamed")
+    zone = raw_zone(
+        book(1, "T/a.xlsx", [["Id", "Desk"], [1, 4]]),
+        upload(2, "raw/T/a.xlsx", workbook({"Old": TEAM}), june(24)),
+        upload(3, "raw/T/a.xlsx", workbook({"List": [["Id", "Desk"], [1, "north"]]}), june(24, 5)),
+    )
+
+    for run_at in (june(23), june(24, 1), june(24, 7)):
+        refresh_lake(zone, lake, run_at, SALT)
+
+    paths = [row.path for row in open_zone(spark, lake.processed, "processed/").collect()]
+    assert len(paths) == 4 and "Old" not in str(paths)
+    [change] = rows_of(schema_changes(spark.table("renamed.log_audit")))
+    assert {"desk", "RETYPED", "long", "string"} <= set(change)
+
+
+def test_a_full_and_an_incremental_export_leave_one_file_per_sheet(spark, tmp_path):
+    processed = str(tmp_path / "processed")
+    first = upload(1, "raw/T/My Book.xlsx", workbook({"L 1": TEAM, "Old": TEAM}))
+    second = upload(2, "raw/T/My Book.xlsx", workbook({"L 1": TEAM, "New": TEAM}), june(2))
+
+    export_workbooks(raw_zone(first), processed)
+    bookmarks.ingest_pending(raw_zone(first, second), processed, str(tmp_path / "bookmarks"))
+
+    assert_rows(
+        open_zone(spark, processed, "processed/").select("path"),
+        [("processed/T/My_Book/L_1.csv",), ("processed/T/My_Book/New.csv",)],
+    )
+
+
+def test_no_query_has_a_default_salt(spark, sample_dir, monkeypatch):
+    monkeypatch.delenv("SNAPLAKE_SALT")
+
+    with pytest.raises(ValueError, match="salt"):
+        queries.lake_refresh(spark, sample_dir)

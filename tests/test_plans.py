@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from snaplake.plans.defaults import DEMO_SALT
+from snaplake.operators.snapshots import latest_snapshot
 from snaplake.plans.index import all_queries
-from snaplake.plans.ingest.screening import screen_sheets
+from snaplake.plans.ingest.screening import screen_workbooks
 from snaplake.plans.reports import queries as reports
 from snaplake.sinks.daily import DailyTable
+from snaplake.sources import zones
 from snaplake.sources.tables import read_table
-from snaplake.sources.workbooks import data_sheets, decode_workbooks
+from tests.builders import DEMO_SALT
 from tests.compare import assert_rows, physical_plan, rows_of
 
 QUERIES = all_queries()
@@ -55,13 +56,46 @@ def test_listing_files_reads_no_content(spark, sample_dir, configured):
 def test_each_csv_file_is_checked_once(spark, sample_dir):
     plan = physical_plan(QUERIES["csv_scan"](spark, sample_dir))
 
-    # There is one branch for small files and one for large ones.
-    assert plan.count("A record has more fields than the header") == 2
+    assert plan.count("A record has more fields than the header") == 1
 
 
 def test_cells_are_not_masked_again_in_a_filter(spark, sample_dir):
-    sheets = data_sheets(decode_workbooks(read_table(spark, sample_dir, "raw_files")))
-
-    plan = physical_plan(screen_sheets(sheets, DEMO_SALT))
+    plan = physical_plan(screen_workbooks(read_table(spark, sample_dir, "raw_files"), DEMO_SALT))
 
     assert "sha2" in plan and not re.search("Filter .*sha2", plan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_workbook_bytes_are_shuffled_once(
+    spark, sample_dir, configured, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(zones, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(zones, "BYTES_PER_TASK", 10_000)
+    files = read_table(spark, sample_dir, "raw_files")
+
+    def exchanges_of_content(node):
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        own = node.nodeName() == "Exchange" and "content#" in node.output().toString()
+        return own + sum(map(exchanges_of_content, children))
+
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(plain):
+        newest = zones.newest_versions(files)
+        plan = newest._jdf.queryExecution().executedPlan()
+
+    assert exchanges_of_content(plan) == 1
+    chosen = rows_of(zones.newest_version_ids(files).select("version_id", "size_bytes"))
+    assert plan.outputPartitioning().numPartitions() >= sum(dict(chosen).values()) // 10_000 > 2
+    assert_rows(newest.select("version_id", "size_bytes"), chosen)
+
+
+def test_the_latest_snapshot_opens_no_older_day(spark, awkward_dir, tmp_path):
+    roster = read_table(spark, awkward_dir, "roster")
+    DailyTable(spark, f"{tmp_path}/roster.parquet").replace_days(roster)
+    # An old day's file is corrupted on purpose, so that opening it would fail the query.
+    (old := tmp_path / "roster.parquet/year=2001/month=01/day=01").mkdir(parents=True)
+    (old / "junk.parquet").write_text("made up")
+
+    latest = latest_snapshot(read_table(spark, str(tmp_path), "roster"))
+
+    assert_rows(latest, rows_of(latest_snapshot(roster)))

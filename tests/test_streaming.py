@@ -1,19 +1,20 @@
 """Streams reach the same result for any order and batching, and across a crash."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from snaplake.plans.defaults import DEMO_SALT
+from snaplake import workspace
 from snaplake.plans.index import all_queries, equivalent_sql
 from snaplake.sources.tables import stream_table
 from snaplake.streaming.feed import MemberUpsert, QualityReport, SnapshotLoad
 from snaplake.streaming.files import CsvConversion, WorkbookIngest
 from snaplake.streaming.monitors import DomainDrift, VolumeAlerts
 from tests import naive
-from tests.builders import arrow_table, on
+from tests.builders import DEMO_SALT, arrow_table, june, on, upload
 from tests.compare import assert_rows, files_under, rows_of, run_sql
 
 
@@ -99,13 +100,17 @@ def test_csv_conversion(run_disturbed, expected):
     assert written == {key for _, _, key, _, _ in outcomes if key}
 
 
-def test_workbook_ingest(run_disturbed, expected, awkward_dir):
+def test_workbook_ingest(run_disturbed, expected, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "checkpoint_root", lambda _: str(tmp_path / "scratch"))
+
     job = run_disturbed(WorkbookIngest, "raw_files")
 
     assert_rows(job.result(), expected("stream_workbook_ingest"))
-    newest = naive.newest_uploads(awkward_dir)
-    broken = {(each["version_id"],) for each in newest if naive.grids(each["content"]) is None}
-    assert broken and broken <= set(rows_of(job.unreadable.read().select("version_id")))
+    uploads = naive.table(awkward_dir, "raw_files")
+    books = [each for each in uploads if re.fullmatch(r"(?s)raw/.*\.(?i:xlsx)", each["path"])]
+    broken = [(each["version_id"],) for each in books if naive.grids(each["content"]) is None]
+    assert_rows(job.unreadable.read().select("version_id"), broken)
+    assert broken and not files_under(tmp_path / "scratch")
 
 
 @pytest.fixture
@@ -121,6 +126,32 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_clashing_and_unwritable_files_do_not_stop_the_conversion(spark, tmp_path, deliver):
+    job = CsvConversion(spark, str(tmp_path / "job"))
+
+    for stems in (["b.csv", "x" * 250], ["b.parquet"]):
+        files = [upload(0, f"processed/T/{stem}.csv", b"a\n1\n") for stem in stems]
+        totals = deliver(job, "processed_files", files)
+
+    assert_rows(totals, [("T", "undated", 2, 1, 2)])
+    assert len(files_under(tmp_path / "job/curated-parquet")) == 2
+
+
+def test_one_sheets_delivery_rewrites_only_its_bucket(spark, tmp_path, deliver):
+    job = SnapshotLoad(spark, str(tmp_path / "job"))
+
+    def files_after(sources, hour):
+        run = {"sheet": "s", "processed_at": june(1, hour), "received_at": june(1, hour)}
+        rows = [run | {"row_id": 10 * hour + at, "source": name} for at, name in enumerate(sources)]
+        deliver(job, "roster_feed", rows)
+        return set(files_under(job.snapshots.root, "*.parquet"))
+
+    before, after = files_after("abcdefgh", 1), files_after("a", 2)
+
+    assert len(before) > 2 and len(before - after) == len(after - before) == 1
+    assert job.snapshots.read().count() == 8
+
+
 def test_a_late_day_withdraws_an_alert(spark, tmp_path, deliver):
     job = VolumeAlerts(spark, str(tmp_path / "job"))
 
