@@ -22,7 +22,7 @@ USUAL_SHARE = 0.1
 WEIGHTS = {"header": 0.3, "word": 0.35, "shape": 0.35}
 MIN_SCORE = 0.45
 # Columns of numbers all look alike, so they match only if their headers are this similar too.
-MIN_HEADER_FOR_NUMBERS = 0.5
+MIN_HEADER_FOR_NUMBERS = 0.6
 
 _PLACE = ["dataset", "layout", "column_name"]
 _TARGET = ["dataset", "table_column"]
@@ -164,11 +164,19 @@ def _scores(profiles: DataFrame, places: DataFrame) -> DataFrame:
     }
     weighted = sum(evidence[kind] * weight for kind, weight in WEIGHTS.items())
     of_numbers = F.when(F.col("feature") == "true", F.greatest("share", "usual_share"))
-    doubtful = (total("number", of_numbers) > 0.5) & (evidence["header"] < MIN_HEADER_FOR_NUMBERS)
+    alike = F.greatest(evidence["header"], _abbreviation(own, other)) >= MIN_HEADER_FOR_NUMBERS
+    doubtful = (total("number", of_numbers) > 0.5) & ~alike
     score = F.when(own == other, 1.0).when(~doubtful, F.round(weighted, 6)).otherwise(0.0)
     return met.groupBy(*_PLACE, "table_column").agg(score.alias("score"))
 
 
+def _abbreviation(own: Column, other: Column) -> Column:
+    """For names with one initial, the share of the shorter one that the longer has in order."""
+    shorter, longer = (pick(F.length(own), F.length(other)) for pick in (F.least, F.greatest))
+    kept = F.try_divide(longer - F.levenshtein(own, other), shorter)
+    return F.when(F.left(own, F.lit(1)) == F.left(other, F.lit(1)), kept)
+
+
 def _not_side_by_side(scores: DataFrame, places: DataFrame) -> DataFrame:
     """Drop the pairs of names that some file has both of, since those are different columns.
 

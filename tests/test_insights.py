@@ -240,7 +240,7 @@ def test_renamed_columns_land_in_one_column_but_lookalikes_do_not(spark, tmp_pat
 
 def test_columns_of_numbers_match_only_under_a_similar_header(spark):
     values = b"".join(b"Ann Oak,%d\n" % number for number in range(9))
-    headers = ["Quantity"] * 30 + ["Check", "Quantité", ""]
+    headers = ["Qty"] * 30 + ["Check", "Quantité", ""]
     contents = (f"Names,{header}\n".encode() + values for header in headers)
     files = [upload(0, f"processed/T/{at}.csv", content) for at, content in enumerate(contents)]
 
@@ -248,5 +248,5 @@ def test_columns_of_numbers_match_only_under_a_similar_header(spark):
 
     assert_rows(
         matches.select("column_name", "table_column"),
-        [("check", "check"), ("quantité", "quantity"), ("unnamed:_1", "unnamed:_1")],
+        [("check", "check"), ("quantité", "qty"), ("unnamed:_1", "unnamed:_1")],
     )
