@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from snaplake.filesystem import exists, is_committed, numbered_folders, write_committed
 from snaplake.functions.days import DAY, partition_folder
-from snaplake.workspace import empty_frame
+from snaplake.workspace import empty_frame, materialize
 
 
 class _Log:
@@ -31,6 +31,10 @@ class _Log:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*folders).select(*self.columns, "batch")
 
+    def _read_existing(self, places: Iterable[str]) -> DataFrame:
+        folders = (f"{self.root}/{place}" for place in places)
+        return self._read([folder for folder in folders if exists(self.spark, folder)])
+
 
 class DailyLog(_Log):
     """An append-only table in folders '<day>/batch=N', so that reading a day lists no other."""
@@ -43,9 +47,37 @@ class DailyLog(_Log):
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, or of all, with a column `batch`."""
-        places = [""] if days is None else map(partition_folder, days)
-        folders = (f"{self.root}/{place}" for place in places)
-        return self._read([folder for folder in folders if exists(self.spark, folder)])
+        return self._read_existing([""] if days is None else map(partition_folder, days))
+
+
+class BucketLog(_Log):
+    """An append-only table in folders 'bucket=B/batch=N', so that a key's past is in one bucket.
+
+    The number of buckets must stay the same for the life of the folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int
+    ):
+        super().__init__(spark, root, schema)
+        self.keys = list(keys)
+        self.buckets = buckets
+        self._bucket = F.pmod(F.xxhash64(*keys), buckets).alias("bucket")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's rows, and return them as stored, with a column `batch`."""
+        placed = rows.select(*self.columns, self._bucket, F.lit(batch_id).alias("batch"))
+        writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        return self._read_existing(f"bucket={n}/batch={batch_id}" for n in range(self.buckets))
+
+    def history(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the keys in `wanted`, with a column `batch`. No other bucket is listed."""
+        hit = [f"bucket={row.bucket}" for row in wanted.select(self._bucket).distinct().collect()]
+        rows = self._read_existing(hit)
+        if not hit:
+            return rows
+        return rows.join(materialize(wanted.select(*self.keys), "keys"), self.keys, "left_semi")
 
 
 class BatchLog(_Log):

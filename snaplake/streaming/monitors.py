@@ -1,67 +1,90 @@
 """Streaming jobs that compare each day with the one before.
 
-A late day changes the comparison for the day after it too, so these jobs store one value per key
-and day, from which a key can be judged again.
+Days that arrive in order only extend a key's stored summary. A late day changes the comparison for
+the day after it too, so these jobs also log each key's days in one of several `buckets`. A key that
+gets a late day is judged again from its own bucket.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.days import day_date
+from snaplake.functions.days import day_date, day_parts
 from snaplake.functions.ratios import USUAL_VOLUME, VolumeBand
 from snaplake.operators.changes import with_previous
 from snaplake.operators.sheets import SHEET
-from snaplake.plans.history.workbooks import SHEET_DAY, last_logged_rows
+from snaplake.plans.history.workbooks import last_logged_rows
 from snaplake.plans.members import daily_domains, dated_members
-from snaplake.sinks.batches import BatchLog, KeyedTable
-from snaplake.sources.tables import DAY_FIELDS
+from snaplake.sinks.batches import BucketLog, KeyedTable
 from snaplake.streaming.job import StreamJob
-from snaplake.workspace import materialize
+
+BUCKETS = 16
 
 
 class VolumeAlerts(StreamJob):
-    """Keeps alerts on sheets whose logged rows left the band. Late runs can withdraw them."""
+    """Keeps alerts on sheets whose logged rows left the band. Late runs can withdraw them.
+
+    A sheet's summary holds its alerts, at most one a day, and its two newest days. So neither a
+    new day nor another run on the newest one needs the log.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, band: VolumeBand = USUAL_VOLUME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        band: VolumeBand = USUAL_VOLUME,
+        buckets: int = BUCKETS,
+    ):
         super().__init__(spark, root)
         self.band = band
-        sheet = "source string, sheet string"
-        counts = f"{sheet}, {DAY_FIELDS}, logged_rows bigint"
-        self.counts = KeyedTable(spark, f"{root}/counts", counts, SHEET_DAY)
-        alert = f"{DAY_FIELDS}, row_count bigint, prev_count bigint, status string"
-        alerts = f"{sheet}, alerts array<struct<{alert}>>"
-        self.alerts = KeyedTable(spark, f"{root}/alerts", alerts, SHEET)
+        sheet, day = "source string, sheet string", "date date, row_count bigint"
+        self.counts = BucketLog(spark, f"{root}/counts", f"{sheet}, {day}", SHEET, buckets)
+        alert = f"{day}, prev_count bigint, status string"
+        summary = f"{sheet}, recent array<struct<{day}>>, alerts array<struct<{alert}>>"
+        self.alerts = KeyedTable(spark, f"{root}/alerts", summary, SHEET)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return last_logged_rows(stream)
+        counts = last_logged_rows(stream)
+        return counts.select(*SHEET, day_date(), F.col("logged_rows").alias("row_count"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.counts.upsert(batch, batch_id).select(*SHEET).distinct()
-        series = self.counts.read().join(touched, SHEET, "left_semi").select("*", day_date())
-        count, previous = F.col("logged_rows"), F.col("prev_count")
-        status = self.band.breach(count, previous)
-        alert = F.struct(
-            "year", "month", "day", count.alias("row_count"), previous, status.alias("status")
+        fresh = self.counts.append(batch, batch_id)
+        starts = fresh.groupBy(*SHEET).agg(F.min("date").alias("start"))
+        known = self.alerts.read(before=batch_id).join(starts, SHEET)
+        start = F.col("start")
+        recent = known.select(*SHEET, F.inline("recent"), F.lit(-1).alias("batch"))
+        history = self.counts.history(known.where(start <= F.get("recent", 1)["date"]))
+        judged = self._judge(fresh.unionByName(recent).unionByName(history))
+
+        settled = F.filter("alerts", lambda alert: alert["date"] < start)
+        revised = F.filter("found", lambda alert: alert["date"] >= start)
+        alerts = F.coalesce(F.concat(settled, revised), "found")
+        sheets = judged.join(known.drop("recent"), SHEET, "left")
+        self.alerts.upsert(sheets.withColumn("alerts", alerts), batch_id)
+
+    def _judge(self, counts: DataFrame) -> DataFrame:
+        """Each sheet's `recent` days and the alerts `found`. A day's latest batch counts."""
+        days = counts.groupBy(*SHEET, "date").agg(F.max_by("row_count", "batch").alias("row_count"))
+        status = self.band.breach(F.col("row_count"), F.col("prev_count"))
+        alert = F.struct("date", "row_count", "prev_count", status.alias("status"))
+        newest_first = F.sort_array(F.collect_list(F.struct("date", "row_count")), asc=False)
+        sheets = with_previous(days, SHEET, prev_count="row_count").groupBy(*SHEET)
+        return sheets.agg(
+            F.slice(newest_first, 1, 2).alias("recent"),
+            F.collect_list(F.when(status.isNotNull(), alert)).alias("found"),
         )
-        # A sheet's alerts, at most one a day, are one row. Replacing it withdraws the stale ones.
-        sheets = with_previous(series, SHEET, prev_count="logged_rows").groupBy(*SHEET)
-        alerts = sheets.agg(F.collect_list(F.when(status.isNotNull(), alert)).alias("alerts"))
-        self.alerts.upsert(alerts, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(*SHEET, F.inline("alerts"))
+        alerts = self.alerts.read().select(*SHEET, F.inline("alerts"))
+        return alerts.select(*SHEET, *day_parts(), "row_count", "prev_count", "status")
 
 
 class DomainDrift(StreamJob):
-    """Keeps each member's current domain, their number of changes, and their latest change.
-
-    Days that arrive in order only extend a member's stored summary. The log of all days is read
-    only for the members who got a late one.
-    """
+    """Keeps each member's current domain, their number of changes, and their latest change."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         super().__init__(spark, root)
-        self.labels = BatchLog(spark, f"{root}/labels", "s_no bigint, date date, domain string")
+        labels = "s_no bigint, date date, domain string"
+        self.labels = BucketLog(spark, f"{root}/labels", labels, ["s_no"], buckets)
         members = (
             "s_no bigint, last_seen date, domain string, changes bigint, changed_on date, "
             "previous_domain string"
@@ -77,11 +100,8 @@ class DomainDrift(StreamJob):
         known = self.members.read(before=batch_id).join(starts, "s_no")
         in_order = F.col("start") > F.col("last_seen")
         summaries = known.where(in_order).withColumnRenamed("last_seen", "date").drop("start")
-        late = known.where(~in_order).select("s_no")
-        if not late.isEmpty():
-            history = self.labels.read().join(materialize(late, "late"), "s_no", "left_semi")
-            fresh = daily_domains(fresh.union(history))
-        days = summaries.unionByName(fresh, allowMissingColumns=True)
+        labels = daily_domains(fresh.unionByName(self.labels.history(known.where(~in_order))))
+        days = summaries.unionByName(labels, allowMissingColumns=True)
         self.members.upsert(_summarise(days), batch_id)
 
     def result(self) -> DataFrame:

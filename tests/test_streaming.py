@@ -178,6 +178,46 @@ def test_days_in_order_extend_a_summary_and_late_ones_revise_it(spark, tmp_path,
     assert summary_after({"04": "a"}) == ("d", 3, 5, "a")
 
 
+def spoil(files):
+    """Corrupt files on purpose, so that opening one of them would fail the stream."""
+    assert files
+    for file in files:
+        file.write_text("made up")
+
+
+def test_runs_in_order_and_reruns_of_the_newest_day_read_no_log(spark, tmp_path, deliver):
+    job = VolumeAlerts(spark, str(tmp_path / "job"))
+
+    def alerts_after(hour, counts):
+        run = {"source": "a", "sheet": "s", "processed_at": f"2026-06-09T{hour}:30:00"}
+        rows = [run | on(f"2026-06-{day}") | {"valid_rows": n} for day, n in counts.items()]
+        alerts = dict(rows_of(deliver(job, "audit_runs", rows).select("day", "status")))
+        spoil(list(tmp_path.glob("job/counts/**/*.parquet")))
+        return alerts
+
+    assert alerts_after("00", {"01": 100, "02": 10, "03": 90}) == {
+        "02": "DROPPED",
+        "03": "INCREASED",
+    }
+    assert alerts_after("06", {"03": 11}) == {"02": "DROPPED"}
+    assert alerts_after("12", {"04": 1}) == {"02": "DROPPED", "04": "DROPPED"}
+
+
+def test_a_late_day_reads_only_its_members_bucket(spark, tmp_path, deliver):
+    job = DomainDrift(spark, str(tmp_path / "job"))
+
+    def changes_after(members, day, domain):
+        rows = [{"s_no": s_no, "domain": domain, **on(f"2026-06-{day}")} for s_no in members]
+        return deliver(job, "roster", rows).where("changes > 0").select("s_no", "previous_domain")
+
+    changes_after([1], "02", "b")
+    (own,) = tmp_path.glob("job/labels/bucket=*")
+    changes_after(range(20), "03", "b")
+    spoil([file for file in own.parent.rglob("*.parquet") if own not in file.parents])
+
+    assert_rows(changes_after([1], "01", "a"), [(1, "a")])
+
+
 def test_a_job_with_an_interval_keeps_running(spark, awkward_dir, tmp_path, expected):
     job = MemberUpsert(spark, str(tmp_path))
     assert job.result().isEmpty()
