@@ -1,7 +1,7 @@
 """Picking and comparing days of a table in which every day is a full copy."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,9 +42,21 @@ def _folder_days(rows: DataFrame) -> set[date]:
 
 
 def month_end_snapshots(rows: DataFrame) -> DataFrame:
-    """The rows of each month's last day, pruned to those partitions."""
-    last_days = {(day.year, day.month): day for day in days_of(rows)}
-    return rows.where(on_days(last_days.values()))
+    """The rows of each month's last day, pruned to those partitions.
+
+    In a table of day folders, a month's earlier days are opened only if its last folder has no row.
+    """
+    eligible = rows
+    if folders := _folder_days(rows):
+        ends = days_of(rows.where(on_days(_month_ends(folders))))
+        settled = {day.replace(day=1) for day in ends}
+        earlier = [day for day in folders.difference(ends) if day.replace(day=1) in settled]
+        eligible = rows.where(~on_days(earlier))
+    return rows.where(on_days(_month_ends(days_of(eligible))))
+
+
+def _month_ends(days: Iterable[date]) -> list[date]:
+    return list({(day.year, day.month): day for day in sorted(days)}.values())
 
 
 def rows_only_on(rows: DataFrame, keys: Sequence[str], day: date, other: date) -> DataFrame:

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from snaplake.operators.snapshots import latest_snapshot
+from snaplake.operators.snapshots import latest_snapshot, month_end_snapshots
 from snaplake.plans.index import all_queries
 from snaplake.plans.ingest.screening import screen_workbooks
 from snaplake.plans.reports import queries as reports
 from snaplake.sinks.daily import DailyTable
 from snaplake.sources import zones
 from snaplake.sources.tables import read_table
-from tests.builders import DEMO_SALT
+from tests.builders import DEMO_SALT, frame, on
 from tests.compare import assert_rows, physical_plan, rows_of
 
 QUERIES = all_queries()
@@ -99,3 +99,16 @@ def test_the_latest_snapshot_opens_no_older_day(spark, awkward_dir, tmp_path):
     latest = latest_snapshot(read_table(spark, str(tmp_path), "roster"))
 
     assert_rows(latest, rows_of(latest_snapshot(roster)))
+
+
+def test_month_ends_open_earlier_days_only_where_the_last_has_no_row(spark, tmp_path):
+    keys = {"2026-05-31": 1, "2026-06-28": 2, "2026-06-29": 3, "2026-06-30": None}
+    roster = frame("roster", [{"s_no": key, **on(day)} for day, key in keys.items()])
+    DailyTable(spark, f"{tmp_path}/roster.parquet").replace_days(roster)
+    # An earlier day's file is corrupted on purpose, so that opening it would fail the query.
+    (earlier := tmp_path / "roster.parquet/year=2026/month=05/day=30").mkdir()
+    (earlier / "junk.parquet").write_text("made up")
+
+    ends = month_end_snapshots(read_table(spark, str(tmp_path), "roster").dropna(subset="s_no"))
+
+    assert_rows(ends.select("s_no"), [(1,), (3,)])
