@@ -16,7 +16,7 @@ from snaplake.operators.skew import splittable_join
 from snaplake.plans.defaults import CUTOFF
 from snaplake.plans.members import ATTRIBUTES, keyed
 from snaplake.plans.reports.membership import membership_diff
-from snaplake.sinks.daily import DailyTable
+from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.exports import export_result
 from snaplake.sources.tables import DAY_FIELDS
 from snaplake.sources.workbooks import data_rows, data_sheets, decode_newest_readable
@@ -75,7 +75,7 @@ def backfill_snapshots(
     for offset in range(0, len(due), DAYS_PER_WRITE):
         some = due[offset : offset + DAYS_PER_WRITE]
         sheets = sheets_in_force(raw_zone.where(is_workbook()), some)
-        table.replace_days(data_rows(sheets, *DAY, *SHEET, "version_id", "header"), some)
+        table.replace_days(by_day(data_rows(sheets, *DAY, *SHEET, "version_id", "header")), some)
     stored = table.read(f"source string, sheet string, version_id bigint, {DAY_FIELDS}")
     counts = stored.where(on_days(days)).groupBy(*DAY, *SHEET, "version_id")
     return counts.agg(F.count("*").alias("data_rows"))

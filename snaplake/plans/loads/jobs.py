@@ -29,7 +29,7 @@ from snaplake.plans.loads.feed import (
     with_day,
 )
 from snaplake.plans.members import ATTRIBUTES, keyed
-from snaplake.sinks.daily import DailyTable
+from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.versioned import VersionedTable
 from snaplake.workspace import materialize, run_concurrently
 
@@ -51,7 +51,7 @@ def load_daily(feed: DataFrame, lake: str, salt: str) -> DataFrame:
     """
     spark = feed.sparkSession
     deliveries = materialize(last_deliveries(feed), "deliveries")
-    screened = materialize(masked(rows_of(screen_feed(feed), deliveries), salt), "screened")
+    screened = materialize(masked(screen_feed(rows_of(feed, deliveries)), salt), "screened")
     days = days_of(deliveries)
 
     roster, reports = (DailyTable(spark, f"{lake}/{name}") for name in (ROSTER, VALIDATION_REPORTS))
@@ -94,7 +94,7 @@ def write_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:
 
 def write_full_snapshots(feed: DataFrame, table: DailyTable) -> DataFrame:
     """Store each day with the sheets that its runs skipped, so that nobody seems to have left."""
-    return table.updated_with(carry_forward(feed))
+    return table.updated_with(by_day(carry_forward(feed)))
 
 
 def upsert_members(feed: DataFrame, roster: DataFrame, folder: str) -> DataFrame:
