@@ -1,10 +1,10 @@
 """Removing repeated substrings with one FM-index per shard.
 
-A shard's index holds its distinct passages as a Burrows-Wheeler transform in a wavelet tree, at
-1.5 bits per level and word. All its passages are streamed through that index from right to left.
-Backward search gives their matching statistics, as in Ohlebusch et al., "Computing Matching
-Statistics and Maximal Exact Matches on Compressed Full-Text Indexes" (2010), here counting only
-matches in earlier documents. Those that reach the threshold are removed.
+A shard's index holds its distinct passages as a Burrows-Wheeler transform in an entropy-shaped
+wavelet tree, and keeps neither their text nor a suffix array. All its passages are streamed through
+that index from right to left. Backward search gives their matching statistics, as in Ohlebusch et
+al., "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes"
+(2010), here counting only matches in earlier documents. Those that reach the threshold are removed.
 
 All passages of a shard take their steps together, as NumPy vectors.
 """
@@ -39,28 +39,66 @@ def repeated_windows(shard: Shard, window: int) -> np.ndarray:
 
 
 class WaveletTree:
-    """Counts a symbol in any prefix of a sequence. Its nodes lie level by level, as a matrix."""
+    """Counts a symbol in any prefix of a sequence, which it stores within a bit of its entropy.
+
+    A symbol's leaf is as deep as its Shannon code is long, so common words take few bits and few
+    steps. The nodes lie level by level, as a matrix in which a level's leaves come last.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet: int) -> None:
+        counts = np.bincount(symbols, minlength=alphabet)
+        code_lengths = np.frexp((len(symbols) - 1) // counts.clip(1))[1].clip(1)
+        self._depths = np.where(counts > 0, code_lengths, 0).astype(np.int8)
+        self._codes = _leaf_codes(self._depths)
+        self._leaf_starts = np.zeros(alphabet, np.int32)
         self._levels = []
-        for bit in range((alphabet - 1).bit_length()):
-            is_set = (symbols >> bit & 1).astype(bool)
+        for bit in range(self._depths.max()):
+            is_set = (self._codes >> bit & 1).astype(bool)[symbols]
             padded = np.pad(is_set, (0, 64 - len(symbols) % 64))
             cells = np.packbits(padded, bitorder="little").view("<u8")
             ones_before = bounds_of(np.bitwise_count(cells)).astype(np.int32)
             self._levels.append((cells, ones_before, len(symbols) - ones_before[-1]))
-            symbols = np.concatenate([symbols[~is_set], symbols[is_set]])
-        leaves = run_starts(symbols)
-        self._leaf_starts = np.zeros(alphabet, np.int64)
-        self._leaf_starts[symbols[leaves]] = leaves
+            below = np.concatenate([symbols.compress(~is_set), symbols.compress(is_set)])
+            symbols, ended = np.split(below, [counts[self._depths > bit + 1].sum()])
+            leaves = run_starts(ended)
+            self._leaf_starts[ended[leaves]] = len(symbols) + leaves
+
+    def stored_bits(self) -> int:
+        """The size of the bit vectors, to which the counts for `rank` add one half."""
+        return sum(64 * len(cells) for cells, _, _ in self._levels)
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its end. For an absent one, this is a constant."""
-        for bit, (cells, ones_before, zeros) in enumerate(self._levels):
-            cell, below = ends >> 6, ((1 << (ends & 63)) - 1).view(np.uint64)
+        """How often each symbol occurs before its end, or before each of a column of ends."""
+        depths = self._depths[symbols]
+        order = np.argsort(depths, kind="stable")
+        codes, places = self._codes[symbols[order]], ends.take(order, axis=-1)
+        for bit, arrived in enumerate(np.cumsum(np.bincount(depths))[:-1]):
+            (cells, ones_before, zeros), at = self._levels[bit], places[..., arrived:]
+            cell, below = at >> 6, ((1 << (at & 63)) - 1).view(np.uint64)
             ones = ones_before[cell] + np.bitwise_count(cells[cell] & below)
-            ends = np.where(symbols >> bit & 1, zeros + ones, ends - ones)
-        return ends - self._leaf_starts[symbols]
+            at[:] = np.where(codes[arrived:] >> bit & 1, zeros + ones, at - ones)
+        places[..., order] = places.copy()
+        return np.where(depths > 0, places - self._leaf_starts[symbols], 0)
+
+
+class MinimumTree:
+    """The minima of a sequence's pairs, of their pairs and so on, in twice its space."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._levels = [values]
+        while len(values := np.minimum(values[:-1:2], values[1::2])):
+            self._levels.append(values)
+
+    def any_below(self, low: np.ndarray, high: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each range, from `low` up to `high`, has a value below its limit."""
+        found, lanes = np.zeros(len(limits), bool), np.arange(len(limits))
+        for values in self._levels:
+            if not len(unsettled := np.flatnonzero((low < high) & ~found[lanes])):
+                break
+            lanes, low, high = lanes[unsettled], low[unsettled], high[unsettled]
+            found[lanes] = np.minimum(values[low], values[high - 1]) < limits[lanes]
+            low, high = (low + 1) >> 1, high >> 1
+        return found
 
 
 class FmIndex:
@@ -74,14 +112,10 @@ class FmIndex:
         self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1], alphabet)
         self._smaller_symbols = bounds_of(np.bincount(text, minlength=alphabet))
-        self._common = np.concatenate([[-1], common, [-1]]).astype(np.int32)
+        self._common = _compact(np.concatenate([[-1], common, [-1]]))
         self._opens = _previous_smaller(self._common)
         self._closes = self._size - _previous_smaller(self._common[::-1])[::-1]
-        # Row k has the least age among the 2**k suffixes from each rank on.
-        self._least_ages = np.empty((self._size.bit_length(), self._size), np.int32)
-        self._least_ages[0] = np.repeat(ages, lengths + 1)[suffixes]
-        for level, row in enumerate(self._least_ages[:-1]):
-            self._least_ages[level + 1] = np.minimum(row, np.roll(row, -(1 << level)))
+        self._ages = MinimumTree(np.repeat(_compact(ages), lengths + 1)[suffixes])
 
     def matching_statistics(
         self, symbols: np.ndarray, bounds: np.ndarray, ages: np.ndarray, threshold: int = 1
@@ -102,8 +136,7 @@ class FmIndex:
             (_, age, at, length), ranges = lanes[:4], lanes[4:]
             symbol = symbols[at - 1]
             narrowed = self._smaller_symbols[symbol] + self._transform.rank(symbol, ranges)
-            grows = narrowed[0] < narrowed[1]
-            grows[grows] = self._least_age(*narrowed[:, grows]) < age[grows]
+            grows = self._ages.any_below(*narrowed, age)
             np.copyto(ranges, narrowed, where=grows)
             stuck = ~grows & (length > 0)
             length[stuck], ranges[0, stuck], ranges[1, stuck] = self._shorten(*ranges[:, stuck])
@@ -111,16 +144,27 @@ class FmIndex:
             at -= ~stuck
             statistics[at[grows]] = length[grows]
 
-    def _least_age(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        table, level = self._least_ages, np.frexp(high - low)[1] - 1
-        return np.minimum(table[level, low], table[level, high - (1 << level)])
-
     def _shorten(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
         """The length and range of the longest prefix of a match that more suffixes have."""
         border = np.where(self._common[low] >= self._common[high], low, high)
         return self._common[border], self._opens[border], self._closes[border]
 
 
+def _leaf_codes(depths: np.ndarray) -> np.ndarray:
+    """Prefix-free codes of the given lengths, low bit first, that end at a level's last nodes."""
+    codes, nodes = np.zeros(len(depths), np.int32), np.zeros(1, np.int32)
+    for bit in range(depths.max()):
+        ending = np.flatnonzero(depths == bit + 1)
+        children = np.concatenate([nodes, nodes | 1 << bit])
+        nodes, codes[ending] = np.split(children, [len(children) - len(ending)])
+    return codes
+
+
+def _compact(values: np.ndarray) -> np.ndarray:
+    """Integers from -1 up, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(-1 - int(values.max(initial=0))))
+
+
 def _suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes, by prefix doubling, and the common prefix of each two neighbours.
 
@@ -151,4 +195,4 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     pending = np.arange(1, len(values) - 1)
     while len(pending := pending[values[found[pending]] >= values[pending]]):
         found[pending] = found[found[pending]]
-    return found
+    return found.astype(np.int32)

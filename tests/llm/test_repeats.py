@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from snaplake.llm import passages, queries
 from snaplake.llm.arrays import bounds_of
-from snaplake.llm.fm_index import FmIndex, WaveletTree, remove_repeated_substrings
+from snaplake.llm.fm_index import FmIndex, MinimumTree, WaveletTree, remove_repeated_substrings
 from snaplake.llm.sparse_suffixes import remove_repeated_passages
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, rank, read_rows, words_of
@@ -76,11 +76,41 @@ def test_the_wavelet_tree_counts_every_prefix(symbols):
     tree = WaveletTree(np.array(symbols * 3), 10)
     ends = np.arange(3 * len(symbols) + 1)
 
-    for symbol in set(symbols):
+    for symbol in range(10):
         counted = tree.rank(np.full(len(ends), symbol), ends)
         assert counted.tolist() == bounds_of(np.array(symbols * 3) == symbol).tolist()
 
 
+def test_the_wavelet_tree_stays_within_a_bit_of_the_entropy():
+    symbols = np.random.default_rng(3).zipf(1.5, 100_000) % 30_000
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    entropy = -shares @ np.log2(shares)
+
+    assert WaveletTree(symbols, 30_000).stored_bits() / len(symbols) < entropy + 1 < 7
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 9), min_size=1, max_size=40), st.integers(0, 10))
+def test_the_minimum_tree_searches_every_range(values, limit):
+    low, high = np.triu_indices(len(values) + 1)
+
+    found = MinimumTree(np.array(values)).any_below(low, high, np.full(len(low), limit))
+
+    assert found.tolist() == [min(values[a:b], default=limit) < limit for a, b in zip(low, high)]
+
+
+@pytest.mark.parametrize("length", [127, 128, 300])
+def test_matches_and_ages_may_outgrow_a_byte(length):
+    symbols, lengths = np.tile(np.arange(1, length + 1), 3), np.full(3, length)
+    symbols[2 * length] = length + 1
+    ages = np.array([length - 1, length, 70_000])
+
+    index = FmIndex(symbols[: 2 * length], lengths[:2], ages[:2], length + 2)
+
+    found = index.matching_statistics(symbols, bounds_of(lengths), ages)
+    assert found.tolist() == [*[0] * length, *range(length, 0, -1), 0, *range(length - 1, 0, -1)]
+
+
 @settings(deadline=None, max_examples=200, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 3), st.text("123", min_size=1)), min_size=1))
 def test_matching_statistics_equal_brute_force(texts):
