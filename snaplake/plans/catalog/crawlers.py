@@ -10,6 +10,7 @@ from snaplake.functions.days import DAY, partition_parts
 from snaplake.functions.paths import CURATED, is_csv, path_partition, top_folder
 from snaplake.operators.schemas import COLUMN, PARTITION, observed_columns
 from snaplake.plans.catalog.store import Catalog
+from snaplake.plans.catalog.views import register_csv_views
 from snaplake.sinks.daily import DailyTable, by_day
 from snaplake.sinks.registry import DATABASE, create_database, register_table
 from snaplake.sources.csv_files import csv_headers
@@ -57,9 +58,13 @@ def crawl_curated(curated_zone: DataFrame, catalog: Catalog) -> DataFrame:
 def crawl_processed(
     processed_zone: DataFrame, catalog: Catalog, database: str = DATABASE
 ) -> DataFrame:
-    """Record each dataset folder as a table, and tell in how many files and days each column is."""
+    """Record each dataset folder as a table, and tell in how many files and days each column is.
+
+    Only headers are read. The rows become queryable through `register_csv_views`.
+    """
     csv_files = processed_zone.where(is_csv() & top_folder().isNotNull())
     columns = record_csv_tables(csv_headers(csv_files), catalog, database)
+    register_csv_views(csv_files, catalog.columns(), database)
     return columns.groupBy(F.col("table_name").alias("dataset"), "column_name").agg(
         F.sum("files").alias("files"),
         F.count("partition").alias("partitions"),

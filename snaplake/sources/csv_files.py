@@ -29,13 +29,18 @@ def csv_headers(files: DataFrame) -> DataFrame:
     return named.where(F.col("column_names").isNotNull())
 
 
-def csv_blocks(files: DataFrame, distinct_names: bool) -> tuple[DataFrame, DataFrame | None]:
+def csv_blocks(
+    files: DataFrame, distinct_names: bool, deferred: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """The blocks of small files, in order where they were read, and those of any large files.
 
     A block has `path`, `error`, `header`, `column_names`, `first_record` and `records`. Records are
     as wide as the header, with null for missing fields and null markers. A file without records
     gives one row without a block. So does a faulty file, which has an `error` and no header. With
     `distinct_names`, colliding column names are a fault too.
+
+    Large files are cut and checked at once, into a scratch table, unless that is `deferred` to each
+    use of the result.
     """
     steps = _header_steps() | {"error": _fault(distinct_names)}
     findings = [F.col(name) for name in ("error", "header", "column_names", "body")]
@@ -47,7 +52,8 @@ def csv_blocks(files: DataFrame, distinct_names: bool) -> tuple[DataFrame, DataF
     parts = in_parts(files.where(is_large), partial(pieces, PIECE_BYTES))
     count = F.size(csv_format.split_records(F.col("body"))).alias("count")
     checked = _examine(parts.repartition("path", "part"), steps, [*findings, F.col("part"), count])
-    return small, _blocks(_as_whole_files(materialize(checked, "csv-pieces")))
+    checked = checked if deferred else materialize(checked, "csv-pieces")
+    return small, _blocks(_as_whole_files(checked))
 
 
 def _as_whole_files(checked: DataFrame) -> DataFrame:
@@ -75,13 +81,13 @@ def _blocks(checked: DataFrame) -> DataFrame:
 
 
 def csv_records(
-    files: DataFrame, distinct_names: bool = False, keep_empty: bool = False
+    files: DataFrame, distinct_names: bool = False, keep_empty: bool = False, deferred: bool = False
 ) -> DataFrame:
     """`path`, `record_idx`, `header`, `column_names` and `fields` of all sound files' records.
 
     With `keep_empty`, every file that has no records gives one row without `fields`.
     """
-    small, large = csv_blocks(files, distinct_names)
+    small, large = csv_blocks(files, distinct_names, deferred)
     blocks = small if large is None else small.union(large)
     records = blocks.select("*", F.posexplode_outer("records").alias("at", "fields"))
     record_idx = F.col("first_record") + F.col("at")

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from snaplake.functions.paths import PROCESSED
 from snaplake.plans.catalog import queries
-from snaplake.plans.catalog.crawlers import publish_tables
+from snaplake.plans.catalog.crawlers import crawl_processed, publish_tables
 from snaplake.plans.catalog.store import Catalog
 from snaplake.sinks.registry import create_database, register_table
+from snaplake.sources import csv_files
 from snaplake.sources.tables import DAY_FIELDS, read_table
+from snaplake.sources.zones import open_zone
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan, rows_of
 
@@ -40,6 +43,40 @@ def test_a_processed_crawl_is_queryable_and_repeatable(spark, awkward_dir, tmp_p
     assert crawl() == crawl()
 
 
+@pytest.mark.parametrize("large_bytes", [20, csv_files.LARGE_FILE_BYTES])
+def test_crawled_datasets_are_read_in_place_by_header(spark, tmp_path, monkeypatch, large_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_bytes)
+    # The people and the unclosed quote are made up for the test.
+    files = {
+        "Teams/year=2026/month=06/day=01/a.csv": "S.No,Names\n1,Ann\n",
+        "Teams/year=2026/month=06/day=02/a.csv": 'Names,Source,s no\n"Bo,\nJr",hr,2\n',
+        "Teams/broken.csv": 'Names\n"Cy\n',
+        "Teams2/a.csv": "Desk\n4\n",
+    }
+    for path, text in files.items():
+        (tmp_path / "zone" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "zone" / path).write_text(text)
+    zone = open_zone(spark, str(tmp_path / "zone"), PROCESSED)
+
+    crawl_processed(zone, Catalog(spark, str(tmp_path / "catalog")), "viewed")
+    (tmp_path / "zone/Teams2/a.csv").write_text("Desk\n5\n")
+
+    assert_rows(
+        spark.sql("SELECT day, s_no, names, `sheet.source` FROM viewed_teams_csv"),
+        [("01", "1", "Ann", None), ("02", "2", "Bo,\nJr", "hr")],
+    )
+    assert_rows(spark.sql("SELECT sheet, desk FROM viewed_teams2_csv"), [("a", "5")])
+
+
+def test_a_crawled_view_has_the_rows_of_the_published_table(spark, sample_dir, tmp_path):
+    queries.crawl_processed_zone(spark, sample_dir, str(tmp_path / "catalog"), "twice")
+    queries.publish_dataset_tables(spark, sample_dir, str(tmp_path / "lake"), "twice")
+
+    stored = spark.table("twice.teams_text")
+    assert not stored.isEmpty()
+    assert_rows(spark.table("twice_teams_csv").to(stored.schema), rows_of(stored))
+
+
 def test_a_registered_table_ignores_sidecars_and_grows(spark, tmp_path):
     first = frame(f"n int, {DAY_FIELDS}", [(1, "2026", "06", "01")])
     second = frame(f"m string, {DAY_FIELDS}", [("x", "2026", "06", "02")])
