@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.functions.masking import SALT_VARIABLE, chosen_salt
 from snaplake.functions.paths import CURATED, PROCESSED, RAW
-from snaplake.plans.catalog import crawlers
+from snaplake.plans.catalog import crawlers, datasets
 from snaplake.plans.catalog.store import Catalog
 from snaplake.plans.index import all_queries
 from snaplake.plans.ingest import backfill, bookmarks, conversion, export
 from snaplake.plans.ingest.refresh import Lake, refresh_lake
+from snaplake.plans.ingest.schedule import refresh_changed
 from snaplake.plans.reports.library import ReportDates, export_reports, report_library
 from snaplake.plans.reports.refreshed import refreshed_tables
 from snaplake.session import start_session
@@ -34,10 +35,12 @@ def refresh(
     salt: str,
     run_at: datetime | None = None,
     database: str = DATABASE,
+    changed_only: bool = False,
 ) -> DataFrame:
     """Load the raw zone as a day's snapshot: validate, mask, write and catalog both zones."""
     lake = Lake(processed, curated, logs, database)
-    return refresh_lake(open_zone(spark, raw, RAW), lake, run_at or datetime.now(UTC), salt)
+    job = refresh_changed if changed_only else refresh_lake
+    return job(open_zone(spark, raw, RAW), lake, run_at or datetime.now(UTC), salt)
 
 
 def report(
@@ -96,7 +99,25 @@ def crawl_curated(spark: SparkSession, curated: str, catalog: str) -> DataFrame:
     return crawlers.crawl_curated(open_zone(spark, curated, CURATED), Catalog(spark, catalog))
 
 
-JOBS = (refresh, report, workbooks_to_csv, convert, ingest, rebuild, crawl_processed, crawl_curated)
+def publish(
+    spark: SparkSession, processed: str, curated: str, logs: str, database: str = DATABASE
+) -> DataFrame:
+    """Store each processed dataset as a table of texts and a typed one, and reconcile the two."""
+    zone = open_zone(spark, processed, PROCESSED)
+    return datasets.publish_datasets(zone, curated, logs, database)
+
+
+JOBS = (
+    refresh,
+    report,
+    workbooks_to_csv,
+    convert,
+    ingest,
+    rebuild,
+    crawl_processed,
+    crawl_curated,
+    publish,
+)
 
 
 def _instant(text: str) -> datetime:

@@ -53,6 +53,27 @@ def test_workbooks_become_csv_then_parquet_then_a_catalog(spark, raw, tmp_path):
     )
 
 
+def test_processed_files_are_published_as_typed_tables(spark, raw, tmp_path):
+    zones = {name: tmp_path / name for name in ("processed", "curated", "logs")}
+
+    run("workbooks-to-csv", raw=raw, processed=zones["processed"])
+    run("publish", database="by_command", **zones)
+
+    assert_rows(spark.sql("SELECT s_no, names FROM by_command.teams"), [(1, "Ann Oak")])
+
+
+def test_a_refresh_of_changes_keeps_unchanged_workbooks(spark, raw, tmp_path):
+    zones = {name: tmp_path / name for name in ("processed", "curated", "logs")}
+
+    for day in ("01", "02"):
+        command = f"--save {tmp_path / day} refresh --changed-only"
+        run(command, raw=raw, run_at=f"2100-01-{day}T12:30", database="changes", **zones)
+
+    assert_rows(spark.sql("SELECT day, s_no FROM changes.teams"), [("01", "1"), ("02", "1")])
+    second = spark.read.parquet(str(tmp_path / "02")).first()
+    assert second.loaded_at < second.run_at
+
+
 def test_a_refresh_needs_a_salt_and_feeds_the_reports(spark, raw, tmp_path, monkeypatch):
     zones = {name: tmp_path / name for name in ("processed", "curated", "logs")}
     monkeypatch.delenv(SALT_VARIABLE, raising=False)
