@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,12 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
-def write_committed(rows: DataFrame, folder: str, mode: str = "error") -> None:
+def write_committed(
+    rows: DataFrame, folder: str, mode: str = "error", partition_by: Sequence[str] = ()
+) -> None:
     """Write Parquet and mark its end, also on a cluster that usually leaves the marker out."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, mode=mode, compression="snappy")
+    writer.partitionBy(*partition_by).parquet(folder, mode=mode, compression="snappy")
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

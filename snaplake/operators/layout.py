@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.functions.arrays import bind
 from snaplake.functions.days import DAY
 
 LINEAGE = ("source", "sheet", *DAY)
@@ -27,11 +28,16 @@ def table_columns(headers: DataFrame, *by: str) -> DataFrame:
 
 
 def to_columns(rows: DataFrame, texts: str, columns: Sequence[str]) -> DataFrame:
-    """The `LINEAGE` and the given columns, from `column_names` and their texts."""
+    """The `LINEAGE` and the given columns, from `column_names` and their texts.
+
+    The names are looked up in one loop. A lookup for each column would be generated into a method
+    that is too long for the JVM to compile.
+    """
     by_name = F.map_from_arrays(F.transform("column_names", stored_name), texts)
-    values = F.col("_values")
-    picked = (values[name].alias(name) for name in columns)
-    return rows.withColumn("_values", by_name).select(*LINEAGE, *picked)
+    wanted = F.lit(list(columns)).cast("array<string>")
+    values = bind(by_name, lambda found: F.transform(wanted, lambda name: found[name]))
+    picked = (F.get("_values", at).alias(name) for at, name in enumerate(columns))
+    return rows.withColumn("_values", values).select(*LINEAGE, *picked)
 
 
 def value_counts(table: DataFrame) -> DataFrame:

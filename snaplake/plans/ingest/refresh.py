@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaplake.functions.csv_format import format_record
-from snaplake.functions.days import DAY, day_parts, on_day, partition_text
+from snaplake.functions.days import DAY, day_parts, on_day, partition_folder, partition_text
 from snaplake.functions.headers import column_names
-from snaplake.functions.paths import PROCESSED, file_name, is_workbook, top_folder
+from snaplake.functions.paths import PROCESSED, file_name, is_workbook, path_partition, top_folder
 from snaplake.functions.value_types import inferred_type, value_kind
 from snaplake.operators.layout import table_columns, to_columns
 from snaplake.operators.quality import COUNTERS, audit_counters
 from snaplake.operators.schemas import COLUMN, PARTITION
 from snaplake.operators.sheets import SHEET, csv_pieces
+from snaplake.operators.skew import splittable_join
 from snaplake.plans.catalog.crawlers import record_csv_tables
 from snaplake.plans.catalog.store import Catalog
 from snaplake.plans.ingest.screening import screen_workbooks
@@ -37,6 +38,7 @@ from snaplake.sinks.registry import (
     table_name_of,
 )
 from snaplake.sinks.retired import retire
+from snaplake.sinks.versioned import VersionedTable
 from snaplake.sources.sidecars import SIDECAR
 from snaplake.sources.tables import SCHEMAS
 from snaplake.sources.workbooks import unreadable
@@ -46,6 +48,8 @@ from snaplake.workspace import materialize, run_concurrently
 # The dataset of workbooks that lie in no folder.
 UNFILED = "Unfiled"
 
+_WRITTEN = "source string, sheet string, digest bigint"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -73,7 +77,9 @@ def refresh_lake(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str) -
     rows = screen_workbooks(only_versions(raw_zone, newest), salt, "path", *place_in_lake(run_at))
     rows = materialize(rows, "screened", partition_by=["table_name"])
     without_rows = newest.join(rows.select("path").distinct(), "path", "left_anti")
-    return publish_day(rows, unreadable(only_versions(raw_zone, without_rows)), lake, run_at)
+    failures = unreadable(only_versions(raw_zone, without_rows))
+    sheets = summarize_sheets(rows).withColumn("digest", F.lit(None).cast("long"))
+    return publish_day(rows, sheets, failures, lake, run_at)
 
 
 def in_utc(run_at: datetime) -> datetime:
@@ -88,28 +94,36 @@ def uploads_as_of(raw_zone: DataFrame, run_at: datetime) -> DataFrame:
     return newest_version_ids(raw_zone.where(is_workbook() & (F.col("modified_at") <= run_at)))
 
 
-def publish_day(rows: DataFrame, failures: DataFrame, lake: Lake, run_at: datetime) -> DataFrame:
-    """Make screened rows, which have their `place_in_lake`, the run's day in zones and catalogs."""
+def publish_day(
+    rows: DataFrame, sheets: DataFrame, failures: DataFrame, lake: Lake, run_at: datetime
+) -> DataFrame:
+    """Make screened rows, which have their `place_in_lake`, the run's day in zones and catalogs.
+
+    `sheets` is their `summarize_sheets`. The processed files that the day already has under a
+    sheet's `digest` are left as they are; a sheet without one is always written.
+    """
     spark, day = rows.sparkSession, run_at.date()
-    audit = materialize(_audit(rows, run_at), "audit")
+    audit = materialize(_audit(sheets, run_at), "audit")
 
     valid = rows.where("is_valid")
-    csv_files = _write_processed(valid, audit, lake, day)
+    _write_processed(valid, audit, lake, day)
 
     catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
-    columns = table_columns(audit, "table_name").withColumn("observed_type", F.lit("string"))
-    schemas = _write_curated(valid, _layouts(audit, columns, catalog.columns()), lake, day)
+    headers = materialize(_distinct_headers(audit), "headers")
+    columns = table_columns(headers, "table_name").withColumn("observed_type", F.lit("string"))
+    schemas = _write_curated(valid, _layouts(headers, columns, catalog.columns()), lake, day)
 
     create_database(spark, lake.database, lake.curated)
     _log(lake, VALIDATION_REPORTS, _rejects(rows), day)
     _log(lake, "unreadable", failures.select("*", *day_parts(F.lit(day))), day)
 
+    csv_files = headers.select("path", column_names(F.col("column_names")).alias("column_names"))
     record_csv_tables(csv_files, Catalog(spark, f"{lake.logs}/catalog/processed"), lake.database)
 
     def register(name: str) -> None:
         register_table(spark, lake.database, name, f"{lake.curated}/{name}", schemas[name], day)
 
-    catalog.record(columns, audit.select(*PARTITION).distinct())
+    catalog.record(columns, headers.select(*PARTITION).distinct())
     run_concurrently(spark, (partial(register, name) for name in schemas))
 
     record = _run_record(audit)
@@ -132,21 +146,34 @@ def _rejects(rows: DataFrame) -> DataFrame:
     return failed.select(*SHEET, "row_idx", "column_names", "cells", reasons, *DAY)
 
 
+def dataset_table() -> Column:
+    """The `table_name` of the dataset of `path`."""
+    return table_name_of(F.coalesce(top_folder(), F.lit(UNFILED))).alias("table_name")
+
+
 def place_in_lake(run_at: datetime) -> list[Column]:
-    """The `table_name` of the dataset of `path`, and the run's day."""
-    table = table_name_of(F.coalesce(top_folder(), F.lit(UNFILED))).alias("table_name")
-    return [table, *day_parts(F.lit(run_at.date()))]
+    """The `dataset_table` and the run's day."""
+    return [dataset_table(), *day_parts(F.lit(run_at.date()))]
 
 
-def _audit(rows: DataFrame, run_at: datetime) -> DataFrame:
-    """Each sheet's counters, and by position the `kinds` of value in its valid rows."""
-    cells = rows.where("is_valid").select(*SHEET, F.posexplode("cells").alias("at", "cell"))
-    kinds = cells.groupBy(*SHEET, "at").agg(F.bit_or(value_kind(F.col("cell"))).alias("kind"))
+def summarize_sheets(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each sheet's counters, and of its valid rows a `digest` and by position their `kinds`."""
+    cells = rows.where("is_valid")
+    cells = cells.select(*SHEET, "row_idx", F.posexplode("cells").alias("at", "cell"))
+    kinds = cells.groupBy(*SHEET, "at").agg(
+        F.bit_or(value_kind(F.col("cell"))).alias("kind"),
+        F.bit_xor(F.xxhash64("row_idx", "at", "cell")).alias("digest"),
+    )
     by_position = F.map_from_entries(F.collect_list(F.struct("at", "kind"))).alias("kinds")
-    counters = audit_counters(rows, [*SHEET, *PARTITION, "path", "column_names"])
-    sheets = counters.join(kinds.groupBy(*SHEET).agg(by_position), SHEET, "left")
+    contents = kinds.groupBy(*SHEET).agg(by_position, F.bit_xor("digest").alias("digest"))
+    counters = audit_counters(rows, [*SHEET, *columns, "table_name", "path", "column_names"])
+    return counters.join(contents, SHEET, "left")
+
+
+def _audit(sheets: DataFrame, run_at: datetime) -> DataFrame:
+    dated = sheets.select("*", *day_parts(F.lit(run_at.date())))
     processed_at = F.lit(f"{run_at:%Y-%m-%dT%H:%M:%S}")
-    return sheets.withColumns({"partition": partition_text(), "processed_at": processed_at})
+    return dated.withColumns({"partition": partition_text(), "processed_at": processed_at})
 
 
 def _run_record(audit: DataFrame) -> DataFrame:
@@ -170,28 +197,44 @@ def _file_keys() -> list[Column]:
     return [F.concat(folder, name).alias("key") for name in names]
 
 
-def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date) -> DataFrame:
-    """Write each sheet's files, retire those that only an earlier run has, and list the CSVs."""
-    csv_key, sidecar_key = _file_keys()
-    first, header = F.lit(-1).alias("part"), F.col("column_names")
+def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date) -> None:
+    """Write the files that the day lacks, and retire those that only an earlier run has.
+
+    A sheet is struck off the day's list before its files are touched, and put back once they are
+    in place. So the list stays true wherever a run stops, and whichever run comes next.
+    """
+    spark, (csv_key, sidecar_key) = audit.sparkSession, _file_keys()
+    written = VersionedTable(spark, f"{lake.logs}/written/{partition_folder(day)}", _WRITTEN)
+    standing, due = written.read(), audit
+    if written.location():
+        standing = written.replace(standing.join(audit, standing.columns, "left_semi"))
+        due = materialize(audit.join(standing, SHEET, "left_anti"), "unwritten")
+        valid = splittable_join(valid, due.select(*SHEET), SHEET, "left_semi")
 
-    heads = audit.select(csv_key, first, format_record(header).alias("text"), header)
+    first, header = F.lit(-1).alias("part"), F.col("column_names")
+    heads = due.select(csv_key, first, format_record(header).alias("text"), *standing.columns)
     bodies = csv_pieces(valid, *SHEET, *DAY).select(csv_key, "part", "text")
-    sidecars = _run_record(audit).select(sidecar_key, first, F.to_json(F.struct("*")))
+    sidecars = _run_record(due).select(sidecar_key, first, F.to_json(F.struct("*")))
     pieces = heads.unionByName(bodies.union(sidecars), allowMissingColumns=True)
 
-    receipts = materialize(write_text_files(pieces, lake.processed), "receipts")
-    if (logged := DailyTable(audit.sparkSession, f"{lake.logs}/{AUDIT}")).exists(day):
+    receipts = write_text_files(pieces, lake.processed).dropna(subset="source")
+    written.replace(receipts.select(standing.columns).union(standing))
+    if (logged := DailyTable(spark, f"{lake.logs}/{AUDIT}")).exists(day):
         earlier = logged.read(SCHEMAS["audit_runs"]).where(on_day(day))
-        retire(lake.processed, earlier.select(csv_key).union(earlier.select(sidecar_key)), receipts)
-    return receipts.where(header.isNotNull()).select(
-        F.concat(F.lit(PROCESSED), "key").alias("path"), column_names(header).alias("column_names")
-    )
+        keys = F.explode(F.array(csv_key, sidecar_key)).alias("key")
+        retire(lake.processed, earlier.select(keys), audit.select(keys))
+
+
+def _distinct_headers(audit: DataFrame) -> DataFrame:
+    """Each dataset's different `column_names`, with the `path` of one CSV file that has them."""
+    files = audit.withColumn("path", F.concat(F.lit(PROCESSED), _file_keys()[0]))
+    places = top_folder().alias("dataset"), path_partition().alias("partition")
+    return files.groupBy(*PARTITION, *places, "column_names").agg(F.min("path").alias("path"))
 
 
-def _layouts(audit: DataFrame, observed: DataFrame, registered: DataFrame) -> DataFrame:
+def _layouts(headers: DataFrame, observed: DataFrame, registered: DataFrame) -> DataFrame:
     """Each table's name and columns, from this run and all earlier ones."""
-    tables = audit.select("table_name", F.lit(None).alias("column_name"))
+    tables = headers.select("table_name", F.lit(None).alias("column_name"))
     columns = tables.union(observed.select(*COLUMN)).union(registered.select(*COLUMN))
     return columns.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
 

@@ -1,7 +1,8 @@
 """The scheduled refresh with bookmarks, which opens only new and changed workbooks.
 
-A run stores the masked and validated rows of the versions that it loads. The day's full snapshot is
-then put together from those and from what earlier runs stored.
+A run stores the masked and validated rows of the versions that it loads, by dataset, and a summary
+of each sheet. The day's full snapshot and its audit are then put together from those and from what
+earlier runs stored. So a sheet is counted and typed once, and written as CSV once a day.
 """
 
 from datetime import datetime
@@ -9,10 +10,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.functions.days import day_parts
 from snaplake.functions.paths import RAW
 from snaplake.operators.quality import COUNTERS
 from snaplake.operators.skew import splittable_join
-from snaplake.plans.ingest.refresh import Lake, in_utc, place_in_lake, publish_day, uploads_as_of
+from snaplake.plans.ingest.refresh import (
+    Lake,
+    dataset_table,
+    in_utc,
+    publish_day,
+    summarize_sheets,
+    uploads_as_of,
+)
 from snaplake.plans.ingest.screening import screen_workbooks
 from snaplake.sinks.batches import BatchLog
 from snaplake.sources.workbooks import unreadable
@@ -21,9 +30,14 @@ from snaplake.workspace import materialize, scratch_scope
 
 _VERSION = ["path", "version_id"]
 _BOOKMARK = "path string, version_id bigint, loaded_at timestamp"
+_COUNTERS = ", ".join(f"{name} bigint" for name in COUNTERS)
 _RUN = (
     "run_at timestamp, source string, sheet string, version_id bigint, loaded_at timestamp, "
-    f"partition string, {', '.join(name + ' bigint' for name in COUNTERS)}"
+    f"partition string, {_COUNTERS}"
+)
+_SUMMARY = (
+    "path string, version_id bigint, source string, sheet string, table_name string, "
+    f"column_names array<string>, {_COUNTERS}, kinds map<int, int>, digest bigint"
 )
 
 
@@ -45,22 +59,56 @@ def refresh_changed(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str
     with scratch_scope(spark):
         newest = uploads_as_of(raw_zone, run_at)
         due = materialize(newest.join(loaded, _VERSION, "left_anti"), "due")
-        screened = screen_workbooks(only_versions(raw_zone, due), salt, *_VERSION)
+        screened = screen_workbooks(only_versions(raw_zone, due), salt, *_VERSION, dataset_table())
         loads = BatchLog(spark, f"{lake.logs}/loads", screened.schema.toNullable().toDDL())
-        with_rows = loads.append(screened, run_id).select("path").distinct()
+        summaries = BatchLog(spark, f"{lake.logs}/sheets", _SUMMARY)
+        new_rows = loads.append(screened, run_id, "table_name")
+        with_rows = summaries.append(_summarize(new_rows), run_id).select("path")
         suspects = only_versions(raw_zone, due.join(with_rows, "path", "left_anti"))
         failures = materialize(unreadable(suspects), "unreadable")
 
         fresh = due.join(failures, "path", "left_anti").withColumn("loaded_at", F.lit(run_at))
         in_force = loaded.join(fresh, "path", "left_anti").union(fresh.select(loaded.columns))
         in_force = materialize(in_force, "in-force")
-        run_ids = in_force.select(F.unix_seconds("loaded_at")).distinct().collect()
-        stored = loads.read_batches(row[0] for row in run_ids).drop("batch")
-        rows = splittable_join(stored, in_force, _VERSION, "left_semi")
-        rows = materialize(rows.select("*", *place_in_lake(run_at)), "rows", ["table_name"])
+        rows, sheets = _stored(loads, summaries, in_force)
+        rows = rows.select("*", *day_parts(F.lit(run_at.date())))
 
-        audit = publish_day(rows, failures, lake, run_at).withColumn("run_at", F.lit(run_at))
-        traced = audit.withColumn("path", F.concat(F.lit(RAW), "source"))
+        audit = publish_day(rows, sheets, failures, lake, run_at)
+        path = F.concat(F.lit(RAW), "source")
+        traced = audit.withColumns({"run_at": F.lit(run_at), "path": path})
         logged = run_log(spark, lake).append(traced.join(in_force, "path"), run_id)
         bookmarks.append(in_force, run_id)
     return logged
+
+
+def _summarize(rows: DataFrame) -> DataFrame:
+    """`summarize_sheets` with a `digest` that every new version changes, as its counters may."""
+    sheets = summarize_sheets(rows, "version_id")
+    return sheets.withColumn("digest", F.xxhash64("version_id", "digest"))
+
+
+def _stored(
+    loads: BatchLog, summaries: BatchLog, in_force: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and the sheet summaries of the versions in force.
+
+    Rows are joined to the replaced versions, which are usually few enough to need no shuffle.
+    """
+    current = in_force.select(*_VERSION, F.unix_seconds("loaded_at").alias("batch"))
+    load = current.columns
+    run_ids = {row.batch for row in current.select("batch").distinct().collect()}
+    summarized = sorted(run_ids.intersection(summaries.batch_ids()))
+    known = summaries.read_batches(summarized)
+    replaced = materialize(known.select(load).join(current, load, "left_anti"), "replaced")
+    # In one scan with the many small files of later loads, the bulk would get only a few tasks.
+    rows = loads.read_batches(summarized[:1]).union(loads.read_batches(summarized[1:]))
+    rows = splittable_join(rows, replaced, load, "left_anti")
+    sheets = known.join(current, load, "left_semi")
+    # The loads of a lake's earlier layout have neither summaries nor dataset folders.
+    if plain := run_ids.difference(summarized):
+        others = splittable_join(loads.read_batches(plain), current, load, "left_semi")
+        others = others.withColumn("table_name", dataset_table())
+        others = materialize(others, "rows", ["table_name"])
+        rows = rows.unionByName(others)
+        sheets = sheets.unionByName(_summarize(others), allowMissingColumns=True)
+    return rows.drop("batch"), sheets.drop("batch")

@@ -83,9 +83,10 @@ class BucketLog(_Log):
 class BatchLog(_Log):
     """An append-only table in folders 'batch=N', whose readers see only whole micro-batches."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch's rows, and return them as stored."""
-        write_committed(rows.select(*self.columns), self._folder(batch_id), mode="overwrite")
+    def append(self, rows: DataFrame, batch_id: int, *within_batch: str) -> DataFrame:
+        """Store a micro-batch's rows, in folders by `within_batch`, and return them as stored."""
+        folder = self._folder(batch_id)
+        write_committed(rows.select(*self.columns), folder, "overwrite", within_batch)
         return self.read_batches([batch_id]).drop("batch")
 
     def read(self) -> DataFrame:

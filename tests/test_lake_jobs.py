@@ -1,11 +1,19 @@
 """Bookmarked refreshes, typed datasets and upload comparisons. All content is made up."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from snaplake.plans.catalog.datasets import publish_datasets
-from snaplake.plans.ingest import schedule
+from snaplake.plans.ingest import refresh, schedule
 from snaplake.plans.ingest.refresh import Lake
 from snaplake.plans.ingest.revisions import upload_changes
+from snaplake.plans.ingest.screening import screen_workbooks
+from snaplake.sinks.files import write_text_files
+from snaplake.sinks.retired import retired_files
 from tests.builders import DEMO_SALT, frame, june, upload, workbook
-from tests.compare import assert_rows, everything_stored
+from tests.compare import assert_rows, everything_stored, files_under
+
+JUNE_23 = "year=2026/month=06/day=23"
 
 
 def test_uploads_are_compared_with_the_readable_version_before():
@@ -78,3 +86,71 @@ def test_a_bookmarked_run_opens_only_changes_and_leaves_a_full_day(spark, tmp_pa
     assert_rows(spark.table("bookmarked.teams").groupBy("day").count(), [("23", 3), ("24", 3)])
     assert_rows(spark.table("bookmarked.log_unreadable").select("version_id"), [(4,)])
     assert "Ann Oak" not in everything_stored(tmp_path)
+
+
+def desks(version_id, name, desk, hour=0, sheet="List"):
+    content = workbook({sheet: [["S.No", "Desk"], [1, desk], [None, desk]]})
+    return upload(version_id, f"raw/Teams/{name}.xlsx", content, june(23, hour))
+
+
+def test_a_later_run_of_the_day_writes_only_the_changed_sheets(spark, tmp_path):
+    lake = Lake.under(str(tmp_path), "same_day")
+    first = [desks(1, "a", "north"), desks(2, "b", "south"), desks(3, "c", "up", sheet="Old")]
+    zone = frame("raw_files", [*first, desks(4, "b", "east", 5), desks(5, "c", "west", 5)])
+    schedule.refresh_changed(zone, lake, june(23, 1), DEMO_SALT)
+    unchanged = tmp_path / f"processed/Teams/a.xlsx/List/{JUNE_23}"
+    written_at = {file: file.stat().st_mtime_ns for file in unchanged.iterdir()}
+
+    schedule.refresh_changed(zone, lake, june(23, 7), DEMO_SALT)
+
+    assert len(written_at) == 2
+    assert {file: file.stat().st_mtime_ns for file in unchanged.iterdir()} == written_at
+    files = files_under(lake.processed)
+    assert files[f"Teams/b.xlsx/List/{JUNE_23}/List.csv"] == b"s_no,desk\r\n1,east\r\n"
+    assert_rows(
+        retired_files(spark, lake.processed).read(),
+        [(f"Teams/c.xlsx/Old/{JUNE_23}/{name}",) for name in ("Old.csv", "schema.json")],
+    )
+    in_force = [("north",), ("east",), ("west",)]
+    assert_rows(spark.table("same_day.teams").select("desk"), in_force)
+    assert_rows(spark.sql("SELECT cells[1] FROM same_day.log_validation_reports"), in_force)
+    assert_rows(
+        spark.sql("SELECT processed_at, total_rows, sheet_columns.type FROM same_day.log_audit"),
+        [("2026-06-23T07:00:00", 2, ["long", "string"])] * 3,
+    )
+
+
+def test_the_files_of_a_stopped_run_give_way_to_the_version_in_force(tmp_path, monkeypatch):
+    lake = Lake.under(str(tmp_path), "stopped")
+    broken = upload(3, "raw/Teams/a.xlsx", b"junk", june(23, 9))
+    zone = frame("raw_files", [desks(1, "a", "north"), desks(2, "a", "south", 5), broken])
+    file = tmp_path / f"processed/Teams/a.xlsx/List/{JUNE_23}/List.csv"
+    schedule.refresh_changed(zone, lake, june(23, 1), DEMO_SALT)
+
+    def write_and_stop(*arguments):
+        write_text_files(*arguments).collect()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "write_text_files", write_and_stop)
+        schedule.refresh_changed(zone, lake, june(23, 7), DEMO_SALT)
+    assert b"south" in file.read_bytes()
+
+    schedule.refresh_changed(zone, lake, june(23, 13), DEMO_SALT)
+
+    assert file.read_bytes() == b"s_no,desk\r\n1,north\r\n"
+
+
+def test_loads_without_summaries_stay_in_force(spark, tmp_path):
+    lake, batch = Lake.under(str(tmp_path), "plain_loads"), f"batch={june(23, 1).timestamp():.0f}"
+    earlier = frame("raw_files", [desks(1, "a", "north")])
+    rows = screen_workbooks(earlier, DEMO_SALT, "path", "version_id")
+    rows.write.parquet(f"{lake.logs}/loads/{batch}")
+    bookmarks = earlier.select("path", "version_id", F.lit(june(23, 1)).alias("loaded_at"))
+    bookmarks.write.parquet(f"{lake.logs}/bookmarks/{batch}")
+    zone = earlier.union(frame("raw_files", [desks(2, "b", "south", 5)]))
+
+    log = schedule.refresh_changed(zone, lake, june(23, 7), DEMO_SALT)
+
+    assert_rows(log.select("version_id", "loaded_at"), [(1, june(23, 1)), (2, june(23, 7))])
+    assert_rows(spark.table("plain_loads.teams").select("desk"), [("north",), ("south",)])
