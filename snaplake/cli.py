@@ -51,11 +51,12 @@ def report(
     before: date,
     after: date,
     names: Sequence[str] | None = None,
+    uncompressed: bool = False,
 ) -> DataFrame:
     """Export the standard reports on a refreshed lake, for the later day and its month."""
     dates = ReportDates(after.year, f"{after:%Y-%m}", before, after, after)
     library = report_library(*refreshed_tables(spark, curated, logs), dates)
-    return export_reports(spark, library, results, names)
+    return export_reports(spark, library, results, names, uncompressed)
 
 
 def workbooks_to_csv(

@@ -13,6 +13,11 @@ from snaplake.workspace import local_frame, run_concurrently
 
 Library = Mapping[str, Callable[[], DataFrame]]
 
+# The records that fit below a header in a spreadsheet.
+SPREADSHEET_RECORDS = 1_048_575
+# The reports that list much the same rows for day after day, and so far outgrow their tables.
+DAILY_LISTINGS = ("roster_month", "keyword_match", "audit_view")
+
 
 @dataclass(frozen=True)
 class ReportDates:
@@ -57,15 +62,25 @@ def report_library(
 
 
 def export_reports(
-    spark: SparkSession, library: Library, results_zone: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    library: Library,
+    results_zone: str,
+    names: Sequence[str] | None = None,
+    uncompressed: bool = False,
 ) -> DataFrame:
-    """Export the named reports, or all, and list each export's records and header."""
+    """Export the named reports, or all, and list each export's records and header.
+
+    Those `DAILY_LISTINGS` that are too long for a spreadsheet are gzipped, unless `uncompressed`.
+    """
     chosen = list(dict.fromkeys(library if names is None else names))
     if unknown := [name for name in chosen if name not in library]:
         raise ValueError(f"Unknown reports: {', '.join(unknown)}")
 
     def export(name: str) -> tuple[str, int, list[str]]:
-        stored = export_result(library[name](), results_zone, name)
+        report = library[name]()
+        may_compress = name in DAILY_LISTINGS and not uncompressed
+        compressed = may_compress and report.count() > SPREADSHEET_RECORDS
+        stored = export_result(report, results_zone, name, compressed)
         return name, stored.count(), stored.columns
 
     exports = run_concurrently(spark, (partial(export, name) for name in chosen))

@@ -122,8 +122,10 @@ def report_library_export(
     before: date = EARLIER_DAY,
     day: date = MIDDLE_DAY,
     after: date = LATER_DAY,
+    uncompressed: bool = False,
 ) -> DataFrame:
     """Run the named reports, or all, and store each as CSV in the results zone `output`."""
     tables = (read_table(spark, data_dir, name) for name in ("roster", "services", "audit_runs"))
     library = report_library(*tables, ReportDates(year, month, before, day, after))
-    return export_reports(spark, library, output or new_folder(spark, "results"), names)
+    results_zone = output or new_folder(spark, "results")
+    return export_reports(spark, library, results_zone, names, uncompressed)

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 
 
-def export_result(result: DataFrame, results_zone: str, name: str) -> DataFrame:
+def export_result(
+    result: DataFrame, results_zone: str, name: str, compressed: bool = False
+) -> DataFrame:
     """Store a result as UTF-8 CSV in a folder of its own, replacing its last export.
 
-    Every part file has the header, and values keep their padding and line breaks. Returns the
-    export as it reads back.
+    Every part file has the header, and values keep their padding and line breaks. The parts of a
+    `compressed` export are '.csv.gz' files. Returns the export as it reads back.
     """
     if not name.isidentifier():
         raise ValueError(f"An export needs a plain name, not {name!r}")
     folder = f"{results_zone}/{name}"
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
-    result.write.mode("overwrite").csv(
+    result.write.mode("overwrite").option("compression", "gzip" if compressed else "none").csv(
         folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect
     )
     return result.sparkSession.read.csv(folder, schema=result.schema, multiLine=True, **dialect)

@@ -1,6 +1,7 @@
 """Hand-computed cases and options of the standard reports."""
 
 import csv
+import gzip
 import io
 from datetime import date
 from decimal import Decimal
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.ratios import VolumeBand, percent
 from snaplake.operators.snapshots import latest_snapshot
 from snaplake.plans.index import all_queries, equivalent_sql
-from snaplake.plans.reports import capabilities, membership, monitoring, queries, trends
+from snaplake.plans.reports import capabilities, library, membership, monitoring, queries, trends
 from snaplake.sinks.exports import export_result
 from tests.builders import frame, on
 from tests.compare import assert_rows, files_under, rows_of, run_sql
@@ -159,6 +160,25 @@ def test_the_whole_library_is_exported_and_replaced(spark, awkward_dir, tmp_path
     assert exported_records(tmp_path / "services_month") == [[header]]
 
 
+def test_long_listings_are_gzipped_and_keep_every_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(library, "SPREADSHEET_RECORDS", 4)
+    texts = ["a,b", 'say "hi"', "a\r\nb", " padded ", "É"]
+    rows = frame("n int, text string", enumerate(texts)).coalesce(1)
+    reports = {"keyword_match": lambda: rows, "roster_month": lambda: rows.where("n < 4")}
+
+    summary = library.export_reports(spark, reports, str(tmp_path))
+
+    assert_rows(summary.drop("column_names"), [("keyword_match", 5), ("roster_month", 4)])
+    assert [len(part) for part in exported_records(tmp_path)] == [5]
+    [packed] = files_under(tmp_path / "keyword_match", "*.csv.gz").values()
+
+    library.export_reports(spark, reports, str(tmp_path), uncompressed=True)
+
+    [plain] = files_under(tmp_path / "keyword_match", "part-*").values()
+    assert gzip.decompress(packed) == plain
+    assert [text for _, text in exported_records(tmp_path / "keyword_match")[0][1:]] == texts
+
+
 def test_an_unknown_report_is_refused_before_any_export(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown reports: nope"):
         queries.report_library_export(spark, awkward_dir, str(tmp_path), ["onboarded", "nope"])
