@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,26 +95,35 @@ def uploads_as_of(raw_zone: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def publish_day(
-    rows: DataFrame, sheets: DataFrame, failures: DataFrame, lake: Lake, run_at: datetime
+    rows: DataFrame,
+    sheets: DataFrame,
+    failures: DataFrame,
+    lake: Lake,
+    run_at: datetime,
+    stored_by: str | None = None,
 ) -> DataFrame:
     """Make screened rows, which have their `place_in_lake`, the run's day in zones and catalogs.
 
     `sheets` is their `summarize_sheets`. The processed files that the day already has under a
-    sheet's `digest` are left as they are; a sheet without one is always written.
+    sheet's `digest` are left as they are; a sheet without one is always written. If rows lie in
+    folders by a column `stored_by`, which `sheets` has too, only the folders of the sheets to be
+    written are opened for that.
     """
     spark, day = rows.sparkSession, run_at.date()
     audit = materialize(_audit(sheets, run_at), "audit")
 
     valid = rows.where("is_valid")
-    _write_processed(valid, audit, lake, day)
+    _write_processed(valid, audit, lake, day, stored_by)
 
     catalog = Catalog(spark, f"{lake.logs}/catalog/curated")
     headers = materialize(_distinct_headers(audit), "headers")
     columns = table_columns(headers, "table_name").withColumn("observed_type", F.lit("string"))
-    schemas = _write_curated(valid, _layouts(headers, columns, catalog.columns()), lake, day)
+    tables = _layouts(headers, columns, catalog.columns()).collect()
+    schemas = _write_curated(valid, tables, lake, day)
 
     create_database(spark, lake.database, lake.curated)
-    _log(lake, VALIDATION_REPORTS, _rejects(rows), day)
+    has_rejects = any(table.rejected_rows for table in tables)
+    _log(lake, VALIDATION_REPORTS, _rejects(rows), day, may_be_empty=not has_rejects)
     _log(lake, "unreadable", failures.select("*", *day_parts(F.lit(day))), day)
 
     csv_files = headers.select("path", column_names(F.col("column_names")).alias("column_names"))
@@ -127,15 +136,18 @@ def publish_day(
     run_concurrently(spark, (partial(register, name) for name in schemas))
 
     record = _run_record(audit)
-    _log(lake, AUDIT, record, day)
+    _log(lake, AUDIT, record, day, may_be_empty=not any(table.total_rows for table in tables))
     register_view(spark, lake.database, AUDIT_VIEW, f"log_{AUDIT}", AUDIT_VIEW_COLUMNS)
     return record
 
 
-def _log(lake: Lake, folder: str, entries: DataFrame, day: date) -> None:
-    """Replace the day in one of the logs, which is queryable as 'log_<folder>'."""
+def _log(lake: Lake, folder: str, entries: DataFrame, day: date, may_be_empty: bool = True) -> None:
+    """Replace the day in one of the logs, which is queryable as 'log_<folder>'.
+
+    Entries that `may_be_empty` are read once more, to see whether the day must be emptied.
+    """
     table = DailyTable(entries.sparkSession, f"{lake.logs}/{folder}")
-    table.replace_days(entries, [day])
+    table.replace_days(entries, [day] if may_be_empty else [])
     name = "log_" + folder.replace("-", "_")
     register_table(table.spark, lake.database, name, table.root, entries.schema, day)
 
@@ -197,7 +209,9 @@ def _file_keys() -> list[Column]:
     return [F.concat(folder, name).alias("key") for name in names]
 
 
-def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date) -> None:
+def _write_processed(
+    valid: DataFrame, audit: DataFrame, lake: Lake, day: date, stored_by: str | None
+) -> None:
     """Write the files that the day lacks, and retire those that only an earlier run has.
 
     A sheet is struck off the day's list before its files are touched, and put back once they are
@@ -209,6 +223,9 @@ def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date)
     if written.location():
         standing = written.replace(standing.join(audit, standing.columns, "left_semi"))
         due = materialize(audit.join(standing, SHEET, "left_anti"), "unwritten")
+        if stored_by:
+            folders = [row[stored_by] for row in due.select(stored_by).distinct().collect()]
+            valid = valid.where(F.col(stored_by).isin(folders))
         valid = splittable_join(valid, due.select(*SHEET), SHEET, "left_semi")
 
     first, header = F.lit(-1).alias("part"), F.col("column_names")
@@ -226,28 +243,34 @@ def _write_processed(valid: DataFrame, audit: DataFrame, lake: Lake, day: date)
 
 
 def _distinct_headers(audit: DataFrame) -> DataFrame:
-    """Each dataset's different `column_names`, with the `path` of one CSV file that has them."""
+    """Each dataset's different `column_names`, with their counters and one CSV file's `path`."""
     files = audit.withColumn("path", F.concat(F.lit(PROCESSED), _file_keys()[0]))
     places = top_folder().alias("dataset"), path_partition().alias("partition")
-    return files.groupBy(*PARTITION, *places, "column_names").agg(F.min("path").alias("path"))
+    headers = files.groupBy(*PARTITION, *places, "column_names")
+    return headers.agg(F.min("path").alias("path"), *_counter_sums())
+
+
+def _counter_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in COUNTERS]
 
 
 def _layouts(headers: DataFrame, observed: DataFrame, registered: DataFrame) -> DataFrame:
-    """Each table's name and columns, from this run and all earlier ones."""
-    tables = headers.select("table_name", F.lit(None).alias("column_name"))
-    columns = tables.union(observed.select(*COLUMN)).union(registered.select(*COLUMN))
-    return columns.groupBy("table_name").agg(F.sort_array(F.collect_set("column_name")))
+    """Each table's counters in this run, and its `layout` from this run and all earlier ones."""
+    columns = observed.select(*COLUMN).union(registered.select(*COLUMN))
+    entries = headers.select("table_name", *COUNTERS).unionByName(columns, allowMissingColumns=True)
+    layout = F.sort_array(F.collect_set("column_name")).alias("layout")
+    return entries.groupBy("table_name").agg(layout, *_counter_sums())
 
 
 def _write_curated(
-    valid: DataFrame, layouts: DataFrame, lake: Lake, day: date
+    valid: DataFrame, tables: list[Row], lake: Lake, day: date
 ) -> dict[str, StructType]:
     """Replace the day in each dataset's table, also in one that has no workbooks any more."""
 
-    def write(name: str, layout: list[str]) -> tuple[str, StructType]:
-        rows = to_columns(valid.where(F.col("table_name") == name), "cells", layout)
-        DailyTable(rows.sparkSession, f"{lake.curated}/{name}").replace_days(rows, [day])
+    def write(table: Row) -> tuple[str, StructType]:
+        name, emptied = table.table_name, [] if table.valid_rows else [day]
+        rows = to_columns(valid.where(F.col("table_name") == name), "cells", table.layout)
+        DailyTable(rows.sparkSession, f"{lake.curated}/{name}").replace_days(rows, emptied)
         return name, rows.schema
 
-    tables = layouts.collect()
-    return dict(run_concurrently(valid.sparkSession, (partial(write, *table) for table in tables)))
+    return dict(run_concurrently(valid.sparkSession, (partial(write, table) for table in tables)))

@@ -1,11 +1,13 @@
 """The scheduled refresh with bookmarks, which opens only new and changed workbooks.
 
-A run stores the masked and validated rows of the versions that it loads, by dataset, and a summary
+A run stores the masked rows of the versions that it loads, by validity and dataset, and a summary
 of each sheet. The day's full snapshot and its audit are then put together from those and from what
-earlier runs stored. So a sheet is counted and typed once, and written as CSV once a day.
+earlier runs stored. So a sheet is counted and typed once, and written as CSV once a day, and each
+output opens only the folders that hold its rows.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def refresh_changed(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str
         screened = screen_workbooks(only_versions(raw_zone, due), salt, *_VERSION, dataset_table())
         loads = BatchLog(spark, f"{lake.logs}/loads", screened.schema.toNullable().toDDL())
         summaries = BatchLog(spark, f"{lake.logs}/sheets", _SUMMARY)
-        new_rows = loads.append(screened, run_id, "table_name")
+        new_rows = loads.append(screened, run_id, "is_valid", "table_name")
         with_rows = summaries.append(_summarize(new_rows), run_id).select("path")
         suspects = only_versions(raw_zone, due.join(with_rows, "path", "left_anti"))
         failures = materialize(unreadable(suspects), "unreadable")
@@ -73,7 +75,7 @@ def refresh_changed(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str
         rows, sheets = _stored(loads, summaries, in_force)
         rows = rows.select("*", *day_parts(F.lit(run_at.date())))
 
-        audit = publish_day(rows, sheets, failures, lake, run_at)
+        audit = publish_day(rows, sheets, failures, lake, run_at, stored_by="batch")
         path = F.concat(F.lit(RAW), "source")
         traced = audit.withColumns({"run_at": F.lit(run_at), "path": path})
         logged = run_log(spark, lake).append(traced.join(in_force, "path"), run_id)
@@ -81,16 +83,16 @@ def refresh_changed(raw_zone: DataFrame, lake: Lake, run_at: datetime, salt: str
     return logged
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
+def _summarize(rows: DataFrame, *columns: str) -> DataFrame:
     """`summarize_sheets` with a `digest` that every new version changes, as its counters may."""
-    sheets = summarize_sheets(rows, "version_id")
+    sheets = summarize_sheets(rows, "version_id", *columns)
     return sheets.withColumn("digest", F.xxhash64("version_id", "digest"))
 
 
 def _stored(
     loads: BatchLog, summaries: BatchLog, in_force: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows and the sheet summaries of the versions in force.
+    """The rows and the sheet summaries of the versions in force, with the `batch` of their load.
 
     Rows are joined to the replaced versions, which are usually few enough to need no shuffle.
     """
@@ -100,15 +102,22 @@ def _stored(
     summarized = sorted(run_ids.intersection(summaries.batch_ids()))
     known = summaries.read_batches(summarized)
     replaced = materialize(known.select(load).join(current, load, "left_anti"), "replaced")
-    # In one scan with the many small files of later loads, the bulk would get only a few tasks.
-    rows = loads.read_batches(summarized[:1]).union(loads.read_batches(summarized[1:]))
-    rows = splittable_join(rows, replaced, load, "left_anti")
-    sheets = known.join(current, load, "left_semi")
+    rows = splittable_join(_read_loads(loads, summarized), replaced, load, "left_anti")
+    sheets = known.join(replaced, load, "left_anti")
     # The loads of a lake's earlier layout have neither summaries nor dataset folders.
     if plain := run_ids.difference(summarized):
         others = splittable_join(loads.read_batches(plain), current, load, "left_semi")
         others = others.withColumn("table_name", dataset_table())
         others = materialize(others, "rows", ["table_name"])
         rows = rows.unionByName(others)
-        sheets = sheets.unionByName(_summarize(others), allowMissingColumns=True)
-    return rows.drop("batch"), sheets.drop("batch")
+        sheets = sheets.unionByName(_summarize(others, "batch"))
+    return rows, sheets
+
+
+def _read_loads(loads: BatchLog, run_ids: list[int]) -> DataFrame:
+    """The rows of some loads. Older ones have no folders by validity, and need their own scan."""
+    # In one scan with the many small files of later loads, the bulk would get only a few tasks.
+    bulk, later = run_ids[:1], run_ids[1:]
+    split = [n for n in later if loads.has_folder(n, "is_valid=true", "is_valid=false")]
+    mixed = sorted(set(later).difference(split))
+    return reduce(DataFrame.union, map(loads.read_batches, [bulk, *filter(None, [split, mixed])]))

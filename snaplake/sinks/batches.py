@@ -103,6 +103,10 @@ class BatchLog(_Log):
         between = (n for n in found if after < n and (before is None or n < before))
         return list(dropwhile(lambda n: not is_committed(self.spark, self._folder(n)), between))
 
+    def has_folder(self, batch_id: int, *names: str) -> bool:
+        """Whether a micro-batch has any of these folders at its top."""
+        return any(exists(self.spark, f"{self._folder(batch_id)}/{name}") for name in names)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
 

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -69,6 +70,26 @@ def configured(spark):
     return apply
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action and tell how many rows its tasks read from files."""
+    context = spark.sparkContext
+
+    def measure(action):
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -8,6 +8,7 @@ from snaplake.plans.ingest import refresh, schedule
 from snaplake.plans.ingest.refresh import Lake
 from snaplake.plans.ingest.revisions import upload_changes
 from snaplake.plans.ingest.screening import screen_workbooks
+from snaplake.sinks.batches import BatchLog
 from snaplake.sinks.files import write_text_files
 from snaplake.sinks.retired import retired_files
 from tests.builders import DEMO_SALT, frame, june, upload, workbook
@@ -154,3 +155,53 @@ def test_loads_without_summaries_stay_in_force(spark, tmp_path):
 
     assert_rows(log.select("version_id", "loaded_at"), [(1, june(23, 1)), (2, june(23, 7))])
     assert_rows(spark.table("plain_loads.teams").select("desk"), [("north",), ("south",)])
+
+
+def test_a_later_run_of_the_day_reads_unchanged_rows_once(spark, tmp_path, rows_read):
+    lake, size = Lake.under(str(tmp_path), "read_once"), 2000
+    rows = [["S.No", "Desk"], [None, "no key"], *([n, "north"] for n in range(size))]
+    large = upload(1, "raw/Teams/a.xlsx", workbook({"List": rows}))
+    zone = frame("raw_files", [large, desks(2, "b", "south", 5)])
+    schedule.refresh_changed(zone, lake, june(23, 1), DEMO_SALT)
+
+    read = rows_read(lambda: schedule.refresh_changed(zone, lake, june(23, 7), DEMO_SALT))
+
+    assert size <= read < 1.5 * size
+    assert spark.table("read_once.teams").count() == size + 1
+    assert spark.table("read_once.log_validation_reports").count() == 2
+
+
+def test_outputs_that_lose_their_last_row_are_emptied(spark, tmp_path):
+    lake, header = Lake.under(str(tmp_path), "emptied"), ["S.No", "Desk"]
+    valid, keyless = [1, None], [None, "south"]
+    contents = [[header, valid, valid], [header, keyless, keyless], [header]]
+    uploads = [
+        upload(hour, "raw/Teams/a.xlsx", workbook({"List": rows}), june(23, hour))
+        for hour, rows in enumerate(contents)
+    ]
+    tables = ("teams", "log_validation_reports", "log_audit")
+
+    for hour, sizes in enumerate([[1, 0, 1], [0, 2, 1], [0, 0, 0]]):
+        schedule.refresh_changed(frame("raw_files", uploads), lake, june(23, hour), DEMO_SALT)
+
+        assert [spark.table(f"emptied.{name}").count() for name in tables] == sizes
+
+
+def test_loads_without_folders_by_validity_stay_in_force(spark, tmp_path, monkeypatch):
+    lake, append = Lake.under(str(tmp_path), "mixed_loads"), BatchLog.append
+    names = ["north", "south", "east"]
+    zone = frame("raw_files", [desks(hour, name, name, hour) for hour, name in enumerate(names)])
+
+    def by_dataset_only(log, rows, batch_id, *within_batch):
+        return append(log, rows, batch_id, *within_batch[-1:])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "append", by_dataset_only)
+        for hour in (0, 1):
+            schedule.refresh_changed(zone, lake, june(23, hour), DEMO_SALT)
+
+    schedule.refresh_changed(zone, lake, june(23, 2), DEMO_SALT)
+
+    in_force = [(name,) for name in names]
+    assert_rows(spark.table("mixed_loads.teams").select("desk"), in_force)
+    assert_rows(spark.sql("SELECT cells[1] FROM mixed_loads.log_validation_reports"), in_force)
