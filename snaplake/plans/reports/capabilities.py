Share roster scans between the reports of report_library_export

Symptom: The export read 51.8 million rows for a roster of 2.7 million.
Evidence: The event log shows four trend reports each scanning the whole roster, three skill reports scanning the month four times, and 16.5 million rows of listings read back although they had just been counted.
Fix: Count rows once. The seven reports share two small tallies, made on first use and removed after the export, and a daily listing's count now also serves as its row_count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 1430 s, shuffle 4.34 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7022 -> 5027 s, shuffle 26.24 -> 26.01 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 22.61 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,4 +1,7 @@
-"""The services on offer, and the skills that the team has for them."""
+"""The services on offer, and the skills that the team has for them.
+
+A roster's `profile_tally` of the month may stand in for it, and gives the same rows.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import in_month
 from snaplake.operators.matching import containment_join, keyword_join, keywords_in
 from snaplake.operators.skew import expand_in_order, sort_evenly, splittable_join
-from snaplake.plans.members import keyed, skills_held
+from snaplake.plans.members import skills_held
+from snaplake.plans.reports.tallies import MEMBER_ROWS, counted
 
 # The words that tie a skill list to a cloud service.
 CLOUD_KEYWORDS = ("azure", "aws", "docker")
@@ -28,12 +32,12 @@ def keyword_match(
     Both tables repeat their rows daily, so the result repeats each pair hundreds of times. The
     rows are counted before the join, and the repeats are only written out after the sort.
     """
-    members = keyed(roster).where(in_month(month))
+    members = counted(roster).where(in_month(month))
     members = members.groupBy("names", "domain", keywords_in("skill_set", keywords))
     offers = services.where(in_month(month))
     offers = offers.groupBy("category", "service_name", keywords_in("service_name", keywords))
     pairs = keyword_join(
-        members.agg(F.count("*").alias("member_rows")),
+        members.agg(F.sum(MEMBER_ROWS).alias("member_rows")),
         offers.agg(F.count("*").alias("service_rows")),
     ).select(
         F.col("names").alias("team_member"),
@@ -48,7 +52,7 @@ def keyword_match(
 
 def skill_frequency(roster: DataFrame, month: str, top: int = 20) -> DataFrame:
     """The skills that most distinct member names list in a month."""
-    lists = keyed(roster).where(in_month(month)).select("names", "skill_set").distinct()
+    lists = counted(roster).where(in_month(month)).select("names", "skill_set").distinct()
     counts = skills_held(lists, "names").groupBy("skill")
     counts = counts.agg(F.count("names").alias("team_members_with_skill"))
     return counts.orderBy(F.desc("team_members_with_skill"), "skill").limit(top)
@@ -63,7 +67,7 @@ def coverage_gaps(
     """
     named = services.where(in_month(month) & F.col("service_name").isNotNull())
     named = named.withColumn("needle", F.lower("service_name"))
-    lists = keyed(roster).where(in_month(month)).select("skill_set").distinct()
+    lists = counted(roster).where(in_month(month)).select("skill_set").distinct()
     texts = lists.select(F.lower("skill_set").alias("text"))
     hits = containment_join(texts, "text", named.select("needle").distinct(), "needle", wildcards)
     covered = hits.select("needle", F.lit("COVERED").alias("status")).distinct()

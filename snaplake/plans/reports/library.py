@@ -3,13 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.plans.reports import capabilities, membership, monitoring, trends
+from snaplake.plans.reports import capabilities, membership, monitoring, tallies, trends
 from snaplake.sinks.exports import export_result
-from snaplake.workspace import local_frame, run_concurrently
+from snaplake.workspace import local_frame, materialize, run_concurrently
 
 Library = Mapping[str, Callable[[], DataFrame]]
 
@@ -37,28 +38,43 @@ class ReportDates:
 def report_library(
     roster: DataFrame, services: DataFrame, audit_runs: DataFrame, dates: ReportDates
 ) -> Library:
-    """Every standard report by name, bound to its tables and dates."""
-    reports = [
-        partial(membership.roster_month, roster, dates.month),
-        partial(membership.roster_on_day, roster, dates.day),
-        partial(membership.onboarded, roster, dates.before, dates.after),
-        partial(membership.offboarded, roster, dates.before, dates.after),
-        partial(membership.membership_diff, roster, dates.before, dates.after),
-        partial(membership.attribute_drift, roster),
-        partial(trends.headcount_trend, roster),
-        partial(trends.headcount_change, roster),
-        partial(trends.volume_anomalies, roster),
-        partial(trends.domain_distribution, roster),
-        partial(trends.services_trend, services),
-        partial(monitoring.audit_view, audit_runs, dates.year),
-        partial(monitoring.quality_report, audit_runs),
-        partial(monitoring.snapshot_presence, roster, dates.before, dates.day),
-        partial(capabilities.services_month, services, dates.month),
-        partial(capabilities.keyword_match, roster, services, dates.month),
-        partial(capabilities.skill_frequency, roster, dates.month),
-        partial(capabilities.coverage_gaps, roster, services, dates.month),
-    ]
-    return {report.func.__name__: report for report in reports}
+    """Every standard report by name, bound to its tables and dates.
+
+    Reports that count the same rows share a tally, which the first of them puts in scratch space.
+    """
+    daily = _stored_once(partial(tallies.daily_tally, roster), "daily-tally")
+    profiles = _stored_once(partial(tallies.profile_tally, roster, dates.month), "profile-tally")
+    return {
+        "roster_month": lambda: membership.roster_month(roster, dates.month),
+        "roster_on_day": lambda: membership.roster_on_day(roster, dates.day),
+        "onboarded": lambda: membership.onboarded(roster, dates.before, dates.after),
+        "offboarded": lambda: membership.offboarded(roster, dates.before, dates.after),
+        "membership_diff": lambda: membership.membership_diff(roster, dates.before, dates.after),
+        "attribute_drift": lambda: membership.attribute_drift(roster),
+        "headcount_trend": lambda: trends.headcount_trend(daily()),
+        "headcount_change": lambda: trends.headcount_change(daily()),
+        "volume_anomalies": lambda: trends.volume_anomalies(daily()),
+        "domain_distribution": lambda: trends.domain_distribution(daily()),
+        "services_trend": lambda: trends.services_trend(services),
+        "audit_view": lambda: monitoring.audit_view(audit_runs, dates.year),
+        "quality_report": lambda: monitoring.quality_report(audit_runs),
+        "snapshot_presence": lambda: monitoring.snapshot_presence(roster, dates.before, dates.day),
+        "services_month": lambda: capabilities.services_month(services, dates.month),
+        "keyword_match": lambda: capabilities.keyword_match(profiles(), services, dates.month),
+        "skill_frequency": lambda: capabilities.skill_frequency(profiles(), dates.month),
+        "coverage_gaps": lambda: capabilities.coverage_gaps(profiles(), services, dates.month),
+    }
+
+
+def _stored_once(compute: Callable[[], DataFrame], name: str) -> Callable[[], DataFrame]:
+    """A table that is made on first use, even if several threads ask for it at once."""
+    lock, stored = Lock(), cache(lambda: materialize(compute(), name))
+
+    def read() -> DataFrame:
+        with lock:
+            return stored()
+
+    return read
 
 
 def export_reports(
@@ -78,10 +94,13 @@ def export_reports(
 
     def export(name: str) -> tuple[str, int, list[str]]:
         report = library[name]()
-        may_compress = name in DAILY_LISTINGS and not uncompressed
-        compressed = may_compress and report.count() > SPREADSHEET_RECORDS
-        stored = export_result(report, results_zone, name, compressed)
-        return name, stored.count(), stored.columns
+        if name in DAILY_LISTINGS and not uncompressed:
+            records = report.count()
+            stored = export_result(report, results_zone, name, records > SPREADSHEET_RECORDS)
+        else:
+            stored = export_result(report, results_zone, name)
+            records = stored.count()
+        return name, records, stored.columns
 
     exports = run_concurrently(spark, (partial(export, name) for name in chosen))
     schema = "report string, row_count bigint, column_names array<string>"

@@ -9,7 +9,7 @@ from snaplake.plans.defaults import EARLIER_DAY, LATER_DAY, MIDDLE_DAY, MONTH, Y
 from snaplake.plans.reports import capabilities, membership, monitoring, trends
 from snaplake.plans.reports.library import ReportDates, export_reports, report_library
 from snaplake.sources.tables import read_table
-from snaplake.workspace import new_folder
+from snaplake.workspace import new_folder, scratch_scope
 
 
 def roster_month(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
@@ -128,4 +128,5 @@ def report_library_export(
     tables = (read_table(spark, data_dir, name) for name in ("roster", "services", "audit_runs"))
     library = report_library(*tables, ReportDates(year, month, before, day, after))
     results_zone = output or new_folder(spark, "results")
-    return export_reports(spark, library, results_zone, names, uncompressed)
+    with scratch_scope(spark):
+        return export_reports(spark, library, results_zone, names, uncompressed)

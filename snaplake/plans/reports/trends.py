@@ -1,4 +1,7 @@
-"""Figures for every day. Windows here see one row a day, after aggregation."""
+"""Figures for every day. Windows here see one row a day, after aggregation.
+
+A roster's `daily_tally` may stand in for it, and gives the same figures.
+"""
 
 from decimal import Decimal
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.days import DAY
 from snaplake.functions.ratios import USUAL_VOLUME, VolumeBand, percent
 from snaplake.functions.text import label
-from snaplake.plans.members import keyed
+from snaplake.plans.reports.tallies import MEMBER_ROWS, counted
 
 # The status texts of the volume report, which dashboards filter on.
 FIRST_RUN = "FIRST RUN"
@@ -19,16 +22,17 @@ NORMAL = "✓ NORMAL"
 
 def headcount_trend(roster: DataFrame) -> DataFrame:
     """Member rows, distinct stored domains and rows with a skill list, for every day."""
-    days = keyed(roster).groupBy(*DAY)
+    days = counted(roster).groupBy(*DAY)
+    with_skills = F.when(F.col("skill_set") != "", F.col(MEMBER_ROWS)).otherwise(0)
     return days.agg(
-        F.count("*").alias("total_members"),
+        F.sum(MEMBER_ROWS).alias("total_members"),
         F.count_distinct("domain").alias("domains_covered"),
-        F.count_if(F.col("skill_set") != "").alias("members_with_skills"),
+        F.sum(with_skills).alias("members_with_skills"),
     ).orderBy(*DAY)
 
 
 def _headcounts(roster: DataFrame) -> DataFrame:
-    counts = keyed(roster).groupBy(*DAY).agg(F.count("*").alias("row_count"))
+    counts = counted(roster).groupBy(*DAY).agg(F.sum(MEMBER_ROWS).alias("row_count"))
     return counts.withColumn("prev_count", F.lag("row_count").over(Window.orderBy(*DAY)))
 
 
@@ -68,8 +72,8 @@ def domain_distribution(roster: DataFrame, merge_labels: bool = False) -> DataFr
     as rows of their own. `merge_labels` counts them together.
     """
     domain = label("domain") if merge_labels else F.col("domain")
-    counts = keyed(roster).groupBy(*DAY, domain.alias("domain"))
-    counts = counts.agg(F.count("*").alias("member_count"))
+    counts = counted(roster).groupBy(*DAY, domain.alias("domain"))
+    counts = counts.agg(F.sum(MEMBER_ROWS).alias("member_count"))
     return counts.withColumn("domain", label("domain")).orderBy(*DAY, F.desc("member_count"))
 
 

@@ -14,6 +14,7 @@ from snaplake.operators.snapshots import latest_snapshot
 from snaplake.plans.index import all_queries, equivalent_sql
 from snaplake.plans.reports import capabilities, library, membership, monitoring, queries, trends
 from snaplake.sinks.exports import export_result
+from snaplake.sources.tables import read_table
 from tests.builders import frame, on
 from tests.compare import assert_rows, files_under, rows_of, run_sql
 
@@ -179,6 +180,51 @@ def test_long_listings_are_gzipped_and_keep_every_record(spark, tmp_path, monkey
     assert [text for _, text in exported_records(tmp_path / "keyword_match")[0][1:]] == texts
 
 
+TALLIED = (
+    "headcount_trend headcount_change volume_anomalies domain_distribution "
+    "keyword_match skill_frequency coverage_gaps"
+).split()
+
+
+def test_reports_share_two_scans_and_long_listings_are_not_read_back(spark, tmp_path, rows_read):
+    # The member is made up.
+    member, size = {"names": "Ann\nOak", "skill_set": "AWS", "domain": None}, 1000
+    tables = {
+        "roster": roster(*[("2026-06-22", 1, member)] * size, ("2026-06-22", None, member)),
+        "services": frame("services", [{"service_name": "AWS Glue", **on("2026-06-22")}]),
+        "audit_runs": frame("audit_runs", []),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def export():
+        summary = queries.report_library_export(spark, str(tmp_path), f"{tmp_path}/out", TALLIED)
+        assert summary.where("report = 'keyword_match'").first().row_count == size
+
+    assert 2 * size <= rows_read(export) < 2.5 * size
+    assert sum(len(part) - 1 for part in exported_records(tmp_path / "out/keyword_match")) == size
+
+
+def test_tallies_give_the_same_reports_on_null_blank_and_repeated_rows(spark, awkward_dir):
+    tables = (read_table(spark, awkward_dir, name) for name in ("roster", "services", "audit_runs"))
+    dates = library.ReportDates(2026, "2026-06", MONDAY, MONDAY, WEDNESDAY)
+    reports = library.report_library(*tables, dates)
+
+    for name in TALLIED:
+        expected = run_sql(equivalent_sql(all_queries()[name]), awkward_dir)
+        assert_rows(reports[name](), rows_of(expected))
+
+
+def test_reports_on_an_empty_roster_are_exported_without_rows(spark, tmp_path):
+    tables = (frame(name, []) for name in ("roster", "services", "audit_runs"))
+    dates = library.ReportDates(2026, "2026-06", MONDAY, MONDAY, WEDNESDAY)
+    reports = library.report_library(*tables, dates)
+
+    summary = library.export_reports(spark, reports, str(tmp_path), TALLIED)
+
+    assert_rows(summary.drop("column_names"), [(name, 0) for name in TALLIED])
+
+
 def test_an_unknown_report_is_refused_before_any_export(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown reports: nope"):
         queries.report_library_export(spark, awkward_dir, str(tmp_path), ["onboarded", "nope"])
