Shuffle spans of unchanged days in member_history

Symptom: member_history shuffled 392 MB for 0.08 GB of input.
Evidence: Every daily row crossed the network twice with all its texts, 217 MB by member and day and 174 MB by member, although 2.6 million rows make only 187,108 versions.
Fix: Fold equal rows of consecutive snapshots into spans from the first aggregate on, and cut only conflicting spans back into days. A hot serial number is thinned before its spans meet, and only the calendar is broadcast. daily_row_changes shares this step.
Effect: at 1 GB of input CPU 640 -> 516 s, shuffle 4.94 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2517 -> 1522 s, shuffle 33.08 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 5.54 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 759 s, shuffle 4.11 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -1,7 +1,8 @@
 """Following keys through the whole history of a snapshot table.
 
 Days are in a column `date` here. Windows run only over *states*, which have one row per key and
-day, so no window holds more rows than there are days, however hot its key is.
+day, or over a key's distinct spans of days. So the number of days bounds the rows of a window,
+however hot its key is.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.operators.skew import splittable_join
+from snaplake.operators.skew import shuffle_width, splittable_join
+from snaplake.operators.snapshots import least_row
 from snaplake.workspace import materialize
 
 Adjacency = Literal["same_month", "calendar", "snapshot"]
@@ -18,6 +20,9 @@ Adjacency = Literal["same_month", "calendar", "snapshot"]
 # The columns that place a row on a calendar.
 PLACE = ("date", "previous_date", "next_date")
 
+# The most snapshots in a span, up to 64. It bounds the spans of a key, whatever its rows.
+SPAN_LENGTH = 32
+
 
 def _by_day(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("date")
@@ -43,6 +48,58 @@ def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar), "date")
 
 
+def least_states(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], calendar: DataFrame
+) -> DataFrame:
+    """The `least_row` of each key and day, without most days that only repeat the one before.
+
+    A state holds from its `date` until before its `next_date`. States are placed on the key's own
+    calendar, so `transitions` and `versions` find the same changes as between all its days.
+
+    Nearly all days of a full-copy table are repeats, so equal rows of consecutive snapshots travel
+    as one *span*. Of a key's spans over the same snapshots only the least can win, and dropping
+    the others before the key's spans meet keeps a hot key small.
+    """
+    spans = _spans(on_calendar(rows, calendar), [*keys, *columns])
+    pieces = _cut_overlaps(least_row(spans, [*keys, "_first", "_last"], columns), keys)
+    starts = calendar.select(F.col("position").alias("_first"), "date", "previous_date")
+    ends = calendar.select(F.col("position").alias("_last"), "next_date")
+    dated = pieces.join(F.broadcast(starts), "_first").join(F.broadcast(ends), "_last")
+    window = _by_day(keys)
+    adjoining = F.when(F.lag("next_date").over(window) == F.col("date"), F.lag("date").over(window))
+    states = least_row(dated, [*keys, *PLACE], columns)
+    return states.withColumn("previous_date", F.coalesce(adjoining, "previous_date"))
+
+
+def _spans(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of `columns`, once for each run of positions from `_first` to `_last`.
+
+    Positions are gathered as flags. To collect them in a set, Spark would sort two copies of each
+    row, which takes more time and memory.
+    """
+    offset = F.col("position") % SPAN_LENGTH
+    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("_flags")
+    blocks = placed.groupBy(*columns, (F.col("position") - offset).alias("_block")).agg(flags)
+    block = F.sequence("_block", F.col("_block") + SPAN_LENGTH - 1)
+    held = blocks.withColumn("_held", F.filter(block, lambda _, at: F.bit_get("_flags", at) == 1))
+    firsts = F.array_except("_held", F.transform("_held", lambda at: at + 1))
+    lasts = F.array_except("_held", F.transform("_held", lambda at: at - 1))
+    return held.select(*columns, F.inline(F.arrays_zip(firsts, lasts)).alias("_first", "_last"))
+
+
+def _cut_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the spans that overlap another of their key into single snapshots."""
+    first, last = F.col("_first"), F.col("_last")
+    window = Window.partitionBy(*keys).orderBy(first, last)
+    reached = F.max(last).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached >= first) | (F.lead(first).over(window) <= last)
+    marked = spans.repartition(shuffle_width(spans), *keys).withColumn("_overlaps", overlaps)
+    single = F.explode_outer(F.when(F.col("_overlaps"), F.sequence(first, last)))
+    return marked.withColumn("_single", single).withColumns(
+        {"_first": F.coalesce("_single", first), "_last": F.coalesce("_single", last)}
+    )
+
+
 def with_previous(states: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
     """Add the values from each key's nearest earlier day, as in `prev_count="row_count"`."""
     return states.withColumns(
@@ -110,10 +167,15 @@ def versions(placed: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     )
     starts = placed.withColumn("_starts", F.when(continues, 0).otherwise(1))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = starts.withColumn("version", F.sum("_starts").over(so_far).cast("int"))
-    return numbered.groupBy(*keys, "version", *columns).agg(
-        F.min("date").alias("valid_from"), F.max_by("next_date", "date").alias("valid_to")
+    numbered = starts.select(
+        *keys,
+        F.sum("_starts").over(so_far).cast("int").alias("version"),
+        *columns,
+        F.max(F.when(F.col("_starts") == 1, F.col("date"))).over(so_far).alias("valid_from"),
+        F.col("next_date").alias("valid_to"),
+        (F.lead("_starts", default=1).over(window) == 1).alias("_ends"),
     )
+    return numbered.where("_ends").drop("_ends")
 
 
 def absences(states: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from snaplake.operators.changes import (
     PLACE,
     change_kind,
     differing,
+    least_states,
     on_calendar,
     snapshot_calendar,
     transitions,
@@ -16,15 +17,13 @@ from snaplake.operators.changes import (
     without_repeated_days,
 )
 from snaplake.operators.sheets import SHEET
-from snaplake.operators.snapshots import least_row
 from snaplake.plans.members import ATTRIBUTES, dated_members
 
 
 def _member_states(roster: DataFrame) -> DataFrame:
-    """One row per member and snapshot, placed on the calendar of all snapshots."""
+    """One row per member and snapshot, without most of those that repeat the one before."""
     members = dated_members(roster)
-    states = least_row(members, ["s_no", "date"], ATTRIBUTES)
-    return on_calendar(states, snapshot_calendar(members))
+    return least_states(members, ["s_no"], ATTRIBUTES, snapshot_calendar(members))
 
 
 def daily_row_changes(roster: DataFrame) -> DataFrame:
